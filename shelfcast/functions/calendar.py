@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import RATIO_NOISE
+from shelfcast.functions.series import array_literal
 
 MONTHS_PER_YEAR = 12
 MONTHS = range(1, MONTHS_PER_YEAR + 1)
@@ -20,7 +21,7 @@ SEASONS_RUSSIAN = ("Зима", "Весна", "Лето", "Осень")
 
 def by_month(block: Column | str, value_of: Callable[[int], float | str]) -> Column:
     """Look up a value that depends only on the block's month of the year, 1 to 12."""
-    return F.lit([value_of(month) for month in MONTHS])[F.pmod(block, MONTHS_PER_YEAR)]
+    return array_literal([value_of(month) for month in MONTHS])[F.pmod(block, MONTHS_PER_YEAR)]
 
 
 def season(block: Column | str, labels: Sequence[str] = SEASONS) -> Column:

@@ -42,5 +42,6 @@ def split_record(record: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.regexp_replace(field, _OUTER_QUOTES, "$1")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    quoted = F.replace(F.regexp_extract(field, _OUTER_QUOTES, 1), F.lit('""'), F.lit('"'))
+    after_quotes = F.regexp_replace(field, _OUTER_QUOTES, "")
+    return F.when(field.startswith('"'), F.concat(quoted, after_quotes)).otherwise(field)

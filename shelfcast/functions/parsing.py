@@ -15,7 +15,7 @@ MISSING_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null")
 INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
 FLOATING_TYPES = ("float", "double")
 
-_DAY = r"^[0-9]{1,2}\.[0-9]{1,2}\.(?!0000)[0-9]{4}\z"
+_DAY = r"^([0-9][0-9]?)\.([0-9][0-9]?)\.(?!0000)([0-9]{4})\z"
 _PLAIN_INTEGER = r"^[+-]?[0-9]{1,18}\z"
 # Groups: sign, digits before the point, digits after it, exponent.
 _DECIMAL = r"^([+-]?)(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?[0-9]++))?\z"
@@ -35,40 +35,44 @@ def parse_day(text: Column, extra_formats: Sequence[str] = ()) -> Column:
 
     Other text is tried against ``extra_formats``, which are Spark date patterns.
     """
-    year = F.substring_index(text, ".", -1)
-    month = F.substring_index(F.substring_index(text, ".", 2), ".", -1)
-    day = F.substring_index(text, ".", 1)
-    # A cast is faster than a date pattern and does not depend on the session's parser policy.
-    dotted = F.when(text.rlike(_DAY), F.concat_ws("-", year, month, day).try_cast("date"))
+    # Cutting the usual, padded spelling at fixed places is much quicker than a second match.
+    padded = F.concat_ws("-", text.substr(7, 4), text.substr(4, 2), text.substr(1, 2))
+    iso = F.when(F.octet_length(text) == 10, padded).otherwise(
+        F.regexp_replace(text, _DAY, "$3-$2-$1")
+    )
+    dotted = F.when(text.rlike(_DAY), iso).try_cast("date")
     return F.coalesce(dotted, *(F.try_to_date(text, pattern) for pattern in extra_formats))
 
 
 def parse_decimal(text: Column) -> Column:
     """A finite double from ASCII digits with an optional sign, point and exponent."""
-    value = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & is_finite(value), value)
+    value = F.when(text.rlike(_DECIMAL), text).cast("double")
+    return F.when(is_finite(value), value)
 
 
 def parse_whole(text: Column) -> Column:
-    """A bigint from a decimal number with a whole value: ``003``, ``3.0`` and ``0.3e1`` give 3.
+    """A bigint from a decimal number with a whole value: ``003``, ``3.0`` and ``0.3e1`` give 3."""
+    # Inside a lambda, the long and rare path stays out of the generated code, which would otherwise
+    # grow too large for the JVM to compile.
+    rewritten = F.transform(F.array(text), _as_plain_integer)[0]
+    return F.when(text.rlike(_PLAIN_INTEGER), text).otherwise(rewritten).try_cast("bigint")
 
-    The point is moved in the text, so no digit is lost to floating point, however many there are.
-    """
+
+def _as_plain_integer(text: Column) -> Column:
+    """Move the point within the text, so that no digit is lost to floating point."""
     sign, fraction, exponent = (F.regexp_extract(text, _DECIMAL, group) for group in (1, 3, 4))
     digits = F.ltrim(F.regexp_replace(text, _DECIMAL, "$2$3"), F.lit("0"))
     shift = F.when(exponent == "", 0.0).otherwise(exponent.try_cast("double"))
     whole_digits = F.length(digits) - F.length(fraction) + shift
     needed_digits = F.length(F.rtrim(digits, F.lit("0")))
-    plain = (
-        F.when(text.rlike(_PLAIN_INTEGER), text)
-        .when(~text.rlike(_DECIMAL), None)
+    return (
+        F.when(~text.rlike(_DECIMAL), None)
         .when(digits == "", "0")
         .when(
             whole_digits.between(needed_digits, _BIGINT_DIGITS),
             F.concat(sign, F.rpad(digits, whole_digits.cast("int"), "0")),
         )
     )
-    return plain.try_cast("bigint")
 
 
 def convert(value: Column, source_type: str, target_type: str) -> Column:

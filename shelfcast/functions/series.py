@@ -1,70 +1,92 @@
-"""Time series held in arrays, indexed by a zero-based position.
+"""Time series held in a single row, indexed by a zero-based position.
 
-*Entries* are the sparse form of a series: a non-empty array of structs, sorted by their field
-``position``, with at most one struct per position.
+A *series* is a map from position to value in which an absent position stands for 0. *Entries* are a
+non-empty array of structs that is sorted by their field ``position`` and holds none twice. The
+arguments are column names or SQL text, in which lambdas are shorter and far quicker to plan.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from typing import Any
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 POSITION = "position"
 
 
-def fill_with_zeros(entries: Column, field: str, length: int) -> Column:
-    """The series of ``length`` values that holds each entry's ``field`` and 0 elsewhere."""
-    zero = F.lit(0.0)
+def array_literal(values: Sequence[Any]) -> Column:
+    """A constant array. Numbers reach Spark in one piece rather than one call each."""
+    suffixes = {int: "L", float: "D"}
+    if all(type(value) in suffixes for value in values):
+        return F.expr(f"array({', '.join(f'{value}{suffixes[type(value)]}' for value in values)})")
+    return F.lit(list(values))
 
-    def value_and_gap(entry: Column, index: Column) -> Column:
-        gap = _next_position(entries, index, length) - entry[POSITION] - 1
-        return F.concat(F.array(F.coalesce(entry[field], zero)), F.array_repeat(zero, gap))
 
-    lead_in = F.array_repeat(zero, entries[0][POSITION])
-    return F.concat(lead_in, F.flatten(F.transform(entries, value_and_gap)))
+def array_total(values: str) -> Column:
+    """The sum of an array of doubles."""
+    return F.expr(f"aggregate({values}, 0D, (so_far, term) -> so_far + term)")
 
 
-def fill_with_neighbours(entries: Column, field: str, length: int) -> Column:
-    """The series in which each entry's ``field`` lasts until the next; the first reaches back."""
+def lagged(series: str, offset: int = 0) -> Column:
+    """The series' value ``offset`` places before the row's ``position``."""
+    return F.expr(_lagged_sql(series, offset))
 
-    def run(entry: Column, index: Column) -> Column:
-        start = F.when(index > 0, entry[POSITION]).otherwise(0)
-        return F.array_repeat(entry[field], _next_position(entries, index, length) - start)
 
-    return F.flatten(F.transform(entries, run))
+def trailing_mean(series: str, first: int, last: int) -> Column:
+    """The mean of the series' values ``first`` to ``last`` places before the row's ``position``."""
+    terms = [_lagged_sql(series, offset) for offset in range(first, last + 1)]
+    return F.expr(f"({' + '.join(terms)}) / {len(terms)}")
 
 
-def _next_position(entries: Column, index: Column, length: int) -> Column:
-    return F.coalesce(F.get(entries, index + 1)[POSITION], F.lit(length))
+def _lagged_sql(series: str, offset: int) -> str:
+    return f"coalesce({series}[{POSITION} - ({offset})], 0D)"
 
 
-def value_at(series: Column, position: Column) -> Column:
-    """The value at a position, or 0 outside the series."""
-    return F.coalesce(F.get(series, position), F.lit(0.0))
+def fill_with_zeros(entries: str, field: str, length: int) -> Column:
+    """The array of ``length`` values that holds each entry's ``field`` and 0 elsewhere."""
+    gap = f"{_next_position(entries, length)} - entry.position - 1"
+    value_and_gap = f"array_prepend(array_repeat(0D, {gap}), entry.{field})"
+    return F.expr(
+        f"""concat(array_repeat(0D, {entries}[0].position),
+                   flatten(transform({entries}, (entry, i) -> {value_and_gap})))"""
+    )
 
 
-def preceding(series: Column, position: Column, count: Column) -> Column:
-    """The ``count`` values before a position, which must be at least ``count``."""
-    return F.slice(series, position - count + 1, count)
+def fill_with_neighbours(entries: str, field: str, length: int) -> Column:
+    """The array in which each entry's ``field`` lasts until the next; the first reaches back."""
+    reach = f"{_next_position(entries, length)} - if(i = 0, 0, entry.position)"
+    return F.expr(
+        f"flatten(transform({entries}, (entry, i) -> array_repeat(entry.{field}, {reach})))"
+    )
 
 
-def every_nth(series: Column, start: Column, step: int, count: int) -> Column:
-    """``count`` values that lie ``step`` positions apart; null for positions outside the series."""
-    positions = F.sequence(start, start + step * (count - 1), F.lit(step))
-    return F.transform(positions, lambda position: F.get(series, position))
+def _next_position(entries: str, length: int) -> str:
+    return f"coalesce(get({entries}, i + 1).position, {length})"
 
 
-def array_total(values: Column) -> Column:
-    """The sum of an array of doubles."""
-    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+def middle_sql(ordered: str, count: str | int) -> str:
+    """SQL for the median of a sorted array of ``count`` values; null if there are none."""
+    lower, upper = f"shiftright({count} - 1, 1)", f"shiftright({count}, 1)"
+    return f"(get({ordered}, {lower}) + get({ordered}, {upper})) / 2"
 
 
-def array_median(values: Column, count: Column | None = None) -> Column:
-    """The exact median of an array without nulls, or 0 if it is empty.
+def median_of_first(columns: Sequence[str], count: str) -> Column:
+    """The exact median of the first ``count`` of these non-null columns, or 0 of none.
 
-    Passing the array's ``count`` saves building it once more to learn its size.
+    Most monthly sales are 0, and so is the median wherever they are the majority, so only the other
+    rows sort. The lambda that names the sorted values also has Spark compile the projection in
+    small pieces; as one piece, a dozen medians are more than the JVM will optimize.
     """
-    count = F.size(values) if count is None else count
-    ordered = F.sort_array(values)
-    lower, upper = F.shiftright(count - 1, 1), F.shiftright(count, 1)
-    return F.coalesce((F.get(ordered, lower) + F.get(ordered, upper)) / 2, F.lit(0.0))
+    non_zero = " + ".join(f"int({column} != 0)" for column in columns)
+    ordered = f"sort_array(slice(array({', '.join(columns)}), 1, {count}))"
+    median = f"transform(array({ordered}), ordered -> {middle_sql('ordered', 'size(ordered)')})[0]"
+    return F.expr(f"if({count} = 0 OR 2 * ({non_zero}) < {count}, 0D, {median})")
+
+
+def median_of_present(values: Sequence[Column]) -> Column:
+    """The exact median of those columns that are not null; null if all are."""
+    ordered = F.sort_array(F.array_compact(F.array(*values)))
+    count = F.size(ordered)
+    return (F.get(ordered, F.shiftright(count - 1, 1)) + F.get(ordered, F.shiftright(count, 1))) / 2

@@ -12,6 +12,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.series import array_literal
 from shelfcast.operators.aggregates import distinct_values
 from shelfcast.operators.ordering import with_row_position
 
@@ -79,7 +80,7 @@ def observed_axis(df: DataFrame, column: str) -> Axis:
 
 def listed_axis(column: str, values: list[Any], value_type: str = "int") -> ListedAxis:
     """The axis of the given ascending values."""
-    return ListedAxis(column, values, F.lit(values).cast(f"array<{value_type}>"))
+    return ListedAxis(column, values, array_literal(values).cast(f"array<{value_type}>"))
 
 
 def repeat_along(df: DataFrame, axis: Axis) -> DataFrame:

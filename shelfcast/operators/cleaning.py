@@ -36,9 +36,10 @@ def compute_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """
     if not columns:
         return df
-    values = F.struct(*(value.alias(f"_new_{name}") for name, value in columns.items()))
+    values = ", ".join(f"`{name}` AS `_new_{name}`" for name in columns)
     return (
-        df.select("*", F.inline_outer(F.array(values)))
+        df.withColumns(dict(columns))
+        .selectExpr("*", f"inline_outer(array(struct({values})))")
         .withColumns({name: F.col(f"_new_{name}") for name in columns})
         .drop(*(f"_new_{name}" for name in columns))
     )

@@ -28,23 +28,10 @@ from shelfcast.columns import (
     median_name,
 )
 from shelfcast.functions.numeric import is_rise
-from shelfcast.functions.series import (
-    POSITION,
-    array_median,
-    every_nth,
-    fill_with_neighbours,
-    fill_with_zeros,
-    value_at,
-)
+from shelfcast.functions.series import POSITION, fill_with_neighbours, fill_with_zeros, middle_sql
 from shelfcast.operators import windows as panel_windows
 from shelfcast.operators.axes import Axis, observed_axis
-from shelfcast.operators.pair_series import (
-    FIRST_POSITION,
-    PRICE_SERIES,
-    UNIT_SERIES,
-    PairSeries,
-    history_columns,
-)
+from shelfcast.operators.pair_series import AGE, add_history
 from shelfcast.session import task_count
 
 # Up to this many months times shops, all cells of an item are handled as one row of arrays.
@@ -85,7 +72,7 @@ class DenseGrid:
         return self._describe(runs.withColumn("_cell", F.least("_end", F.lit(limit - 1))))
 
     def features(self, lags: Sequence[int], windows: Sequence[int]) -> DataFrame:
-        """The columns of :meth:`cells` with lags, partial trailing medians and two medians of lag 1.
+        """The columns of :meth:`cells` with lags, partial trailing medians and medians of lag 1.
 
         ``item_avg_sales_month_lag1`` is that median across the shops in the same month, and
         ``shop_item_avg_lag1`` across all months of the same shop.
@@ -100,7 +87,7 @@ class DenseGrid:
     def _sold_cells(self) -> DataFrame:
         placed = self.shops.add_position(self.months.add_position(self.monthly, "_month"), "_shop")
         cell = F.col("_month").cast("bigint") * self.shops.size + F.col("_shop")
-        cells = placed.select(ITEM, cell.alias(POSITION), MONTH_UNITS, PRICE)
+        cells = placed.select(ITEM, cell.alias(POSITION), "_shop", MONTH_UNITS, PRICE)
         return cells.repartition(task_count(cells.sparkSession), ITEM)
 
     def _price_runs(self) -> DataFrame:
@@ -138,67 +125,55 @@ class DenseGrid:
         )
 
     def _features_from_arrays(self, lags: Sequence[int], windows: Sequence[int]) -> DataFrame:
-        position = F.col(POSITION)
-        rise = is_rise(F.col(PRICE), F.get("_previous_prices", position))
-        return (
-            self._pair_series()
-            .rows()
-            .withColumns(
-                {
-                    **history_columns(lags, windows, partial=True),
-                    ITEM_AVERAGE: value_at(F.col("_month_medians"), position - 1),
-                    PRICE_RISE: rise.cast("int"),
-                }
-            )
+        """Read the features off each item's arrays, in which a shop's months lie evenly apart."""
+        months, shops = self.months.size, self.shops.size
+        last_month = f"sort_array(slice(_units, ({AGE} - 1) * {shops} + 1, {shops}))"
+        cells = (
+            self._item_arrays()
+            .withColumn(AGE, F.expr(f"explode(sequence(0, {months - 1}))"))
+            .withColumn(ITEM_AVERAGE, F.expr(f"if({AGE} = 0, 0D, {middle_sql(last_month, shops)})"))
+            .withColumn("_shop", F.expr(f"explode(sequence(0, {shops - 1}))"))
         )
 
-    def _pair_series(self) -> PairSeries:
-        """Cut each item's arrays into one series per shop."""
-        month_count, shop_count = self.months.size, self.shops.size
-        units, prices = F.col("_units"), F.col("_prices")
-
-        def month_median(month: Column) -> Column:
-            across_shops = F.slice(units, month * shop_count + 1, shop_count)
-            return array_median(across_shops, F.lit(shop_count))
-
-        def shop_series(shop: Column) -> Column:
-            return F.struct(
-                shop.alias("_shop"),
-                every_nth(units, shop, shop_count, month_count).alias(UNIT_SERIES),
-                every_nth(prices, shop, shop_count, month_count).alias(PRICE_SERIES),
-                every_nth(prices, shop - 1, shop_count, month_count).alias("_previous_prices"),
-            )
+        def units_before(offset: int) -> Column:
+            return F.expr(f"coalesce(get(_units, ({AGE} - {offset}) * {shops} + _shop), 0D)")
 
-        items = self._item_arrays().select(
-            ITEM,
-            *PRICE_EXTENT,
-            F.transform(_count_to(month_count), month_median).alias("_month_medians"),
-            F.transform(_count_to(shop_count), shop_series).alias("_shops"),
-        )
-        pairs = items.select("*", F.inline_outer("_shops")).drop("_shops")
-        lagged = F.slice(F.array_prepend(UNIT_SERIES, 0.0), 1, month_count)
-        pairs = self.shops.add_value(pairs, F.col("_shop")).withColumns(
-            {FIRST_POSITION: F.lit(0), PAIR_AVERAGE: array_median(lagged)}
+        price, previous = (F.expr(f"get(_prices, {AGE} * {shops} + _shop - {k})") for k in (0, 1))
+        described = cells.withColumns(
+            {
+                MONTH_UNITS: units_before(0),
+                PRICE: price,
+                PRICE_RISE: is_rise(price, previous).cast("int"),
+                PAIR_AVERAGE: F.expr("_pair_medians[_shop]"),
+            }
         )
-        return PairSeries(pairs, self.months)
+        history = add_history(described, lags, windows, partial=True, units_before=units_before)
+        return self.shops.add_value(self.months.add_value(history, F.col(AGE)), F.col("_shop"))
 
     def _item_arrays(self) -> DataFrame:
-        """One row per item, with the units and prices of all its cells."""
-        entry = F.struct(F.col(POSITION).cast("int").alias(POSITION), MONTH_UNITS, PRICE)
+        """One row per item, with the units and prices of all its cells and each shop's median."""
+        months, shops = self.months.size, self.shops.size
+        entry = F.struct(F.col(POSITION).cast("int").alias(POSITION), "_shop", MONTH_UNITS, PRICE)
         extent = panel_windows.price_extent_columns(F.min(PRICE), F.max(PRICE))
-        sold = F.col("_sold")
+        # A shop that sold the item in fewer than half of the months has a median of 0.
+        sold_months = "size(_sellers) - size(array_remove(_sellers, shop))"
+        last_month = f"coalesce(get(_units, (month - 1) * {shops} + shop), 0D)"
+        ordered = f"sort_array(transform(sequence(0, {months - 1}), month -> {last_month}))"
+        median = f"if(2 * ({sold_months}) < {months}, 0D, {middle_sql(ordered, months)})"
         return (
             self._sold_cells()
             .groupBy(ITEM)
             .agg(
                 F.sort_array(F.collect_list(entry)).alias("_sold"),
+                F.collect_list(entry)["_shop"].alias("_sellers"),
                 *(value.alias(name) for name, value in extent.items()),
             )
-            .withColumns(
-                {
-                    "_units": fill_with_zeros(sold, MONTH_UNITS, self.cells_per_item),
-                    "_prices": fill_with_neighbours(sold, PRICE, self.cells_per_item),
-                }
+            .select(
+                ITEM,
+                *extent,
+                fill_with_zeros("_sold", MONTH_UNITS, self.cells_per_item).alias("_units"),
+                fill_with_neighbours("_sold", PRICE, self.cells_per_item).alias("_prices"),
+                F.expr(f"transform(sequence(0, {shops - 1}), shop -> {median}) AS _pair_medians"),
             )
         )
 
@@ -206,7 +181,3 @@ class DenseGrid:
 def dense_grid(monthly: DataFrame) -> DataFrame:
     """Expand monthly sales to every month, shop and item, with zero units and carried prices."""
     return DenseGrid.over(monthly).cells().select(*GRID_KEY, MONTH_UNITS, PRICE)
-
-
-def _count_to(count: int) -> Column:
-    return F.sequence(F.lit(0), F.lit(count - 1))

@@ -72,14 +72,18 @@ def join_group_aggregates(
         .limit(MAX_SPLIT_GROUPS)
         .select(*keys, "_pieces")
     )
+    # Mixed with a hash of the keys, the piece number also makes a leading key that sorts quickly.
+    key_hash = F.xxhash64(*keys)
     salt = F.pmod(F.xxhash64(*rows.columns), F.coalesce("_pieces", F.lit(1)))
     salted = _join_null_safe(rows, F.broadcast(largest), keys, "left").select(
-        *rows.columns, salt.alias("_piece")
+        *rows.columns, key_hash.bitwiseXOR(salt).alias("_piece")
     )
-    pieces = groups.withColumn("_piece", F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)))
-    return _join_null_safe(salted, pieces, [*keys, "_piece"], "inner").drop(
-        "_rows", "_pieces", "_piece"
+    pieces = (
+        groups.withColumn("_piece", F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)))
+        .withColumn("_piece", key_hash.bitwiseXOR(F.col("_piece")))
+        .drop("_rows", "_pieces")
     )
+    return _join_null_safe(salted, pieces, ["_piece", *keys], "inner").drop("_piece")
 
 
 def union_batches(frames: Iterable[DataFrame]) -> DataFrame:

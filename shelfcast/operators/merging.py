@@ -48,7 +48,7 @@ def _update(
     batch: int | None,
     apply: Callable[[DataFrame, set[str]], None],
 ) -> None:
-    if batch is not None and table.has_applied(batch):
+    if table.has_applied(batch):
         return
     if not table.exists():
         table.append(rows, batch)

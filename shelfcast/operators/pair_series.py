@@ -1,8 +1,8 @@
 """The panel of active pairs: every pair in every observed month from its first sale on.
 
 Most of those rows are months without a sale. So only the sold months are shuffled: they are packed
-into one row per pair, whose arrays are as long as the calendar, and the panel's rows and features
-are read off those arrays. The panel itself is never shuffled, joined or sorted.
+into one row per pair, which the calendar keeps small, and the panel's rows and features are read
+off that row. The panel itself is never shuffled, joined or sorted.
 """
 
 from __future__ import annotations
@@ -24,13 +24,15 @@ from shelfcast.columns import (
     lag_name,
     median_name,
 )
-from shelfcast.functions.series import POSITION, array_median, fill_with_zeros, preceding, value_at
+from shelfcast.functions.series import POSITION, lagged, median_of_first
 from shelfcast.operators.axes import Axis, observed_axis
 from shelfcast.operators.windows import price_change_columns, price_extent_columns
+from shelfcast.session import task_count
 
 UNIT_SERIES = "unit_series"
 PRICE_SERIES = "price_series"
 FIRST_POSITION = "first_position"
+AGE = "age"
 
 
 @dataclass(frozen=True)
@@ -64,76 +66,65 @@ class PairSeries:
     def rows(self, from_block: int | None = None) -> DataFrame:
         """The panel, or its part from a block on.
 
-        Each row has its block, units and price, and keeps the series and its ``position`` in them
-        for :func:`history_columns` and :func:`price_columns`.
+        Each row has its block, units and price, and as its ``age`` the number of the pair's earlier
+        rows. It keeps the series and its ``position`` in them, to look up other months.
         """
         start = 0 if from_block is None else self.months.count_below(from_block)
-        positions = F.sequence(
-            F.greatest(FIRST_POSITION, F.lit(start)), F.lit(self.months.size - 1)
-        )
-        rows = self.pairs.where(F.lit(start < self.months.size))
-        position = F.col(POSITION)
-        placed = self.months.add_value(rows.withColumn(POSITION, F.explode(positions)), position)
-        return placed.withColumns(
+        positions = f"sequence(greatest({FIRST_POSITION}, {start}), {self.months.size - 1})"
+        pairs = self.pairs if start < self.months.size else self.pairs.limit(0)
+        rows = pairs.withColumn(POSITION, F.explode(F.expr(positions)))
+        return self.months.add_value(rows, F.col(POSITION)).withColumns(
             {
-                MONTH_UNITS: value_at(F.col(UNIT_SERIES), position),
-                PRICE: value_at(F.col(PRICE_SERIES), position),
+                MONTH_UNITS: lagged(UNIT_SERIES),
+                PRICE: lagged(PRICE_SERIES),
+                AGE: F.col(POSITION) - F.col(FIRST_POSITION),
             }
         )
 
     def _item_columns(self, per_item: Callable[[Column], Column]) -> dict[str, Column]:
-        first = F.col(FIRST_POSITION)
-        row_count = self.months.size - first
-        last_units = F.max_by(F.get(UNIT_SERIES, self.months.size - 1), SHOP)
+        zero = F.lit(0.0)
+        row_count = self.months.size - F.col(FIRST_POSITION)
+        last_units = F.max_by(F.coalesce(F.col(UNIT_SERIES)[self.months.size - 1], zero), SHOP)
         shifted_mean = F.try_divide(
             per_item(F.sum("total_units")) - per_item(last_units), per_item(F.sum(row_count)) - 1
         )
-        prices = F.slice(PRICE_SERIES, first + 1, row_count)
+        prices = F.map_values(PRICE_SERIES)
+        gap_price = F.when(F.size(PRICE_SERIES) < row_count, zero)
         return {
-            ITEM_AVERAGE: F.coalesce(shifted_mean, F.lit(0.0)),
+            ITEM_AVERAGE: F.coalesce(shifted_mean, zero),
             **price_extent_columns(
-                per_item(F.min(F.array_min(prices))), per_item(F.max(F.array_max(prices)))
+                per_item(F.min(F.least(F.array_min(prices), gap_price))),
+                per_item(F.max(F.greatest(F.array_max(prices), gap_price))),
             ),
         }
 
 
-def pack_pairs(monthly: DataFrame, months: Axis | None = None) -> PairSeries:
-    """Pack monthly sales, one row per pair and block, into series with 0 in the gaps.
+def pack_pairs(monthly: DataFrame) -> PairSeries:
+    """Pack monthly sales, one row per pair and block, into one row per pair.
 
-    The calendar is ``months``, which must hold every block of the table. By default it is the
-    blocks that occur, so a month in which nothing sold anywhere is skipped. The pairs come
-    partitioned by item; by then even the hottest item has at most one row per shop and month.
+    The calendar is the blocks that occur, so a month in which nothing sold anywhere is skipped. The
+    pairs come partitioned by item; by then even the hottest has at most one row per shop and month.
     """
-    months = months or observed_axis(monthly, BLOCK)
-    sold = F.col("_sold")
+    months = observed_axis(monthly, BLOCK)
+    sold = F.collect_list(F.struct(POSITION, MONTH_UNITS, PRICE))
     pairs = (
         months.add_position(monthly, POSITION)
-        .repartition(ITEM)
+        .repartition(task_count(monthly.sparkSession), ITEM)
         .groupBy(ITEM, SHOP)
         .agg(
             F.min(POSITION).alias(FIRST_POSITION),
             F.sum(MONTH_UNITS).alias("total_units"),
-            F.sort_array(F.collect_list(F.struct(POSITION, MONTH_UNITS, PRICE))).alias("_sold"),
-        )
-        .withColumns(
-            {
-                UNIT_SERIES: fill_with_zeros(sold, MONTH_UNITS, months.size),
-                PRICE_SERIES: fill_with_zeros(sold, PRICE, months.size),
-            }
+            F.map_from_arrays(sold[POSITION], sold[MONTH_UNITS]).alias(UNIT_SERIES),
+            F.map_from_arrays(sold[POSITION], sold[PRICE]).alias(PRICE_SERIES),
         )
     )
-    return PairSeries(pairs.drop("_sold"), months)
+    return PairSeries(pairs, months)
 
 
-def pack_series(
-    totals: DataFrame, keys: Sequence[str], value: str, months: Axis, name: str
-) -> DataFrame:
-    """Pack one row per key and block into one row per key, with the series of ``value``."""
-    entries = F.sort_array(F.collect_list(F.struct(POSITION, value)))
-    packed = months.add_position(totals, POSITION).repartition(*keys).groupBy(*keys)
-    return packed.agg(entries.alias(name)).withColumn(
-        name, fill_with_zeros(F.col(name), value, months.size)
-    )
+def pack_series(totals: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    """Pack one row per key and ``position`` into one row per key, with the series of ``value``."""
+    series = F.map_from_entries(F.collect_list(F.struct(POSITION, value)))
+    return totals.repartition(*keys).groupBy(*keys).agg(series.alias(name))
 
 
 def active_pair_grid(monthly: DataFrame) -> DataFrame:
@@ -141,28 +132,31 @@ def active_pair_grid(monthly: DataFrame) -> DataFrame:
     return pack_pairs(monthly).rows().select(*PANEL_KEY, MONTH_UNITS, PRICE)
 
 
-def history_columns(
-    lags: Sequence[int], windows: Sequence[int], partial: bool = False
-) -> dict[str, Column]:
-    """Lagged units and trailing medians for :meth:`PairSeries.rows`; 0 without enough history.
+def add_history(
+    rows: DataFrame,
+    lags: Sequence[int],
+    windows: Sequence[int] = (),
+    partial: bool = False,
+    units_before: Callable[[int], Column] = lambda offset: lagged(UNIT_SERIES, offset),
+) -> DataFrame:
+    """Add lagged units and trailing medians to :meth:`PairSeries.rows`; 0 without enough history.
 
-    A median needs its whole window, or with ``partial`` only one earlier month.
+    A median needs its whole window, or with ``partial`` only one earlier month. The lags within the
+    longest window are added too. Other rows that have an ``age`` can be given ``units_before``.
     """
-    units, position = F.col(UNIT_SERIES), F.col(POSITION)
-    age = position - F.col(FIRST_POSITION)
+    offsets = sorted({*lags, *range(1, max(windows, default=0) + 1)})
 
     def median(window: int) -> Column:
-        count = F.when(age >= window, window).otherwise(age if partial else 0)
-        return array_median(preceding(units, position, count), count)
+        count = f"if({AGE} >= {window}, {window}, {AGE if partial else 0})"
+        return median_of_first([lag_name(k) for k in range(1, window + 1)], count)
 
-    return {
-        **{lag_name(k): value_at(units, position - k) for k in lags},
-        **{median_name(window): median(window) for window in windows},
-    }
+    return rows.withColumns({lag_name(k): units_before(k) for k in offsets}).withColumns(
+        {median_name(window): median(window) for window in windows}
+    )
 
 
-def price_columns() -> dict[str, Column]:
-    """The previous price, the change since and the rise flag, for :meth:`PairSeries.rows`."""
-    position = F.col(POSITION)
-    previous = F.when(position > F.col(FIRST_POSITION), F.get(PRICE_SERIES, position - 1))
-    return price_change_columns(previous)
+def add_price_change(rows: DataFrame) -> DataFrame:
+    """Add the previous price, the change since and the rise flag to :meth:`PairSeries.rows`."""
+    previous = F.when(F.col(AGE) > 0, lagged(PRICE_SERIES, 1))
+    changes = price_change_columns(F.col("_previous"))
+    return rows.withColumn("_previous", previous).withColumns(changes).drop("_previous")

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import nan_to_null
+from shelfcast.sources.workspace import summary_table
 
 # The first pass knows no range, so its bins are logarithmic. The range of a double bounds their
 # number. Later passes cut one bin into equal parts.
@@ -74,12 +75,24 @@ def exact_quantiles(
             return None
         position = probability * (counts[column] - 1)
         below, above = values[column, math.floor(position)], values[column, math.ceil(position)]
-        weight = position % 1
-        return below if below == above else below * (1 - weight) + above * weight
+        return _interpolate(below, above, position % 1)
 
     return {column: [quantile(column, p) for p in probabilities] for column in columns}
 
 
+def column_quantiles(
+    df: DataFrame, columns: Sequence[str], probabilities: Sequence[float] = (0.95,)
+) -> DataFrame:
+    """:func:`exact_quantiles` as a table of ``column_name``, ``probability`` and ``quantile``."""
+    rows = [
+        (column, probability, quantile)
+        for column, found in exact_quantiles(df, columns, probabilities).items()
+        for probability, quantile in zip(probabilities, found)
+    ]
+    schema = "column_name string, probability double, quantile double"
+    return summary_table(df.sparkSession, rows, schema)
+
+
 def estimated_quantiles(
     df: DataFrame, columns: Sequence[str], probabilities: Sequence[float]
 ) -> dict[str, list[float | None]]:
@@ -95,6 +108,14 @@ def quantile_estimates(
     return F.percentile_approx(nan_to_null(column), [float(p) for p in probabilities], accuracy)
 
 
+def _interpolate(below: float, above: float, weight: float) -> float:
+    """The value between two neighbours, measured from the nearer one for the least rounding."""
+    if math.isinf(below) or math.isinf(above):
+        return below if math.isinf(below) else above
+    step = above - below
+    return below + step * weight if weight < 0.5 else above - step * (1 - weight)
+
+
 def _neighbour_ranks(count: int, probabilities: Iterable[float]) -> set[int]:
     positions = [probability * (count - 1) for probability in probabilities if count]
     return {nearest(position) for position in positions for nearest in (math.floor, math.ceil)}

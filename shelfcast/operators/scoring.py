@@ -21,7 +21,7 @@ from shelfcast.columns import (
     median_name,
 )
 from shelfcast.config import FORECAST_BLOCK
-from shelfcast.functions.series import array_median
+from shelfcast.functions.series import median_of_present
 from shelfcast.operators.joins import lookup_aggregate
 from shelfcast.operators.windows import price_extent_columns
 
@@ -60,7 +60,7 @@ def history_at_period(
             F.coalesce(held[block], zero) if block in zero_blocks else F.col(held[block])
             for block in range(period - window, period)
         ]
-        return array_median(F.array_compact(F.array(*values)))
+        return F.coalesce(median_of_present(values), zero)
 
     return lookup_aggregate(pairs, recent, PAIR).select(
         *pairs.columns,

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import clip, nan_to_null, varies
 from shelfcast.operators.cleaning import nans_to_nulls
+from shelfcast.sources.filesystem import read_parquet
 from shelfcast.sources.sinks import write_parquet
 from shelfcast.sources.workspace import summary_table
 
@@ -57,10 +58,9 @@ class LinearModel:
     intercept: float
     weights: dict[str, float]
 
-    def predict(self, inputs: Sequence[Column] | None = None) -> Column:
-        """The model's value for its feature columns, or for ``inputs`` given in their order."""
-        inputs = map(F.col, self.weights) if inputs is None else inputs
-        terms = (value * weight for value, weight in zip(inputs, self.weights.values(), strict=True))
+    def predict(self) -> Column:
+        """The model's value for rows that have its feature columns."""
+        terms = (F.col(name) * weight for name, weight in self.weights.items())
         return sum(terms, F.lit(self.intercept))
 
     def rounded(self, decimals: int) -> LinearModel:
@@ -76,7 +76,7 @@ class LinearModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LinearModel:
-        weights = {term: value for _, term, value in sorted(spark.read.parquet(path).collect())}
+        weights = {term: value for _, term, value in sorted(read_parquet(spark, path).collect())}
         return cls(weights.pop(_INTERCEPT), weights)
 
 

@@ -30,7 +30,7 @@ from shelfcast.columns import (
     median_name,
 )
 from shelfcast.functions.numeric import is_rise, snap_to_zero
-from shelfcast.functions.series import array_median
+from shelfcast.functions.series import median_of_present
 
 
 def add_lags(
@@ -60,8 +60,8 @@ def rolling_median(
 
     def median(window: int) -> Column:
         earlier = [F.lag(column, k).over(history) for k in range(1, window + 1)]
-        values = F.array_compact(F.array(*earlier))
-        return F.when(F.size(values) >= (min_values or window), array_median(values)).otherwise(0.0)
+        present = sum(value.isNotNull().cast("int") for value in earlier)
+        return F.when(present >= (min_values or window), median_of_present(earlier)).otherwise(0.0)
 
     return df.withColumns({median_name(window): median(window) for window in windows})
 

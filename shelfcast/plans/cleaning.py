@@ -81,7 +81,7 @@ def typed_sales(raw: DataFrame, config: CleaningConfig = CleaningConfig()) -> Da
 
 
 def mark_unreadable(raw: DataFrame, config: CleaningConfig = CleaningConfig()) -> DataFrame:
-    """Type the raw rows and give each unreadable one a ``reason``; those keep their text and shop."""
+    """Type the raw rows. An unreadable one gets a ``reason`` and keeps its date text and shop."""
     dated = cleaning.parse_dates(
         raw.select(LINE, *SALES_FIELDS, F.col(DATE).cast("string").alias(_DATE_TEXT)),
         extra_formats=config.extra_date_formats,
@@ -192,7 +192,9 @@ def count_outcomes(screened: DataFrame) -> CleaningCounts:
     """Count and log where the raw rows went."""
     row = _tally(screened).first()
     unreadable = {column: row[column] for column in REQUIRED}
-    counts = CleaningCounts(unreadable, row[DUPLICATE], row[NEGATIVE], row[OUTSIDE_YEARS], row[KEPT])
+    counts = CleaningCounts(
+        unreadable, row[DUPLICATE], row[NEGATIVE], row[OUTSIDE_YEARS], row[KEPT]
+    )
     logger.info("screened %d sales rows: %s", counts.raw, counts)
     return counts
 

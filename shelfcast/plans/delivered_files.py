@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import SALES_FIELDS
 from shelfcast.functions.csv_text import header_fields, quotes_are_closed, split_lines, split_record
-from shelfcast.operators.cleaning import compute_once
 from shelfcast.session import run_together, task_count
 from shelfcast.sources.sinks import write_parquet
 from shelfcast.sources.workspace import materialize

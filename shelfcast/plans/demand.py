@@ -16,15 +16,16 @@ from shelfcast.columns import BLOCK, ITEM, MONTH_UNITS, PANEL_KEY, SHOP, lag_nam
 from shelfcast.config import FORECAST_BLOCK, CleaningConfig, FeatureConfig
 from shelfcast.functions.calendar import MONTHS, MONTHS_PER_YEAR, by_month
 from shelfcast.functions.numeric import clip
-from shelfcast.functions.series import POSITION, value_at
+from shelfcast.functions.series import POSITION, lagged, trailing_mean
 from shelfcast.operators.aggregates import distinct_values
 from shelfcast.operators.cleaning import remap_ids
 from shelfcast.operators.dense_grid import DenseGrid
 from shelfcast.operators.joins import lookup_columns
-from shelfcast.operators.pair_series import FIRST_POSITION, UNIT_SERIES, pack_pairs, pack_series
+from shelfcast.operators.pair_series import AGE, UNIT_SERIES, pack_pairs, pack_series
 from shelfcast.operators.scoring import blocks_looked_up, history_at_period
 from shelfcast.operators.statistics import LinearModel, fit_least_squares
 from shelfcast.plans.forecast import PREDICTED
+from shelfcast.sources.filesystem import read_parquet
 from shelfcast.sources.sinks import write_csv, write_parquet
 from shelfcast.sources.workspace import materialize, summary_table
 
@@ -88,7 +89,7 @@ class DemandModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> DemandModel:
-        factors = dict(spark.read.parquet(f"{folder}/seasonal_index").collect())
+        factors = dict(read_parquet(spark, f"{folder}/seasonal_index").collect())
         return cls(SeasonalIndex(factors), LinearModel.load(spark, f"{folder}/weights"))
 
 
@@ -104,10 +105,9 @@ def run_holdout(
     block, first_test_block = F.col(BLOCK), end_block - test_months
     season = SeasonalIndex.fit(monthly.where(block < first_test_block))
     features = _pair_features(season)
-    position = F.col(POSITION)
     rows = (
         _rows_in_context(monthly.where(block < end_block))
-        .where(position > F.col(FIRST_POSITION))
+        .where(F.col(AGE) > 0)
         .withColumns(features)
     )
     model = DemandModel.fit(rows.where(block < first_test_block), list(features), season)
@@ -115,7 +115,7 @@ def run_holdout(
     return rows.where(block >= first_test_block).select(
         *PANEL_KEY,
         F.col(MONTH_UNITS).alias("actual"),
-        value_at(F.col(UNIT_SERIES), position - 1).alias("naive"),
+        lagged(UNIT_SERIES, 1).alias("naive"),
         model.predict(),
     )
 
@@ -161,13 +161,11 @@ def _rows_in_context(monthly: DataFrame) -> DataFrame:
     """The panel, with the series of the item's units and of the shop's share of all units."""
     series = pack_pairs(monthly)
     units = F.sum(MONTH_UNITS).alias("units")
-    share = F.try_divide("units", F.sum("units").over(Window.partitionBy(BLOCK)))
-    item_months = monthly.groupBy(ITEM, BLOCK).agg(units)
-    shop_months = monthly.groupBy(SHOP, BLOCK).agg(units).withColumn("share", share)
-    items = pack_series(item_months, [ITEM], "units", series.months, "item_units")
-    shops = materialize(
-        pack_series(shop_months, [SHOP], "share", series.months, "shop_shares"), "shop-shares"
-    )
+    share = F.try_divide("units", F.sum("units").over(Window.partitionBy(POSITION)))
+    placed = series.months.add_position(monthly, POSITION)
+    items = pack_series(placed.groupBy(ITEM, POSITION).agg(units), [ITEM], "units", "item_units")
+    shop_months = placed.groupBy(SHOP, POSITION).agg(units).withColumn("share", share)
+    shops = materialize(pack_series(shop_months, [SHOP], "share", "shop_shares"), "shop-shares")
 
     def add_context(pairs: DataFrame) -> DataFrame:
         with_items = lookup_columns(pairs, items, ITEM, ["item_units"])
@@ -182,14 +180,11 @@ def _pair_features(season: SeasonalIndex) -> dict[str, Column]:
     A single pair sells too little to show its own level, so the item's recent units across the
     chain, scaled by the shop's share, are offered beside the pair's own history.
     """
-    position = F.col(POSITION)
-    age = position - F.col(FIRST_POSITION)
 
     def level(series: str, first: int, last: int) -> Column:
-        months = [value_at(F.col(series), position - k) for k in range(first, last + 1)]
-        return sum(months[1:], months[0]) / len(months) * season.carry_over(first, last)
+        return trailing_mean(series, first, last) * season.carry_over(first, last)
 
-    shop_share = value_at(F.col("shop_shares"), position - 1)
+    shop_share = lagged("shop_shares", 1)
     is_open = (shop_share > 0).cast("double")
     return {
         **{
@@ -200,5 +195,5 @@ def _pair_features(season: SeasonalIndex) -> dict[str, Column]:
             f"item_{first}_to_{last}": level("item_units", first, last) * shop_share
             for first, last in ((1, 1), (2, 2), (3, 3), (4, 6), (7, 12))
         },
-        "first_month_units": F.when(age == 1, level(UNIT_SERIES, 1, 1)).otherwise(0.0),
+        "first_month_units": F.when(F.col(AGE) == 1, level(UNIT_SERIES, 1, 1)).otherwise(0.0),
     }

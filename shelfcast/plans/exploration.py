@@ -41,8 +41,8 @@ def run_exploration(raw: DataFrame, dimensions: Dimensions, folder: str) -> Data
 
     def over_time() -> dict[str, DataFrame]:
         first = _write_all(spark, from_sales, folder)
-        derived = _series_reports(first["sales_by_calendar_month"], first["item_month_price_volume"])
-        return first | _write_all(spark, derived, folder)
+        months, item_months = first["sales_by_calendar_month"], first["item_month_price_volume"]
+        return first | _write_all(spark, _series_reports(months, item_months), folder)
 
     def over_pairs() -> dict[str, DataFrame]:
         pairs = materialize(roll_up(measures, PAIR), "pair-totals")

@@ -1,4 +1,4 @@
-"""The whole job: four CSV inputs are cleaned, validated, turned into features and validated again."""
+"""The whole job: from four CSV inputs to a validated feature table."""
 
 from __future__ import annotations
 
@@ -41,7 +41,7 @@ class FeatureTableConfig:
     """Settings of the whole job.
 
     Attributes:
-        bounds: The bounds of the sales gate. Ids have no upper bound by default, as a catalog grows.
+        bounds: The bounds of the sales gate. By default ids have none, as catalogs grow.
         multiline_sales: Whether the sales files hold line breaks inside quoted fields, in which
             case each file is read by a single task.
     """
@@ -102,7 +102,8 @@ def run_feature_table(
     rejects = rejects or f"{str(output).rstrip('/')}_rejects"
 
     def set_aside(rows: DataFrame, gate: str) -> int:
-        return write_parquet(rows.select(F.lit(gate).alias("gate"), "*"), f"{rejects}/{gate}").count()
+        named = rows.select(F.lit(gate).alias("gate"), "*")
+        return write_parquet(named, f"{rejects}/{gate}").count()
 
     def screen() -> DataFrame:
         raw = tables.SALES._replace(multiline=config.multiline_sales).read_csv(spark, inputs.sales)

@@ -38,7 +38,7 @@ from shelfcast.operators.aggregates import monthly_sales
 from shelfcast.operators.cleaning import fill_nulls
 from shelfcast.operators.joins import label_items, lookup_columns
 from shelfcast.operators.narrowing import downcast_fixed
-from shelfcast.operators.pair_series import PairSeries, history_columns, pack_pairs, price_columns
+from shelfcast.operators.pair_series import PairSeries, add_history, add_price_change, pack_pairs
 from shelfcast.plans.cleaning import clip_outliers
 from shelfcast.sources.tables import Dimensions
 from shelfcast.sources.workspace import materialize
@@ -90,11 +90,10 @@ def labelled_rows(
     )
 
 
-def add_history(rows: DataFrame, config: FeatureConfig = FeatureConfig()) -> DataFrame:
+def add_unit_features(rows: DataFrame, config: FeatureConfig = FeatureConfig()) -> DataFrame:
     """Add lags, full trailing medians and the two features of lag 1 to ``PairSeries.rows``."""
-    history = history_columns(sorted({1, *config.lags}), config.windows)
     return (
-        rows.withColumns(history)
+        add_history(rows, [1, *config.lags], config.windows)
         .withColumn(PAIR_AVERAGE, F.col(lag_name(1)))
         .transform(attributes.add_log1p, lag_name(1))
     )
@@ -109,8 +108,8 @@ def features_of_series(
     """The feature table, or its part from a block on. Values are narrowed once, at the end."""
     return (
         labelled_rows(series.with_item_features(), dimensions, from_block)
-        .transform(add_history, config)
-        .withColumns(price_columns())
+        .transform(add_price_change)
+        .transform(add_unit_features, config)
         .select(*feature_columns(config))
         .transform(downcast_fixed, asdict(config.id_types))
     )

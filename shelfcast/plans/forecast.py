@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import BLOCK, MONTH_UNITS, SHOP, lag_name, median_name
 from shelfcast.config import FORECAST_BLOCK, CleaningConfig, FeatureConfig
+from shelfcast.functions.series import array_literal
 from shelfcast.operators.cleaning import remap_ids
-from shelfcast.operators.pair_series import history_columns, pack_pairs
+from shelfcast.operators.pair_series import add_history, pack_pairs
 from shelfcast.operators.scoring import lags_at_period
 from shelfcast.operators.statistics import LinearModel, fit_least_squares
 
@@ -21,15 +23,13 @@ def baseline_backtest(
     monthly: DataFrame, lags: Sequence[int] = (1, 12), windows: Sequence[int] = (3, 6)
 ) -> DataFrame:
     """Per block, the root mean squared error of each lag and median taken as the forecast."""
-    history = history_columns(lags, windows)
     baselines = {
         **{f"rmse_lag_{k}": lag_name(k) for k in lags},
         **{f"rmse_median_{window}": median_name(window) for window in windows},
     }
-    errors = {name: history[feature] - F.col(MONTH_UNITS) for name, feature in baselines.items()}
+    errors = {name: F.col(feature) - F.col(MONTH_UNITS) for name, feature in baselines.items()}
     return (
-        pack_pairs(monthly)
-        .rows()
+        add_history(pack_pairs(monthly).rows(), lags, windows)
         .withColumns(errors)
         .groupBy(BLOCK)
         .agg(
@@ -44,8 +44,7 @@ def fit_lag_model(
 ) -> LinearModel:
     """Least squares of monthly units on their lags, over the active pairs before ``period``."""
     rows = pack_pairs(monthly.where(F.col(BLOCK) < period)).rows()
-    features = history_columns(lags, windows=())
-    return fit_least_squares(rows.withColumns(features), list(features), MONTH_UNITS)
+    return fit_least_squares(add_history(rows, lags), [lag_name(k) for k in lags], MONTH_UNITS)
 
 
 def lag_forecast(
@@ -59,17 +58,30 @@ def lag_forecast(
 ) -> DataFrame:
     """Repeat each row of ``pairs`` for ``horizon`` blocks from ``period`` on, with ``predicted``.
 
-    Each month's prediction feeds the lags of the next. That recursion stays within the row, so the
-    whole horizon takes one lookup. An old shop id is given its twin's history.
+    Each month's prediction feeds the lags of the next. As the model is linear, that recursion is
+    done once on its weights, and the whole horizon takes one lookup. An old shop id is given its
+    twin's history.
     """
     known = sorted({k - step for step in range(horizon) for k in lags if k > step})
     merged = remap_ids(pairs.withColumn("_shop", F.col(SHOP)), mapping=config.twin_shops)
     rows = lags_at_period(merged, monthly, period, known).withColumn(SHOP, F.col("_shop"))
 
-    units = {period - k: F.col(lag_name(k)) for k in known}
-    blocks = range(period, period + horizon)
-    for step, block in enumerate(blocks):
-        rows = rows.withColumn(f"_step_{step}", model.predict([units[block - k] for k in lags]))
-        units[block] = F.col(f"_step_{step}")
-    months = [F.struct(F.lit(block).alias(BLOCK), units[block].alias(PREDICTED)) for block in blocks]
-    return rows.select(*pairs.columns, F.inline(F.array(*months)))
+    weights = F.array(*map(array_literal, _unrolled_weights(model, lags, known, horizon)))
+    terms = [f"_weights[{index}] * {lag_name(k)}" for index, k in enumerate(known, 1)]
+    return rows.select("*", F.posexplode(weights).alias("_step", "_weights")).select(
+        *pairs.columns,
+        (F.col("_step") + period).alias(BLOCK),
+        F.expr(" + ".join(["_weights[0]", *terms])).alias(PREDICTED),
+    )
+
+
+def _unrolled_weights(
+    model: LinearModel, lags: Sequence[int], known: Sequence[int], horizon: int
+) -> list[list[float]]:
+    """For each month ahead, its constant and its weights on the ``known`` months of history."""
+    constant, *history = np.eye(len(known) + 1)
+    months = {-k: unit for k, unit in zip(known, history)}
+    for step in range(horizon):
+        earlier = np.array([months[step - k] for k in lags])
+        months[step] = model.intercept * constant + list(model.weights.values()) @ earlier
+    return [months[step].tolist() for step in range(horizon)]

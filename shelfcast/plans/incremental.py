@@ -127,10 +127,10 @@ def _add_late_days(stored: DataFrame, late: DataFrame) -> DataFrame:
     )
     days, price, old_count = F.col("days"), F.col(PRICE), F.col(_DAY_COUNT)
     count = old_count + F.size(days)
-    new_price = (price * old_count + array_total(days[PRICE])) / count
+    new_price = (price * old_count + array_total(f"days.{PRICE}")) / count
     return months.select(
         *PANEL_KEY,
-        (F.col(MONTH_UNITS) + array_total(days[DAY_UNITS])).alias(MONTH_UNITS),
+        (F.col(MONTH_UNITS) + array_total(f"days.{DAY_UNITS}")).alias(MONTH_UNITS),
         F.when(count > old_count, new_price).otherwise(price).alias(PRICE),
         count.alias(_DAY_COUNT),
         F.concat(taken, days[UPLOAD_LINE]).alias(_LATE_LINES),
@@ -163,10 +163,11 @@ class FeatureStore:
         columns corrected. Until the last step, readers see the table as it was.
         """
         new_months = materialize(monthly_sales(fill_nulls(daily)), "new-months")
-        first_block = new_months.agg(F.min(BLOCK)).first()[0]
-        if first_block is None:
-            return
         merge_into(self.months, new_months, _replace_blocks)
+        # Starting no later than just after the stored rows also makes up for a stopped refresh.
+        after_stored = self.features.read().agg(F.max(BLOCK).cast("bigint") + 1)
+        starts = after_stored.union(new_months.agg(F.min(BLOCK))).dropna().collect()
+        first_block = min((start for (start,) in starts), default=None)
 
         fresh = materialize(self._build(dimensions, first_block), "new-features")
         # Every known item has a fresh row. Stored, their size tells Spark whether to broadcast.

@@ -36,7 +36,8 @@ def typed_lines(uploads: DataFrame) -> DataFrame:
 def line_failures(uploads: DataFrame, contract: Contract) -> DataFrame:
     """Every failure of a line. Copies are removed last, so only the failures are shuffled."""
     lines = distinct_lines(uploads) if contract.unique else uploads
-    return failure_cases(lines.select(UPLOAD_LINE, *SALES_FIELDS), contract, [UPLOAD_LINE]).distinct()
+    failures = failure_cases(lines.select(UPLOAD_LINE, *SALES_FIELDS), contract, [UPLOAD_LINE])
+    return failures.distinct()
 
 
 def run_upload_validation(

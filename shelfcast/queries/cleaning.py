@@ -14,7 +14,7 @@ from shelfcast.sources.workspace import job_folder
 
 
 def clean_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge twin shops, drop repeats, returns and stray years, clip outliers and save the result."""
+    """Merge twin shops, drop repeats, returns and stray years, clip outliers, and save."""
     folder = job_folder(spark, "clean-sales", output_dir)
     return cleaning.run_cleaning(Tables(spark, data_dir).sales, folder)
 

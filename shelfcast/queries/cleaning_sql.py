@@ -18,9 +18,9 @@ FROM sales_train
 
 TYPED_SALES = f"SELECT * REPLACE ({MERGED_SHOP} AS shop_id) FROM ({DATED_SALES})"
 
-IS_READABLE = (
-    "date IS NOT NULL AND shop_id IS NOT NULL AND item_id IS NOT NULL AND date_block_num IS NOT NULL"
-)
+IS_READABLE = """
+date IS NOT NULL AND shop_id IS NOT NULL AND item_id IS NOT NULL AND date_block_num IS NOT NULL
+"""
 
 _IS_FIRST_OF_KEY = "row_number() OVER (PARTITION BY date, shop_id, item_id ORDER BY line_no) = 1"
 

@@ -35,11 +35,13 @@ def _typed(lines: str) -> str:
     present = ", ".join(f"{name} IS NOT NULL AS {name}_present" for name in SALES_FIELDS)
     values = ", ".join(f"{_converted(name)} AS {name}" for name in SALES_FIELDS)
     return f"""
-    SELECT * REPLACE ({values}), {present} FROM (SELECT * REPLACE ({trimmed}), {texts} FROM ({lines}))
+    SELECT * REPLACE ({values}), {present}
+    FROM (SELECT * REPLACE ({trimmed}), {texts} FROM ({lines}))
     """
 
 
 TYPED_UPLOADS = _typed("SELECT DISTINCT * FROM sales_uploads")
+_WITH_TYPED = f"WITH typed AS MATERIALIZED ({TYPED_UPLOADS})"
 
 
 def _failures(bounds: Mapping[str, int]) -> str:
@@ -56,7 +58,7 @@ def _failures(bounds: Mapping[str, int]) -> str:
                    {name}_text AS failure_case FROM typed"""
         for name in SALES_FIELDS
     )
-    return f"WITH typed AS MATERIALIZED ({TYPED_UPLOADS}) FROM ({fields}) WHERE rule IS NOT NULL"
+    return f"{_WITH_TYPED} SELECT * FROM ({fields}) WHERE rule IS NOT NULL"
 
 
 LEGACY_CONTRACT_FAILURES = _failures(_LEGACY_BOUNDS)
@@ -73,7 +75,7 @@ SELECT upload_line_no, upload_id, {_FIELDS},
 FROM ({TYPED_UPLOADS})
 """
 
-SALES_CONTRACT_LEGACY_VERDICTS = f"WITH typed AS MATERIALIZED ({TYPED_UPLOADS}) " + " UNION ALL ".join(
+SALES_CONTRACT_LEGACY_VERDICTS = _WITH_TYPED + " UNION ALL ".join(
     f"""
     SELECT '{name} must be {test}' AS rule, count({name}) AS values_checked,
            count(*) FILTER (NOT {name} {test}) AS values_failed, values_failed = 0 AS passed

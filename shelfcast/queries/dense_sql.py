@@ -1,5 +1,7 @@
 """DuckDB statements of the dense and scoring queries."""
 
+from collections.abc import Sequence
+
 from shelfcast.queries.cleaning_sql import (
     LABEL_JOINS,
     MERGED_SHOP,
@@ -23,7 +25,8 @@ from shelfcast.queries.features_sql import (
 _KEY = "date_block_num, shop_id, item_id"
 _ITEM_WINDOW = "WINDOW item AS (PARTITION BY item_id ORDER BY date_block_num, shop_id)"
 _LOG_LAG = """
-CASE WHEN item_cnt_month_lag_1 > -1 THEN ln(1 + item_cnt_month_lag_1) END AS log_item_cnt_month_lag_1
+CASE WHEN item_cnt_month_lag_1 > -1 THEN ln(1 + item_cnt_month_lag_1) END
+    AS log_item_cnt_month_lag_1
 """
 
 DENSE_GRID = f"""
@@ -44,7 +47,7 @@ FROM cells LEFT JOIN monthly USING ({_KEY}) {_ITEM_WINDOW}
 
 _WITH_GRID = f"WITH dense AS MATERIALIZED ({DENSE_GRID})"
 
-_PARTIAL_MEDIANS = ", ".join(
+PARTIAL_MEDIANS = ", ".join(
     f"""coalesce(median(item_cnt_month) OVER (pair ROWS BETWEEN {w} PRECEDING AND 1 PRECEDING), 0)
         AS rolling_median_{w}"""
     for w in (3, 6)
@@ -56,7 +59,7 @@ SELECT *,
            AS item_avg_sales_month_lag1,
        median(item_cnt_month_lag_1) OVER (PARTITION BY item_id, shop_id) AS shop_item_avg_lag1,
        {_LOG_LAG}
-FROM (SELECT {_KEY}, {lag_columns((1, 2, 3, 12))}, {_PARTIAL_MEDIANS} FROM dense {PAIR_WINDOW})
+FROM (SELECT {_KEY}, {lag_columns((1, 2, 3, 12))}, {PARTIAL_MEDIANS} FROM dense {PAIR_WINDOW})
 """
 
 _PRICES = f"""
@@ -103,23 +106,25 @@ WHERE log_item_cnt_month_lag_1 IS NULL
 GROUP BY item_cnt_month_lag_1
 """
 
-_LOOKED_UP = ", ".join(
-    f"coalesce(median(item_cnt_month) FILTER (date_block_num BETWEEN {first} AND {last}), 0) AS {name}"
-    for name, first, last in (
-        ("item_cnt_month_lag_1", 33, 33),
-        ("item_cnt_month_lag_2", 32, 32),
-        ("item_cnt_month_lag_3", 31, 31),
-        ("item_cnt_month_lag_12", 22, 22),
-        ("rolling_median_3", 31, 33),
-        ("rolling_median_6", 28, 33),
+
+def looked_up(panel: str, lags: Sequence[int], windows: Sequence[int]) -> str:
+    """The lags and medians of the pairs to predict for block 34, from a statement's months."""
+    spans = {
+        **{f"item_cnt_month_lag_{k}": f"= {34 - k}" for k in lags},
+        **{f"rolling_median_{w}": f"BETWEEN {34 - w} AND 33" for w in windows},
+    }
+    columns = ", ".join(
+        f"coalesce(median(item_cnt_month) FILTER (date_block_num {span}), 0) AS {name}"
+        for name, span in spans.items()
     )
-)
+    return f"""
+    SELECT pair_id, shop_id, item_id, {columns}
+    FROM scoring_pairs LEFT JOIN ({panel}) USING (shop_id, item_id)
+    GROUP BY pair_id, shop_id, item_id
+    """
 
-SCORING_HISTORY = f"""
-SELECT pair_id, shop_id, item_id, {_LOOKED_UP}
-FROM scoring_pairs LEFT JOIN ({DENSE_GRID}) USING (shop_id, item_id)
-GROUP BY pair_id, shop_id, item_id
-"""
+
+SCORING_HISTORY = looked_up(DENSE_GRID, lags=(1, 2, 3, 12), windows=(3, 6))
 
 LATEST_ITEM_STATE = f"""
 SELECT item_id, last(cell.item_price ORDER BY date_block_num, shop_id) AS item_price,

@@ -13,9 +13,9 @@ def _totals(keys: str, measures: str = _UNITS) -> str:
 
 
 def _ranked(statement: str, order: str, within: str = "", first: int | None = None) -> str:
-    cut = f"QUALIFY place <= {first}" if first else ""
+    cut = f"WHERE place <= {first}" if first else ""
     place = f"CAST(row_number() OVER ({within} ORDER BY {order}) AS INTEGER) AS place"
-    return f"SELECT {place}, * FROM ({statement}) {cut}"
+    return f"SELECT * FROM (SELECT {place}, * FROM ({statement})) {cut}"
 
 
 def _decomposed(series: str) -> str:
@@ -63,10 +63,13 @@ FROM ({DATED_SALES}) WHERE date IS NOT NULL GROUP BY 1
 """
 
 _MONTHS = f"""
-SELECT 0 AS id, row_number() OVER (ORDER BY month_start) - 1 AS t, * FROM ({SALES_BY_CALENDAR_MONTH})
+SELECT 0 AS id, row_number() OVER (ORDER BY month_start) - 1 AS t, *
+FROM ({SALES_BY_CALENDAR_MONTH})
 """
 
-_TRAILING_MEAN = "CASE WHEN t >= 2 THEN avg(units) OVER (PARTITION BY id ORDER BY t ROWS 2 PRECEDING) END"
+_TRAILING_MEAN = """
+CASE WHEN t >= 2 THEN avg(units) OVER (PARTITION BY id ORDER BY t ROWS 2 PRECEDING) END
+"""
 
 MOVING_AVERAGE = f"SELECT month_start, units, {_TRAILING_MEAN} AS moving_avg FROM ({_MONTHS})"
 
@@ -234,13 +237,15 @@ JOIN ({TOP_CATEGORIES}) ON list_contains(carried, item_category_name) IS NOT TRU
 
 
 def _best_of_shop(key: str) -> str:
-    return _ranked(_totals(f"shop_id, {key}"), f"units DESC, {key}", "PARTITION BY shop_id", first=1)
+    totals = _totals(f"shop_id, {key}")
+    return _ranked(totals, f"units DESC, {key}", "PARTITION BY shop_id", first=1)
 
 
 SHOP_PROFILE_FEATURES = f"""
 SELECT shop_id, item.item_id AS best_item_id, item.units AS best_item_units,
        category.item_category_name AS best_category_name, category.units AS best_category_units,
-       list_has_all(carried, (SELECT coalesce(list(item_category_name), []) FROM ({TOP_CATEGORIES})))
+       list_has_all(carried,
+                    (SELECT coalesce(list(item_category_name), []) FROM ({TOP_CATEGORIES})))
            AS carries_top_categories
 FROM ({_totals("shop_id", "list(DISTINCT item_category_name) AS carried")})
 LEFT JOIN ({_best_of_shop("item_id")}) AS item USING (shop_id)

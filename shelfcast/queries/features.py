@@ -10,13 +10,17 @@ from shelfcast.columns import (
     LOG_LAG,
     PAIR_AVERAGE,
     PANEL_KEY,
+    PRICE,
+    PRICE_CHANGE,
     PRICE_EXTENT,
+    PRICE_RISE,
     lag_name,
     median_name,
 )
 from shelfcast.config import FeatureConfig
 from shelfcast.operators import pair_series
 from shelfcast.operators.pair_series import PairSeries, pack_pairs
+from shelfcast.operators.sketches import grid_size_estimates
 from shelfcast.plans import cleaning, features
 from shelfcast.queries.cleaning import monthly_sales
 from shelfcast.sources.sinks import write_csv
@@ -49,6 +53,11 @@ def features_contract_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return failure_cases(table, features_contract(), PANEL_KEY).drop("failure_case")
 
 
+def approx_grid_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the distinct items and pairs of each month, to size the grids before building."""
+    return grid_size_estimates(Tables(spark, data_dir).sales)
+
+
 def active_pair_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every pair a row in each observed month from its first sale on, with zeros in gaps."""
     return pair_series.active_pair_grid(monthly_sales(spark, data_dir))
@@ -64,21 +73,21 @@ def pair_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each pair's lags, trailing medians and log lag of monthly units."""
     config = FeatureConfig()
     history = [*map(lag_name, config.lags), *map(median_name, config.windows)]
-    rows = features.add_history(_series(spark, data_dir).rows(), config)
+    rows = features.add_unit_features(_series(spark, data_dir).rows(), config)
     return rows.select(*PANEL_KEY, *history, PAIR_AVERAGE, LOG_LAG)
 
 
 def long_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each pair's every lag up to a year and its trailing medians over 3 to 12 months."""
-    history = pair_series.history_columns(lags=range(1, 13), windows=range(3, 13))
-    return _series(spark, data_dir).rows().withColumns(history).select(*PANEL_KEY, *history)
+    lags, windows = range(1, 13), range(3, 13)
+    rows = pair_series.add_history(_series(spark, data_dir).rows(), lags, windows)
+    return rows.select(*PANEL_KEY, *map(lag_name, lags), *map(median_name, windows))
 
 
 def pair_price_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each pair's monthly price change and its item's all-time span of prices."""
-    prices = pair_series.price_columns()
-    rows = _series(spark, data_dir).with_item_features().rows()
-    return rows.withColumns(prices).select(*PANEL_KEY, *prices, *PRICE_EXTENT)
+    rows = pair_series.add_price_change(_series(spark, data_dir).with_item_features().rows())
+    return rows.select(*PANEL_KEY, lag_name(1, PRICE), PRICE_CHANGE, PRICE_RISE, *PRICE_EXTENT)
 
 
 def item_shifted_mean(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,10 +49,11 @@ def lag_columns(lags: Iterable[int]) -> str:
 
 def as_floats(names: str) -> str:
     """The comma-separated columns, each narrowed to 32 bits."""
-    return ", ".join(f"CAST({name} AS FLOAT) AS {name}" for name in map(str.strip, names.split(",")))
+    return ", ".join(f"CAST({name} AS FLOAT) AS {name}" for name in names.split(", "))
 
 
-def _full_medians(windows: Iterable[int]) -> str:
+def full_medians(windows: Iterable[int]) -> str:
+    """Trailing medians over the window ``pair``, 0 until their window is full."""
     return ", ".join(
         f"""CASE WHEN row_number() OVER pair > {w}
                  THEN median(item_cnt_month) OVER (pair ROWS BETWEEN {w} PRECEDING AND 1 PRECEDING)
@@ -61,7 +62,8 @@ def _full_medians(windows: Iterable[int]) -> str:
     )
 
 
-def _normalized(name: str) -> str:
+def normalized(name: str) -> str:
+    """The column in lower case and without outer white space."""
     return f"regexp_replace(lower({name}), '^[{_SPACE}]+|[{_SPACE}]+$', '', 'g') AS {name}"
 
 
@@ -80,7 +82,7 @@ def _over_grid(statement: str, daily: str = CLEAN_SALES) -> str:
 
 
 _LABELS = f"""
-SELECT {KEY}, {_normalized("item_name")}, item_category_id, {_normalized("item_category_name")},
+SELECT {KEY}, {normalized("item_name")}, item_category_id, {normalized("item_category_name")},
        shop_name, coalesce({shop_word(1)}, 'unknown') AS city,
        coalesce({shop_word(2)}, 'unknown') AS type_of_shop,
        {calendar_columns(("winter", "spring", "summer", "autumn"), MONTH_OF_YEAR)}
@@ -90,7 +92,7 @@ FROM grid {LABEL_JOINS}
 _HISTORY = f"""
 SELECT *, item_cnt_month_lag_1 AS shop_item_avg_lag1,
        ln(1 + item_cnt_month_lag_1) AS log_item_cnt_month_lag_1
-FROM (SELECT {KEY}, {lag_columns((1, 2, 3, 12))}, {_full_medians((3, 6))} FROM grid {PAIR_WINDOW})
+FROM (SELECT {KEY}, {lag_columns((1, 2, 3, 12))}, {full_medians((3, 6))} FROM grid {PAIR_WINDOW})
 """
 
 _PRICES = f"""
@@ -110,13 +112,14 @@ _SHIFTED_MEAN = """
 SELECT item_id, coalesce(avg(earlier), 0) AS item_avg_sales_month_lag1
 FROM (
     SELECT item_id,
-           lag(item_cnt_month) OVER (PARTITION BY item_id ORDER BY shop_id, date_block_num) AS earlier
+           lag(item_cnt_month) OVER (PARTITION BY item_id ORDER BY shop_id, date_block_num)
+               AS earlier
     FROM grid
 )
 GROUP BY item_id
 """
 
-LAG_NAMES = "item_cnt_month_lag_1, item_cnt_month_lag_2, item_cnt_month_lag_3, item_cnt_month_lag_12"
+LAG_NAMES = ", ".join(f"item_cnt_month_lag_{k}" for k in (1, 2, 3, 12))
 AVERAGE_NAMES = (
     "rolling_median_3, rolling_median_6, item_avg_sales_month_lag1, shop_item_avg_lag1, "
     "log_item_cnt_month_lag_1"
@@ -166,7 +169,7 @@ PAIR_HISTORY_FEATURES = _over_grid(_HISTORY)
 
 LONG_HISTORY_FEATURES = _over_grid(
     f"""
-    SELECT {KEY}, {lag_columns(range(1, 13))}, {_full_medians(range(3, 13))} FROM grid {PAIR_WINDOW}
+    SELECT {KEY}, {lag_columns(range(1, 13))}, {full_medians(range(3, 13))} FROM grid {PAIR_WINDOW}
     """
 )
 

@@ -32,7 +32,9 @@ def recursive_lag_forecast(
     return _lag_forecast(spark, data_dir, output_dir, horizon=MONTHS_PER_YEAR).drop(*PAIR)
 
 
-def forecast_holdout(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def forecast_holdout(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Train and save the demand model, and test it one month ahead on the last six months."""
     monthly = materialize(monthly_sales(spark, data_dir), "monthly-sales")
     return demand.run_holdout(monthly, job_folder(spark, "holdout", output_dir))

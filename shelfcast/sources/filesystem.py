@@ -5,7 +5,8 @@ from __future__ import annotations
 import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 class Location:
@@ -21,8 +22,11 @@ class Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
     def exists(self) -> bool:
-        """Whether the path, which may be a glob pattern, names anything."""
-        return bool(self._fs.exists(self._path) or self._fs.globStatus(self._path))
+        return self._fs.exists(self._path)
+
+    def matches_anything(self) -> bool:
+        """Whether the path, taken as a glob pattern as Spark's readers take it, names anything."""
+        return bool(self._fs.globStatus(self._path))
 
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
@@ -61,11 +65,19 @@ class Location:
 
 def require_inputs(spark: SparkSession, *paths: str) -> None:
     """Raise ``FileNotFoundError``, naming every missing path, before any work has started."""
-    missing = [str(path) for path in paths if not Location(spark, path).exists()]
+    missing = [str(path) for path in paths if not Location(spark, path).matches_anything()]
     if missing:
         raise FileNotFoundError(f"missing input: {', '.join(missing)}")
 
 
+def read_parquet(
+    spark: SparkSession, *paths: str, schema: StructType | str | None = None
+) -> DataFrame:
+    """Read exactly these folders, even if their names look like patterns."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(*(escape_glob(str(path)) for path in paths))
+
+
 def escape_glob(path: str) -> str:
     """The pattern that matches exactly this path."""
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)

@@ -10,7 +10,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.sources.filesystem import Location, escape_glob
+from shelfcast.sources.filesystem import Location, escape_glob, read_parquet
 
 logger = logging.getLogger(__name__)
 
@@ -24,7 +24,7 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     spark = df.sparkSession
     require_replaceable(spark, path)
     df.write.mode("overwrite").partitionBy(*partition_by).parquet(str(path))
-    written = spark.read.schema(df.schema).parquet(str(path))
+    written = read_parquet(spark, path, schema=df.schema)
     return written.select(*df.columns) if partition_by else written
 
 
@@ -64,7 +64,7 @@ def checkpoint_table(
     marker = Location(spark, path) / _COMPLETE_MARKER
     if marker.exists() and marker.read_text() == fingerprint:
         logger.info("resuming from the checkpoint in %s", path)
-        return spark.read.parquet(str(path))
+        return read_parquet(spark, path)
     table = write_parquet(build(), path)
     marker.create_text(fingerprint)
     return table

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.columns import LINE, PAIR_ID
 from shelfcast.sources.csv_files import scan_csv
-from shelfcast.sources.filesystem import Location, escape_glob
+from shelfcast.sources.filesystem import Location, escape_glob, read_parquet
 
 
 class TableSpec(NamedTuple):
@@ -123,7 +123,7 @@ class Tables:
             export = Location(self.spark, self.folder) / spec.csv_name
             if export.exists():
                 return spec.read_csv(self.spark, export.path)
-        return self.spark.read.schema(spec.schema).parquet(parquet.path)
+        return read_parquet(self.spark, parquet.path, schema=spec.schema)
 
     def stream(self, spec: TableSpec, files_per_batch: int | None = None) -> DataFrame:
         """Read a Parquet table as a stream of the files that are added to it."""
@@ -132,7 +132,7 @@ class Tables:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if not table.is_file():
-            return reader.parquet(table.path)
+            return reader.parquet(escape_glob(table.path))
         # A file stream takes folders and patterns, so a single file is named by a pattern.
         return reader.parquet(f"{escape_glob(self.folder)}/{{{spec.name}.parquet}}")
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.columns import BLOCK, DATE
-from shelfcast.sources.filesystem import Location
+from shelfcast.sources.filesystem import Location, read_parquet
 
 # Months wrap around after ten years, so stray values cannot multiply the partitions.
 BY_BLOCK = f"pmod({BLOCK}, 120)"
@@ -34,12 +34,14 @@ class Manifest:
     Attributes:
         version: Counts from 1; 0 stands for a table that has not been written yet.
         schema: The columns, as SQL.
+        partition_by: The expression that places a row.
         folders: For each partition, the writes that hold its rows.
         last_batch: The highest batch number applied so far.
     """
 
     version: int = 0
     schema: str = ""
+    partition_by: str = ""
     folders: dict[str, list[str]] = field(default_factory=dict)
     last_batch: int = -1
 
@@ -58,22 +60,24 @@ class VersionedTable:
         names = list(filter(_MANIFEST_NAME.fullmatch, self._manifests.names()))
         if not names:
             return Manifest()
-        return Manifest(**json.loads((self._manifests / names[-1]).read_text()))
+        manifest = Manifest(**json.loads((self._manifests / names[-1]).read_text()))
+        if manifest.partition_by != self.partition_by:
+            raise ValueError(f"{self._data.path} is partitioned by {manifest.partition_by}")
+        return manifest
 
     def exists(self) -> bool:
         return self.manifest().version > 0
 
-    def has_applied(self, batch: int) -> bool:
+    def has_applied(self, batch: int | None) -> bool:
         """Whether the batch with this number is already part of the table."""
-        return batch <= self.manifest().last_batch
+        return batch is not None and batch <= self.manifest().last_batch
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of the whole table or of some partitions."""
         manifest = self.manifest()
         if not manifest.version:
             raise FileNotFoundError(f"no table has been published in {self._manifests.path}")
-        paths = self._paths(manifest, partitions)
-        return self.spark.read.schema(manifest.schema).parquet(*paths)
+        return read_parquet(self.spark, *self._paths(manifest, partitions), schema=manifest.schema)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions in which these rows belong."""
@@ -104,7 +108,8 @@ class VersionedTable:
         for partition in self._partitions_in(write):
             folders[partition] = [*folders.get(partition, []), write]
         last_batch = previous.last_batch if batch is None else batch
-        manifest = Manifest(version, rows.schema.toNullable().toDDL(), folders, last_batch)
+        schema = rows.schema.toNullable().toDDL()
+        manifest = Manifest(version, schema, self.partition_by, folders, last_batch)
         (self._manifests / f"{version:010d}.json").create_text(json.dumps(asdict(manifest)))
 
     def superseded_paths(self) -> list[str]:

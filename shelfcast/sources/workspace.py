@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfcast.sources.filesystem import Location
+from shelfcast.sources.filesystem import Location, read_parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -53,7 +53,7 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     """Compute a table once, into a scratch folder, and read it back."""
     path = f"{scratch_folder(df.sparkSession, label)}/rows"
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return read_parquet(df.sparkSession, path, schema=df.schema)
 
 
 def summary_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:

@@ -7,6 +7,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfcast.sources.workspace import summary_table
+
 
 class StreamJob(ABC):
     """A job whose tables and progress live together in one folder.
@@ -20,7 +22,7 @@ class StreamJob(ABC):
         self.folder = str(folder)
 
     @abstractmethod
-    def process(self, batch: DataFrame, batch_no: int) -> None:
+    def process(self, batch: DataFrame, batch_no: int | None) -> None:
         """Bring the job's tables up to date with one batch."""
 
     @abstractmethod
@@ -40,4 +42,9 @@ class StreamJob(ABC):
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all that has arrived, stop, and return the result."""
         self.start(stream).awaitTermination()
-        return self.read()
+        try:
+            return self.read()
+        except FileNotFoundError:
+            # Nothing has ever arrived. An unnumbered, empty batch creates the tables.
+            self.process(summary_table(self.spark, [], stream.schema.toDDL()), None)
+            return self.read()

@@ -46,7 +46,7 @@ class CleanSalesStream(StreamJob):
         self.first_rows = VersionedTable(spark, f"{folder}/first_rows", BY_CALENDAR_MONTH)
         self.unreadable = VersionedTable(spark, f"{folder}/unreadable")
 
-    def process(self, batch: DataFrame, batch_no: int) -> None:
+    def process(self, batch: DataFrame, batch_no: int | None) -> None:
         marked = cleaning.mark_unreadable(batch, self.config)
         firsts = dedup_by_key(cleaning.readable_rows(marked), SALE_KEY)
 
@@ -78,7 +78,7 @@ class MonthlySalesStream(StreamJob):
         super().__init__(spark, folder)
         self.months = VersionedTable(spark, f"{folder}/months", BY_BLOCK)
 
-    def process(self, batch: DataFrame, batch_no: int) -> None:
+    def process(self, batch: DataFrame, batch_no: int | None) -> None:
         price = nan_to_null(PRICE)
         changes = (
             batch.dropna(subset=list(PANEL_KEY))
@@ -114,7 +114,7 @@ class ItemPriceStream(StreamJob):
         super().__init__(spark, folder)
         self.latest = VersionedTable(spark, f"{folder}/latest_rows", f"pmod({ITEM}, {buckets})")
 
-    def process(self, batch: DataFrame, batch_no: int) -> None:
+    def process(self, batch: DataFrame, batch_no: int | None) -> None:
         priced = parse_dates(filter_positive(batch).select(ITEM, DATE, LINE, PRICE))
         rows = priced.dropna(subset=[ITEM, DATE]).withColumns(
             {MIN_PRICE: F.col(PRICE), MAX_PRICE: F.col(PRICE)}

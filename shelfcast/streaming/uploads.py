@@ -35,7 +35,7 @@ class UploadGateStream(StreamJob):
         self.accepted = VersionedTable(spark, f"{folder}/accepted", _BY_FEED_STRETCH)
         self.refused = VersionedTable(spark, f"{folder}/refused", _BY_FEED_STRETCH)
 
-    def process(self, batch: DataFrame, batch_no: int) -> None:
+    def process(self, batch: DataFrame, batch_no: int | None) -> None:
         passed, failed = split_by_contract(batch, self.contract, [*LINE_IDS, "received_at"])
         run_together(
             self.spark,

@@ -16,6 +16,7 @@ from shelfcast.validation.enforce import (
     check_verdicts,
     coerce_to_contract,
     failure_cases,
+    first_failures,
     split_by_contract,
     validate,
 )
@@ -36,6 +37,7 @@ __all__ = [
     "coerce_to_contract",
     "failure_cases",
     "features_contract",
+    "first_failures",
     "legacy_sales_contract",
     "sales_contract",
     "split_by_contract",

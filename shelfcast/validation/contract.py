@@ -49,7 +49,7 @@ class Contract:
         name: Names the contract in reports.
         fields: The required columns.
         strict: Whether further columns are refused.
-        coerce: Whether columns are converted to their declared type rather than required to have it.
+        coerce: Whether columns are converted to their type rather than required to have it.
         unique: Columns that no two rows may share.
     """
 

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Sequence
+import operator
+from collections.abc import Collection, Iterable, Sequence
+from dataclasses import replace
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from shelfcast.functions.numeric import nan_to_null
 from shelfcast.functions.parsing import FLOATING_TYPES, INTEGER_TYPES, convert, present_value
 from shelfcast.operators.cleaning import compute_once
 from shelfcast.operators.joins import join_group_aggregates
+from shelfcast.sources.workspace import materialize
 from shelfcast.validation.contract import Contract, Field
 
 logger = logging.getLogger(__name__)
@@ -23,6 +26,7 @@ FAILED_COLUMNS = "failed_columns"
 FAILURES = "failures"
 SCHEMA_INDEX = "schema_index"
 
+_FAILURES_TYPE = "array<struct<column_name: string, rule: string, failure_case: string>>"
 _CASES_IN_ERROR = 20
 
 
@@ -65,7 +69,7 @@ class _Rule(NamedTuple):
     column_name: str
     name: str
     broken: Column
-    value: Column
+    case: Column
 
 
 def check_structure(df: DataFrame, contract: Contract, ignore: Collection[str] = ()) -> list[Row]:
@@ -99,17 +103,10 @@ def coerce_to_contract(df: DataFrame, contract: Contract) -> DataFrame:
     Text is trimmed of outer spaces first. ``failed_columns`` lists the columns whose value was
     present but would not convert, and the struct ``delivered`` keeps the values as they first came.
     """
-    actual = dict(df.dtypes)
-    targets = {field.name: _type_name(field) for field in contract.fields}
-    changing = [name for name, target in targets.items() if actual[name] != target]
-    if DELIVERED not in actual:
-        df = df.withColumn(DELIVERED, F.struct(*contract.column_names))
-    present = df.withColumns({name: present_value(F.col(name), actual[name]) for name in changing})
-    converted = {name: convert(F.col(name), actual[name], targets[name]) for name in changing}
-    had_value = {f"_had_{name}": F.isnotnull(name) for name in changing}
-    lost = [(F.col(f"_had_{name}") & F.isnull(name), F.lit(name)) for name in changing]
-    typed = compute_once(present, {**converted, **had_value})
-    return compute_once(typed, {FAILED_COLUMNS: _array_where(lost, "string")}).drop(*had_value)
+    typed, lost = _coerce(df, replace(contract, coerce=True))
+    names = F.array(*(F.when(flag, name) for name, flag in lost.items())).cast("array<string>")
+    failed = F.when(_any(lost.values()), F.array_compact(names)).otherwise(F.array())
+    return typed.select(*df.columns, DELIVERED, failed.alias(FAILED_COLUMNS))
 
 
 def check_unique(df: DataFrame, keys: Sequence[str]) -> bool:
@@ -141,11 +138,8 @@ def split_by_contract(df: DataFrame, contract: Contract, ids: Sequence[str] = ()
     """
     require_structure(df, contract, ids)
     typed, rules = _prepare(df, contract)
-    as_given = [
-        _given(name, contract).alias(name) if name in contract.column_names else name
-        for name in df.columns
-    ]
-    fails = _any_broken(rules)
+    as_given = [_as_given(typed, name) for name in df.columns]
+    fails = _any(rule.broken for rule in rules)
     return Split(
         typed.where(~fails).select(*df.columns),
         typed.where(fails).select(*as_given, _failures(rules).alias(FAILURES)),
@@ -168,7 +162,7 @@ def flag_first_failing(
     rows = df.withColumns({SCHEMA_INDEX: F.lit(None).cast("int"), FAILURES: F.lit(None)})
     for index, contract in enumerate(contracts):
         rows, rules = _prepare(rows, contract, within)
-        fails = _any_broken(rules)
+        fails = _any(rule.broken for rule in rules)
         rows = rows.withColumns(
             {
                 SCHEMA_INDEX: F.coalesce(SCHEMA_INDEX, F.when(fails, index)),
@@ -178,12 +172,24 @@ def flag_first_failing(
     return rows.select(*df.columns, SCHEMA_INDEX, FAILURES)
 
 
+def first_failures(
+    df: DataFrame, contracts: Sequence[Contract], ids: Sequence[str] = ()
+) -> DataFrame:
+    """The failures that :func:`validate` would raise, with their ``schema_index``, as a table."""
+    for contract in contracts:
+        require_structure(df, replace(contract, coerce=True), ids)
+    flagged = flag_first_failing(df, contracts).where(F.isnotnull(SCHEMA_INDEX))
+    failing = materialize(flagged.select(SCHEMA_INDEX, *ids, FAILURES), "failing-rows")
+    first = failing.where(F.col(SCHEMA_INDEX) == failing.agg(F.min(SCHEMA_INDEX)).scalar())
+    return first.select(SCHEMA_INDEX, *ids, F.inline(FAILURES))
+
+
 def check_verdicts(df: DataFrame, contract: Contract) -> DataFrame:
     """One row per declared check: how many values it tested and failed, and whether it passed."""
-    typed = coerce_to_contract(df, contract) if contract.coerce else df
+    typed, _ = _coerce(df, contract)
     verdicts = []
     for field in contract.fields:
-        value = _value(field)
+        value = F.col(field.name)
         for check in field.checks:
             failed = F.count_if(~check.passes(value))
             verdicts.append(
@@ -229,20 +235,46 @@ def _type_name(field: Field) -> str:
     return DataType.fromDDL(field.dtype).simpleString()
 
 
-def _value(field: Field) -> Column:
-    return nan_to_null(field.name) if _type_name(field) in FLOATING_TYPES else F.col(field.name)
+def _as_given(typed: DataFrame, name: str) -> Column:
+    """A column's values from before they were converted."""
+    kept = typed.schema[DELIVERED].dataType.names if DELIVERED in typed.columns else ()
+    return F.col(DELIVERED)[name].alias(name) if name in kept else F.col(name)
 
 
-def _given(name: str, contract: Contract) -> Column:
-    return F.col(DELIVERED)[name] if contract.coerce else F.col(name)
+def _coerce(df: DataFrame, contract: Contract) -> tuple[DataFrame, dict[str, Column]]:
+    """The typed rows with null for NaN, and for each converted column whether a value was lost."""
+    actual = dict(df.dtypes)
+    targets = {field.name: _type_name(field) for field in contract.fields}
+    changing = [name for name, target in targets.items() if actual[name] != target]
+    checked_floats = [
+        field.name
+        for field in contract.fields
+        if field.all_checks and actual[field.name] in FLOATING_TYPES
+    ]
+    prepared = dict.fromkeys([*changing, *checked_floats])
+    if contract.coerce and DELIVERED not in actual:
+        df = df.withColumn(DELIVERED, F.struct(*contract.column_names))
+    present = df.withColumns({name: present_value(F.col(name), actual[name]) for name in prepared})
+    converted = {name: convert(F.col(name), actual[name], targets[name]) for name in prepared}
+    had_value = {f"_had_{name}": F.isnotnull(name) for name in changing}
+    lost = {name: F.col(f"_had_{name}") & F.isnull(name) for name in changing}
+    return compute_once(present, {**converted, **had_value}), lost
 
 
 def _prepare(
     df: DataFrame, contract: Contract, within: Sequence[str] = ()
 ) -> tuple[DataFrame, list[_Rule]]:
-    """The typed rows with all that the contract's rules look at, and those rules."""
-    typed = coerce_to_contract(df, contract) if contract.coerce else df
-    rules = _value_rules(contract)
+    """The typed rows and the contract's rules over them. A lost value breaks only its type."""
+    typed, lost = _coerce(df, contract)
+    rules = []
+    for field in contract.fields:
+        value, case = F.col(field.name), _as_given(typed, field.name).cast("string")
+        broken = [(check.rule, ~check.passes(value)) for check in field.all_checks]
+        if field.name in lost:
+            converted = ~lost[field.name]
+            broken = [("type", ~converted), *((rule, fails & converted) for rule, fails in broken)]
+        rules += [_Rule(field.name, rule, fails, case) for rule, fails in broken]
+
     keys = [*within, *contract.unique]
     if contract.unique and not check_unique(typed, keys):
         sharing = F.count("*").alias("_sharing")
@@ -252,38 +284,14 @@ def _prepare(
     return typed, rules
 
 
-def _value_rules(contract: Contract) -> list[_Rule]:
-    """The contract's rules over typed rows. A value that would not convert breaks no other rule."""
-    rules = []
-    for field in contract.fields:
-        value, given = _value(field), _given(field.name, contract)
-        converted = F.lit(True)
-        if contract.coerce:
-            converted = ~F.array_contains(FAILED_COLUMNS, field.name)
-            rules.append(_Rule(field.name, "type", ~converted, given))
-        for check in field.all_checks:
-            rules.append(_Rule(field.name, check.rule, ~check.passes(value) & converted, given))
-    return rules
-
-
-def _any_broken(rules: Sequence[_Rule]) -> Column:
-    return F.coalesce(*(F.when(rule.broken, True) for rule in rules), F.lit(False))
+def _any(conditions: Iterable[Column]) -> Column:
+    """Whether one of the conditions is true; never null."""
+    return F.coalesce(reduce(operator.or_, conditions, F.lit(False)), F.lit(False))
 
 
 def _failures(rules: Sequence[_Rule]) -> Column:
     cases = [
-        (rule.broken, F.struct(F.lit(rule.column_name), F.lit(rule.name), rule.value))
+        F.when(rule.broken, F.struct(F.lit(rule.column_name), F.lit(rule.name), rule.case))
         for rule in rules
     ]
-    return _array_where(cases, "struct<column_name: string, rule: string, failure_case: string>")
-
-
-def _array_where(candidates: Sequence[tuple[Column, Column]], element_type: str) -> Column:
-    """An array of the values whose condition holds."""
-    nothing = F.array().cast(f"array<{element_type}>")
-    chosen = [
-        F.when(condition, F.array(value.cast(element_type))).otherwise(nothing)
-        for condition, value in candidates
-    ]
-    any_holds = F.coalesce(*(F.when(holds, True) for holds, _ in candidates), F.lit(False))
-    return F.when(any_holds, F.concat(nothing, *chosen)).otherwise(nothing)
+    return F.array_compact(F.array(*cases).cast(_FAILURES_TYPE))

@@ -60,11 +60,12 @@ def legacy_sales_contract(
 def features_contract(config: FeatureConfig = FeatureConfig()) -> Contract:
     """The typed feature table with one row per pair and block. Further columns are allowed."""
     non_negative = [check_range(low=0)]
+    labels = [ITEM_NAME, CATEGORY_NAME, SHOP_NAME, "city", "season"]
     history = [*map(lag_name, config.lags), *map(median_name, config.windows), LOG_LAG]
     fields = [
         *(Field(name, dtype, non_negative) for name, dtype in asdict(config.id_types).items()),
         *(Field(name, "float", non_negative) for name in (MONTH_UNITS, PRICE, *PRICE_EXTENT)),
-        *(Field(name, "string") for name in (ITEM_NAME, CATEGORY_NAME, SHOP_NAME, "city", "season")),
+        *(Field(name, "string") for name in labels),
         Field("type_of_shop", "string", nullable=True),
         *(Field(name, "float", [check_range(-1, 1)]) for name in ("month_sin", "month_cos")),
         *(Field(name, "float", nullable=True) for name in history),
