@@ -10,6 +10,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
+def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as tuples of the given columns, or of all, sorted with nulls first."""
+    rows = (df.select(*columns) if columns else df).collect()
+    return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
+
+
 def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-memory database with one view for each Parquet table in the folder."""
     database = duckdb.connect()
