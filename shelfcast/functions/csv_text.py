@@ -14,17 +14,17 @@ _CLOSED_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'
 _CLOSED_RECORD = rf"^{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z"
 _COMMA_AND_FIELD = rf',((?:"{_QUOTED_TEXT}"?)?[^,]*+)'
 _OUTER_QUOTES = rf'^"({_QUOTED_TEXT})"?'
-_FIRST_LINE = r"^\ufeff?+((?:[^\r\n]++|\r(?!\n))*+)"
+_MARK_OR_RETURN = r"^\x{FEFF}|\r\z"
 
 
 def split_lines(content: Column | str) -> Column:
     """The lines of a text that ends them with LF or CRLF."""
-    return F.split(content, r"\r?\n")
+    return F.split(F.replace(content, F.lit("\r\n"), F.lit("\n")), "\n")
 
 
 def header_fields(content: Column | str) -> Column:
     """The fields of a text's first line, after a byte order mark; none if that line is empty."""
-    line = F.regexp_extract(content, _FIRST_LINE, 1)
+    line = F.regexp_replace(F.substring_index(content, "\n", 1), _MARK_OR_RETURN, "")
     return F.when(line != "", split_record(line)).otherwise(F.array())
 
 

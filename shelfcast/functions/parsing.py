@@ -16,6 +16,7 @@ INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
 FLOATING_TYPES = ("float", "double")
 
 _DAY = r"^([0-9][0-9]?)\.([0-9][0-9]?)\.(?!0000)([0-9]{4})\z"
+_PADDED_DAY = r"^\d\d\.\d\d\.[1-9]\d\d\d\z"
 _PLAIN_INTEGER = r"^[+-]?[0-9]{1,18}\z"
 # Groups: sign, digits before the point, digits after it, exponent.
 _DECIMAL = r"^([+-]?)(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?[0-9]++))?\z"
@@ -35,13 +36,13 @@ def parse_day(text: Column, extra_formats: Sequence[str] = ()) -> Column:
 
     Other text is tried against ``extra_formats``, which are Spark date patterns.
     """
-    # Cutting the usual, padded spelling at fixed places is much quicker than a second match.
+    # The usual, padded spelling is quicker to recognise and can be cut at fixed places.
     padded = F.concat_ws("-", text.substr(7, 4), text.substr(4, 2), text.substr(1, 2))
-    iso = F.when(F.octet_length(text) == 10, padded).otherwise(
-        F.regexp_replace(text, _DAY, "$3-$2-$1")
+    iso = F.when(text.rlike(_PADDED_DAY), padded).when(
+        text.rlike(_DAY), F.regexp_replace(text, _DAY, "$3-$2-$1")
     )
-    dotted = F.when(text.rlike(_DAY), iso).try_cast("date")
-    return F.coalesce(dotted, *(F.try_to_date(text, pattern) for pattern in extra_formats))
+    others = [F.try_to_date(text, pattern) for pattern in extra_formats]
+    return F.coalesce(iso.try_cast("date"), *others)
 
 
 def parse_decimal(text: Column) -> Column:

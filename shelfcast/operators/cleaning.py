@@ -15,6 +15,7 @@ from shelfcast.config import TWIN_SHOPS
 from shelfcast.functions.numeric import clip, nan_to_null, remapped
 from shelfcast.functions.parsing import FLOATING_TYPES, convert, parse_day, present_value
 from shelfcast.operators.quantiles import estimated_quantiles, exact_quantiles
+from shelfcast.operators.shaping import compute_once
 
 RETURNS = "returns"
 
@@ -28,23 +29,6 @@ class UnreadableRowsError(ValueError):
         super().__init__(f"{sum(counts.values())} unreadable rows: {details}")
 
 
-def compute_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Like ``withColumns``, for costly expressions that are filtered on afterwards.
-
-    Spark copies a projected expression into every condition that mentions it, but not a generated
-    one. Generating a single row of values therefore evaluates each of them once.
-    """
-    if not columns:
-        return df
-    values = ", ".join(f"`{name}` AS `_new_{name}`" for name in columns)
-    return (
-        df.withColumns(dict(columns))
-        .selectExpr("*", f"inline_outer(array(struct({values})))")
-        .withColumns({name: F.col(f"_new_{name}") for name in columns})
-        .drop(*(f"_new_{name}" for name in columns))
-    )
-
-
 def remap_ids(
     df: DataFrame, column: str = SHOP, mapping: Mapping[int, int] = TWIN_SHOPS
 ) -> DataFrame:
@@ -105,8 +89,12 @@ def dedup_by_key(
     This is an aggregate and not a window, so every partition reduces a hot key to one row before
     the shuffle. ``count_as`` names an extra column for the number of rows that the key had.
     """
-    firsts = [F.min_by(name, order_by).alias(name) for name in df.columns if name not in keys]
-    counted = df.groupBy(*keys).agg(F.count("*").alias(count_as or "_rows"), *firsts)
+    others = [name for name in df.columns if name not in (*keys, order_by)]
+    counted = df.groupBy(*keys).agg(
+        F.count("*").alias(count_as or "_rows"),
+        F.min(order_by).alias(order_by),
+        *(F.min_by(name, order_by).alias(name) for name in others),
+    )
     return counted.select(*df.columns, *filter(None, [count_as]))
 
 

@@ -32,7 +32,7 @@ from shelfcast.functions.series import POSITION, fill_with_neighbours, fill_with
 from shelfcast.operators import windows as panel_windows
 from shelfcast.operators.axes import Axis, observed_axis
 from shelfcast.operators.pair_series import AGE, add_history
-from shelfcast.session import task_count
+from shelfcast.operators.shaping import spread
 
 # Up to this many months times shops, all cells of an item are handled as one row of arrays.
 MAX_PACKED_CELLS = 100_000
@@ -59,8 +59,7 @@ class DenseGrid:
 
     def cells(self) -> DataFrame:
         """Every cell with its units, price, price rise flag and its item's span of prices."""
-        runs = self._price_runs()
-        return self._describe(runs.withColumn("_cell", F.explode(F.sequence("_start", "_end"))))
+        return self._all_cells(self._price_runs()).select(*_CELL_COLUMNS)
 
     def price_points(self, before_block: int) -> DataFrame:
         """Of the cells before a block, only the last one that each sale's price reaches.
@@ -69,26 +68,34 @@ class DenseGrid:
         """
         limit = self.months.count_below(before_block) * self.shops.size
         runs = self._price_runs().where(F.col("_start") < limit)
-        return self._describe(runs.withColumn("_cell", F.least("_end", F.lit(limit - 1))))
+        last_cells = runs.withColumn("_cell", F.least("_end", F.lit(limit - 1)))
+        return self._describe(last_cells).select(*_CELL_COLUMNS)
 
-    def features(self, lags: Sequence[int], windows: Sequence[int]) -> DataFrame:
+    def features(
+        self, lags: Sequence[int], windows: Sequence[int], items: DataFrame | None = None
+    ) -> DataFrame:
         """The columns of :meth:`cells` with lags, partial trailing medians and medians of lag 1.
 
         ``item_avg_sales_month_lag1`` is that median across the shops in the same month, and
-        ``shop_item_avg_lag1`` across all months of the same shop.
+        ``shop_item_avg_lag1`` across all months of the same shop. The columns of ``items``, which
+        lists each item once, are joined on before an item multiplies into its cells.
         """
+
+        def described(rows: DataFrame) -> DataFrame:
+            return rows if items is None else rows.join(items, ITEM, "left")
+
         if self.cells_per_item <= MAX_PACKED_CELLS:
-            features = self._features_from_arrays(lags, windows)
+            features = self._features_from_arrays(described(self._item_arrays()), lags, windows)
         else:
-            features = self._features_from_windows(lags, windows)
+            features = self._features_from_windows(described(self._price_runs()), lags, windows)
         history = [*map(lag_name, lags), *map(median_name, windows), ITEM_AVERAGE, PAIR_AVERAGE]
-        return features.select(*_CELL_COLUMNS, *history)
+        labels = [] if items is None else items.drop(ITEM).columns
+        return features.select(*_CELL_COLUMNS, *history, *labels)
 
     def _sold_cells(self) -> DataFrame:
         placed = self.shops.add_position(self.months.add_position(self.monthly, "_month"), "_shop")
         cell = F.col("_month").cast("bigint") * self.shops.size + F.col("_shop")
-        cells = placed.select(ITEM, cell.alias(POSITION), "_shop", MONTH_UNITS, PRICE)
-        return cells.repartition(task_count(cells.sparkSession), ITEM)
+        return spread(placed.select(ITEM, cell.alias(POSITION), "_shop", MONTH_UNITS, PRICE), ITEM)
 
     def _price_runs(self) -> DataFrame:
         """Each sold cell with the first and last cell that take its price."""
@@ -102,7 +109,11 @@ class DenseGrid:
         )
         return panel_windows.item_price_range(panel_windows.item_price_rise(runs, [POSITION]))
 
+    def _all_cells(self, runs: DataFrame) -> DataFrame:
+        return self._describe(runs.withColumn("_cell", F.explode(F.sequence("_start", "_end"))))
+
     def _describe(self, runs: DataFrame) -> DataFrame:
+        """Turn runs that each name one ``_cell`` into those cells."""
         cell = F.col("_cell")
         sold = cell == F.col(POSITION)
         cells = runs.withColumns(
@@ -112,25 +123,28 @@ class DenseGrid:
             }
         )
         cells = self.months.add_value(cells, F.floor(cell / self.shops.size))
-        return self.shops.add_value(cells, cell % self.shops.size).select(*_CELL_COLUMNS)
+        return self.shops.add_value(cells, cell % self.shops.size)
 
-    def _features_from_windows(self, lags: Sequence[int], windows: Sequence[int]) -> DataFrame:
+    def _features_from_windows(
+        self, runs: DataFrame, lags: Sequence[int], windows: Sequence[int]
+    ) -> DataFrame:
         """For very many shops: sort the cells, which can spill, instead of holding arrays."""
         return (
-            self.cells()
+            self._all_cells(runs)
             .transform(panel_windows.add_lags, lags=sorted({1, *lags}), fill=0.0)
             .transform(panel_windows.rolling_median_partial, windows=windows)
             .transform(panel_windows.pair_median_lag)
             .transform(panel_windows.item_month_median_lag)
         )
 
-    def _features_from_arrays(self, lags: Sequence[int], windows: Sequence[int]) -> DataFrame:
+    def _features_from_arrays(
+        self, items: DataFrame, lags: Sequence[int], windows: Sequence[int]
+    ) -> DataFrame:
         """Read the features off each item's arrays, in which a shop's months lie evenly apart."""
         months, shops = self.months.size, self.shops.size
         last_month = f"sort_array(slice(_units, ({AGE} - 1) * {shops} + 1, {shops}))"
         cells = (
-            self._item_arrays()
-            .withColumn(AGE, F.expr(f"explode(sequence(0, {months - 1}))"))
+            items.withColumn(AGE, F.expr(f"explode(sequence(0, {months - 1}))"))
             .withColumn(ITEM_AVERAGE, F.expr(f"if({AGE} = 0, 0D, {middle_sql(last_month, shops)})"))
             .withColumn("_shop", F.expr(f"explode(sequence(0, {shops - 1}))"))
         )

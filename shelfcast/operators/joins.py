@@ -27,8 +27,9 @@ def lookup_columns(df: DataFrame, dim: DataFrame, key: str, columns: Sequence[st
 
 def label_items(df: DataFrame, items: DataFrame, categories: DataFrame) -> DataFrame:
     """Attach each item's name, category and category name."""
-    catalog = items.join(categories.select(CATEGORY, CATEGORY_NAME), CATEGORY, "left")
-    return lookup_columns(df, catalog, ITEM, [ITEM_NAME, CATEGORY, CATEGORY_NAME])
+    # One table after the other: of the two joined together, Spark would not know the size.
+    named = lookup_columns(df, items, ITEM, [ITEM_NAME, CATEGORY])
+    return lookup_columns(named, categories, CATEGORY, [CATEGORY_NAME])
 
 
 def enrich(fact: DataFrame, items: DataFrame, categories: DataFrame, shops: DataFrame) -> DataFrame:

@@ -14,12 +14,14 @@ def insert_missing(
 ) -> None:
     """Append the rows, which have distinct keys, unless their key is already stored.
 
-    No stored row is rewritten, and inserting the same rows again adds nothing. The keys must decide
+    No stored row changes, and inserting the same rows again adds nothing. The keys must decide
     a row's partition.
     """
 
     def append_new(stored: DataFrame, _: set[str]) -> None:
-        table.append(rows.join(stored, list(keys), "left_anti").select(*rows.columns), batch)
+        # In this join order a few new keys can be broadcast and the stored ones stay in place.
+        known = stored.select(*keys).join(rows.select(*keys), list(keys), "left_semi")
+        table.append(rows.join(known, list(keys), "left_anti").select(*rows.columns), batch)
 
     _update(table, rows, batch, append_new)
 

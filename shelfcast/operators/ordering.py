@@ -82,4 +82,5 @@ def number_runs(df: DataFrame, run_keys: Sequence[str], name: str) -> DataFrame:
     )
     kept = [column for column in df.columns if column not in run_keys]
     position = (F.col("_serial") + F.col("_shift")).alias(name)
-    return rows.join(shifts, list(run_keys)).select(position, *kept)
+    # Once stored, the shifts have a size by which Spark can decide to broadcast them.
+    return rows.join(materialize(shifts, "run-shifts"), list(run_keys)).select(position, *kept)

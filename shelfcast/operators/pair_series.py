@@ -26,8 +26,8 @@ from shelfcast.columns import (
 )
 from shelfcast.functions.series import POSITION, lagged, median_of_first
 from shelfcast.operators.axes import Axis, observed_axis
+from shelfcast.operators.shaping import compute_once, spread
 from shelfcast.operators.windows import price_change_columns, price_extent_columns
-from shelfcast.session import task_count
 
 UNIT_SERIES = "unit_series"
 PRICE_SERIES = "price_series"
@@ -108,8 +108,7 @@ def pack_pairs(monthly: DataFrame) -> PairSeries:
     months = observed_axis(monthly, BLOCK)
     sold = F.collect_list(F.struct(POSITION, MONTH_UNITS, PRICE))
     pairs = (
-        months.add_position(monthly, POSITION)
-        .repartition(task_count(monthly.sparkSession), ITEM)
+        spread(months.add_position(monthly, POSITION), ITEM)
         .groupBy(ITEM, SHOP)
         .agg(
             F.min(POSITION).alias(FIRST_POSITION),
@@ -124,7 +123,7 @@ def pack_pairs(monthly: DataFrame) -> PairSeries:
 def pack_series(totals: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Pack one row per key and ``position`` into one row per key, with the series of ``value``."""
     series = F.map_from_entries(F.collect_list(F.struct(POSITION, value)))
-    return totals.repartition(*keys).groupBy(*keys).agg(series.alias(name))
+    return spread(totals, *keys).groupBy(*keys).agg(series.alias(name))
 
 
 def active_pair_grid(monthly: DataFrame) -> DataFrame:
@@ -159,4 +158,4 @@ def add_price_change(rows: DataFrame) -> DataFrame:
     """Add the previous price, the change since and the rise flag to :meth:`PairSeries.rows`."""
     previous = F.when(F.col(AGE) > 0, lagged(PRICE_SERIES, 1))
     changes = price_change_columns(F.col("_previous"))
-    return rows.withColumn("_previous", previous).withColumns(changes).drop("_previous")
+    return compute_once(rows, {"_previous": previous}).withColumns(changes).drop("_previous")

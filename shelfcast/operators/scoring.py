@@ -14,6 +14,7 @@ from shelfcast.columns import (
     MIN_PRICE,
     MONTH_UNITS,
     PAIR,
+    PANEL_KEY,
     PRICE,
     PRICE_RISE,
     SHOP,
@@ -22,14 +23,10 @@ from shelfcast.columns import (
 )
 from shelfcast.config import FORECAST_BLOCK
 from shelfcast.functions.series import median_of_present
+from shelfcast.operators.aggregates import distinct_values
 from shelfcast.operators.joins import lookup_aggregate
 from shelfcast.operators.windows import price_extent_columns
-
-
-def blocks_looked_up(period: int, lags: Sequence[int], windows: Sequence[int]) -> list[int]:
-    """The blocks on which the lags and trailing windows of ``period`` draw."""
-    offsets = {*lags, *range(1, max(windows, default=0) + 1)}
-    return sorted(period - offset for offset in offsets)
+from shelfcast.sources.workspace import materialize
 
 
 def history_at_period(
@@ -43,10 +40,9 @@ def history_at_period(
     """Add each pair's lags and trailing medians, counting back from ``period`` by calendar.
 
     A lag is 0 where the panel has no such row. A median skips those blocks and is 0 without any
-    value. In ``zero_blocks`` an absent row counts as 0 units, which lets a table of sold months
-    stand in for the dense grid over it.
+    value. In ``zero_blocks`` an absent row counts as 0 units instead.
     """
-    blocks = blocks_looked_up(period, lags, windows)
+    blocks = _blocks_looked_up(period, lags, windows)
     held = {block: f"_units_{period - block}" for block in blocks}
     block_column, units, zero = F.col(BLOCK), F.col(MONTH_UNITS), F.lit(0.0)
     recent = (
@@ -69,6 +65,23 @@ def history_at_period(
     )
 
 
+def history_from_sold_months(
+    pairs: DataFrame,
+    monthly: DataFrame,
+    period: int = FORECAST_BLOCK,
+    lags: Sequence[int] = (1, 2, 3, 12),
+    windows: Sequence[int] = (3, 6),
+) -> DataFrame:
+    """:func:`history_at_period` on the dense grid over ``monthly``, without generating that grid.
+
+    Only the blocks that are looked up are read.
+    """
+    looked_up = F.col(BLOCK).isin(_blocks_looked_up(period, lags, windows))
+    recent = materialize(monthly.where(looked_up).select(*PANEL_KEY, MONTH_UNITS), "recent-months")
+    observed = {block for (block,) in distinct_values(recent, [BLOCK]).collect()}
+    return history_at_period(pairs, recent, period, lags, windows, observed)
+
+
 def lags_at_period(
     pairs: DataFrame,
     panel: DataFrame,
@@ -110,3 +123,8 @@ def latest_item_state(panel: DataFrame, period: int = FORECAST_BLOCK) -> DataFra
         *(F.max_by(name, BLOCK).alias(name) for name in latest),
         *(value.alias(name) for name, value in extent.items()),
     )
+
+
+def _blocks_looked_up(period: int, lags: Sequence[int], windows: Sequence[int]) -> list[int]:
+    offsets = {*lags, *range(1, max(windows, default=0) + 1)}
+    return sorted(period - offset for offset in offsets)

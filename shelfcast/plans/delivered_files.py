@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import SALES_FIELDS
 from shelfcast.functions.csv_text import header_fields, quotes_are_closed, split_lines, split_record
-from shelfcast.session import run_together, task_count
+from shelfcast.operators.shaping import task_limit
+from shelfcast.session import run_together
 from shelfcast.sources.sinks import write_parquet
 from shelfcast.sources.workspace import materialize
 from shelfcast.validation import coerce_to_contract, sales_contract
@@ -50,9 +51,8 @@ def read_lines(files: DataFrame) -> DataFrame:
     does not name each field exactly once gives one such row, for its header line. The lines are
     spread over all tasks before they are parsed, so one huge file does not hold up the job.
     """
-    lines = _numbered_lines(files)
     stretch = F.floor(F.col(FILE_LINE) / _LINES_PER_STRETCH)
-    spread = lines.repartition(task_count(files.sparkSession), FILE, stretch)
+    lines = _numbered_lines(files).repartition(task_limit(files.sparkSession), FILE, stretch)
 
     text, fields, reason = F.col("text"), F.col("fields"), F.col(REASON)
     fault = (
@@ -60,7 +60,7 @@ def read_lines(files: DataFrame) -> DataFrame:
         .when(~quotes_are_closed(text), "unclosed quote")
         .when(F.size(fields) != F.col("width"), "another number of fields than the header")
     )
-    records = spread.withColumn("fields", split_record(text)).withColumn(REASON, fault)
+    records = lines.withColumn("fields", split_record(text)).withColumn(REASON, fault)
     bound = records.select(
         FILE,
         FILE_LINE,

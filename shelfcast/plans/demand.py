@@ -17,14 +17,12 @@ from shelfcast.config import FORECAST_BLOCK, CleaningConfig, FeatureConfig
 from shelfcast.functions.calendar import MONTHS, MONTHS_PER_YEAR, by_month
 from shelfcast.functions.numeric import clip
 from shelfcast.functions.series import POSITION, lagged, trailing_mean
-from shelfcast.operators.aggregates import distinct_values
-from shelfcast.operators.cleaning import remap_ids
 from shelfcast.operators.dense_grid import DenseGrid
 from shelfcast.operators.joins import lookup_columns
 from shelfcast.operators.pair_series import AGE, UNIT_SERIES, pack_pairs, pack_series
-from shelfcast.operators.scoring import blocks_looked_up, history_at_period
+from shelfcast.operators.scoring import history_from_sold_months
 from shelfcast.operators.statistics import LinearModel, fit_least_squares
-from shelfcast.plans.forecast import PREDICTED
+from shelfcast.plans.forecast import PREDICTED, through_twins
 from shelfcast.sources.filesystem import read_parquet
 from shelfcast.sources.sinks import write_csv, write_parquet
 from shelfcast.sources.workspace import materialize, summary_table
@@ -144,12 +142,12 @@ def run_submission(
     model = DemandModel.fit(history.withColumns(features), list(features), season)
     model.save(pairs.sparkSession, f"{folder}/model")
 
-    looked_up = block.isin(blocks_looked_up(period, config.lags, config.windows))
-    observed = {row[BLOCK] for row in distinct_values(grid.monthly, [BLOCK], looked_up).collect()}
-    merged = remap_ids(pairs.withColumn("_shop", F.col(SHOP)), mapping=cleaning.twin_shops)
+    def add_history(asked: DataFrame) -> DataFrame:
+        return history_from_sold_months(asked, grid.monthly, period, config.lags, config.windows)
+
     scored = (
-        history_at_period(merged, grid.monthly, period, config.lags, config.windows, observed)
-        .withColumns({BLOCK: F.lit(period), SHOP: F.col("_shop")})
+        through_twins(pairs, add_history, cleaning)
+        .withColumn(BLOCK, F.lit(period))
         .withColumns(features)
     )
     submission = materialize(scored.select(*pairs.columns, model.predict()), "submission")

@@ -56,9 +56,11 @@ def grid_of(daily: DataFrame) -> DenseGrid:
     return DenseGrid.over(materialize(monthly_sales(daily), "monthly-sales"))
 
 
-def dense_history(grid: DenseGrid, config: FeatureConfig = FeatureConfig()) -> DataFrame:
-    """All numeric features of every cell, in double precision."""
-    features = grid.features(sorted({1, *config.lags}), config.windows)
+def dense_history(
+    grid: DenseGrid, config: FeatureConfig = FeatureConfig(), items: DataFrame | None = None
+) -> DataFrame:
+    """All numeric features of every cell in double precision, and the columns of ``items``."""
+    features = grid.features(sorted({1, *config.lags}), config.windows, items)
     return attributes.add_log1p(features, lag_name(1))
 
 
@@ -116,7 +118,7 @@ def build_scoring_features(
             }
         )
         .transform(attributes.add_log1p, lag_name(1))
-        .transform(_add_item_labels, dimensions)
+        .transform(lookup_columns, dimensions.items, ITEM, [ITEM_NAME, CATEGORY])
         .transform(_add_other_labels, dimensions)
     )
     added = [BLOCK, *LABELS, *CALENDAR, *history_names(config), *SHOP_ATTRIBUTES]
@@ -125,22 +127,6 @@ def build_scoring_features(
     return downcast_fixed(features.select(*given, *added), {**given, **asdict(config.id_types)})
 
 
-def scoring_history(
-    pairs: DataFrame,
-    daily: DataFrame,
-    period: int = FORECAST_BLOCK,
-    config: FeatureConfig = FeatureConfig(),
-) -> DataFrame:
-    """The lags and medians of :func:`build_scoring_features`, straight from repaired daily sales.
-
-    Only the blocks that are looked up are read, and the grid is never generated.
-    """
-    blocks = scoring.blocks_looked_up(period, config.lags, config.windows)
-    recent = materialize(monthly_sales(daily.where(F.col(BLOCK).isin(blocks))), "recent-months")
-    observed = {row[BLOCK] for row in distinct_values(recent, [BLOCK]).collect()}
-    return scoring.history_at_period(pairs, recent, period, config.lags, config.windows, observed)
-
-
 def pair_coverage(
     pairs: DataFrame, sales: DataFrame, config: CleaningConfig = CleaningConfig()
 ) -> DataFrame:
@@ -165,12 +151,8 @@ def undefined_log_counts(daily: DataFrame) -> DataFrame:
 
 
 def _named_history(daily: DataFrame, dimensions: Dimensions, config: FeatureConfig) -> DataFrame:
-    # The catalog grows with the sales, so it is joined while the cells are partitioned by item.
-    return _add_item_labels(dense_history(grid_of(daily), config), dimensions)
-
-
-def _add_item_labels(df: DataFrame, dimensions: Dimensions) -> DataFrame:
-    return lookup_columns(df, dimensions.items, ITEM, [ITEM_NAME, CATEGORY])
+    # The catalog may be too large to broadcast, so it is joined before the cells are generated.
+    return dense_history(grid_of(daily), config, dimensions.items.select(ITEM, ITEM_NAME, CATEGORY))
 
 
 def _add_other_labels(df: DataFrame, dimensions: Dimensions) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -63,8 +63,7 @@ def lag_forecast(
     twin's history.
     """
     known = sorted({k - step for step in range(horizon) for k in lags if k > step})
-    merged = remap_ids(pairs.withColumn("_shop", F.col(SHOP)), mapping=config.twin_shops)
-    rows = lags_at_period(merged, monthly, period, known).withColumn(SHOP, F.col("_shop"))
+    rows = through_twins(pairs, lambda asked: lags_at_period(asked, monthly, period, known), config)
 
     weights = F.array(*map(array_literal, _unrolled_weights(model, lags, known, horizon)))
     terms = [f"_weights[{index}] * {lag_name(k)}" for index, k in enumerate(known, 1)]
@@ -75,6 +74,14 @@ def lag_forecast(
     )
 
 
+def through_twins(
+    pairs: DataFrame, look_up: Callable[[DataFrame], DataFrame], config: CleaningConfig
+) -> DataFrame:
+    """Look the pairs up under their merged shop ids, and give them back under their own."""
+    merged = remap_ids(pairs.withColumn("_own_shop", F.col(SHOP)), mapping=config.twin_shops)
+    return look_up(merged).withColumn(SHOP, F.col("_own_shop")).drop("_own_shop")
+
+
 def _unrolled_weights(
     model: LinearModel, lags: Sequence[int], known: Sequence[int], horizon: int
 ) -> list[list[float]]:

@@ -30,6 +30,7 @@ from shelfcast.operators.merging import insert_missing, merge_into
 from shelfcast.operators.pair_series import pack_pairs
 from shelfcast.plans.cleaning import KEPT, REASON, first_row_outcome
 from shelfcast.plans.features import ITEM_WIDE_COLUMNS, features_of_series
+from shelfcast.plans.uploads import distinct_lines
 from shelfcast.session import run_together
 from shelfcast.sources.sinks import write_parquet
 from shelfcast.sources.tables import Dimensions
@@ -61,17 +62,20 @@ class DailySalesStore:
         A line is usable if all its fields convert, none of its amounts is negative and its year is
         kept. The others are written to ``unusable_path`` as delivered, with their reason.
         """
-        typed = coerce_to_contract(uploads, sales_contract())
+        typed = coerce_to_contract(distinct_lines(uploads), sales_contract())
         unreadable = F.concat(F.lit("unreadable "), first_missing(SALES_FIELDS))
-        lines = typed.withColumn(REASON, F.coalesce(unreadable, first_row_outcome(config)))
         usable = F.col(REASON) == KEPT
+        judged = typed.withColumn(REASON, F.coalesce(unreadable, first_row_outcome(config)))
+        lines = materialize(
+            judged.withColumn(DELIVERED, F.when(~usable, F.col(DELIVERED))), "uploaded-lines"
+        )
         candidates = lines.where(usable).select(*DAILY_FIELDS, UPLOAD_LINE)
         firsts = dedup_by_key(candidates, SALE_KEY, order_by=UPLOAD_LINE)
         unusable = lines.where(~usable).select(UPLOAD_LINE, UPLOAD, f"{DELIVERED}.*", REASON)
         run_together(
             self.table.spark,
             lambda: insert_missing(self.table, firsts, SALE_KEY),
-            lambda: write_parquet(unusable.distinct(), unusable_path),
+            lambda: write_parquet(unusable, unusable_path),
         )
 
     def read(self) -> DataFrame:

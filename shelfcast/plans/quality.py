@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import CATEGORY, DATE, DAY_UNITS, ITEM, LINE, MEASURES, PRICE, SHOP
 from shelfcast.config import CleaningConfig
 from shelfcast.operators import profiling
-from shelfcast.operators.cleaning import RETURNS, derive_returns, filter_positive, nans_to_nulls
+from shelfcast.operators.cleaning import (
+    RETURNS,
+    derive_returns,
+    filter_positive,
+    first_missing,
+    nans_to_nulls,
+)
 from shelfcast.operators.joins import enrich, union_batches
-from shelfcast.plans.cleaning import clean_sales_keep_returns, repair_sales, typed_sales
+from shelfcast.plans.cleaning import REQUIRED, clean_sales_keep_returns, typed_sales
 from shelfcast.session import run_together
 from shelfcast.sources.sinks import write_parquet
 from shelfcast.sources.tables import ITEMS, SALES, SCORING_PAIRS, Dimensions
@@ -73,16 +77,24 @@ def run_quality_report(
         returned = clean_sales_keep_returns(raw.where(F.col(DAY_UNITS) < 0), dimensions, config)
         return save("returns", returned).agg(F.count("*"), F.max(RETURNS)).first()
 
-    # Labels follow from ids, so rows are compared without them.
-    duplicates, repaired, incomplete, (total, *extremes), returns, *_ = run_together(
+    # Repair keeps the readable rows with a positive price, less the copies among them.
+    repairable = F.count_if(F.isnull(first_missing(REQUIRED)) & (F.col(PRICE) > 0))
+
+    def save_copies() -> tuple:
+        copies = save("duplicate_rows", profiling.duplicate_rows(sales))
+        return copies.agg(F.count("*"), repairable).first()
+
+    (copies, merged), incomplete, (total, usable, *extremes), returns, *_ = run_together(
         spark,
-        lambda: save("duplicate_rows", profiling.duplicate_rows(sales)).count(),
-        lambda: repair_sales(raw, config).count(),
+        save_copies,
         save_nulls,
-        sales.agg(F.count("*"), F.min(DATE), F.max(DATE), F.max(PRICE)).first,
+        sales.agg(F.count("*"), repairable, F.min(DATE), F.max(DATE), F.max(PRICE)).first,
         save_returns,
         lambda: save("box_stats", profiling.box_stats(raw, MEASURES)),
-        partial(save, "extreme_rows", extreme_rows(raw)),
+        lambda: save("extreme_rows", extreme_rows(raw)),
     )
-    figures = (total, incomplete, duplicates, *extremes, repaired, *returns)
+    repaired, (return_rows, largest_return) = usable - merged, returns
+    if repaired and not return_rows:
+        largest_return = 0.0
+    figures = (total, incomplete, copies, *extremes, repaired, return_rows, largest_return)
     return save("summary", summary_table(spark, [figures], _SUMMARY_SCHEMA))

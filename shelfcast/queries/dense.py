@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.columns import GRID_KEY, MONTH_UNITS, PRICE, PRICE_EXTENT
 from shelfcast.config import FORECAST_BLOCK
 from shelfcast.operators import scoring
+from shelfcast.operators.aggregates import monthly_sales
 from shelfcast.operators.dense_grid import DenseGrid
 from shelfcast.plans import dense_features
 from shelfcast.plans.cleaning import repair_sales
@@ -63,7 +64,8 @@ def undefined_log_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def scoring_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up the lags and trailing medians of the pairs to predict."""
     tables = Tables(spark, data_dir)
-    return dense_features.scoring_history(tables.scoring_pairs, repair_sales(tables.sales))
+    monthly = monthly_sales(repair_sales(tables.sales))
+    return scoring.history_from_sold_months(tables.scoring_pairs, monthly)
 
 
 def latest_item_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,12 +48,3 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
             pool.submit(inheritable_thread_target(spark)(in_session), action) for action in actions
         ]
         return [future.result() for future in running]
-
-
-def task_count(spark: SparkSession) -> int:
-    """How many tasks to give a stage whose work is far larger than its shuffled input.
-
-    Adaptive execution sizes tasks by their input and would leave such a stage too few of them.
-    """
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)

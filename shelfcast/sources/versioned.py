@@ -23,6 +23,8 @@ from shelfcast.sources.filesystem import Location, read_parquet
 BY_BLOCK = f"pmod({BLOCK}, 120)"
 BY_CALENDAR_MONTH = f"pmod(year({DATE}), 10) * 100 + month({DATE})"
 
+MAX_PIECES = 32
+
 _PARTITION = "part"
 _MANIFEST_NAME = re.compile(r"[0-9]+\.json")
 
@@ -54,13 +56,18 @@ class VersionedTable:
         self.partition_by = partition_by
         self._data = Location(spark, path) / "data"
         self._manifests = Location(spark, path) / "manifests"
+        self._seen_version = 0
 
     def manifest(self) -> Manifest:
         """The latest published version."""
-        names = list(filter(_MANIFEST_NAME.fullmatch, self._manifests.names()))
-        if not names:
+        if not self._seen_version:
+            names = filter(_MANIFEST_NAME.fullmatch, self._manifests.names())
+            self._seen_version = max((int(name.split(".")[0]) for name in names), default=0)
+        while self._manifest_file(self._seen_version + 1).exists():
+            self._seen_version += 1
+        if not self._seen_version:
             return Manifest()
-        manifest = Manifest(**json.loads((self._manifests / names[-1]).read_text()))
+        manifest = Manifest(**json.loads(self._manifest_file(self._seen_version).read_text()))
         if manifest.partition_by != self.partition_by:
             raise ValueError(f"{self._data.path} is partitioned by {manifest.partition_by}")
         return manifest
@@ -88,8 +95,13 @@ class VersionedTable:
         self.replace(self.manifest().folders, rows, batch)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Publish the rows in addition to the stored ones."""
-        self.replace((), rows, batch)
+        """Publish the rows in addition to the stored ones.
+
+        Partitions that many appends have left in small pieces are rewritten whole on the way.
+        """
+        folders = self.manifest().folders
+        crowded = {key for key, writes in folders.items() if len(writes) >= MAX_PIECES}
+        self.replace(crowded, rows.unionByName(self.read(crowded)) if crowded else rows, batch)
 
     def replace(
         self, partitions: Collection[str], rows: DataFrame, batch: int | None = None
@@ -110,7 +122,7 @@ class VersionedTable:
         last_batch = previous.last_batch if batch is None else batch
         schema = rows.schema.toNullable().toDDL()
         manifest = Manifest(version, schema, self.partition_by, folders, last_batch)
-        (self._manifests / f"{version:010d}.json").create_text(json.dumps(asdict(manifest)))
+        self._manifest_file(version).create_text(json.dumps(asdict(manifest)))
 
     def superseded_paths(self) -> list[str]:
         """Folders that the current version no longer uses, for a retention job to remove."""
@@ -123,6 +135,9 @@ class VersionedTable:
         }
         return sorted(stored - set(self._paths(manifest)))
 
+    def _manifest_file(self, version: int) -> Location:
+        return self._manifests / f"{version:010d}.json"
+
     def _partitions_in(self, write: str) -> list[str]:
         prefix = f"{_PARTITION}="
         names = (self._data / write).names()

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from shelfcast.functions.parsing import FLOATING_TYPES, INTEGER_TYPES, convert, present_value
-from shelfcast.operators.cleaning import compute_once
 from shelfcast.operators.joins import join_group_aggregates
+from shelfcast.operators.shaping import compute_once
 from shelfcast.sources.workspace import materialize
 from shelfcast.validation.contract import Contract, Field
 
@@ -276,7 +276,7 @@ def _prepare(
         rules += [_Rule(field.name, rule, fails, case) for rule, fails in broken]
 
     keys = [*within, *contract.unique]
-    if contract.unique and not check_unique(typed, keys):
+    if contract.unique and not check_unique(typed if lost.keys() & keys else df, keys):
         sharing = F.count("*").alias("_sharing")
         typed = join_group_aggregates(typed.drop("_sharing"), keys, [sharing])
         key = F.concat_ws(", ", *contract.unique)

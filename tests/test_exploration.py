@@ -9,6 +9,7 @@ from shelfcast.operators import statistics, timeseries
 from shelfcast.operators.ordering import sample_n
 from shelfcast.operators.pair_series import pack_series
 from shelfcast.plans import assortment
+from shelfcast.plans.quality import run_quality_report
 from shelfcast.plans.rollups import sales_measures
 from shelfcast.queries import exploration, exploration_sql, quality, quality_sql, steps
 from shelfcast.queries.cleaning_sql import CLEAN_SALES_KEEP_RETURNS, TYPED_SALES
@@ -111,6 +112,12 @@ def test_every_written_report_is_right_after_a_second_run(spark, awkward_dir, tm
         assert_matches_sql(spark.read.parquet(f"{tmp_path}/{name}"), statement, awkward_dir)
 
 
+def test_sales_without_returns_have_a_largest_return_of_zero(raw_sales, dimensions, tmp_path):
+    raw = raw_sales(*[("1.2.2013", 1, 5, 1, 9.0, 1.0)] * 3)
+    summary = run_quality_report(raw, dimensions, tmp_path)
+    assert rows_of(summary, "duplicate_rows", "repaired_rows", "max_returns") == [(2, 1, 0)]
+
+
 def test_every_written_quality_finding_is_right(spark, awkward_dir, tmp_path):
     quality.data_quality_report(spark, awkward_dir, tmp_path)
     findings = {

@@ -78,12 +78,12 @@ def test_reports_read_only_their_columns(spark, awkward_dir):
 def test_dates_are_parsed_once_and_other_filters_reach_the_scan(awkward):
     dated = cleaning.filter_year_range(cleaning.parse_dates(awkward.sales))
     plan = final_plan(cleaning.filter_positive(dated))
-    assert plan.count("RLIKE") == 1
+    assert plan.count("try_cast(") == plan.count("concat_ws(") == 1
     assert "GreaterThan(item_price,0.0)" in plan
 
 
 def test_repeats_are_reduced_before_the_shuffle(skewed):
-    plan = final_plan(cleaning.dedup_by_key(skewed, ["key"]))
+    plan = final_plan(cleaning.dedup_by_key(skewed.selectExpr("*", "-line_no AS x"), ["key"]))
     assert plan.index("Exchange") < plan.index("partial_min_by") and "Sort" not in plan
 
 

@@ -100,6 +100,14 @@ def test_inserts_keep_stored_rows_and_files(stored, table):
     assert files < set(stored.read().inputFiles())
 
 
+def test_appends_keep_the_number_of_pieces_bounded(stored, table, monkeypatch):
+    monkeypatch.setattr("shelfcast.sources.versioned.MAX_PIECES", 2)
+    for key in (21, 31, 41):
+        stored.append(table(KEYED, (key, 0)))
+    assert len(stored.manifest().folders["1"]) == 2
+    assert rows_of(stored.read(), "key") == [(1,), (2,), (11,), (21,), (31,), (41,)]
+
+
 def test_a_stopped_write_leaves_the_table_as_it_was(spark, stored, table):
     with pytest.raises(Exception, match="stopped half way"):
         stored.overwrite(failing(spark.range(5).toDF("key")))
