@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,6 +34,7 @@ from shelfcast.operators import windows as panel_windows
 from shelfcast.operators.axes import Axis, observed_axis
 from shelfcast.operators.pair_series import AGE, add_history
 from shelfcast.operators.shaping import spread
+from shelfcast.session import run_together
 
 # Up to this many months times shops, all cells of an item are handled as one row of arrays.
 MAX_PACKED_CELLS = 100_000
@@ -51,7 +53,8 @@ class DenseGrid:
     @classmethod
     def over(cls, monthly: DataFrame) -> DenseGrid:
         """Find the months and shops. That reads the table twice, so it should be a stored one."""
-        return cls(monthly, observed_axis(monthly, BLOCK), observed_axis(monthly, SHOP))
+        finders = [partial(observed_axis, monthly, column) for column in (BLOCK, SHOP)]
+        return cls(monthly, *run_together(monthly.sparkSession, *finders))
 
     @property
     def cells_per_item(self) -> int:
@@ -85,7 +88,7 @@ class DenseGrid:
             return rows if items is None else rows.join(items, ITEM, "left")
 
         if self.cells_per_item <= MAX_PACKED_CELLS:
-            features = self._features_from_arrays(described(self._item_arrays()), lags, windows)
+            features = self._features_from_arrays(described(self._sold_items()), lags, windows)
         else:
             features = self._features_from_windows(described(self._price_runs()), lags, windows)
         history = [*map(lag_name, lags), *map(median_name, windows), ITEM_AVERAGE, PAIR_AVERAGE]
@@ -144,7 +147,8 @@ class DenseGrid:
         months, shops = self.months.size, self.shops.size
         last_month = f"sort_array(slice(_units, ({AGE} - 1) * {shops} + 1, {shops}))"
         cells = (
-            items.withColumn(AGE, F.expr(f"explode(sequence(0, {months - 1}))"))
+            self._add_arrays(items)
+            .withColumn(AGE, F.expr(f"explode(sequence(0, {months - 1}))"))
             .withColumn(ITEM_AVERAGE, F.expr(f"if({AGE} = 0, 0D, {middle_sql(last_month, shops)})"))
             .withColumn("_shop", F.expr(f"explode(sequence(0, {shops - 1}))"))
         )
@@ -164,16 +168,10 @@ class DenseGrid:
         history = add_history(described, lags, windows, partial=True, units_before=units_before)
         return self.shops.add_value(self.months.add_value(history, F.col(AGE)), F.col("_shop"))
 
-    def _item_arrays(self) -> DataFrame:
-        """One row per item, with the units and prices of all its cells and each shop's median."""
-        months, shops = self.months.size, self.shops.size
+    def _sold_items(self) -> DataFrame:
+        """One row per item, with its sold cells, their shops and the span of their prices."""
         entry = F.struct(F.col(POSITION).cast("int").alias(POSITION), "_shop", MONTH_UNITS, PRICE)
         extent = panel_windows.price_extent_columns(F.min(PRICE), F.max(PRICE))
-        # A shop that sold the item in fewer than half of the months has a median of 0.
-        sold_months = "size(_sellers) - size(array_remove(_sellers, shop))"
-        last_month = f"coalesce(get(_units, (month - 1) * {shops} + shop), 0D)"
-        ordered = f"sort_array(transform(sequence(0, {months - 1}), month -> {last_month}))"
-        median = f"if(2 * ({sold_months}) < {months}, 0D, {middle_sql(ordered, months)})"
         return (
             self._sold_cells()
             .groupBy(ITEM)
@@ -182,13 +180,22 @@ class DenseGrid:
                 F.collect_list(entry)["_shop"].alias("_sellers"),
                 *(value.alias(name) for name, value in extent.items()),
             )
-            .select(
-                ITEM,
-                *extent,
-                fill_with_zeros("_sold", MONTH_UNITS, self.cells_per_item).alias("_units"),
-                fill_with_neighbours("_sold", PRICE, self.cells_per_item).alias("_prices"),
-                F.expr(f"transform(sequence(0, {shops - 1}), shop -> {median}) AS _pair_medians"),
-            )
+        )
+
+    def _add_arrays(self, items: DataFrame) -> DataFrame:
+        """Add the units and prices of all the item's cells, and each shop's median of lag 1."""
+        months, shops = self.months.size, self.shops.size
+        # A shop that sold the item in fewer than half of the months has a median of 0.
+        sold_months = "size(_sellers) - size(array_remove(_sellers, shop))"
+        last_month = f"coalesce(get(_units, (month - 1) * {shops} + shop), 0D)"
+        ordered = f"sort_array(transform(sequence(0, {months - 1}), month -> {last_month}))"
+        median = f"if(2 * ({sold_months}) < {months}, 0D, {middle_sql(ordered, months)})"
+        return items.withColumns(
+            {
+                "_units": fill_with_zeros("_sold", MONTH_UNITS, self.cells_per_item),
+                "_prices": fill_with_neighbours("_sold", PRICE, self.cells_per_item),
+                "_pair_medians": F.expr(f"transform(sequence(0, {shops - 1}), shop -> {median})"),
+            }
         )
 
 

@@ -7,26 +7,38 @@ Fitting takes a single pass, and the same data gives the same predictions.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfcast.columns import BLOCK, ITEM, MONTH_UNITS, PANEL_KEY, SHOP, lag_name, median_name
+from shelfcast.columns import (
+    BLOCK,
+    DAY_UNITS,
+    ITEM,
+    MONTH_UNITS,
+    PANEL_KEY,
+    SHOP,
+    lag_name,
+    median_name,
+)
 from shelfcast.config import FORECAST_BLOCK, CleaningConfig, FeatureConfig
 from shelfcast.functions.calendar import MONTHS, MONTHS_PER_YEAR, by_month
 from shelfcast.functions.numeric import clip
 from shelfcast.functions.series import POSITION, lagged, trailing_mean
-from shelfcast.operators.dense_grid import DenseGrid
+from shelfcast.operators.cleaning import winsorize
 from shelfcast.operators.joins import lookup_columns
 from shelfcast.operators.pair_series import AGE, UNIT_SERIES, pack_pairs, pack_series
 from shelfcast.operators.scoring import history_from_sold_months
 from shelfcast.operators.statistics import LinearModel, fit_least_squares
+from shelfcast.plans.cleaning import repair_sales
+from shelfcast.plans.dense_features import grid_of
 from shelfcast.plans.forecast import PREDICTED, through_twins
 from shelfcast.sources.filesystem import read_parquet
 from shelfcast.sources.sinks import write_csv, write_parquet
 from shelfcast.sources.workspace import materialize, summary_table
 
+_COUNT_QUANTILES = (0.001, 0.999)
 _INDEX_LIMITS = (0.25, 4.0)
 _WEIGHT_DECIMALS = 6
 _PREDICTION_DECIMALS = 4
@@ -119,7 +131,7 @@ def run_holdout(
 
 
 def run_submission(
-    grid: DenseGrid,
+    raw: DataFrame,
     pairs: DataFrame,
     folder: str,
     period: int = FORECAST_BLOCK,
@@ -128,17 +140,16 @@ def run_submission(
 ) -> DataFrame:
     """Train on the dense features before ``period`` and forecast it for every row of ``pairs``.
 
-    Only lags and trailing medians are used: the other dense features either include later months
-    or are defined differently at scoring time. An old shop id is given its twin's forecast. Writes
-    the ``model`` and, as CSV, the ``submission``, which is also returned.
+    The wildest daily counts are clipped first, as a single one can outweigh a whole least-squares
+    fit. An old shop id is given its twin's forecast. Writes the ``model`` and, as CSV, the
+    ``submission``, which is also returned.
     """
-    block = F.col(BLOCK)
-    season = SeasonalIndex.fit(grid.monthly.where(block < period))
-    features = {
-        **{lag_name(k): F.col(lag_name(k)) * season.carry_over(k) for k in config.lags},
-        **{median_name(w): F.col(median_name(w)) * season.carry_over(1, w) for w in config.windows},
-    }
-    history = grid.features(config.lags, config.windows).where(block < period)
+    config = replace(config, lags=tuple(sorted({1, 2, 3, *config.lags})))
+    earlier = winsorize(raw.where(F.col(BLOCK) < period), [DAY_UNITS], *_COUNT_QUANTILES)
+    grid = grid_of(repair_sales(earlier, cleaning))
+    season = SeasonalIndex.fit(grid.monthly)
+    features = _dense_inputs(season, config)
+    history = grid.features(config.lags, config.windows)
     model = DemandModel.fit(history.withColumns(features), list(features), season)
     model.save(pairs.sparkSession, f"{folder}/model")
 
@@ -155,6 +166,23 @@ def run_submission(
     return submission
 
 
+def _dense_inputs(season: SeasonalIndex, config: FeatureConfig) -> dict[str, Column]:
+    """The lags and trailing medians, plain and as logarithms.
+
+    The other dense features include later months or are defined differently at scoring time. With
+    the logarithms, a model can discount small, chance sales and still follow large, steady ones.
+    ``launch`` lets it trust last month more where the two months before had no sales.
+    """
+    levels = {
+        **{f"lag_{k}": F.col(lag_name(k)) * season.carry_over(k) for k in config.lags},
+        **{f"median_{w}": F.col(median_name(w)) * season.carry_over(1, w) for w in config.windows},
+    }
+    zero = F.lit(0.0)
+    logarithms = {f"log_{name}": F.log1p(F.greatest(level, zero)) for name, level in levels.items()}
+    launched = (F.col(lag_name(2)) == 0) & (F.col(lag_name(3)) == 0)
+    return {**levels, **logarithms, "launch": F.when(launched, levels["lag_1"]).otherwise(zero)}
+
+
 def _rows_in_context(monthly: DataFrame) -> DataFrame:
     """The panel, with the series of the item's units and of the shop's share of all units."""
     series = pack_pairs(monthly)

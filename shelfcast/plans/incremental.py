@@ -174,6 +174,8 @@ class FeatureStore:
         first_block = min((start for (start,) in starts), default=None)
 
         fresh = materialize(self._build(dimensions, first_block), "new-features")
+        if fresh.isEmpty():
+            return
         # Every known item has a fresh row. Stored, their size tells Spark whether to broadcast.
         items = materialize(fresh.select(ITEM, *ITEM_WIDE_COLUMNS).distinct(), "item-features")
         earlier = self.features.read().where(F.col(BLOCK) < first_block)

@@ -8,7 +8,6 @@ from shelfcast.columns import BLOCK, PAIR
 from shelfcast.functions.calendar import MONTHS_PER_YEAR
 from shelfcast.plans import demand, forecast
 from shelfcast.queries.cleaning import monthly_sales
-from shelfcast.queries.dense import repaired_grid
 from shelfcast.sources.tables import Tables
 from shelfcast.sources.workspace import job_folder, materialize
 
@@ -46,7 +45,7 @@ def forecast_submission(
     """Train on the dense features and write next month's forecast for every requested pair."""
     tables = Tables(spark, data_dir)
     folder = job_folder(spark, "submission", output_dir)
-    return demand.run_submission(repaired_grid(tables), tables.scoring_pairs, folder)
+    return demand.run_submission(tables.sales, tables.scoring_pairs, folder)
 
 
 def _lag_forecast(

@@ -76,8 +76,15 @@ class VersionedTable:
         return self.manifest().version > 0
 
     def has_applied(self, batch: int | None) -> bool:
-        """Whether the batch with this number is already part of the table."""
-        return batch is not None and batch <= self.manifest().last_batch
+        """Whether the batch with this number is already part of the table.
+
+        Only the latest batch is ever repeated. An earlier number means that the writer has lost its
+        progress, and to skip that batch silently could lose rows.
+        """
+        last_batch = self.manifest().last_batch
+        if batch is not None and batch < last_batch:
+            raise ValueError(f"{self._data.path} is at batch {last_batch}, but got batch {batch}")
+        return batch == last_batch
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of the whole table or of some partitions."""

@@ -21,7 +21,7 @@ from shelfcast.validation.contract import Contract, Field
 
 logger = logging.getLogger(__name__)
 
-DELIVERED = "delivered"
+DELIVERED = "delivered_values"
 FAILED_COLUMNS = "failed_columns"
 FAILURES = "failures"
 SCHEMA_INDEX = "schema_index"
@@ -101,7 +101,7 @@ def coerce_to_contract(df: DataFrame, contract: Contract) -> DataFrame:
     """Convert the contract's columns to their types; missing and failing values become null.
 
     Text is trimmed of outer spaces first. ``failed_columns`` lists the columns whose value was
-    present but would not convert, and the struct ``delivered`` keeps the values as they first came.
+    present but would not convert, and the struct ``delivered_values`` keeps what first came.
     """
     typed, lost = _coerce(df, replace(contract, coerce=True))
     names = F.array(*(F.when(flag, name) for name, flag in lost.items())).cast("array<string>")

@@ -27,6 +27,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.master": "local[4]",
             "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "3000",
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": QUICK_COMPILER_ONLY,
         },

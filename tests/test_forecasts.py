@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from shelfcast.columns import BLOCK, PANEL_KEY
 from shelfcast.config import TWIN_SHOPS
 from shelfcast.operators.aggregates import monthly_sales
-from shelfcast.operators.dense_grid import DenseGrid
 from shelfcast.operators.statistics import LinearModel, fit_least_squares
 from shelfcast.plans import demand
 from shelfcast.plans.cleaning import clean_sales
 from shelfcast.queries import features_sql, forecasts
+from shelfcast.queries.dense import repaired_grid
 from shelfcast.sources.csv_files import scan_csv
 from shelfcast.sources.tables import Tables
 from shelfcast.sources.workspace import materialize
@@ -110,13 +110,13 @@ def test_a_prediction_ignores_its_own_and_later_months(monthly, tmp_path):
     assert predictions(changed.repartition(5)) == predictions(monthly)
 
 
-def test_the_submission_model_beats_the_naive_forecast_on_a_held_out_month(monthly, tmp_path):
-    grid = DenseGrid.over(monthly)
-    held_out = grid.features([1], []).where(F.col(BLOCK) == 33)
+def test_the_submission_model_beats_the_naive_forecast_on_raw_sales(spark, sample_dir, tmp_path):
+    tables = Tables(spark, sample_dir)
+    held_out = repaired_grid(tables).features([1], []).where(F.col(BLOCK) == 33)
     pairs = held_out.selectExpr(
         "shop_id", "item_id", "item_cnt_month AS actual", "item_cnt_month_lag_1 AS naive"
     )
-    tested = demand.run_submission(grid, pairs, tmp_path, period=33).toPandas()
+    tested = demand.run_submission(tables.sales, pairs, tmp_path, period=33).toPandas()
     error = rmse(tested.predicted - tested.actual)
     assert error < min(tested.actual.std(ddof=0), rmse(tested.naive - tested.actual))
 

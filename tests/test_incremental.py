@@ -59,6 +59,12 @@ def test_a_stopped_refresh_leaves_a_usable_table(spark, awkward, tmp_path, monke
         assert_matches_sql(store.read(), features_sql.BUILD_FEATURES, awkward.folder)
 
 
+@pytest.mark.parametrize("newest_block", [-9, 999], ids=["nothing stored", "nothing new"])
+def test_either_side_of_a_refresh_may_be_empty(spark, awkward_dir, newest_block):
+    refreshed = incremental.features_monthly_refresh(spark, awkward_dir, newest_block=newest_block)
+    assert_matches_sql(refreshed, features_sql.BUILD_FEATURES, awkward_dir)
+
+
 def test_the_csv_feature_table_reads_back_unchanged(spark, awkward_dir, tmp_path):
     table = features.build_features_legacy(spark, awkward_dir, tmp_path)
     assert rows_of(scan_csv(spark, tmp_path / "features", table.schema)) == rows_of(table)

@@ -92,6 +92,12 @@ def test_a_repeated_batch_is_applied_once(stored, table):
     assert rows_of(stored.read())[0] == (1, 15)
 
 
+def test_a_writer_that_lost_its_progress_is_refused(stored, table):
+    merge_into(stored, table(KEYED, (1, 5)), add_up, batch=3)
+    with pytest.raises(ValueError, match="is at batch 3, but got batch 0"):
+        merge_into(stored, table(KEYED, (1, 5)), add_up, batch=0)
+
+
 def test_inserts_keep_stored_rows_and_files(stored, table):
     files = set(stored.read().inputFiles())
     for _ in range(2):
