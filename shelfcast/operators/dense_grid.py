@@ -35,6 +35,7 @@ from shelfcast.operators.axes import Axis, observed_axis
 from shelfcast.operators.pair_series import AGE, add_history
 from shelfcast.operators.shaping import spread
 from shelfcast.session import run_together
+from shelfcast.sources.workspace import materialize
 
 # Up to this many months times shops, all cells of an item are handled as one row of arrays.
 MAX_PACKED_CELLS = 100_000
@@ -52,7 +53,8 @@ class DenseGrid:
 
     @classmethod
     def over(cls, monthly: DataFrame) -> DenseGrid:
-        """Find the months and shops. That reads the table twice, so it should be a stored one."""
+        """Store the monthly sales, which are read repeatedly, and find their months and shops."""
+        monthly = materialize(monthly, "monthly-sales")
         finders = [partial(observed_axis, monthly, column) for column in (BLOCK, SHOP)]
         return cls(monthly, *run_together(monthly.sparkSession, *finders))
 

@@ -53,7 +53,7 @@ def history_names(config: FeatureConfig = FeatureConfig()) -> list[str]:
 
 def grid_of(daily: DataFrame) -> DenseGrid:
     """The dense grid over daily sales that all have a price."""
-    return DenseGrid.over(materialize(monthly_sales(daily), "monthly-sales"))
+    return DenseGrid.over(monthly_sales(daily))
 
 
 def dense_history(

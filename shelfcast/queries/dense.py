@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.columns import GRID_KEY, MONTH_UNITS, PRICE, PRICE_EXTENT
+from shelfcast.columns import GRID_KEY, MONTH_UNITS, PRICE_EXTENT
 from shelfcast.config import FORECAST_BLOCK
+from shelfcast.operators import dense_grid as grids
 from shelfcast.operators import scoring
 from shelfcast.operators.aggregates import monthly_sales
-from shelfcast.operators.dense_grid import DenseGrid
 from shelfcast.plans import dense_features
 from shelfcast.plans.cleaning import repair_sales
 from shelfcast.sources.sinks import write_parquet
@@ -42,7 +42,7 @@ def build_scoring_features(
 
 def dense_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expand the repaired sales to every month, shop and item, carrying prices over the gaps."""
-    return repaired_grid(Tables(spark, data_dir)).cells().select(*GRID_KEY, MONTH_UNITS, PRICE)
+    return grids.dense_grid(monthly_sales(repair_sales(Tables(spark, data_dir).sales)))
 
 
 def dense_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +80,6 @@ def scoring_pair_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return dense_features.pair_coverage(tables.scoring_pairs, tables.sales)
 
 
-def repaired_grid(tables: Tables) -> DenseGrid:
+def repaired_grid(tables: Tables) -> grids.DenseGrid:
     """The dense grid over the repaired sales."""
     return dense_features.grid_of(repair_sales(tables.sales))

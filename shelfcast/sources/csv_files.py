@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from shelfcast.functions.parsing import INTEGER_TYPES, convert
+from shelfcast.functions.parsing import INTEGER_TYPES
 from shelfcast.operators.ordering import number_runs
 from shelfcast.sources.filesystem import require_inputs
 
@@ -72,5 +72,7 @@ def scan_csv(
 def _typed(field: StructField) -> Column:
     text, target = F.col(field.name), field.dataType.simpleString()
     if target in INTEGER_TYPES:
-        return F.coalesce(text.try_cast(target), convert(F.trim(text), "string", target))
+        # Tools that hold ids as floats write them as "12.0".
+        whole = F.regexp_replace(text, r"(?<=\d)\.0*\s*\z", "")
+        text = F.when(text.contains("."), whole).otherwise(text)
     return text.try_cast(target)

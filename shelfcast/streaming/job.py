@@ -15,8 +15,13 @@ class StreamJob(ABC):
 
     Starting it on the same folder again goes on where it stopped. Spark then repeats the last
     unfinished batch, and every table skips a batch number that it has already published.
+
+    Attributes:
+        columns: The columns to read, which Spark cannot work out from a batch function.
     """
 
+    columns: tuple[str, ...] = ("*",)
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = str(folder)
@@ -33,7 +38,8 @@ class StreamJob(ABC):
         """Run a batch every ``interval``, such as "10 minutes", or until caught up without one."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
-            stream.writeStream.foreachBatch(self.process)
+            stream.select(*self.columns)
+            .writeStream.foreachBatch(self.process)
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**trigger)
             .start()

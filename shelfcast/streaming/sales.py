@@ -74,6 +74,8 @@ class CleanSalesStream(StreamJob):
 class MonthlySalesStream(StreamJob):
     """Keeps running monthly totals per shop and item."""
 
+    columns = (*PANEL_KEY, PRICE, DAY_UNITS)
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.months = VersionedTable(spark, f"{folder}/months", BY_BLOCK)
@@ -110,12 +112,14 @@ class ItemPriceStream(StreamJob):
     can only displace one of those two, so nothing older is ever needed.
     """
 
+    columns = (ITEM, DATE, LINE, PRICE)
+
     def __init__(self, spark: SparkSession, folder: str, buckets: int = 16) -> None:
         super().__init__(spark, folder)
         self.latest = VersionedTable(spark, f"{folder}/latest_rows", f"pmod({ITEM}, {buckets})")
 
     def process(self, batch: DataFrame, batch_no: int | None) -> None:
-        priced = parse_dates(filter_positive(batch).select(ITEM, DATE, LINE, PRICE))
+        priced = parse_dates(filter_positive(batch).select(*self.columns))
         rows = priced.dropna(subset=[ITEM, DATE]).withColumns(
             {MIN_PRICE: F.col(PRICE), MAX_PRICE: F.col(PRICE)}
         )

@@ -235,10 +235,10 @@ def _type_name(field: Field) -> str:
     return DataType.fromDDL(field.dtype).simpleString()
 
 
-def _as_given(typed: DataFrame, name: str) -> Column:
-    """A column's values from before they were converted."""
+def _as_given(typed: DataFrame, name: str) -> str:
+    """The path to a column's values from before they were converted."""
     kept = typed.schema[DELIVERED].dataType.names if DELIVERED in typed.columns else ()
-    return F.col(DELIVERED)[name].alias(name) if name in kept else F.col(name)
+    return f"{DELIVERED}.`{name}`" if name in kept else f"`{name}`"
 
 
 def _coerce(df: DataFrame, contract: Contract) -> tuple[DataFrame, dict[str, Column]]:
@@ -268,7 +268,7 @@ def _prepare(
     typed, lost = _coerce(df, contract)
     rules = []
     for field in contract.fields:
-        value, case = F.col(field.name), _as_given(typed, field.name).cast("string")
+        value, case = F.col(field.name), F.expr(f"string({_as_given(typed, field.name)})")
         broken = [(check.rule, ~check.passes(value)) for check in field.all_checks]
         if field.name in lost:
             converted = ~lost[field.name]
