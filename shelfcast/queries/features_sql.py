@@ -144,10 +144,10 @@ def features_of(daily: str) -> str:
     return _over_grid(columns, daily)
 
 
-_NON_NEGATIVE = f"{KEY}, item_category_id, item_cnt_month, item_price, {PRICE_EXTENT_NAMES}"
+NON_NEGATIVE_FEATURES = f"{KEY}, item_category_id, item_cnt_month, item_price, {PRICE_EXTENT_NAMES}"
 _REQUIRED = (
-    f"{_NON_NEGATIVE}, item_name, item_category_name, shop_name, city, season, month_sin, "
-    "month_cos, item_avg_sales_month_lag1, shop_item_avg_lag1, price_increasing"
+    f"{NON_NEGATIVE_FEATURES}, item_name, item_category_name, shop_name, city, season, "
+    "month_sin, month_cos, item_avg_sales_month_lag1, shop_item_avg_lag1, price_increasing"
 )
 
 # The failures of a table named ``features``.
@@ -155,7 +155,7 @@ FEATURE_FAILURES = " UNION ALL ".join(
     f"SELECT {KEY}, '{name}' AS column_name, '{rule}' AS rule FROM features WHERE {name} {broken}"
     for names, rule, broken in (
         (_REQUIRED, "not_null", "IS NULL"),
-        (_NON_NEGATIVE, "range", "< 0"),
+        (NON_NEGATIVE_FEATURES, "range", "< 0"),
         ("month_sin, month_cos", "range", "NOT BETWEEN -1 AND 1"),
     )
     for name in names.split(", ")

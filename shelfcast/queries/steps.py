@@ -41,6 +41,7 @@ from shelfcast.operators import (
 from shelfcast.plans import rollups, sellers
 from shelfcast.plans.cleaning import repair_sales, typed_sales
 from shelfcast.plans.uploads import typed_lines
+from shelfcast.queries.features import build_features
 from shelfcast.sources import sinks
 from shelfcast.sources.tables import Tables
 from shelfcast.sources.workspace import job_folder
@@ -198,6 +199,12 @@ def sales_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     return _failures(_raw(spark, data_dir), validation.sales_contract())
 
 
+def features_contract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give one verdict over the whole feature table for each value check of its contract."""
+    features = build_features(spark, data_dir)
+    return validation.check_verdicts(features, validation.features_contract())
+
+
 def validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the raw sales by the older, then the current contract; list the first's failures."""
     contracts = [validation.legacy_sales_contract(), validation.sales_contract()]

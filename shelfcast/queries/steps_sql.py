@@ -13,7 +13,9 @@ from shelfcast.queries.deliveries_sql import UPLOAD_COERCION
 from shelfcast.queries.dense_sql import PARTIAL_MEDIANS, looked_up
 from shelfcast.queries.exploration_sql import ITEM_MONTH_PRICE_VOLUME
 from shelfcast.queries.features_sql import (
+    BUILD_FEATURES,
     MONTH_OF_YEAR,
+    NON_NEGATIVE_FEATURES,
     PAIR_WINDOW,
     calendar_columns,
     full_medians,
@@ -162,6 +164,21 @@ SELECT * FROM scoring_pairs QUALIFY count(*) OVER (PARTITION BY shop_id, item_id
 
 SALES_CONTRACT = _sales_failures(item_id=23000, shop_id=70, date_block_num=34)
 
+_FEATURE_CHECKS = [
+    *((name, ">= 0", ">= 0") for name in NON_NEGATIVE_FEATURES.split(", ")),
+    *((name, "in [-1, 1]", "BETWEEN -1 AND 1") for name in ("month_sin", "month_cos")),
+    ("price_increasing", "one of [False, True]", "IN (false, true)"),
+]
+
+FEATURES_CONTRACT = f"WITH features AS MATERIALIZED ({BUILD_FEATURES}) " + " UNION ALL ".join(
+    f"""
+    SELECT '{name} must be {demand}' AS rule, count({name}) AS values_checked,
+           count(*) FILTER (NOT {name} {test}) AS values_failed, values_failed = 0 AS passed
+    FROM features
+    """
+    for name, demand, test in _FEATURE_CHECKS
+)
+
 VALIDATE = f"""
 SELECT * FROM (
     SELECT 0 AS schema_index, * FROM ({_sales_failures()})
