@@ -45,11 +45,14 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
-        """Create this file so that readers see all of its text or no file at all."""
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
+        """Create this file so that readers see all of its content or no file at all."""
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if self._fs.exists(self._path) or not self._fs.rename(draft, self._path):
