@@ -34,6 +34,8 @@ from shelfcast.llm.html_tokens import (
 from shelfcast.llm.runtime import annotate_rows
 from shelfcast.sources.workspace import materialize
 
+# More template text than this, and than the slots hold, is taken for a repeated article.
+_LONGEST_NOTICE = 200
 _OUTLINE = "roles array<long>, flags array<int>, prose array<int>"
 _SIGHTINGS = (
     "sightings array<struct<class: long, roles: array<long>, parent: long, valid: boolean>>, "
@@ -170,7 +172,7 @@ def _nest(
 ) -> tuple[dict[int, _Sighting], list[int | None]]:
     """Follow the classes through a page. Gives how each shows, and the slot of every token.
 
-    The slot is the latest token of the innermost unfinished class, and None for a class's own token.
+    The slot is the latest token of the innermost unfinished class; a class's own token has none.
     """
     class_of = {role: number for number, members in enumerate(classes) for role in members}
     sightings: dict[int, _Sighting] = {}
@@ -261,7 +263,8 @@ def _extract(html: str, classes: list[list[int]] | None, main_roles: list[int] |
         return sum(len(tokens[position].text) for position in positions)
 
     filled = [n for n in article if slots[n] is not None or tokens[n].flags & HEADLINE]
-    if 2 * length(filled) >= length(article):
+    has_body = any(not tokens[n].flags & HEADLINE for n in filled)
+    if has_body and length(article) - length(filled) <= max(length(filled), _LONGEST_NOTICE):
         article = filled
     if not any(tokens[n].flags & HEADLINE for n in article):
         above = (n for n in blocks if n < main.tokens.start and slots[n] is not None)

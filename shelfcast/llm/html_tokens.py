@@ -78,7 +78,7 @@ class _Element(NamedTuple):
 
 def page_tokens(html: str) -> list[Token]:
     """The tokens of a page. Text is decoded and its white space collapsed; code is left out."""
-    page, parts = _Page(), _MARKUP.split(html.removeprefix("﻿"))
+    page, parts = _Page(), _MARKUP.split(html.removeprefix("\ufeff"))
     page.add_text(parts[0])
     for slash, name, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
         if slash:
