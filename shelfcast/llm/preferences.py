@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 from pathlib import Path
 
 import tiktoken
@@ -20,6 +22,9 @@ UNKNOWN_ROLE = "unknown"
 # How byte-level BPE vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Ends before a word's leading space, where the tokenizer splits anyway. Only a run without any
+# word for this long, which would overflow the tokenizer's stack, is cut elsewhere.
+_TEXT_PIECE = re.compile(r".{1,8192}\Z|.{0,8191}\S(?= )|.{8192}", re.DOTALL)
 _SIDES = ("chosen", "rejected")
 _TOKENS = (
     "prompt_ids array<int>, chosen_ids array<int>, chosen_mask array<boolean>, "
@@ -52,8 +57,8 @@ class ChatTemplate:
         line_feed = tokenizer.encode_ordinary("\n")
         ids, mask = [], []
         for turn in turns:
-            opening = [start, *tokenizer.encode_ordinary(turn["role"]), *line_feed]
-            body = [*tokenizer.encode_ordinary(turn["text"]), end]
+            opening = [start, *_encode_text(turn["role"], tokenizer), *line_feed]
+            body = [*_encode_text(turn["text"], tokenizer), end]
             trained = turn["role"] in self.trained_roles
             ids += opening + body + line_feed
             mask += [False] * len(opening) + [trained] * len(body) + [False] * len(line_feed)
@@ -74,8 +79,10 @@ def load_tokenizer(
     )
 
 
-def pair_conversations(chosen: DataFrame, rejected: DataFrame, id_col: str = "conv_id") -> DataFrame:
-    """Gather two tables of ``turn``, ``role`` and ``text`` into one row for each id, in one shuffle.
+def pair_conversations(
+    chosen: DataFrame, rejected: DataFrame, id_col: str = "conv_id"
+) -> DataFrame:
+    """Gather two tables of ``turn``, ``role`` and ``text`` into one row per id, in one shuffle.
 
     Gives the id and the arrays ``chosen`` and ``rejected``; other columns are left behind. Turns
     are in order of ``turn``, nulls last, and ties in order of role and text. A repeated row counts
@@ -132,6 +139,10 @@ def format_preferences(
     return tokenized.withColumns({**texts, "trainable": trainable}).drop(name)
 
 
+def _encode_text(text: str, tokenizer: tiktoken.Encoding) -> Iterator[int]:
+    return chain.from_iterable(map(tokenizer.encode_ordinary, _TEXT_PIECE.findall(text)))
+
+
 def _without_nulls(side: str) -> Column:
     def filled(turn: Column) -> Column:
         role = F.coalesce(turn["role"], F.lit(UNKNOWN_ROLE))
