@@ -53,7 +53,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Contract links sorted by node, a bounded number at a time, keeping a node's links together."""
+    """Contract links sorted by node, a bounded number of whole nodes at a time."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
         if sum(map(len, held)) >= _LINKS_AT_ONCE:

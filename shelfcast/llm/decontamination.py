@@ -105,7 +105,7 @@ def find_leaks(
     blocks = math.ceil((size or 0) / settings.block_bytes)
 
     id_type = items.schema["id"].dataType.simpleString()
-    kind = f"array<struct<lcs_share:double, answer_found:boolean, cosine:double, item_id:{id_type}>>"
+    kind = f"array<struct<lcs_share:double,answer_found:boolean,cosine:double,item_id:{id_type}>>"
     texts = docs.select(text_or_empty(text_col).alias("text"), F.struct("*").alias("row"))
     searched = texts.withColumn("leaks", F.array().cast(kind))
     for block in range(blocks):

@@ -32,7 +32,8 @@ def hypergeometric(marked: Column, unmarked: Column, drawn: Column, seed: Column
 
     def visit(so_far: Column, outcome: Column) -> Column:
         weight, total = so_far["weight"], so_far["total"] + so_far["weight"]
-        choice = F.when(uniform(seed, outcome) * total < weight, outcome).otherwise(so_far["choice"])
+        replaces = uniform(seed, outcome) * total < weight
+        choice = F.when(replaces, outcome).otherwise(so_far["choice"])
         ratio = (marked - outcome) / (outcome + 1) * (drawn - outcome)
         return state(weight * ratio / (unmarked - drawn + outcome + 1), total, choice)
 

@@ -65,7 +65,8 @@ class GrayIndex:
             totals = differences[:, None] + np.bitwise_count(differing)
             children = nodes[:, None] * _FAN_OUT + np.arange(_FAN_OUT)
             alive = (totals <= max_distance) & (children * level.leaves_per_node < queries[:, None])
-            queries, nodes, differences = queries[alive.nonzero()[0]], children[alive], totals[alive]
+            queries = queries[alive.nonzero()[0]]
+            nodes, differences = children[alive], totals[alive]
             if level.leaves_per_node == 1:
                 yield queries, nodes
                 continue

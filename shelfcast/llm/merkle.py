@@ -33,7 +33,8 @@ def merkle_tree(text: str | Column) -> Column:
         return let(_hash("paragraph", paragraph), mark)
 
     def section(leaves: Column) -> Column:
-        return F.struct(_hash("section", leaves).alias("hash"), F.split(leaves, " ").alias("leaves"))
+        digest = _hash("section", leaves)
+        return F.struct(digest.alias("hash"), F.split(leaves, " ").alias("leaves"))
 
     def rooted(sections: Column) -> Column:
         root = _hash("document", F.array_join(sections["hash"], " "))
@@ -60,7 +61,7 @@ def likeness(tree: Column, other: Column) -> Column:
 
 
 def edited_range(tree: Column, other: Column) -> Column:
-    """The paragraphs ``start`` to ``end``, exclusive, of a tree that enclose all edits in the other.
+    """A tree's paragraphs ``start`` to ``end``, exclusive, that enclose all edits in the other.
 
     Null if the roots are equal, and empty where the other only inserts at one place. Equal sections
     at either end are skipped by their hashes; only the first differing one is opened.
@@ -83,13 +84,14 @@ def locate_edits(
     """Compare two snapshots of trees. Gives the id, ``change``, ``section`` and ``paragraph``.
 
     A paragraph of a changed section is ``removed`` or ``added`` if the other snapshot's changed
-    sections lack it; it is numbered from 0 in its own text. Trees with equal roots are never opened.
+    sections lack it; it is numbered from 0 in its own text. Trees with equal roots stay closed.
     A document that one snapshot lacks, or that has no id, is removed or added whole. Repeated rows
     count once.
     """
 
     def side(docs: DataFrame, change: str) -> DataFrame:
-        return docs.select(F.col(id_col).alias("id"), F.lit(change).alias("change"), f"{tree_col}.*")
+        labels = F.col(id_col).alias("id"), F.lit(change).alias("change")
+        return docs.select(*labels, f"{tree_col}.*")
 
     def unmatched(nodes: DataFrame, digest: str) -> DataFrame:
         sides = nodes.groupBy("id", digest).agg(F.size(F.collect_set("change")).alias("sides"))

@@ -77,8 +77,8 @@ def plan_mix(
         F.monotonically_increasing_id().alias("serial"),
     )
     rows = materialize(rows, "mix-input")
-    sources = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
-    sources = _with_targets(sources, weights, budget, budget_ratio, max_epochs)
+    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
+    sources = _with_targets(sizes, weights, budget, budget_ratio, max_epochs)
     keyed = _with_keys(rows, seed).join(materialize(sources, "mix-targets"), "source")
 
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
@@ -89,7 +89,7 @@ def plan_mix(
 
 
 def repeat_copies(planned: DataFrame) -> DataFrame:
-    """The mix itself: each row of ``plan_mix`` as often as it is taken, ``epoch`` counting from 0."""
+    """The mix itself: each row of ``plan_mix`` as often as it is taken, with its ``epoch``."""
     name = spare_name(planned, "repeat")
     taken = planned.where(F.col("copies") > 0)
     repeated = taken.withColumn(name, F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
@@ -129,7 +129,7 @@ def _weight(weights: SourceWeights) -> Column:
 
 
 def _with_keys(rows: DataFrame, seed: int) -> DataFrame:
-    """Add the logarithm of each row's key. Only rows that look alike draw it from their position."""
+    """Add the logarithm of each row's key. Only rows that look alike draw it by position."""
     rows = rows.withColumn("identity", F.xxhash64("id", "source", "size", "quality"))
     alike = rows.groupBy("identity").count().where(F.col("count") > 1)
     position = F.when(F.col("count").isNotNull(), F.col("serial"))

@@ -39,12 +39,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, whether benchmark items have leaked into it, and the clearest leak."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    clearest = F.get("leaks", 0)
+    clearest, details = F.get("leaks", 0), ("item_id", "cosine", "lcs_share", "answer_found")
     return find_leaks(docs, read_table(spark, data_dir, "benchmark")).select(
         "doc_id",
         "contaminated",
         F.size("leaks").alias("n_items"),
-        *(clearest[name].alias(name) for name in ("item_id", "cosine", "lcs_share", "answer_found")),
+        *(clearest[name].alias(name) for name in details),
     )
 
 

@@ -74,7 +74,7 @@ def communication_matrix(origins: DataFrame, targets: DataFrame, seed: int) -> D
 
     Both inputs give a number of ``rows`` for each id, with equal totals. The origins are halved
     level by level, and the rows that the targets expect from them are divided between the halves as
-    an urn would divide them. The halves are independent, so the lower levels spread over the cluster.
+    an urn would divide them. The halves are independent, so lower levels spread over the cluster.
     """
     nodes = (
         origins.select(F.struct("origin", "rows").alias("sender"))

@@ -56,7 +56,7 @@ def near_duplicate_groups(
 
     Null and blank texts have the fingerprint 0, which links like any other. Texts of any length
     count whole. Repeated rows each get a result row. A row with a null id takes part, and
-    ``component_id`` is null only where a whole group has no id. An empty table gives an empty table.
+    ``component_id`` is null only where a whole group has no id. An empty table stays empty.
 
     Args:
         index_size: How many fingerprints a task indexes at a time. It never changes the result.

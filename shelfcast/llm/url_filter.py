@@ -65,7 +65,7 @@ class GlobAutomaton:
         patterns = [_GLOB_ELEMENT.findall(glob.encode()) for glob in globs]
         states = sum(1 + sum(part not in (b"*", b"**") for part in parts) for parts in patterns)
         if states > MAX_STATES:
-            raise ValueError(f"the globs need {states} states; apply at most {MAX_STATES} at a time")
+            raise ValueError(f"the globs need {states} states; at most {MAX_STATES} fit at once")
         words = states // 64 + 1
         self._enters, self._stays = np.zeros((2, 256, words), np.uint64)
         self._initial, self._accepting = np.zeros((2, words), np.uint64)
