@@ -34,6 +34,10 @@ PRICE_SERIES = "price_series"
 FIRST_POSITION = "first_position"
 AGE = "age"
 
+_SOLD_MONTHS = "sold_months"
+_LOWEST_PRICE = "lowest_price"
+_HIGHEST_PRICE = "highest_price"
+
 
 @dataclass(frozen=True)
 class PairSeries:
@@ -88,24 +92,24 @@ class PairSeries:
         shifted_mean = F.try_divide(
             per_item(F.sum("total_units")) - per_item(last_units), per_item(F.sum(row_count)) - 1
         )
-        prices = F.map_values(PRICE_SERIES)
-        gap_price = F.when(F.size(PRICE_SERIES) < row_count, zero)
+        gap_price = F.when(F.col(_SOLD_MONTHS) < row_count, zero)
         return {
             ITEM_AVERAGE: F.coalesce(shifted_mean, zero),
             **price_extent_columns(
-                per_item(F.min(F.least(F.array_min(prices), gap_price))),
-                per_item(F.max(F.greatest(F.array_max(prices), gap_price))),
+                per_item(F.min(F.least(_LOWEST_PRICE, gap_price))),
+                per_item(F.max(F.greatest(_HIGHEST_PRICE, gap_price))),
             ),
         }
 
 
-def pack_pairs(monthly: DataFrame) -> PairSeries:
+def pack_pairs(monthly: DataFrame, months: Axis | None = None) -> PairSeries:
     """Pack monthly sales, one row per pair and block, into one row per pair.
 
     The calendar is the blocks that occur, so a month in which nothing sold anywhere is skipped. The
     pairs come partitioned by item; by then even the hottest has at most one row per shop and month.
+    Rows of :func:`condense_months` may stand in for early months if the calendar is given.
     """
-    months = observed_axis(monthly, BLOCK)
+    months = months or observed_axis(monthly, BLOCK)
     sold = F.collect_list(F.struct(POSITION, MONTH_UNITS, PRICE))
     pairs = (
         spread(months.add_position(monthly, POSITION), ITEM)
@@ -113,6 +117,7 @@ def pack_pairs(monthly: DataFrame) -> PairSeries:
         .agg(
             F.min(POSITION).alias(FIRST_POSITION),
             F.sum(MONTH_UNITS).alias("total_units"),
+            *_sales_so_far(monthly),
             F.map_from_arrays(sold[POSITION], sold[MONTH_UNITS]).alias(UNIT_SERIES),
             F.map_from_arrays(sold[POSITION], sold[PRICE]).alias(PRICE_SERIES),
         )
@@ -120,6 +125,27 @@ def pack_pairs(monthly: DataFrame) -> PairSeries:
     return PairSeries(pairs, months)
 
 
+def condense_months(monthly: DataFrame) -> DataFrame:
+    """One row per pair, in its first block, that stands in for months which no lag will reach.
+
+    It keeps all that the item features need of them. The input may hold such rows itself.
+    """
+    return monthly.groupBy(SHOP, ITEM).agg(
+        F.min(BLOCK).alias(BLOCK), F.sum(MONTH_UNITS).alias(MONTH_UNITS), *_sales_so_far(monthly)
+    )
+
+
+def _sales_so_far(monthly: DataFrame) -> list[Column]:
+    def value(name: str, of_one_month: Column) -> Column:
+        return F.coalesce(name, of_one_month) if name in monthly.columns else of_one_month
+
+    return [
+        F.sum(value(_SOLD_MONTHS, F.lit(1))).alias(_SOLD_MONTHS),
+        F.min(value(_LOWEST_PRICE, F.col(PRICE))).alias(_LOWEST_PRICE),
+        F.max(value(_HIGHEST_PRICE, F.col(PRICE))).alias(_HIGHEST_PRICE),
+    ]
+
+
 def pack_series(totals: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Pack one row per key and ``position`` into one row per key, with the series of ``value``."""
     series = F.map_from_entries(F.collect_list(F.struct(POSITION, value)))
@@ -157,5 +183,5 @@ def add_history(
 def add_price_change(rows: DataFrame) -> DataFrame:
     """Add the previous price, the change since and the rise flag to :meth:`PairSeries.rows`."""
     previous = F.when(F.col(AGE) > 0, lagged(PRICE_SERIES, 1))
-    changes = price_change_columns(F.col("_previous"))
+    changes = price_change_columns(F.col(PRICE), F.col("_previous"))
     return compute_once(rows, {"_previous": previous}).withColumns(changes).drop("_previous")

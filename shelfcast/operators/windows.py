@@ -2,7 +2,8 @@
 
 Offsets count rows. Every window spans one pair or one item, so its size is bounded by the number
 of shops and months however often the item sells. When several of these operators are chained, one
-``repartition("item_id")`` in front lets them all share a single shuffle.
+``repartition("item_id")`` in front lets them all share a single shuffle. NaN is a missing value
+throughout, like null.
 """
 
 from __future__ import annotations
@@ -29,7 +30,8 @@ from shelfcast.columns import (
     lag_name,
     median_name,
 )
-from shelfcast.functions.numeric import is_rise, snap_to_zero
+from shelfcast.functions.numeric import is_rise, nan_to_null, snap_to_zero
+from shelfcast.functions.parsing import FLOATING_TYPES
 from shelfcast.functions.series import median_of_present
 
 
@@ -41,8 +43,8 @@ def add_lags(
     fill: float | None = None,
 ) -> DataFrame:
     """Add ``<column>_lag_<k>``: the value ``k`` rows earlier, or ``fill`` if there is none."""
-    history = _history(keys)
-    return df.withColumns({lag_name(k, column): F.lag(column, k, fill).over(history) for k in lags})
+    history, value = _history(keys), _value(df, column)
+    return df.withColumns({lag_name(k, column): F.lag(value, k, fill).over(history) for k in lags})
 
 
 def rolling_median(
@@ -59,7 +61,7 @@ def rolling_median(
     history = _history(keys)
 
     def median(window: int) -> Column:
-        earlier = [F.lag(column, k).over(history) for k in range(1, window + 1)]
+        earlier = [F.lag(_value(df, column), k).over(history) for k in range(1, window + 1)]
         present = sum(value.isNotNull().cast("int") for value in earlier)
         return F.when(present >= (min_values or window), median_of_present(earlier)).otherwise(0.0)
 
@@ -82,43 +84,45 @@ def item_shifted_mean(panel: DataFrame) -> DataFrame:
     This is one constant per item and includes later months, so it leaks the target.
     :func:`item_month_median_lag` looks only at the past.
     """
-    item = Window.partitionBy(ITEM)
-    last = F.max_by(MONTH_UNITS, F.struct(SHOP, BLOCK)).over(item)
-    rest = F.sum(MONTH_UNITS).over(item) - F.coalesce(last, F.lit(0.0))
-    count = F.count(MONTH_UNITS).over(item) - last.isNotNull().cast("int")
+    item, units = Window.partitionBy(ITEM), _value(panel, MONTH_UNITS)
+    last = F.max_by(units, F.struct(SHOP, BLOCK)).over(item)
+    rest = F.sum(units).over(item) - F.coalesce(last, F.lit(0.0))
+    count = F.count(units).over(item) - last.isNotNull().cast("int")
     return panel.withColumn(ITEM_AVERAGE, F.coalesce(F.try_divide(rest, count), F.lit(0.0)))
 
 
 def item_month_median_lag(panel: DataFrame) -> DataFrame:
     """Add the median of last month's units across the shops, per item and block."""
     month = Window.partitionBy(ITEM, BLOCK)
-    return panel.withColumn(ITEM_AVERAGE, F.median(lag_name(1)).over(month))
+    return panel.withColumn(ITEM_AVERAGE, F.median(_value(panel, lag_name(1))).over(month))
 
 
 def pair_median_lag(panel: DataFrame) -> DataFrame:
     """Add the median of last month's units over all the pair's rows, later ones included."""
-    return panel.withColumn(PAIR_AVERAGE, F.median(lag_name(1)).over(Window.partitionBy(*PAIR)))
+    pair = Window.partitionBy(*PAIR)
+    return panel.withColumn(PAIR_AVERAGE, F.median(_value(panel, lag_name(1))).over(pair))
 
 
 def forward_fill(
     df: DataFrame, keys: Sequence[str], column: str, order_by: Sequence[Column | str]
 ) -> DataFrame:
-    """Replace each null by the nearest earlier value of the same keys."""
+    """Replace each missing value by the nearest earlier one of the same keys."""
     so_far = Window.partitionBy(*keys).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    return df.withColumn(column, F.last(column, ignorenulls=True).over(so_far))
+    return df.withColumn(column, F.last(_value(df, column), ignorenulls=True).over(so_far))
 
 
 def backward_fill(
     df: DataFrame, keys: Sequence[str], column: str, order_by: Sequence[str]
 ) -> DataFrame:
-    """Replace each null by the nearest later value of the same keys."""
+    """Replace each missing value by the nearest later one of the same keys."""
     # A growing frame is updated row by row, whereas a shrinking one is recomputed for each row.
     return forward_fill(df, keys, column, [F.desc(name) for name in order_by])
 
 
 def pair_price_change(panel: DataFrame) -> DataFrame:
     """Add the pair's previous price, the change since and whether that is a rise."""
-    return panel.withColumns(price_change_columns(F.lag(PRICE).over(_history(PAIR))))
+    price = _value(panel, PRICE)
+    return panel.withColumns(price_change_columns(price, F.lag(price).over(_history(PAIR))))
 
 
 def item_price_rise(panel: DataFrame, order_by: Sequence[str] = (BLOCK, SHOP)) -> DataFrame:
@@ -129,13 +133,13 @@ def item_price_rise(panel: DataFrame, order_by: Sequence[str] = (BLOCK, SHOP)) -
 
 def item_price_range(panel: DataFrame) -> DataFrame:
     """Add the lowest and highest price over all the item's rows, and their difference."""
-    item = Window.partitionBy(ITEM)
-    return panel.withColumns(price_extent_columns(F.min(PRICE).over(item), F.max(PRICE).over(item)))
+    item, price = Window.partitionBy(ITEM), _value(panel, PRICE)
+    return panel.withColumns(price_extent_columns(F.min(price).over(item), F.max(price).over(item)))
 
 
-def price_change_columns(previous: Column) -> dict[str, Column]:
+def price_change_columns(price: Column, previous: Column) -> dict[str, Column]:
     """The features that compare a price with the previous one, which is null on a first row."""
-    price, zero = F.col(PRICE), F.lit(0.0)
+    zero = F.lit(0.0)
     return {
         lag_name(1, PRICE): F.coalesce(previous, zero),
         PRICE_CHANGE: F.coalesce(snap_to_zero(price - previous), zero),
@@ -148,5 +152,9 @@ def price_extent_columns(lowest: Column, highest: Column) -> dict[str, Column]:
     return {MIN_PRICE: lowest, MAX_PRICE: highest, PRICE_RANGE: snap_to_zero(highest - lowest)}
 
 
+def _value(df: DataFrame, column: str) -> Column:
+    return nan_to_null(column) if dict(df.dtypes)[column] in FLOATING_TYPES else F.col(column)
+
+
 def _history(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(BLOCK)
