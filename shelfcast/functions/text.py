@@ -18,3 +18,8 @@ def nth_word(text: Column | str, index: int) -> Column:
 def normalized(text: Column | str) -> Column:
     """The text in lower case and without outer white space."""
     return F.regexp_replace(F.lower(text), _OUTER_SPACE, "")
+
+
+def column_named(name: str) -> Column:
+    """The column of exactly this name, even if it holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.functions.text import column_named
 from shelfcast.sources.workspace import materialize
 
 PLACE = "place"
@@ -80,7 +81,7 @@ def number_runs(df: DataFrame, run_keys: Sequence[str], name: str) -> DataFrame:
         .agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first"))
         .select(*run_keys, (rows_before - F.col("_first")).alias("_shift"))
     )
-    kept = [column for column in df.columns if column not in run_keys]
+    kept = [column_named(column) for column in df.columns if column not in run_keys]
     position = (F.col("_serial") + F.col("_shift")).alias(name)
     # Once stored, the shifts have a size by which Spark can decide to broadcast them.
     return rows.join(materialize(shifts, "run-shifts"), list(run_keys)).select(position, *kept)

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from shelfcast.functions.parsing import INTEGER_TYPES
+from shelfcast.functions.text import column_named
 from shelfcast.operators.ordering import number_runs
 from shelfcast.sources.filesystem import require_inputs
 
@@ -22,6 +23,7 @@ def scan_csv(
     *,
     multiline: bool = True,
     position_column: str | None = None,
+    keep_others: bool = False,
 ) -> DataFrame:
     """Read a headed CSV file, or a folder of files with the same header.
 
@@ -32,6 +34,8 @@ def scan_csv(
             this off for large files that have none.
         position_column: If the files lack this column, it is added as each row's position, counted
             through the files in the order of their names.
+        keep_others: Also keep the columns that the schema does not name, as text. If one of them is
+            called ``ID``, in any case, its numbers stand in for the rows' positions.
 
     Raises:
         FileNotFoundError: If there is no such path.
@@ -58,6 +62,13 @@ def scan_csv(
         if missing:
             raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
         values = [_typed(field).alias(field.name) for field in fields if field.name in header]
+        others = [name for name in header if keep_others and name not in names]
+        names += others
+        values += map(column_named, others)
+        own_ids = [name for name in others if name.lower() == "id"]
+        if own_ids and position_column not in (None, *header):
+            position = _typed(StructField(own_ids[0], LongType()))
+            return rows.select(position.alias(position_column), *values)
 
     if position_column is None or position_column in header:
         return rows.select(*values)
@@ -66,7 +77,8 @@ def scan_csv(
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_split_start"),
     )
-    return number_runs(splits, ["_file", "_split_start"], position_column).select(*names)
+    numbered = number_runs(splits, ["_file", "_split_start"], position_column)
+    return numbered.select(*map(column_named, names))
 
 
 def _typed(field: StructField) -> Column:

@@ -21,6 +21,7 @@ class TableSpec(NamedTuple):
         csv_name: The file to read instead where there is no Parquet table.
         position_column: The id to derive from row order if a CSV file has none.
         multiline: Whether its CSV form may hold line breaks inside fields.
+        keep_others: Whether further columns of its CSV form stay on their rows.
     """
 
     name: str
@@ -28,10 +29,16 @@ class TableSpec(NamedTuple):
     csv_name: str | None = None
     position_column: str | None = None
     multiline: bool = True
+    keep_others: bool = False
 
     def read_csv(self, spark: SparkSession, path: str) -> DataFrame:
         return scan_csv(
-            spark, path, self.schema, multiline=self.multiline, position_column=self.position_column
+            spark,
+            path,
+            self.schema,
+            multiline=self.multiline,
+            position_column=self.position_column,
+            keep_others=self.keep_others,
         )
 
 
@@ -56,6 +63,7 @@ SCORING_PAIRS = TableSpec(
     "test.csv",
     position_column=PAIR_ID,
     multiline=False,
+    keep_others=True,
 )
 UPLOADS = TableSpec(
     "sales_uploads",

@@ -83,7 +83,12 @@ def test_a_folder_of_plain_exports_serves_as_tables(spark, tmp_path):
     (tmp_path / "sales_train.csv").write_text(
         "date,date_block_num,shop_id,item_id,item_price,item_cnt_day\n02.01.2013,0,5,1,9.5,1.0\n"
     )
-    (tmp_path / "test.csv").write_text("ID,shop_id,item_id\n0,5,1\n1,5,2\n")
+    (tmp_path / "test.csv").write_text("ID,shop_id,item_id\n900,5,1\n17,5,2\n")
     tables = Tables(spark, tmp_path)
     assert rows_of(tables.sales) == [(0, "02.01.2013", 0, 5, 1, 9.5, 1.0)]
-    assert rows_of(tables.scoring_pairs) == [(0, 5, 1), (1, 5, 2)]
+    assert rows_of(tables.scoring_pairs) == [(17, 5, 2, "17"), (900, 5, 1, "900")]
+
+
+def test_pairs_without_ids_are_numbered_and_keep_their_other_columns(spark, tmp_path):
+    (tmp_path / "test.csv").write_text("order no.,shop_id,item_id\n007,5,1\n,5,2\n")
+    assert rows_of(Tables(spark, tmp_path).scoring_pairs) == [(0, 5, 1, "007"), (1, 5, 2, None)]
