@@ -75,7 +75,8 @@ def join_group_aggregates(
     )
     # Mixed with a hash of the keys, the piece number also makes a leading key that sorts quickly.
     key_hash = F.xxhash64(*keys)
-    salt = F.pmod(F.xxhash64(*rows.columns), F.coalesce("_pieces", F.lit(1)))
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
+    salt = F.pmod(F.xxhash64(*hashable), F.coalesce("_pieces", F.lit(1)))
     salted = _join_null_safe(rows, F.broadcast(largest), keys, "left").select(
         *rows.columns, key_hash.bitwiseXOR(salt).alias("_piece")
     )

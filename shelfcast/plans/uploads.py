@@ -12,13 +12,7 @@ from shelfcast.session import run_together
 from shelfcast.sources.sinks import write_parquet
 from shelfcast.sources.workspace import materialize
 from shelfcast.validation import Contract, coerce_to_contract, failure_cases, sales_contract
-from shelfcast.validation.enforce import (
-    DELIVERED,
-    FAILURES,
-    SCHEMA_INDEX,
-    flag_first_failing,
-    require_structure,
-)
+from shelfcast.validation.enforce import DELIVERED, FAILURES, SCHEMA_INDEX, flag_first_failing
 
 LINE_IDS = (UPLOAD_LINE, UPLOAD)
 
@@ -50,9 +44,7 @@ def run_upload_validation(
     so a single huge upload is spread over the cluster like any other input.
     """
     lines = distinct_lines(uploads)
-    for contract in contracts:
-        require_structure(lines, contract, LINE_IDS)
-    judged = materialize(flag_first_failing(lines, contracts, within=[UPLOAD]), "judged-lines")
+    judged = materialize(flag_first_failing(lines, contracts, LINE_IDS, [UPLOAD]), "judged-lines")
     verdicts = write_parquet(_verdicts(judged), f"{folder}/verdicts")
 
     accepted = judged.where(F.isnull(SCHEMA_INDEX)).join(

@@ -28,6 +28,8 @@ from shelfcast.plans.cleaning import typed_sales
 from shelfcast.sources.sinks import write_parquet
 from shelfcast.sources.tables import Tables
 from shelfcast.sources.workspace import job_folder
+from shelfcast.validation import Contract, sales_rows_contract, split_by_contract
+from shelfcast.validation.enforce import FAILURES
 
 
 def data_quality_report(
@@ -66,6 +68,15 @@ def repeated_sale_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.repeated_keys(placed, SALE_KEY)
 
 
+def sales_row_check_failures(
+    spark: SparkSession, data_dir: str, contract: Contract = sales_rows_contract()
+) -> DataFrame:
+    """List the sales rows that repeat an earlier key or whose block disagrees with their date."""
+    failed = split_by_contract(parse_dates(Tables(spark, data_dir).sales), contract, [LINE]).failed
+    rule = F.explode_outer(f"{FAILURES}.rule").alias("rule")
+    return failed.select(LINE, rule, DATE, *GRID_KEY)
+
+
 def unknown_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the shops, items and categories that are used but not listed."""
     tables = Tables(spark, data_dir)

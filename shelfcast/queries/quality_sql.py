@@ -126,3 +126,12 @@ SELECT line_no, date_block_num, shop_id, item_id, item_cnt_day,
        END AS item_cnt_month
 FROM ({DATED_SALES})
 """
+
+SALES_ROW_CHECK_FAILURES = f"""
+WITH dated AS MATERIALIZED ({DATED_SALES})
+SELECT line_no, 'unique' AS rule, date, date_block_num, shop_id, item_id FROM dated
+QUALIFY row_number() OVER (PARTITION BY date, shop_id, item_id ORDER BY line_no) > 1
+UNION ALL
+SELECT line_no, 'block_matches_date', date, date_block_num, shop_id, item_id FROM dated
+WHERE date_block_num <> 12 * (year(date) - 2013) + month(date) - 1
+"""

@@ -4,6 +4,7 @@ from shelfcast.validation.contract import (
     Check,
     Contract,
     Field,
+    RowCheck,
     check_isin,
     check_not_null,
     check_predicate,
@@ -20,12 +21,18 @@ from shelfcast.validation.enforce import (
     split_by_contract,
     validate,
 )
-from shelfcast.validation.presets import features_contract, legacy_sales_contract, sales_contract
+from shelfcast.validation.presets import (
+    features_contract,
+    legacy_sales_contract,
+    sales_contract,
+    sales_rows_contract,
+)
 
 __all__ = [
     "Check",
     "Contract",
     "Field",
+    "RowCheck",
     "ValidationError",
     "check_isin",
     "check_not_null",
@@ -40,6 +47,7 @@ __all__ = [
     "first_failures",
     "legacy_sales_contract",
     "sales_contract",
+    "sales_rows_contract",
     "split_by_contract",
     "validate",
 ]

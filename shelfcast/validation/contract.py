@@ -26,6 +26,21 @@ class Check:
     message: str
 
 
+@dataclass(frozen=True)
+class RowCheck:
+    """A test of several values of one row.
+
+    Attributes:
+        rule: The name of the test, as reported with each failure.
+        columns: The columns whose values it is given, after any conversion.
+        passes: Builds the condition that a good row meets. A null verdict is no failure.
+    """
+
+    rule: str
+    columns: Sequence[str]
+    passes: Callable[..., Column]
+
+
 @dataclass(frozen=True)
 class Field:
     """A required column: its name, its SQL type and the checks on its values."""
@@ -50,7 +65,8 @@ class Contract:
         fields: The required columns.
         strict: Whether further columns are refused.
         coerce: Whether columns are converted to their type rather than required to have it.
-        unique: Columns that no two rows may share.
+        unique: Columns in which no row may repeat an earlier one, null being equal to null.
+        row_checks: Tests that compare the values of a row with each other.
     """
 
     name: str
@@ -58,6 +74,7 @@ class Contract:
     strict: bool = False
     coerce: bool = False
     unique: Sequence[str] = ()
+    row_checks: Sequence[RowCheck] = ()
 
     @property
     def column_names(self) -> list[str]:

@@ -17,13 +17,15 @@ from shelfcast.functions.parsing import FLOATING_TYPES, INTEGER_TYPES, convert,
 from shelfcast.operators.joins import join_group_aggregates
 from shelfcast.operators.shaping import compute_once
 from shelfcast.sources.workspace import materialize
-from shelfcast.validation.contract import Contract, Field
+from shelfcast.validation.contract import Contract, Field, RowCheck
 
 logger = logging.getLogger(__name__)
 
 DELIVERED = "delivered_values"
 FAILED_COLUMNS = "failed_columns"
 FAILURES = "failures"
+PASSED = "passed"
+REPEATED = "repeated"
 SCHEMA_INDEX = "schema_index"
 
 _FAILURES_TYPE = "array<struct<column_name: string, rule: string, failure_case: string>>"
@@ -85,16 +87,21 @@ def check_structure(df: DataFrame, contract: Contract, ignore: Collection[str] =
             faults.append(fault(field.name, "missing_column", None))
         elif not contract.coerce and actual[field.name] != _type_name(field):
             faults.append(fault(field.name, "type", actual[field.name]))
+    compared = [*contract.unique, *(name for row in contract.row_checks for name in row.columns)]
+    absent = sorted(set(compared) - {*actual, *contract.column_names})
+    faults += [fault(name, "missing_column", None) for name in absent]
     if contract.strict:
         known = {*contract.column_names, *ignore}
         faults += [fault(name, "extra_column", None) for name in actual if name not in known]
     return faults
 
 
-def require_structure(df: DataFrame, contract: Contract, ignore: Collection[str] = ()) -> None:
-    """Raise :class:`ValidationError` if :func:`check_structure` finds a fault."""
+def require_structure(
+    df: DataFrame, contract: Contract, ignore: Collection[str] = (), index: int = 0
+) -> None:
+    """Raise :class:`ValidationError` for contract ``index`` if the columns do not fit it."""
     if faults := check_structure(df, contract, ignore):
-        raise ValidationError(f"the table under {contract.name}", 0, len(faults), faults)
+        raise ValidationError(f"the table under {contract.name}", index, len(faults), faults)
 
 
 def coerce_to_contract(df: DataFrame, contract: Contract) -> DataFrame:
@@ -124,12 +131,33 @@ def check_unique(df: DataFrame, keys: Sequence[str]) -> bool:
     return groups.agg((F.count("*") > distinct).alias("_repeats")).where("_repeats").count() == 0
 
 
+def mark_repeats(
+    df: DataFrame, keys: Sequence[str], order_by: Sequence[str] = (), name: str = REPEATED
+) -> DataFrame:
+    """Flag the rows whose keys an earlier row has, null being equal to null.
+
+    Rows that ``order_by`` does not tell apart are taken in the order in which they are read. That
+    order is stored, so exactly one row of each key stays unflagged whichever tasks run again.
+    """
+    numbered = materialize(df.withColumn("_serial", F.monotonically_increasing_id()), "numbered")
+    first = F.min_by("_serial", F.struct(*order_by, "_serial")).alias("_first")
+    marked = join_group_aggregates(numbered, keys, [first])
+    return marked.withColumn(name, F.col("_serial") != F.col("_first")).drop("_serial", "_first")
+
+
+def with_verdict(df: DataFrame, contract: Contract, ids: Sequence[str] = ()) -> DataFrame:
+    """Type every row and add whether it ``passed``, so that one pass can sort good from bad."""
+    require_structure(df, contract, ids)
+    typed, rules = _prepare(df, contract, ids)
+    return typed.select(*df.columns, (~_any(rule.broken for rule in rules)).alias(PASSED))
+
+
 def split_by_contract(df: DataFrame, contract: Contract, ids: Sequence[str] = ()) -> Split:
     """Separate the rows that keep the contract from those that break it.
 
     Passing rows come typed. Failing rows keep their values as given and gain an array of
-    ``failures``, each with its ``column_name``, ``rule`` and ``failure_case``. All rows that share
-    a unique key fail. ``ids`` are columns outside the contract that identify a row.
+    ``failures``, each with its ``column_name``, ``rule`` and ``failure_case``. ``ids`` identify a
+    row. Of the rows that share a unique key the one with the lowest ids passes, or the first.
 
     A contract with unique keys reads the keys at once, to spare tables without repeats a join.
 
@@ -137,7 +165,7 @@ def split_by_contract(df: DataFrame, contract: Contract, ids: Sequence[str] = ()
         ValidationError: If the table's columns do not fit the contract.
     """
     require_structure(df, contract, ids)
-    typed, rules = _prepare(df, contract)
+    typed, rules = _prepare(df, contract, ids)
     as_given = [_as_given(typed, name) for name in df.columns]
     fails = _any(rule.broken for rule in rules)
     return Split(
@@ -152,16 +180,23 @@ def failure_cases(df: DataFrame, contract: Contract, ids: Sequence[str] = ()) ->
 
 
 def flag_first_failing(
-    df: DataFrame, contracts: Sequence[Contract], within: Sequence[str] = ()
+    df: DataFrame,
+    contracts: Sequence[Contract],
+    ids: Sequence[str] = (),
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Type each row and add the ``schema_index`` and ``failures`` of the first contract it breaks.
 
     Each contract sees the values as the one before it converted them. Both columns are null on a
     row that keeps all contracts. Unique keys need only be unique ``within`` each data set.
+
+    Raises:
+        ValidationError: For the first contract that does not fit the columns as it gets them.
     """
     rows = df.withColumns({SCHEMA_INDEX: F.lit(None).cast("int"), FAILURES: F.lit(None)})
     for index, contract in enumerate(contracts):
-        rows, rules = _prepare(rows, contract, within)
+        require_structure(rows.select(*df.columns), contract, ids, index)
+        rows, rules = _prepare(rows, contract, ids, within)
         fails = _any(rule.broken for rule in rules)
         rows = rows.withColumns(
             {
@@ -176,9 +211,7 @@ def first_failures(
     df: DataFrame, contracts: Sequence[Contract], ids: Sequence[str] = ()
 ) -> DataFrame:
     """The failures that :func:`validate` would raise, with their ``schema_index``, as a table."""
-    for contract in contracts:
-        require_structure(df, replace(contract, coerce=True), ids)
-    flagged = flag_first_failing(df, contracts).where(F.isnotnull(SCHEMA_INDEX))
+    flagged = flag_first_failing(df, contracts, ids).where(F.isnotnull(SCHEMA_INDEX))
     failing = materialize(flagged.select(SCHEMA_INDEX, *ids, FAILURES), "failing-rows")
     first = failing.where(F.col(SCHEMA_INDEX) == failing.agg(F.min(SCHEMA_INDEX)).scalar())
     return first.select(SCHEMA_INDEX, *ids, F.inline(FAILURES))
@@ -262,7 +295,7 @@ def _coerce(df: DataFrame, contract: Contract) -> tuple[DataFrame, dict[str, Col
 
 
 def _prepare(
-    df: DataFrame, contract: Contract, within: Sequence[str] = ()
+    df: DataFrame, contract: Contract, ids: Sequence[str], within: Sequence[str] = ()
 ) -> tuple[DataFrame, list[_Rule]]:
     """The typed rows and the contract's rules over them. A lost value breaks only its type."""
     typed, lost = _coerce(df, contract)
@@ -275,12 +308,13 @@ def _prepare(
             broken = [("type", ~converted), *((rule, fails & converted) for rule, fails in broken)]
         rules += [_Rule(field.name, rule, fails, case) for rule, fails in broken]
 
-    keys = [*within, *contract.unique]
+    row_checks, keys = [*contract.row_checks], [*within, *contract.unique]
     if contract.unique and not check_unique(typed if lost.keys() & keys else df, keys):
-        sharing = F.count("*").alias("_sharing")
-        typed = join_group_aggregates(typed.drop("_sharing"), keys, [sharing])
-        key = F.concat_ws(", ", *contract.unique)
-        rules.append(_Rule(", ".join(contract.unique), "unique", F.col("_sharing") > 1, key))
+        typed = mark_repeats(typed, keys, [name for name in ids if name not in keys], "_repeat")
+        row_checks.append(RowCheck("unique", contract.unique, lambda *key: ~F.col("_repeat")))
+    for check in row_checks:
+        fails, case = ~check.passes(*map(F.col, check.columns)), F.concat_ws(", ", *check.columns)
+        rules.append(_Rule(", ".join(check.columns), check.rule, fails, case))
     return typed, rules
 
 

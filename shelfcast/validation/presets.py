@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from dataclasses import asdict
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from shelfcast.columns import (
     BLOCK,
     CATEGORY_NAME,
@@ -20,13 +23,15 @@ from shelfcast.columns import (
     PRICE,
     PRICE_EXTENT,
     PRICE_RISE,
+    SALE_KEY,
     SHOP,
     SHOP_NAME,
     lag_name,
     median_name,
 )
-from shelfcast.config import FeatureConfig, SalesBounds
-from shelfcast.validation.contract import Contract, Field, check_isin, check_range
+from shelfcast.config import CleaningConfig, FeatureConfig, SalesBounds
+from shelfcast.functions.calendar import MONTHS_PER_YEAR
+from shelfcast.validation.contract import Contract, Field, RowCheck, check_isin, check_range
 
 _IDS = (BLOCK, SHOP, ITEM)
 
@@ -57,6 +62,20 @@ def legacy_sales_contract(
     return Contract("legacy_sales_contract", fields, strict=True, coerce=True)
 
 
+def sales_rows_contract(first_year: int = CleaningConfig.years[0]) -> Contract:
+    """Dated sales have one row per day, shop and item, booked in the block of that day."""
+
+    def block_matches_date(date: Column, block: Column) -> Column:
+        return block == MONTHS_PER_YEAR * (F.year(date) - first_year) + F.month(date) - 1
+
+    return Contract(
+        "sales_rows_contract",
+        [Field(DATE, "date", nullable=True)],
+        unique=SALE_KEY,
+        row_checks=[RowCheck("block_matches_date", [DATE, BLOCK], block_matches_date)],
+    )
+
+
 def features_contract(config: FeatureConfig = FeatureConfig()) -> Contract:
     """The typed feature table with one row per pair and block. Further columns are allowed."""
     non_negative = [check_range(low=0)]

@@ -14,7 +14,7 @@ from shelfcast.plans.features import build_features
 from shelfcast.plans.uploads import run_upload_validation
 from shelfcast.sources.tables import DELIVERED_FILES, UPLOADS
 from shelfcast.sources.workspace import materialize
-from shelfcast.validation import Contract, Field, ValidationError, validate
+from shelfcast.validation import Contract, Field, RowCheck, ValidationError, validate
 from tests.comparison import rows_of
 
 SALES, LEGACY = validation.sales_contract(), validation.legacy_sales_contract()
@@ -97,8 +97,8 @@ def test_the_feature_contract_allows_null_lags_and_extra_columns(features):
     assert validate(changed, contract).count() == 1
 
 
-def test_all_rows_of_a_repeated_key_fail(features):
-    failures = failures_of(features.union(features), validation.features_contract())
+def test_the_repeats_of_a_key_fail(features):
+    failures = failures_of(features.union(features).union(features), validation.features_contract())
     assert failures == [("shop_id, item_id, date_block_num", "unique")] * 2
 
 
@@ -137,18 +137,46 @@ def test_uploads_are_accepted_or_refused_whole(spark, table, tmp_path):
         (1, 2, None, 0, 0, True),
         (2, 2, 1, 1, 1, False),
         (3, 2, 0, 1, 1, False),
-        (4, 2, 2, 2, 2, False),
+        (4, 2, 2, 1, 1, False),
     ]
     accepted = spark.read.parquet(f"{tmp_path}/accepted")
     assert rows_of(accepted, "upload_line_no", "shop_id") == [(0, 7), (1, 8)]
     assert rows_of(spark.read.parquet(f"{tmp_path}/failures")) == [
         (2, 1, 2, "shop_id", "range", "071"),
         (3, 0, 5, "shop_id", "type", "x"),
-        (4, 2, 6, "shop_id", "unique", "8"),
         (4, 2, 7, "shop_id", "unique", "8"),
     ]
 
 
+def test_each_contract_meets_the_uploads_as_the_one_before_left_them(table, tmp_path):
+    line = (1, 1, datetime.datetime(2015, 1, 1), "1.2.2013", "1", "8", "1", "9.5", "2")
+    uploads = table(UPLOADS.schema, line)
+    typed, text = (Contract(kind, [Field("item_price", kind)]) for kind in ("double", "string"))
+    assert run_upload_validation(uploads, [LEGACY, typed], tmp_path).first().accepted
+    with pytest.raises(ValidationError) as error:
+        run_upload_validation(uploads, [LEGACY, text], tmp_path)
+    assert error.value.schema_index == 1
+
+
+def test_a_unique_key_spares_its_first_row(table):
+    rows = table("id int, key string", (3, "a"), (1, "a"), (2, "a"), (4, None), (4, None), (5, "b"))
+    once = Contract("once", [], unique=["key"])
+    passed, failed = validation.split_by_contract(rows, once, ["id"])
+    assert rows_of(passed) == [(1, "a"), (4, None), (5, "b")]
+    assert rows_of(failed, "id") == [(2,), (3,), (4,)]
+    assert rows_of(validation.split_by_contract(rows, once).passed, "id") == [(3,), (4,), (5,)]
+
+
+def test_a_row_check_compares_converted_values_and_skips_nulls(table):
+    ordered = RowCheck("ordered", ["low", "high"], lambda low, high: low <= high)
+    fields = [Field(name, "int", nullable=True) for name in ("low", "high")]
+    contract = Contract("spans", fields, coerce=True, row_checks=[ordered])
+    rows = table("low string, high string", ("9", "10"), ("10", "9"), (None, "1"))
+    assert rows_of(validation.failure_cases(rows, contract)) == [("low, high", "ordered", "10, 9")]
+    lacking = Contract("spans", [], row_checks=[ordered])
+    assert failures_of(rows.drop("high"), lacking) == [("high", "missing_column")]
+
+
 def test_broken_files_and_lines_are_saved_with_their_reason(spark, table, tmp_path):
     header = "item_cnt_day,date,date_block_num,shop_id,item_id,item_price"
     good = f'{header}\r\n\r\n2,1.2.2013,1,5,"7",x\r\n1,2\r\n1,"2,3,4,5,6'
