@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,15 +12,15 @@ from pyspark.sql import functions as F
 
 from shelfcast.config import CleaningConfig, FeatureConfig, SalesBounds
 from shelfcast.operators.aggregates import monthly_sales
-from shelfcast.operators.pair_series import pack_pairs
 from shelfcast.plans import cleaning
-from shelfcast.plans.features import features_of_series
+from shelfcast.plans.features import checked_features
 from shelfcast.session import run_together
 from shelfcast.sources import tables
-from shelfcast.sources.filesystem import require_inputs
-from shelfcast.sources.sinks import require_replaceable, write_parquet
+from shelfcast.sources.filesystem import Location, read_parquet, require_inputs
+from shelfcast.sources.sinks import draft_folder, publish, require_replaceable, write_parquet
 from shelfcast.sources.workspace import materialize, summary_table
-from shelfcast.validation import features_contract, sales_contract, split_by_contract
+from shelfcast.validation import sales_contract, split_by_contract
+from shelfcast.validation.enforce import PASSED, REPEATED, with_verdict
 
 logger = logging.getLogger(__name__)
 
@@ -118,38 +119,63 @@ def run_feature_table(
     )
 
     sales = split_by_contract(daily, sales_contract(config.bounds))
-    # The features are cheaper to generate from the stored months than to store and read again.
     monthly, failed_sales = run_together(
         spark,
         lambda: materialize(monthly_sales(sales.passed), "monthly-sales"),
         lambda: set_aside(sales.failed, SALES_GATE),
     )
-    built = features_of_series(pack_pairs(monthly), dimensions, config.features)
-    features = split_by_contract(built, features_contract(config.features))
-    built_rows, failed_features = run_together(
-        spark, built.count, lambda: set_aside(features.failed, FEATURES_GATE)
+    draft = _draft_features(monthly, dimensions, config.features, output)
+    passed_features, failed_features = run_together(
+        spark, draft.passed.count, lambda: set_aside(draft.failed, FEATURES_GATE)
     )
 
     gates = [
         *_reading_gates(counts),
         Gate(SALES_GATE, counts.kept, failed_sales),
-        Gate(FEATURES_GATE, built_rows, failed_features),
+        Gate(FEATURES_GATE, passed_features + failed_features, failed_features),
     ]
     for gate in gates:
         logger.info("gate %s: %d rows checked, %d failed", *gate)
     if config.cleaning.strict and any(gate.rows_failed for gate in gates):
         return RunReport(gates, None)
-    table = write_parquet(features.passed, output)
-    logger.info("wrote %d feature rows to %s", built_rows - failed_features, output)
-    return RunReport(gates, table)
+    publish(draft.passed_folder, output)
+    logger.info("wrote %d feature rows to %s", passed_features, output)
+    return RunReport(gates, read_parquet(spark, output, schema=draft.passed.schema))
+
+
+class _Draft(NamedTuple):
+    passed_folder: Location
+    passed: DataFrame
+    failed: DataFrame
+
+
+def _draft_features(
+    monthly: DataFrame, dimensions: tables.Dimensions, config: FeatureConfig, output: str
+) -> _Draft:
+    """Generate the feature rows once, into one folder per verdict, beside the output."""
+    spark = monthly.sparkSession
+    rows, contract = checked_features(monthly, dimensions, config)
+    judged = with_verdict(rows, contract)
+    folder = draft_folder(spark, output)
+    judged.write.mode("append").partitionBy(PASSED, REPEATED).parquet(folder.path)
+
+    written = read_parquet(spark, folder.path, schema=judged.schema)
+    passed = written.where(PASSED).drop(PASSED, REPEATED)
+    passed_folder = folder / f"{PASSED}=true" / f"{REPEATED}=false"
+    if not passed_folder.exists():
+        passed.write.parquet(passed_folder.path)
+    failed = split_by_contract(written.where(~F.col(PASSED)), contract).failed
+    return _Draft(passed_folder, passed, failed.drop(PASSED, REPEATED))
 
 
 def _read_dimensions(spark: SparkSession, inputs: CsvInputs) -> tables.Dimensions:
-    return tables.Dimensions(
-        tables.ITEMS.read_csv(spark, inputs.items),
-        tables.CATEGORIES.read_csv(spark, inputs.categories),
-        tables.SHOPS.read_csv(spark, inputs.shops),
-    )
+    """Parse each file once. Stored, its size also tells Spark whether it can be broadcast."""
+
+    def store(spec: tables.TableSpec, path: str) -> DataFrame:
+        return materialize(spec.read_csv(spark, path), spec.name)
+
+    files = zip((tables.ITEMS, tables.CATEGORIES, tables.SHOPS), inputs[1:])
+    return tables.Dimensions(*run_together(spark, *(partial(store, *file) for file in files)))
 
 
 def _reading_gates(counts: cleaning.CleaningCounts) -> list[Gate]:

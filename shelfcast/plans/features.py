@@ -7,19 +7,24 @@ the forecasts in :mod:`shelfcast.plans.forecast` use only earlier months.
 
 from __future__ import annotations
 
-from dataclasses import asdict
+from collections.abc import Sequence
+from dataclasses import asdict, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import (
     CALENDAR,
+    CATEGORY,
     CATEGORY_NAME,
+    ITEM,
     ITEM_AVERAGE,
     ITEM_NAME,
     LABELS,
     LOG_LAG,
     MONTH_UNITS,
+    PAIR,
     PAIR_AVERAGE,
     PANEL_KEY,
     PRICE,
@@ -40,12 +45,17 @@ from shelfcast.operators.joins import label_items, lookup_columns
 from shelfcast.operators.narrowing import downcast_fixed
 from shelfcast.operators.pair_series import PairSeries, add_history, add_price_change, pack_pairs
 from shelfcast.plans.cleaning import clip_outliers
+from shelfcast.session import run_together
 from shelfcast.sources.tables import Dimensions
 from shelfcast.sources.workspace import materialize
+from shelfcast.validation import Contract, RowCheck, check_unique, features_contract
+from shelfcast.validation.enforce import REPEATED, mark_repeats
 
 LABEL_COLUMNS = (*LABELS, *SHOP_ATTRIBUTES, *CALENDAR)
 ITEM_WIDE_COLUMNS = (ITEM_AVERAGE, *PRICE_EXTENT)
 
+_DIMENSION_KEYS = ([ITEM], [CATEGORY], [SHOP])
+
 
 def feature_columns(config: FeatureConfig = FeatureConfig()) -> list[str]:
     """The columns of the feature table, in order."""
@@ -66,10 +76,8 @@ def feature_columns(config: FeatureConfig = FeatureConfig()) -> list[str]:
     ]
 
 
-def labelled_rows(
-    series: PairSeries, dimensions: Dimensions, from_block: int | None = None
-) -> DataFrame:
-    """The panel with normalized names, city, shop type and calendar.
+def label_pairs(series: PairSeries, dimensions: Dimensions) -> PairSeries:
+    """Add normalized names, city and shop type.
 
     Text is prepared once per name and joined once per pair, before the months are generated.
     """
@@ -82,12 +90,12 @@ def labelled_rows(
         placed = lookup_columns(named, shops, SHOP, [SHOP_NAME, *SHOP_ATTRIBUTES])
         return placed.fillna(attributes.UNKNOWN, list(SHOP_ATTRIBUTES))
 
-    return (
-        series.transform(label)
-        .rows(from_block)
-        .transform(attributes.add_season)
-        .transform(attributes.add_cyclical_month)
-    )
+    return series.transform(label)
+
+
+def dated_rows(series: PairSeries, from_block: int | None = None) -> DataFrame:
+    """The panel with the season and the angle of each month."""
+    return attributes.add_cyclical_month(attributes.add_season(series.rows(from_block)))
 
 
 def add_unit_features(rows: DataFrame, config: FeatureConfig = FeatureConfig()) -> DataFrame:
@@ -99,27 +107,56 @@ def add_unit_features(rows: DataFrame, config: FeatureConfig = FeatureConfig())
     )
 
 
-def features_of_series(
-    series: PairSeries,
-    dimensions: Dimensions,
+def feature_rows(
+    labelled: PairSeries,
     config: FeatureConfig = FeatureConfig(),
     from_block: int | None = None,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
-    """The feature table, or its part from a block on. Values are narrowed once, at the end."""
+    """Generate the feature table, or some of it, from labelled pairs. Values are narrowed once."""
     return (
-        labelled_rows(series.with_item_features(), dimensions, from_block)
+        dated_rows(labelled, from_block)
         .transform(add_price_change)
         .transform(add_unit_features, config)
-        .select(*feature_columns(config))
+        .select(*(columns or feature_columns(config)))
         .transform(downcast_fixed, asdict(config.id_types))
     )
 
 
+def described_pairs(monthly: DataFrame, dimensions: Dimensions) -> PairSeries:
+    """The pairs with their labels and item features, ready for :func:`feature_rows`."""
+    return label_pairs(pack_pairs(monthly).with_item_features(), dimensions)
+
+
+def checked_features(
+    monthly: DataFrame, dimensions: Dimensions, config: FeatureConfig = FeatureConfig()
+) -> tuple[DataFrame, Contract]:
+    """The feature table, and a form of its contract that a single pass over the rows decides.
+
+    A pair generates each month once, so keys repeat only where a dimension lists an id twice and
+    with it a pair. That is found among the pairs, and the rows carry the answer as ``repeated``.
+    """
+    unique = run_together(
+        monthly.sparkSession,
+        *(partial(check_unique, *listing) for listing in zip(dimensions, _DIMENSION_KEYS)),
+    )
+
+    def mark(pairs: DataFrame) -> DataFrame:
+        if all(unique):
+            return pairs.withColumn(REPEATED, F.lit(False))
+        return mark_repeats(pairs, PAIR)
+
+    pairs = described_pairs(monthly, dimensions).transform(mark)
+    first_of_key = RowCheck("unique", PANEL_KEY, lambda *key: ~F.col(REPEATED))
+    contract = replace(features_contract(config), unique=(), row_checks=[first_of_key])
+    return feature_rows(pairs, config, columns=[*feature_columns(config), REPEATED]), contract
+
+
 def build_features(
     daily: DataFrame, dimensions: Dimensions, config: FeatureConfig = FeatureConfig()
 ) -> DataFrame:
     """Build the feature table from cleaned daily sales. A missing price or count is taken as 0."""
-    return features_of_series(pack_pairs(monthly_sales(fill_nulls(daily))), dimensions, config)
+    return feature_rows(described_pairs(monthly_sales(fill_nulls(daily)), dimensions), config)
 
 
 def build_features_legacy(

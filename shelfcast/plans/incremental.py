@@ -5,7 +5,10 @@ Every update is published in one step and gives the same table when it is run ag
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from bisect import bisect_left
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.columns import (
@@ -22,14 +25,15 @@ from shelfcast.columns import (
     UPLOAD_LINE,
 )
 from shelfcast.config import CleaningConfig, FeatureConfig
-from shelfcast.functions.series import array_total
 from shelfcast.operators.aggregates import monthly_sales
+from shelfcast.operators.axes import listed_axis
 from shelfcast.operators.cleaning import dedup_by_key, fill_nulls, first_missing
-from shelfcast.operators.joins import lookup_columns
-from shelfcast.operators.merging import insert_missing, merge_into
-from shelfcast.operators.pair_series import pack_pairs
+from shelfcast.operators.joins import lookup_columns, union_batches
+from shelfcast.operators.merging import insert_missing
+from shelfcast.operators.narrowing import downcast_fixed
+from shelfcast.operators.pair_series import condense_months, pack_pairs
 from shelfcast.plans.cleaning import KEPT, REASON, first_row_outcome
-from shelfcast.plans.features import ITEM_WIDE_COLUMNS, features_of_series
+from shelfcast.plans.features import ITEM_WIDE_COLUMNS, feature_columns, feature_rows, label_pairs
 from shelfcast.plans.uploads import distinct_lines
 from shelfcast.session import run_together
 from shelfcast.sources.sinks import write_parquet
@@ -39,8 +43,13 @@ from shelfcast.sources.workspace import materialize
 from shelfcast.validation import coerce_to_contract, sales_contract
 from shelfcast.validation.enforce import DELIVERED
 
-_LATE_LINES = "late_lines"
 _DAY_COUNT = "day_count"
+_LATE_DAYS = "late_days"
+_PRICE_SUM = "price_sum"
+_LEDGER_VERSION = "ledger_version"
+_TOTALS_PER_WAITING_LINE = 4
+_ROWS_VERSION = "rows_version"
+_UNTIL_BLOCK = "until_block"
 
 
 class DailySalesStore:
@@ -86,110 +95,148 @@ class DailySalesStore:
 class MonthlySalesStore:
     """Monthly totals per shop and item, partitioned by block.
 
-    Each row lists the late lines it has taken in, at most one per day, so no line counts twice even
-    if two updates overlap.
+    An upsert only appends its new lines to a ledger, so no line counts twice even if two upserts
+    overlap. Reading adds the ledger's latest lines to the totals. Once they number a quarter of the
+    totals' rows they are folded in, which keeps the cost of rewriting in proportion to them.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = VersionedTable(spark, path, BY_BLOCK)
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.totals = VersionedTable(spark, f"{folder}/totals", BY_BLOCK)
+        self.ledger = VersionedTable(spark, f"{folder}/late_lines", BY_BLOCK)
 
     def create(self, daily: DataFrame) -> None:
         """Start the table from daily sales."""
-        months = daily.groupBy(*PANEL_KEY).agg(
-            F.sum(DAY_UNITS).alias(MONTH_UNITS),
-            F.avg(PRICE).alias(PRICE),
-            F.count("*").alias(_DAY_COUNT),
-        )
-        self.table.overwrite(months.withColumn(_LATE_LINES, F.array().cast("array<bigint>")))
+        no_lines = daily.limit(0).withColumn(UPLOAD_LINE, F.lit(None).cast("bigint"))
+        self.ledger.overwrite(self._ledger_rows(no_lines))
+        self._store_totals(_add_up(_as_totals(daily, late=False)))
 
     def upsert(self, late: DataFrame) -> None:
         """Add late rows of a :class:`DailySalesStore` to their months, inserting new ones."""
-        days = F.collect_set(F.struct(UPLOAD_LINE, DAY_UNITS, PRICE)).alias("days")
-        merge_into(self.table, late.groupBy(*PANEL_KEY).agg(days), _add_late_days)
+        insert_missing(self.ledger, self._ledger_rows(late).distinct(), [BLOCK, UPLOAD_LINE])
+        totals, waiting = self._parts()
+        if _TOTALS_PER_WAITING_LINE * waiting.count() > totals.count():
+            self._store_totals(self._merged())
 
     def read(self) -> DataFrame:
         """The totals, with an ``origin`` of 'stored', 'inserted' or 'updated'."""
-        late = F.size(_LATE_LINES)
-        origin = (
-            F.when(late == 0, "stored")
-            .when(late == F.col(_DAY_COUNT), "inserted")
-            .otherwise("updated")
+        days, late = F.col(_DAY_COUNT), F.col(_LATE_DAYS)
+        origin = F.when(late == 0, "stored").when(late == days, "inserted").otherwise("updated")
+        price = F.col(_PRICE_SUM) / days
+        return self._merged().select(
+            *PANEL_KEY, MONTH_UNITS, price.alias(PRICE), _DAY_COUNT, origin.alias("origin")
         )
-        return self.table.read().withColumn("origin", origin).drop(_LATE_LINES)
 
+    def _ledger_rows(self, late: DataFrame) -> DataFrame:
+        entry = F.lit(self.ledger.manifest().version + 1).alias(_LEDGER_VERSION)
+        return late.select(*PANEL_KEY, UPLOAD_LINE, DAY_UNITS, PRICE, entry)
 
-def _add_late_days(stored: DataFrame, late: DataFrame) -> DataFrame:
-    taken = F.coalesce(_LATE_LINES, F.array())
+    def _store_totals(self, totals: DataFrame) -> None:
+        """The totals' batch number is the last version of the ledger that they include."""
+        self.totals.overwrite(totals, batch=self.ledger.manifest().version)
 
-    def is_new(day: Column) -> Column:
-        return ~F.array_contains(taken, day[UPLOAD_LINE])
+    def _parts(self) -> tuple[DataFrame, DataFrame]:
+        manifest = self.totals.manifest()
+        waiting = self.ledger.read().where(F.col(_LEDGER_VERSION) > manifest.last_batch)
+        return self.totals.read(manifest=manifest), _as_totals(waiting, late=True)
 
-    months = (
-        stored.join(late, list(PANEL_KEY), "full")
-        .fillna(0, [MONTH_UNITS, PRICE, _DAY_COUNT])
-        .withColumn("days", F.filter(F.coalesce("days", F.array()), is_new))
-    )
-    days, price, old_count = F.col("days"), F.col(PRICE), F.col(_DAY_COUNT)
-    count = old_count + F.size(days)
-    new_price = (price * old_count + array_total(f"days.{PRICE}")) / count
-    return months.select(
+    def _merged(self) -> DataFrame:
+        totals, waiting = self._parts()
+        touched = totals.join(waiting, list(PANEL_KEY), "left_semi")
+        untouched = totals.join(waiting, list(PANEL_KEY), "left_anti")
+        return untouched.unionByName(_add_up(touched.unionByName(waiting)))
+
+
+def _as_totals(daily: DataFrame, late: bool) -> DataFrame:
+    return daily.select(
         *PANEL_KEY,
-        (F.col(MONTH_UNITS) + array_total(f"days.{DAY_UNITS}")).alias(MONTH_UNITS),
-        F.when(count > old_count, new_price).otherwise(price).alias(PRICE),
-        count.alias(_DAY_COUNT),
-        F.concat(taken, days[UPLOAD_LINE]).alias(_LATE_LINES),
+        F.col(DAY_UNITS).alias(MONTH_UNITS),
+        F.col(PRICE).alias(_PRICE_SUM),
+        F.lit(1).alias(_DAY_COUNT),
+        F.lit(int(late)).alias(_LATE_DAYS),
     )
 
 
+def _add_up(totals: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in (MONTH_UNITS, _PRICE_SUM, _DAY_COUNT, _LATE_DAYS))
+    return totals.groupBy(*PANEL_KEY).agg(*sums)
+
+
 class FeatureStore:
-    """A feature table that grows month by month.
+    """A feature table that grows month by month, at the cost of the new months alone.
 
-    The sold months are stored beside it in double precision, so a refresh needs no earlier daily
-    sales and still equals a full rebuild.
+    Attributes:
+        features: The rows by block, without the item-wide columns. A refresh adds blocks.
+        items: Those columns, once per item, for the current version of the rows and the one before.
+        months: The sold months in double precision, so that no earlier daily sales are needed.
+        condensed: One row per pair for all months that the next block's lags will not reach.
     """
 
     def __init__(
         self, spark: SparkSession, folder: str, config: FeatureConfig = FeatureConfig()
     ) -> None:
         self.config = config
-        self.months = VersionedTable(spark, f"{folder}/months", BY_BLOCK)
-        self.features = VersionedTable(spark, f"{folder}/features")
+        self.features = VersionedTable(spark, f"{folder}/features", BLOCK, rebalance=False)
+        self.items = VersionedTable(spark, f"{folder}/items", _ROWS_VERSION, rebalance=False)
+        self.months = VersionedTable(spark, f"{folder}/months", BLOCK)
+        self.condensed = VersionedTable(spark, f"{folder}/condensed", _UNTIL_BLOCK, rebalance=False)
 
     def create(self, daily: DataFrame, dimensions: Dimensions) -> None:
         """Start the table from cleaned daily sales."""
         self.months.overwrite(monthly_sales(fill_nulls(daily)))
-        self.features.overwrite(self._build(dimensions))
+        self._build_from(min(_partitions(self.months), default=0), dimensions, fresh=True)
 
     def refresh(self, daily: DataFrame, dimensions: Dimensions) -> None:
         """Take in the complete daily sales of one or more blocks.
 
-        Rows from the first such block on are built anew. Earlier rows only have their item-wide
-        columns corrected. Until the last step, readers see the table as it was.
+        Rows from the first such block on are built anew, and earlier rows are not even read. Until
+        the last step, readers see the table as it was.
         """
-        new_months = materialize(monthly_sales(fill_nulls(daily)), "new-months")
-        merge_into(self.months, new_months, _replace_blocks)
-        # Starting no later than just after the stored rows also makes up for a stopped refresh.
-        after_stored = self.features.read().agg(F.max(BLOCK).cast("bigint") + 1)
-        starts = after_stored.union(new_months.agg(F.min(BLOCK))).dropna().collect()
-        first_block = min((start for (start,) in starts), default=None)
-
-        fresh = materialize(self._build(dimensions, first_block), "new-features")
-        if fresh.isEmpty():
-            return
-        # Every known item has a fresh row. Stored, their size tells Spark whether to broadcast.
-        items = materialize(fresh.select(ITEM, *ITEM_WIDE_COLUMNS).distinct(), "item-features")
-        earlier = self.features.read().where(F.col(BLOCK) < first_block)
-        corrected = lookup_columns(earlier, items, ITEM, ITEM_WIDE_COLUMNS)
-        self.features.overwrite(fresh.unionByName(corrected))
+        blocks = self.months.partitions_of(daily.dropna(subset=list(PANEL_KEY)))
+        self.months.replace(blocks, monthly_sales(fill_nulls(daily)))
+        # Months that have no rows yet were left by a stopped refresh.
+        unbuilt = {*map(int, blocks), *(_partitions(self.months) - _partitions(self.features))}
+        if unbuilt:
+            self._build_from(min(unbuilt), dimensions)
 
     def read(self) -> DataFrame:
-        return self.features.read()
-
-    def _build(self, dimensions: Dimensions, from_block: int | None = None) -> DataFrame:
-        series = pack_pairs(self.months.read())
-        return features_of_series(series, dimensions, self.config, from_block)
-
-
-def _replace_blocks(stored: DataFrame, new: DataFrame) -> DataFrame:
-    others = stored.join(new.select(BLOCK).distinct(), BLOCK, "left_anti")
-    return new.unionByName(others)
+        manifest = self.features.manifest()
+        items = self.items.read({str(manifest.version)})
+        rows = lookup_columns(self.features.read(manifest=manifest), items, ITEM, ITEM_WIDE_COLUMNS)
+        return rows.select(*feature_columns(self.config))
+
+    def _build_from(self, first_block: int, dimensions: Dimensions, fresh: bool = False) -> None:
+        calendar = sorted(_partitions(self.months))
+        reach = max([1, *self.config.lags, *self.config.windows])
+        out_of_reach = calendar[: max(0, bisect_left(calendar, first_block) - reach)]
+        monthly = self._months(may_condense=[] if fresh else out_of_reach)
+        series = pack_pairs(monthly, listed_axis(BLOCK, calendar, dict(monthly.dtypes)[BLOCK]))
+        version = self.features.manifest().version
+
+        def store_items() -> None:
+            items = downcast_fixed(series.item_features(), {ITEM: self.config.id_types.item_id})
+            outdated = self.items.manifest().folders.keys() - {str(version)}
+            self.items.replace(outdated, items.withColumn(_ROWS_VERSION, F.lit(version + 1)))
+
+        def condense() -> None:
+            until = F.lit(max(calendar[:-reach], default=None)).cast("bigint")
+            early = condense_months(monthly.where(F.col(BLOCK) <= until))
+            self.condensed.overwrite(early.withColumn(_UNTIL_BLOCK, until))
+
+        def plan_rows() -> DataFrame:
+            own = [name for name in feature_columns(self.config) if name not in ITEM_WIDE_COLUMNS]
+            return feature_rows(label_pairs(series, dimensions), self.config, first_block, own)
+
+        *_, rows = run_together(self.features.spark, store_items, condense, plan_rows)
+        rebuilt = {block for block in _partitions(self.features) if fresh or block >= first_block}
+        self.features.replace(set(map(str, rebuilt)), rows)
+
+    def _months(self, may_condense: Collection[int]) -> DataFrame:
+        """All sold months, the early ones in condensed form if that ends in one of these blocks."""
+        for until in _partitions(self.condensed).intersection(may_condense):
+            later = self.months.read({str(n) for n in _partitions(self.months) if n > until})
+            return union_batches([later, self.condensed.read().drop(_UNTIL_BLOCK)])
+        return self.months.read()
+
+
+def _partitions(table: VersionedTable) -> set[int]:
+    return set(map(int, table.manifest().folders))

@@ -14,13 +14,14 @@ from shelfcast.operators.cleaning import (
     filter_positive,
     first_missing,
     nans_to_nulls,
+    parse_dates,
 )
 from shelfcast.operators.joins import enrich, union_batches
 from shelfcast.plans.cleaning import REQUIRED, clean_sales_keep_returns, typed_sales
 from shelfcast.session import run_together
 from shelfcast.sources.sinks import write_parquet
 from shelfcast.sources.tables import ITEMS, SALES, SCORING_PAIRS, Dimensions
-from shelfcast.sources.workspace import summary_table
+from shelfcast.sources.workspace import materialize, summary_table
 
 _SUMMARY_SCHEMA = (
     "total_rows bigint, rows_with_nulls bigint, duplicate_rows bigint, first_date date, "
@@ -63,6 +64,8 @@ def run_quality_report(
 ) -> DataFrame:
     """Write the findings, one table each, and return the one-row ``summary`` of them."""
     spark = raw.sparkSession
+    # Every finding reads the sales again, so their dates are parsed once and stored.
+    raw = materialize(parse_dates(raw, extra_formats=config.extra_date_formats), "dated-sales")
     sales = typed_sales(raw, config)
 
     def save(name: str, finding: DataFrame) -> DataFrame:

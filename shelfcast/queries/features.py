@@ -26,7 +26,7 @@ from shelfcast.queries.cleaning import monthly_sales
 from shelfcast.sources.sinks import write_csv
 from shelfcast.sources.tables import Tables
 from shelfcast.sources.workspace import job_folder, materialize
-from shelfcast.validation import failure_cases, features_contract
+from shelfcast.validation import failure_cases
 
 
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def build_features_legacy(
     """Build the same features after the older cleaning and its later clipping; save them as CSV."""
     tables = Tables(spark, data_dir)
     daily = cleaning.clean_sales_legacy(tables.sales)
-    table = features.build_features_legacy(daily, tables.dimensions)
+    table = materialize(features.build_features_legacy(daily, tables.dimensions), "features")
     write_csv(table, f"{job_folder(spark, 'legacy-features', output_dir)}/features")
     return table
 
@@ -49,8 +49,8 @@ def build_features_legacy(
 def features_contract_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every value of the feature table that breaks the feature contract."""
     monthly = materialize(monthly_sales(spark, data_dir), "monthly-sales")
-    table = features.features_of_series(pack_pairs(monthly), Tables(spark, data_dir).dimensions)
-    return failure_cases(table, features_contract(), PANEL_KEY).drop("failure_case")
+    table, contract = features.checked_features(monthly, Tables(spark, data_dir).dimensions)
+    return failure_cases(table, contract, PANEL_KEY).drop("failure_case")
 
 
 def approx_grid_size(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,8 +65,8 @@ def active_pair_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def panel_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label that grid with normalized names, city, shop type, season and the month's angle."""
-    rows = features.labelled_rows(_series(spark, data_dir), Tables(spark, data_dir).dimensions)
-    return rows.select(*PANEL_KEY, *features.LABEL_COLUMNS)
+    pairs = features.label_pairs(_series(spark, data_dir), Tables(spark, data_dir).dimensions)
+    return features.dated_rows(pairs).select(*PANEL_KEY, *features.LABEL_COLUMNS)
 
 
 def pair_history_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from shelfcast.columns import (
     MEASURES,
     MONTH_UNITS,
     PAIR,
+    PAIR_ID,
     PRICE,
     SALE_KEY,
     SHOP,
@@ -43,6 +44,7 @@ from shelfcast.plans.cleaning import repair_sales, typed_sales
 from shelfcast.plans.uploads import typed_lines
 from shelfcast.queries.features import build_features
 from shelfcast.sources import sinks
+from shelfcast.sources.fingerprints import input_fingerprint
 from shelfcast.sources.tables import Tables
 from shelfcast.sources.workspace import job_folder
 from shelfcast.validation import Contract, Field
@@ -64,7 +66,7 @@ def checkpoint_table(
         spark,
         f"{job_folder(spark, 'monthly-checkpoint', output_dir)}/monthly_sales",
         lambda: aggregates.monthly_sales(repair_sales(raw)),
-        sinks.input_fingerprint(raw),
+        input_fingerprint(raw),
     )
 
 
@@ -188,10 +190,10 @@ def check_predicate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the rows of the pairs to predict whose shop and item are asked for more than once."""
+    """List the rows of the pairs to predict that repeat the shop and item of a lower id."""
     pairs = Tables(spark, data_dir).scoring_pairs
-    repeated = validation.split_by_contract(pairs, Contract("pairs", [], unique=PAIR)).failed
-    return repeated.select(*pairs.columns)
+    once = Contract("pairs", [], unique=PAIR)
+    return validation.split_by_contract(pairs, once, [PAIR_ID]).failed.select(*pairs.columns)
 
 
 def sales_contract(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -159,7 +159,8 @@ FROM ({DATED_SALES})
 """
 
 CHECK_UNIQUE = """
-SELECT * FROM scoring_pairs QUALIFY count(*) OVER (PARTITION BY shop_id, item_id) > 1
+SELECT * FROM scoring_pairs
+QUALIFY row_number() OVER (PARTITION BY shop_id, item_id ORDER BY pair_id) > 1
 """
 
 SALES_CONTRACT = _sales_failures(item_id=23000, shop_id=70, date_block_num=34)

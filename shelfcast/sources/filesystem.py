@@ -21,6 +21,14 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self._fs.makeQualified(self._path).getName()
+
+    @property
+    def parent(self) -> Location:
+        return Location(self.spark, self._fs.makeQualified(self._path).getParent().toString())
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -58,6 +66,12 @@ class Location:
         if self._fs.exists(self._path) or not self._fs.rename(draft, self._path):
             raise FileExistsError(f"{self.path} was created by another writer")
 
+    def move_to(self, target: Location) -> None:
+        """Rename this file or folder to a path that does not exist yet."""
+        self._fs.mkdirs(target.parent._path)
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise OSError(f"{self.path} could not be moved to {target.path}")
+
     def create_temporary_folder(self, label: str) -> Location:
         """Make a uniquely named folder in this one, which goes away when the application ends."""
         folder = self / f"{label}-{uuid.uuid4().hex}"

@@ -1,31 +1,59 @@
-"""Writing result tables and resumable checkpoints."""
+"""Writing result tables and resumable checkpoints.
+
+A table is written beside its path and moved there once it is complete, so a write that dies leaves
+the earlier output as it was. Earlier output is never deleted: it moves to a folder ``_superseded``
+beside the table, for a retention job to remove.
+"""
 
 from __future__ import annotations
 
+import json
 import logging
 import re
+import time
+import uuid
 from collections.abc import Callable, Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from shelfcast.sources.filesystem import Location, escape_glob, read_parquet
+from shelfcast.sources.filesystem import Location, read_parquet
 
 logger = logging.getLogger(__name__)
 
+SUPERSEDED = "_superseded"
+
 _COMPLETE_MARKER = "_COMPLETE"
 # What Spark leaves in a table's folder: data files, markers, checksums and partition folders.
 _TABLE_ENTRY = re.compile(r"part-.*|_.*|\..*\.crc|\.spark-staging-.*|\w+=.*")
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write a Parquet table in place of earlier output and return it as read back."""
+def write_parquet(
+    df: DataFrame, path: str, partition_by: Sequence[str] = (), fingerprint: str | None = None
+) -> DataFrame:
+    """Write a Parquet table in place of earlier output and return it as read back.
+
+    A marker written after the last data file holds the schema and the ``fingerprint``, if any.
+    """
     spark = df.sparkSession
-    require_replaceable(spark, path)
-    df.write.mode("overwrite").partitionBy(*partition_by).parquet(str(path))
-    written = read_parquet(spark, path, schema=df.schema)
-    return written.select(*df.columns) if partition_by else written
+    draft = draft_folder(spark, path)
+    df.write.mode("append").partitionBy(*partition_by).parquet(draft.path)
+    marker = {"fingerprint": fingerprint, "schema": df.schema.jsonValue()}
+    (draft / _COMPLETE_MARKER).create_text(json.dumps(marker))
+    publish(draft, path)
+    return _read_in_order(spark, path, df.schema)
+
+
+def read_saved_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read what :func:`write_parquet` wrote.
+
+    Raises:
+        FileNotFoundError: If the table is missing or incomplete.
+    """
+    marker = _marker(spark, path)
+    if not marker:
+        raise FileNotFoundError(f"there is no complete table in {path}")
+    return _read_in_order(spark, path, StructType.fromJson(marker["schema"]))
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -34,50 +62,67 @@ def write_csv(df: DataFrame, path: str) -> None:
     Commas, quotes, line breaks and outer spaces survive. Null is an empty field and the empty
     string is ``""``.
     """
-    require_replaceable(df.sparkSession, path)
+    draft = draft_folder(df.sparkSession, path)
     df.write.csv(
-        str(path),
-        mode="overwrite",
+        draft.path,
+        mode="append",
         header=True,
         escape='"',
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
     )
+    publish(draft, path)
+
+
+def checkpoint_table(
+    spark: SparkSession,
+    path: str,
+    build: Callable[[], DataFrame],
+    fingerprint: str = "",
+    partition_by: Sequence[str] = (),
+) -> DataFrame:
+    """Return the table saved at ``path``, calling ``build`` only if there is none to resume from.
+
+    The ``fingerprint`` stands for the input and the settings. A table that is incomplete, or was
+    saved with another one, is rebuilt.
+    """
+    if _marker(spark, path).get("fingerprint") == fingerprint:
+        logger.info("resuming from the checkpoint in %s", path)
+        return read_saved_table(spark, path)
+    return write_parquet(build(), path, partition_by, fingerprint)
 
 
 def require_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse an output path that holds anything but an earlier table, so a typo costs no data."""
+    """Refuse an output path that holds anything but an earlier table, so a typo moves no data."""
     location = Location(spark, path)
     foreign = [name for name in location.names() if not _TABLE_ENTRY.fullmatch(name)]
     if foreign or location.is_file():
         raise FileExistsError(f"{path} holds something other than an earlier output table")
 
 
-def checkpoint_table(
-    spark: SparkSession, path: str, build: Callable[[], DataFrame], fingerprint: str = ""
-) -> DataFrame:
-    """Return the table saved at ``path``, calling ``build`` only if there is none to resume from.
+def draft_folder(spark: SparkSession, path: str) -> Location:
+    """A new, empty folder beside an output path. Unless published, it goes with the application."""
+    require_replaceable(spark, path)
+    output = Location(spark, path)
+    return output.parent.create_temporary_folder(f"_draft-{output.name}")
 
-    A marker written after the last data file shows that the table is complete. It holds the
-    ``fingerprint`` of the settings that produced it, and a table with another one is rebuilt.
-    """
-    marker = Location(spark, path) / _COMPLETE_MARKER
-    if marker.exists() and marker.read_text() == fingerprint:
-        logger.info("resuming from the checkpoint in %s", path)
-        return read_parquet(spark, path)
-    table = write_parquet(build(), path)
-    marker.create_text(fingerprint)
-    return table
+
+def publish(draft: Location, path: str) -> None:
+    """Move a complete draft to its output path, and any earlier table there out of the way."""
+    output = Location(draft.spark, path)
+    if output.exists():
+        stamp = f"{time.strftime('%Y%m%dT%H%M%SZ', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+        output.move_to(output.parent / SUPERSEDED / f"{output.name}-{stamp}")
+    draft.move_to(output)
 
 
-def input_fingerprint(*tables: DataFrame) -> str:
-    """A digest of the names, sizes and times of the files behind tables. No content is read."""
-    files = [file for table in tables for file in table.inputFiles()]
-    if not files:
-        return " ".join(str(table.semanticHash()) for table in tables)
-    listing = tables[0].sparkSession.read.format("binaryFile").load(list(map(_as_pattern, files)))
-    return str(listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+def _marker(spark: SparkSession, path: str) -> dict:
+    marker = Location(spark, path) / _COMPLETE_MARKER
+    text = marker.read_text() if marker.exists() else ""
+    return json.loads(text) if text.startswith("{") else {}
 
 
-def _as_pattern(uri: str) -> str:
-    return escape_glob(unquote(uri))
+def _read_in_order(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Spark puts partition columns last; this gives them their place in the schema back."""
+    table = read_parquet(spark, path, schema=schema)
+    return table if table.columns == schema.names else table.to(schema.toNullable())

@@ -1,8 +1,8 @@
 """A partitioned Parquet table that can be updated without ever being seen half-written.
 
-An update writes the partitions it changes to a new folder and then publishes a small manifest that
-names the current folders of every partition. Until then readers see the previous version, so a
-stopped update can simply be run again. Nothing is ever deleted. One writer is assumed at a time.
+An update writes its rows to a new folder and then publishes a small manifest that names the current
+folders of every partition. Until then readers see the previous version, so a stopped update can
+simply be run again. Nothing is ever deleted. One writer is assumed at a time.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +23,7 @@ from shelfcast.sources.filesystem import Location, read_parquet
 BY_BLOCK = f"pmod({BLOCK}, 120)"
 BY_CALENDAR_MONTH = f"pmod(year({DATE}), 10) * 100 + month({DATE})"
 
-MAX_PIECES = 32
+PIECES_PER_FOLD = 16
 
 _PARTITION = "part"
 _MANIFEST_NAME = re.compile(r"[0-9]+\.json")
@@ -47,13 +47,24 @@ class Manifest:
     folders: dict[str, list[str]] = field(default_factory=dict)
     last_batch: int = -1
 
+    def pieces(self) -> list[tuple[str, str]]:
+        """Every partition with each write that holds rows of it."""
+        return [(partition, write) for partition, held in self.folders.items() for write in held]
+
 
 class VersionedTable:
-    """The table under ``path``, partitioned by a SQL expression that gives a non-null integer."""
+    """The table under ``path``, partitioned by a SQL expression that gives a non-null integer.
+
+    With ``rebalance``, rows are shuffled by partition before a write, which merges small partitions
+    and splits large ones over several tasks. Without it every task writes the rows that it has.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str = "0") -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, partition_by: str = "0", rebalance: bool = True
+    ) -> None:
         self.spark = spark
         self.partition_by = partition_by
+        self.rebalance = rebalance
         self._data = Location(spark, path) / "data"
         self._manifests = Location(spark, path) / "manifests"
         self._seen_version = 0
@@ -86,9 +97,11 @@ class VersionedTable:
             raise ValueError(f"{self._data.path} is at batch {last_batch}, but got batch {batch}")
         return batch == last_batch
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows, of the whole table or of some partitions."""
-        manifest = self.manifest()
+    def read(
+        self, partitions: Collection[str] | None = None, manifest: Manifest | None = None
+    ) -> DataFrame:
+        """The rows of the whole table or of some partitions, by default in the latest version."""
+        manifest = manifest or self.manifest()
         if not manifest.version:
             raise FileNotFoundError(f"no table has been published in {self._manifests.path}")
         return read_parquet(self.spark, *self._paths(manifest, partitions), schema=manifest.schema)
@@ -99,49 +112,69 @@ class VersionedTable:
 
     def overwrite(self, rows: DataFrame, batch: int | None = None) -> None:
         """Publish the rows in place of the whole table."""
-        self.replace(self.manifest().folders, rows, batch)
+        self._publish(rows, batch, lambda partition, write: False)
+
+    def replace(self, partitions: Collection[str], rows: DataFrame) -> None:
+        """Publish the rows in place of the given partitions."""
+        self._publish(rows, None, lambda partition, write: partition not in partitions)
 
-    def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Publish the rows in addition to the stored ones.
+    def append(
+        self,
+        rows: DataFrame,
+        batch: int | None = None,
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        """Publish the rows in addition to the stored ones, together with their batch number.
 
-        Partitions that many appends have left in small pieces are rewritten whole on the way.
+        Every 16th append is folded into one piece with the 15 before it, every 256th with the 255
+        before it, and so on, passing through ``combine``. Both the number of pieces and the number
+        of times that a row is written grow with the logarithm of the number of appends.
         """
-        folders = self.manifest().folders
-        crowded = {key for key, writes in folders.items() if len(writes) >= MAX_PIECES}
-        self.replace(crowded, rows.unionByName(self.read(crowded)) if crowded else rows, batch)
+        manifest, span = self.manifest(), 1
+        while manifest.version and manifest.version % (span * PIECES_PER_FOLD) == 0:
+            span *= PIECES_PER_FOLD
+
+        def stays(partition: str, write: str) -> bool:
+            return _version_of(write) <= manifest.version + 1 - span
 
-    def replace(
-        self, partitions: Collection[str], rows: DataFrame, batch: int | None = None
+        folded = [self._path(*piece) for piece in manifest.pieces() if not stays(*piece)]
+        if folded:
+            earlier = read_parquet(self.spark, *folded, schema=manifest.schema)
+            rows = combine(rows.unionByName(earlier))
+        self._publish(rows, batch, stays)
+
+    def superseded_paths(self) -> list[str]:
+        """Folders that the current version no longer uses, for a retention job to remove."""
+        manifest = self.manifest()
+        stored = {
+            self._path(partition, write)
+            for write in self._data.names()
+            if _version_of(write) <= manifest.version
+            for partition in self._partitions_in(write)
+        }
+        return sorted(stored - set(self._paths(manifest)))
+
+    def _publish(
+        self, rows: DataFrame, batch: int | None, stays: Callable[[str, str], bool]
     ) -> None:
-        """Publish the rows in place of the given partitions, together with their batch number."""
         previous = self.manifest()
         version = previous.version + 1
         write = f"{version:010d}-{uuid.uuid4().hex}"
         placed = rows.withColumn(_PARTITION, F.expr(self.partition_by))
-        if not self.partition_by.isdigit():
-            # Rebalancing merges small partitions and splits large ones over several tasks.
+        if self.rebalance and not self.partition_by.isdigit():
             placed = placed.hint("rebalance", _PARTITION)
         placed.write.partitionBy(_PARTITION).parquet((self._data / write).path)
 
-        folders = {key: held for key, held in previous.folders.items() if key not in partitions}
-        for partition in self._partitions_in(write):
-            folders[partition] = [*folders.get(partition, []), write]
+        pieces = [piece for piece in previous.pieces() if stays(*piece)]
+        pieces += [(partition, write) for partition in self._partitions_in(write)]
+        folders: dict[str, list[str]] = {}
+        for partition, folder in pieces:
+            folders.setdefault(partition, []).append(folder)
         last_batch = previous.last_batch if batch is None else batch
         schema = rows.schema.toNullable().toDDL()
         manifest = Manifest(version, schema, self.partition_by, folders, last_batch)
         self._manifest_file(version).create_text(json.dumps(asdict(manifest)))
 
-    def superseded_paths(self) -> list[str]:
-        """Folders that the current version no longer uses, for a retention job to remove."""
-        manifest = self.manifest()
-        stored = {
-            self._path(write, partition)
-            for write in self._data.names()
-            if int(write.split("-")[0]) <= manifest.version
-            for partition in self._partitions_in(write)
-        }
-        return sorted(stored - set(self._paths(manifest)))
-
     def _manifest_file(self, version: int) -> Location:
         return self._manifests / f"{version:010d}.json"
 
@@ -152,11 +185,14 @@ class VersionedTable:
 
     def _paths(self, manifest: Manifest, partitions: Collection[str] | None = None) -> list[str]:
         return [
-            self._path(write, partition)
-            for partition, writes in manifest.folders.items()
+            self._path(partition, write)
+            for partition, write in manifest.pieces()
             if partitions is None or partition in partitions
-            for write in writes
         ]
 
-    def _path(self, write: str, partition: str) -> str:
+    def _path(self, partition: str, write: str) -> str:
         return f"{self._data.path}/{write}/{_PARTITION}={partition}"
+
+
+def _version_of(write: str) -> int:
+    return int(write.split("-")[0])

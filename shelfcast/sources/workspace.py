@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import re
 import tempfile
-import uuid
 from collections.abc import Iterable, Sequence
 from typing import Any
 
@@ -38,10 +37,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def job_folder(spark: SparkSession, label: str, chosen: str | None = None) -> str:
-    """Where a job leaves its output: the chosen folder, or a new one in the shared folder."""
-    if chosen:
-        return str(chosen)
-    return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    """Where a job leaves its output: the chosen folder, which stays, or else a scratch folder."""
+    return str(chosen) if chosen else scratch_folder(spark, label)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

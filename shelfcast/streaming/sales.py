@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,9 +23,9 @@ from shelfcast.columns import (
     SALE_KEY,
 )
 from shelfcast.config import CleaningConfig
-from shelfcast.functions.numeric import nan_to_null, total
+from shelfcast.functions.numeric import nan_to_null
 from shelfcast.operators.cleaning import dedup_by_key, filter_positive, parse_dates
-from shelfcast.operators.merging import merge_into
+from shelfcast.operators.merging import MergedTable
 from shelfcast.operators.ordering import PLACE, top_k_per_group
 from shelfcast.plans import cleaning
 from shelfcast.session import run_together
@@ -43,12 +45,14 @@ class CleanSalesStream(StreamJob):
     ) -> None:
         super().__init__(spark, folder)
         self.config = config
-        self.first_rows = VersionedTable(spark, f"{folder}/first_rows", BY_CALENDAR_MONTH)
+        self.first_rows = MergedTable(
+            VersionedTable(spark, f"{folder}/first_rows", BY_CALENDAR_MONTH),
+            partial(dedup_by_key, keys=SALE_KEY),
+        )
         self.unreadable = VersionedTable(spark, f"{folder}/unreadable")
 
     def process(self, batch: DataFrame, batch_no: int | None) -> None:
         marked = cleaning.mark_unreadable(batch, self.config)
-        firsts = dedup_by_key(cleaning.readable_rows(marked), SALE_KEY)
 
         def save_unreadable() -> None:
             if not self.unreadable.has_applied(batch_no):
@@ -56,7 +60,7 @@ class CleanSalesStream(StreamJob):
 
         run_together(
             self.spark,
-            lambda: merge_into(self.first_rows, firsts, self._keep_first, batch_no),
+            lambda: self.first_rows.add(cleaning.readable_rows(marked), batch_no),
             save_unreadable,
         )
 
@@ -66,10 +70,6 @@ class CleanSalesStream(StreamJob):
         kept = self.first_rows.read().where(outcome == cleaning.KEPT)
         return kept.withColumn(BLOCK, F.col(BLOCK).cast("bigint")).select(*DAILY_FIELDS, LINE)
 
-    @staticmethod
-    def _keep_first(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return dedup_by_key(stored.unionByName(new), SALE_KEY)
-
 
 class MonthlySalesStream(StreamJob):
     """Keeps running monthly totals per shop and item."""
@@ -78,21 +78,18 @@ class MonthlySalesStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.months = VersionedTable(spark, f"{folder}/months", BY_BLOCK)
+        self.months = MergedTable(VersionedTable(spark, f"{folder}/months", BY_BLOCK), self._add_up)
 
     def process(self, batch: DataFrame, batch_no: int | None) -> None:
         price = nan_to_null(PRICE)
-        changes = (
-            batch.dropna(subset=list(PANEL_KEY))
-            .groupBy(*PANEL_KEY)
-            .agg(
-                F.count("*").alias("row_count"),
-                total(DAY_UNITS).alias(MONTH_UNITS),
-                F.sum(price).alias("price_sum"),
-                F.count(price).alias("priced_rows"),
-            )
+        changes = batch.dropna(subset=list(PANEL_KEY)).select(
+            *PANEL_KEY,
+            F.lit(1).alias("row_count"),
+            F.coalesce(nan_to_null(DAY_UNITS), F.lit(0.0)).alias(MONTH_UNITS),
+            price.alias("price_sum"),
+            price.isNotNull().cast("int").alias("priced_rows"),
         )
-        merge_into(self.months, changes, self._add_up, batch_no)
+        self.months.add(changes, batch_no)
 
     def read(self) -> DataFrame:
         """Rows, net units and mean price per shop, item and block."""
@@ -100,9 +97,9 @@ class MonthlySalesStream(StreamJob):
         return self.months.read().select(*PANEL_KEY, "row_count", MONTH_UNITS, mean_price)
 
     @staticmethod
-    def _add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in new.columns if name not in PANEL_KEY]
-        return stored.unionByName(new).groupBy(*PANEL_KEY).agg(*sums)
+    def _add_up(rows: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in rows.columns if name not in PANEL_KEY]
+        return rows.groupBy(*PANEL_KEY).agg(*sums)
 
 
 class ItemPriceStream(StreamJob):
@@ -114,21 +111,16 @@ class ItemPriceStream(StreamJob):
 
     columns = (ITEM, DATE, LINE, PRICE)
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 16) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.latest = VersionedTable(spark, f"{folder}/latest_rows", f"pmod({ITEM}, {buckets})")
+        self.latest = MergedTable(VersionedTable(spark, f"{folder}/latest_rows"), self._reduce)
 
     def process(self, batch: DataFrame, batch_no: int | None) -> None:
         priced = parse_dates(filter_positive(batch).select(*self.columns))
         rows = priced.dropna(subset=[ITEM, DATE]).withColumns(
             {MIN_PRICE: F.col(PRICE), MAX_PRICE: F.col(PRICE)}
         )
-        merge_into(
-            self.latest,
-            self._reduce(rows),
-            lambda stored, new: self._reduce(stored.unionByName(new)),
-            batch_no,
-        )
+        self.latest.add(rows, batch_no)
 
     def read(self) -> DataFrame:
         """One row per item."""

@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 
@@ -16,6 +17,11 @@ def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
 
 
+def rows_written(folder: Path) -> int:
+    """How many rows all Parquet files under a folder hold, superseded ones included."""
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("part-*.parquet"))
+
+
 def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-memory database with one view for each Parquet table in the folder."""
     database = duckdb.connect()

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from shelfcast.cli import main
-from shelfcast.plans.feature_table import CsvInputs, run_feature_table
+from shelfcast.plans.feature_table import CsvInputs, Gate, RunReport, run_feature_table
 from tests.comparison import rows_of
 
 GOOD_SALES = [
@@ -67,11 +67,34 @@ def test_failing_rows_are_set_aside_by_gate(spark, inputs, tmp_path):
         assert rejected(gate, "failures.column_name") == [(gate, [column])]
 
 
-def test_an_item_that_is_listed_twice_is_not_published_twice(spark, inputs, tmp_path):
+def test_an_item_that_is_listed_twice_is_published_once(spark, inputs, tmp_path):
     files = inputs([*GOOD_SALES, BAD_SALES[-1]], items=["Pot,1,3", "Mug,2,3", "Cup,2,3"])
     report = run_feature_table(spark, files, f"{tmp_path}/features")
-    assert report.first_failure == ("features_contract", 4, 2)
-    assert rows_of(report.table, "item_id") == [(1,), (1,)]
+    assert report.first_failure == ("features_contract", 4, 1)
+    assert rows_of(report.table, "item_id") == [(1,), (1,), (2,)]
+    rejected = spark.read.parquet(f"{tmp_path}/features_rejects/features_contract")
+    assert rows_of(rejected, "item_id", "failures.rule") == [(2, ["unique"])]
+
+
+def test_rows_are_generated_once_and_each_file_is_parsed_once(spark, inputs, tmp_path):
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return spark._jsparkSession.sharedState().statusStore()
+
+    spark.range(1).count()
+    start = executions().executionsList().last().executionId() + 1
+    run_feature_table(spark, inputs(GOOD_SALES + BAD_SALES), f"{tmp_path}/features")
+    run = map(executions().execution, range(start, start + 100))
+    plans = [found.get().physicalPlanDescription() for found in run if found.isDefined()]
+    assert sum("explode(sequence(greatest(first_position" in plan for plan in plans) == 1
+    assert sum("Scan csv" in plan for plan in plans) == 4
+
+
+def test_only_the_first_failing_gate_of_a_strict_run_stops_it(spark):
+    gates = [Gate("date", 9, 0), Gate("item_id", 9, 2), Gate("shop_id", 7, 1)]
+    stopped, published = RunReport(gates, None), RunReport(gates, spark.range(1))
+    assert rows_of(stopped.verdicts(spark).where("stops_run"), "gate_no") == [(2,)]
+    assert published.verdicts(spark).where("stops_run").count() == 0
 
 
 def test_a_strict_run_publishes_all_or_nothing(spark, inputs, tmp_path, caplog):

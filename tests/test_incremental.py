@@ -11,7 +11,7 @@ from shelfcast.plans.features import build_features
 from shelfcast.plans.incremental import DailySalesStore, FeatureStore, MonthlySalesStore
 from shelfcast.queries import features, features_sql, incremental, incremental_sql
 from shelfcast.sources.csv_files import scan_csv
-from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
+from tests.comparison import assert_matches_sql, assert_same_rows, rows_of, rows_written
 
 
 def test_uploads_can_be_merged_in_overlapping_parts(spark, awkward, tmp_path):
@@ -40,16 +40,47 @@ def test_overlapping_upserts_count_no_row_twice(spark, awkward_dir, tmp_path):
     assert set(rows_of(store.read(), "origin")) == {("stored",), ("inserted",), ("updated",)}
 
 
+def test_small_upserts_write_only_their_lines_until_they_add_up(spark, table, tmp_path):
+    def days(*items):
+        schema = f"shop_id int, item_id int, {BLOCK} int, item_cnt_day double, item_price double"
+        return table(f"{schema}, {UPLOAD_LINE} long", *((5, n, 0, 1.0, 9.0, n) for n in items))
+
+    store = MonthlySalesStore(spark, tmp_path)
+    store.create(days(*range(400)))
+    for item in range(4):
+        store.upsert(days(item))
+    assert rows_written(tmp_path) == 400 + 4
+    for _ in range(2):
+        store.upsert(days(*range(150)))
+        assert rows_written(tmp_path) == 2 * 400 + 150
+        assert rows_of(store.read().groupBy("day_count").count()) == [(1, 250), (2, 150)]
+
+
+def test_refreshes_leave_earlier_blocks_alone_and_can_correct_one(spark, awkward, tmp_path):
+    daily, block = clean_sales(awkward.sales), F.col(BLOCK)
+    store = FeatureStore(spark, tmp_path)
+    store.create(daily.where((block < 32) & (block != 3)), awkward.dimensions)
+    files = set(store.features.read().inputFiles())
+    for new in (block == 32, block > 32):
+        store.refresh(daily.where(new), awkward.dimensions)
+    assert files < set(store.features.read().inputFiles())
+    assert rows_written(tmp_path / "features") == store.read().count()
+    assert_same_rows(store.read(), build_features(daily.where(block != 3), awkward.dimensions))
+
+    store.refresh(daily.where(block == 3), awkward.dimensions)
+    assert_matches_sql(store.read(), features_sql.BUILD_FEATURES, awkward.folder)
+
+
 def test_a_stopped_refresh_leaves_a_usable_table(spark, awkward, tmp_path, monkeypatch):
     daily, block = clean_sales(awkward.sales), F.col(BLOCK)
     store = FeatureStore(spark, tmp_path)
     store.create(daily.where(block < 30), awkward.dimensions)
 
-    def stop(_):
+    def stop(*_):
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(store.features, "overwrite", stop)
+        patch.setattr(store.features, "replace", stop)
         store.refresh(daily.where(block == 30), awkward.dimensions)
     assert_same_rows(store.read(), build_features(daily.where(block < 30), awkward.dimensions))
 

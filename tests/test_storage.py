@@ -7,8 +7,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.operators.merging import insert_missing, merge_into
-from shelfcast.sources.sinks import checkpoint_table, input_fingerprint, write_parquet
+from shelfcast.operators.merging import MergedTable, insert_missing
+from shelfcast.sources.fingerprints import input_fingerprint
+from shelfcast.sources.sinks import SUPERSEDED, checkpoint_table, read_saved_table, write_parquet
 from shelfcast.sources.versioned import VersionedTable
 from shelfcast.sources.workspace import materialize, shared_folder
 from tests.comparison import rows_of
@@ -20,8 +21,8 @@ def failing(df):
     return df.withColumn("value", F.raise_error(F.lit("stopped half way")).cast("bigint"))
 
 
-def add_up(stored, new):
-    return stored.unionByName(new).groupBy("key").agg(F.sum("value").alias("value"))
+def add_up(rows):
+    return rows.groupBy("key").agg(F.sum("value").alias("value"))
 
 
 @pytest.fixture
@@ -37,6 +38,17 @@ def test_output_replaces_an_earlier_table_and_creates_folders(table, tmp_path):
     assert rows_of(write_parquet(table(KEYED, (2, 3)), path, partition_by=["key"])) == [(2, 3)]
 
 
+def test_earlier_output_survives_a_dying_write_and_is_never_deleted(spark, table, tmp_path):
+    write_parquet(table(KEYED, (1, 1)), tmp_path / "table")
+    with pytest.raises(Exception, match="stopped half way"):
+        write_parquet(failing(spark.range(5).toDF("key")), tmp_path / "table")
+    assert rows_of(read_saved_table(spark, tmp_path / "table")) == [(1, 1)]
+
+    write_parquet(table(KEYED, (2, 2)), tmp_path / "table")
+    [earlier] = (tmp_path / SUPERSEDED).iterdir()
+    assert rows_of(read_saved_table(spark, earlier)) == [(1, 1)]
+
+
 def test_output_never_replaces_other_files(table, tmp_path):
     precious = tmp_path / "sales.csv"
     precious.write_text("kept")
@@ -54,7 +66,7 @@ def test_a_complete_checkpoint_is_not_rebuilt(spark, table, tmp_path):
 
 
 def test_a_half_written_checkpoint_is_rebuilt(spark, table, tmp_path):
-    write_parquet(table(KEYED, (1, 1)), tmp_path)
+    table(KEYED, (1, 1)).write.parquet(str(tmp_path), mode="append")
     rebuilt = checkpoint_table(spark, tmp_path, lambda: table(KEYED, (1, 1), (2, 2)))
     assert rebuilt.count() == 2
 
@@ -66,6 +78,17 @@ def test_the_fingerprint_follows_the_input_files(spark, table, tmp_path):
     assert input_fingerprint(write_parquet(table(KEYED, (1, 2)), path)) != before
 
 
+def test_the_fingerprint_follows_the_query_but_not_the_session(spark, table, tmp_path):
+    write_parquet(table(KEYED, (1, 1)), tmp_path / "table")
+
+    def below(limit, session=spark):
+        rows = session.read.parquet(f"{tmp_path}/table")
+        return input_fingerprint(rows.where(F.col("key").isin(*range(limit))))
+
+    assert below(300) == below(300, spark.newSession()) != below(301)
+    assert input_fingerprint(table(KEYED, (1, 1))) != input_fingerprint(table(KEYED, (1, 2)))
+
+
 def test_intermediate_tables_lie_in_the_configured_folder(spark, table):
     files = materialize(table(KEYED, (1, 1)), "example").inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
@@ -78,24 +101,28 @@ def test_a_cluster_must_name_its_shared_folder(master):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
-def test_a_merge_rewrites_only_the_partitions_it_touches(stored, table):
-    untouched = stored.read({"2"}).inputFiles()
-    merge_into(stored, table(KEYED, (1, 5), (3, 7)), add_up)
+def test_a_merge_rewrites_nothing_until_the_table_is_compacted(stored, table):
+    files, merged = set(stored.read().inputFiles()), MergedTable(stored, add_up)
+    merged.add(table(KEYED, (1, 5), (3, 7)))
+    assert rows_of(merged.read()) == [(1, 15), (2, 20), (3, 7), (11, 30)]
+    assert files < set(stored.read().inputFiles()) and not stored.superseded_paths()
+    merged.compact()
     assert rows_of(stored.read()) == [(1, 15), (2, 20), (3, 7), (11, 30)]
-    assert stored.read({"2"}).inputFiles() == untouched
-    assert [path.rsplit("/", 1)[1] for path in stored.superseded_paths()] == ["part=1"]
+    assert len(stored.superseded_paths()) == 4
 
 
 def test_a_repeated_batch_is_applied_once(stored, table):
+    merged = MergedTable(stored, add_up)
     for _ in range(2):
-        merge_into(stored, table(KEYED, (1, 5)), add_up, batch=0)
-    assert rows_of(stored.read())[0] == (1, 15)
+        merged.add(table(KEYED, (1, 5)), batch=0)
+    assert rows_of(merged.read())[0] == (1, 15)
 
 
 def test_a_writer_that_lost_its_progress_is_refused(stored, table):
-    merge_into(stored, table(KEYED, (1, 5)), add_up, batch=3)
+    merged = MergedTable(stored, add_up)
+    merged.add(table(KEYED, (1, 5)), batch=3)
     with pytest.raises(ValueError, match="is at batch 3, but got batch 0"):
-        merge_into(stored, table(KEYED, (1, 5)), add_up, batch=0)
+        merged.add(table(KEYED, (1, 5)), batch=0)
 
 
 def test_inserts_keep_stored_rows_and_files(stored, table):
@@ -107,11 +134,13 @@ def test_inserts_keep_stored_rows_and_files(stored, table):
 
 
 def test_appends_keep_the_number_of_pieces_bounded(stored, table, monkeypatch):
-    monkeypatch.setattr("shelfcast.sources.versioned.MAX_PIECES", 2)
-    for key in (21, 31, 41):
+    monkeypatch.setattr("shelfcast.sources.versioned.PIECES_PER_FOLD", 2)
+    keys, pieces = range(21, 101, 10), []
+    for key in keys:
         stored.append(table(KEYED, (key, 0)))
-    assert len(stored.manifest().folders["1"]) == 2
-    assert rows_of(stored.read(), "key") == [(1,), (2,), (11,), (21,), (31,), (41,)]
+        pieces.append(len(stored.manifest().folders["1"]))
+    assert pieces == [2, 2, 3, 2, 3, 3, 4, 2]
+    assert rows_of(stored.read(), "key") == [(key,) for key in (1, 2, 11, *keys)]
 
 
 def test_a_stopped_write_leaves_the_table_as_it_was(spark, stored, table):
@@ -125,4 +154,4 @@ def test_a_stopped_write_leaves_the_table_as_it_was(spark, stored, table):
 def test_a_table_cannot_be_updated_under_another_partitioning(spark, stored, table, tmp_path):
     other = VersionedTable(spark, tmp_path / "odd [name]", "pmod(key, 3)")
     with pytest.raises(ValueError, match="partitioned by"):
-        merge_into(other, table(KEYED, (11, 1)), add_up)
+        other.append(table(KEYED, (11, 1)))

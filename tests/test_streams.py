@@ -13,7 +13,7 @@ from shelfcast.queries.cleaning_sql import DATED_SALES, IS_READABLE
 from shelfcast.queries.deliveries_sql import LEGACY_CONTRACT_FAILURES
 from shelfcast.sources.tables import SALES, UPLOADS
 from tests import made_up
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, rows_written
 
 
 @pytest.fixture
@@ -74,3 +74,16 @@ def test_a_stream_without_any_file_gives_an_empty_table(spark, tmp_path):
     (tmp_path / "sales_train.parquet").mkdir()
     job = streaming.MonthlySalesStream(spark, tmp_path / "job")
     assert job.catch_up(Tables(spark, tmp_path).stream(SALES)).count() == 0
+
+
+@pytest.mark.parametrize(
+    "job_type",
+    [streaming.CleanSalesStream, streaming.MonthlySalesStream, streaming.ItemPriceStream],
+)
+def test_small_late_batches_cost_only_their_own_rows(spark, raw_sales, tmp_path, job_type):
+    job = job_type(spark, tmp_path)
+    job.process(raw_sales(*(("2.1.2013", 0, 5, item, 9.0, 1.0) for item in range(1000))), 0)
+    for batch in range(1, 18):
+        job.process(raw_sales(("1.1.2013", 0, 5, 1000 + batch, 9.0, 1.0)), batch)
+    assert job.read().count() == 1017
+    assert rows_written(tmp_path) <= 1000 + 2 * 17
