@@ -10,11 +10,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from shelfcast.config import COMPACT_IDS, CleaningConfig, FeatureConfig, IdTypes, SalesBounds
+from shelfcast.config import (
+    COMPACT_IDS,
+    FORECAST_BLOCK,
+    CleaningConfig,
+    FeatureConfig,
+    IdTypes,
+    SalesBounds,
+)
+from shelfcast.plans import dense_stages
 from shelfcast.plans.feature_table import CsvInputs, FeatureTableConfig, run_feature_table
 from shelfcast.queries.catalog import available_queries
 from shelfcast.session import build_session
 from shelfcast.sources.sinks import write_csv, write_parquet
+from shelfcast.sources.tables import SCORING_PAIRS, Tables
 
 logger = logging.getLogger("shelfcast")
 
@@ -67,10 +76,33 @@ def _feature_table(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return 1
 
 
+def _dense_stages(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    tables, file = Tables(spark, arguments.data), arguments.scoring_file
+    stages = dense_stages.DenseStages(tables, arguments.output)
+    if arguments.source and arguments.stage in (None, dense_stages.REPAIRED):
+        raise ValueError("--from needs a --stage that has an earlier one")
+    if arguments.stage == dense_stages.REPAIRED:
+        stages.repair()
+    elif arguments.stage == dense_stages.DENSE:
+        stages.build_dense(arguments.source)
+    else:
+        pairs = SCORING_PAIRS.read_csv(spark, file) if file else tables.scoring_pairs
+        if arguments.stage == dense_stages.SCORING:
+            stages.build_scoring(pairs, arguments.period, arguments.source)
+        else:
+            stages.run(pairs, arguments.period)
+    return 0
+
+
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> int:
     query = available_queries()[arguments.name]
-    writes_tables = "output_dir" in inspect.signature(query).parameters
-    options = {"output_dir": arguments.output} if writes_tables else {}
+    accepted = inspect.signature(query).parameters
+    given = {"period": arguments.period, "dense_dir": arguments.dense_dir}
+    options = {name: value for name, value in given.items() if value is not None}
+    if unknown := sorted(options.keys() - accepted):
+        raise ValueError(f"{arguments.name} takes no {' or '.join(unknown)}")
+    if "output_dir" in accepted:
+        options["output_dir"] = arguments.output
     result = query(spark, arguments.data, **options)
     if arguments.output:
         (write_csv if arguments.csv else write_parquet)(result, f"{arguments.output}/result")
@@ -91,6 +123,17 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", help="folder for the result and for all that the query writes")
     query.add_argument("--csv", action="store_true", help="write the result as CSV, not Parquet")
     query.add_argument("--rows", type=int, default=20, help="rows to show without --output")
+    query.add_argument("--period", type=int, help="block to predict, for the scoring queries")
+    query.add_argument("--dense-dir", help="output of an earlier build_dense_features, likewise")
+
+    stages = commands.add_parser("dense-stages", help="repair sales, build dense features, score")
+    stages.set_defaults(run=_dense_stages)
+    stages.add_argument("data", help="folder of input tables")
+    stages.add_argument("output", help="folder of the stages' tables; earlier ones are replaced")
+    stages.add_argument("--stage", choices=dense_stages.STAGES, help="run only this stage")
+    stages.add_argument("--from", dest="source", help="OUTPUT of the earlier stage, if elsewhere")
+    stages.add_argument("--scoring-file", help="headed CSV of the pairs (default: those in DATA)")
+    stages.add_argument("--period", type=int, default=FORECAST_BLOCK, help="block to predict")
 
     job = commands.add_parser("feature-table", help="build the feature table from four CSV inputs")
     job.set_defaults(run=_feature_table)

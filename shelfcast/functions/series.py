@@ -1,7 +1,7 @@
 """Time series held in a single row, indexed by a zero-based position.
 
-A *series* is a map from position to value in which an absent position stands for 0. *Entries* are a
-non-empty array of structs that is sorted by their field ``position`` and holds none twice. The
+A *series* is a map from position to value in which an absent position stands for 0. *Entries* are
+an array of structs that is sorted by their field ``position`` and holds none twice. The
 arguments are column names or SQL text, in which lambdas are shorter and far quicker to plan.
 """
 
@@ -49,7 +49,7 @@ def fill_with_zeros(entries: str, field: str, length: int) -> Column:
     gap = f"{_next_position(entries, length)} - entry.position - 1"
     value_and_gap = f"array_prepend(array_repeat(0D, {gap}), entry.{field})"
     return F.expr(
-        f"""concat(array_repeat(0D, {entries}[0].position),
+        f"""concat(array_repeat(0D, coalesce(get({entries}, 0).position, {length})),
                    flatten(transform({entries}, (entry, i) -> {value_and_gap})))"""
     )
 

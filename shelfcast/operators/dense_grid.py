@@ -37,8 +37,8 @@ from shelfcast.operators.shaping import spread
 from shelfcast.session import run_together
 from shelfcast.sources.workspace import materialize
 
-# Up to this many months times shops, all cells of an item are handled as one row of arrays.
-MAX_PACKED_CELLS = 100_000
+# The span of the item's prices up to the end of a cell's month.
+PRICES_SO_FAR = ("min_price_so_far", "max_price_so_far")
 
 _CELL_COLUMNS = (*GRID_KEY, MONTH_UNITS, PRICE, PRICE_RISE, *PRICE_EXTENT)
 
@@ -76,26 +76,45 @@ class DenseGrid:
         last_cells = runs.withColumn("_cell", F.least("_end", F.lit(limit - 1)))
         return self._describe(last_cells).select(*_CELL_COLUMNS)
 
-    def features(
-        self, lags: Sequence[int], windows: Sequence[int], items: DataFrame | None = None
-    ) -> DataFrame:
+    def features(self, lags: Sequence[int], windows: Sequence[int]) -> DataFrame:
         """The columns of :meth:`cells` with lags, partial trailing medians and medians of lag 1.
 
         ``item_avg_sales_month_lag1`` is that median across the shops in the same month, and
-        ``shop_item_avg_lag1`` across all months of the same shop. The columns of ``items``, which
-        lists each item once, are joined on before an item multiplies into its cells.
+        ``shop_item_avg_lag1`` across all months of the same shop. The features are read off arrays
+        of each item's cells, in which a shop's months lie evenly apart.
         """
+        months, shops = self.months.size, self.shops.size
+        last_month = f"sort_array(slice(_units, ({AGE} - 1) * {shops} + 1, {shops}))"
+        by_month = {
+            ITEM_AVERAGE: F.expr(f"if({AGE} = 0, 0D, {middle_sql(last_month, shops)})"),
+            **{
+                name: F.expr(f"array_{side}(slice(_monthly_{side}, 1, {AGE} + 1))")
+                for name, side in zip(PRICES_SO_FAR, ("min", "max"))
+            },
+        }
+        cells = (
+            self._add_arrays(self._sold_items())
+            .withColumn(AGE, F.expr(f"explode(sequence(0, {months - 1}))"))
+            .withColumns(by_month)
+            .withColumn("_shop", F.expr(f"explode(sequence(0, {shops - 1}))"))
+        )
 
-        def described(rows: DataFrame) -> DataFrame:
-            return rows if items is None else rows.join(items, ITEM, "left")
+        def units_before(offset: int) -> Column:
+            return F.expr(f"coalesce(get(_units, ({AGE} - {offset}) * {shops} + _shop), 0D)")
 
-        if self.cells_per_item <= MAX_PACKED_CELLS:
-            features = self._features_from_arrays(described(self._sold_items()), lags, windows)
-        else:
-            features = self._features_from_windows(described(self._price_runs()), lags, windows)
-        history = [*map(lag_name, lags), *map(median_name, windows), ITEM_AVERAGE, PAIR_AVERAGE]
-        labels = [] if items is None else items.drop(ITEM).columns
-        return features.select(*_CELL_COLUMNS, *history, *labels)
+        price, previous = (F.expr(f"get(_prices, {AGE} * {shops} + _shop - {k})") for k in (0, 1))
+        described = cells.withColumns(
+            {
+                MONTH_UNITS: units_before(0),
+                PRICE: price,
+                PRICE_RISE: is_rise(price, previous).cast("int"),
+                PAIR_AVERAGE: F.expr("_pair_medians[_shop]"),
+            }
+        )
+        history = add_history(described, lags, windows, partial=True, units_before=units_before)
+        placed = self.shops.add_value(self.months.add_value(history, F.col(AGE)), F.col("_shop"))
+        trailing = [*map(lag_name, lags), *map(median_name, windows), ITEM_AVERAGE, PAIR_AVERAGE]
+        return placed.select(*_CELL_COLUMNS, *trailing, *PRICES_SO_FAR)
 
     def _sold_cells(self) -> DataFrame:
         placed = self.shops.add_position(self.months.add_position(self.monthly, "_month"), "_shop")
@@ -130,48 +149,8 @@ class DenseGrid:
         cells = self.months.add_value(cells, F.floor(cell / self.shops.size))
         return self.shops.add_value(cells, cell % self.shops.size)
 
-    def _features_from_windows(
-        self, runs: DataFrame, lags: Sequence[int], windows: Sequence[int]
-    ) -> DataFrame:
-        """For very many shops: sort the cells, which can spill, instead of holding arrays."""
-        return (
-            self._all_cells(runs)
-            .transform(panel_windows.add_lags, lags=sorted({1, *lags}), fill=0.0)
-            .transform(panel_windows.rolling_median_partial, windows=windows)
-            .transform(panel_windows.pair_median_lag)
-            .transform(panel_windows.item_month_median_lag)
-        )
-
-    def _features_from_arrays(
-        self, items: DataFrame, lags: Sequence[int], windows: Sequence[int]
-    ) -> DataFrame:
-        """Read the features off each item's arrays, in which a shop's months lie evenly apart."""
-        months, shops = self.months.size, self.shops.size
-        last_month = f"sort_array(slice(_units, ({AGE} - 1) * {shops} + 1, {shops}))"
-        cells = (
-            self._add_arrays(items)
-            .withColumn(AGE, F.expr(f"explode(sequence(0, {months - 1}))"))
-            .withColumn(ITEM_AVERAGE, F.expr(f"if({AGE} = 0, 0D, {middle_sql(last_month, shops)})"))
-            .withColumn("_shop", F.expr(f"explode(sequence(0, {shops - 1}))"))
-        )
-
-        def units_before(offset: int) -> Column:
-            return F.expr(f"coalesce(get(_units, ({AGE} - {offset}) * {shops} + _shop), 0D)")
-
-        price, previous = (F.expr(f"get(_prices, {AGE} * {shops} + _shop - {k})") for k in (0, 1))
-        described = cells.withColumns(
-            {
-                MONTH_UNITS: units_before(0),
-                PRICE: price,
-                PRICE_RISE: is_rise(price, previous).cast("int"),
-                PAIR_AVERAGE: F.expr("_pair_medians[_shop]"),
-            }
-        )
-        history = add_history(described, lags, windows, partial=True, units_before=units_before)
-        return self.shops.add_value(self.months.add_value(history, F.col(AGE)), F.col("_shop"))
-
     def _sold_items(self) -> DataFrame:
-        """One row per item, with its sold cells, their shops and the span of their prices."""
+        """One row per item, with its sold cells, their shops in order and their span of prices."""
         entry = F.struct(F.col(POSITION).cast("int").alias(POSITION), "_shop", MONTH_UNITS, PRICE)
         extent = panel_windows.price_extent_columns(F.min(PRICE), F.max(PRICE))
         return (
@@ -179,7 +158,7 @@ class DenseGrid:
             .groupBy(ITEM)
             .agg(
                 F.sort_array(F.collect_list(entry)).alias("_sold"),
-                F.collect_list(entry)["_shop"].alias("_sellers"),
+                F.sort_array(F.collect_list(entry)["_shop"]).alias("_sellers"),
                 *(value.alias(name) for name, value in extent.items()),
             )
         )
@@ -187,17 +166,30 @@ class DenseGrid:
     def _add_arrays(self, items: DataFrame) -> DataFrame:
         """Add the units and prices of all the item's cells, and each shop's median of lag 1."""
         months, shops = self.months.size, self.shops.size
-        # A shop that sold the item in fewer than half of the months has a median of 0.
-        sold_months = "size(_sellers) - size(array_remove(_sellers, shop))"
+        # Only a shop that sold the item in half of the months can have a median other than 0. Among
+        # the ordered sellers, such a shop starts a run that is at least that long.
+        starts_long_run = (
+            f"NOT get(_sellers, i - 1) <=> shop AND get(_sellers, i + {(months - 1) // 2}) = shop"
+        )
         last_month = f"coalesce(get(_units, (month - 1) * {shops} + shop), 0D)"
         ordered = f"sort_array(transform(sequence(0, {months - 1}), month -> {last_month}))"
-        median = f"if(2 * ({sold_months}) < {months}, 0D, {middle_sql(ordered, months)})"
-        return items.withColumns(
-            {
-                "_units": fill_with_zeros("_sold", MONTH_UNITS, self.cells_per_item),
-                "_prices": fill_with_neighbours("_sold", PRICE, self.cells_per_item),
-                "_pair_medians": F.expr(f"transform(sequence(0, {shops - 1}), shop -> {median})"),
-            }
+        median = f"transform(array({ordered}), ordered -> {middle_sql('ordered', months)})[0]"
+        steady = f"""transform(filter(_sellers, (shop, i) -> {starts_long_run}),
+                               shop -> named_struct('{POSITION}', shop, 'median', {median}))"""
+
+        def monthly(side: str) -> Column:
+            extreme = f"array_{side}(slice(_prices, month * {shops} + 1, {shops}))"
+            return F.expr(f"transform(sequence(0, {months - 1}), month -> {extreme})")
+
+        cells = {
+            "_units": fill_with_zeros("_sold", MONTH_UNITS, self.cells_per_item),
+            "_prices": fill_with_neighbours("_sold", PRICE, self.cells_per_item),
+        }
+        summaries = {f"_monthly_{side}": monthly(side) for side in ("min", "max")}
+        return (
+            items.withColumns(cells)
+            .withColumns({"_steady": F.expr(steady), **summaries})
+            .withColumn("_pair_medians", fill_with_zeros("_steady", "median", shops))
         )
 
 

@@ -80,15 +80,19 @@ class LinearModel:
         return cls(weights.pop(_INTERCEPT), weights)
 
 
-def fit_least_squares(df: DataFrame, features: Sequence[str], target: str) -> LinearModel:
-    """Ordinary least squares with an intercept, on columns without nulls.
+def fit_least_squares(
+    df: DataFrame, features: Sequence[str], target: str, weight: Column | None = None
+) -> LinearModel:
+    """Least squares with an intercept and optional row weights, on columns without nulls.
 
     Spark sums the products of every two columns in one pass, and only that small system is solved
     locally. Of several equally good solutions, the one of least Euclidean norm is taken.
     """
     terms = ["1D", *(f"double(`{name}`)" for name in (*features, target))]
     cells = list(combinations_with_replacement(range(len(terms)), 2))
-    sums = df.selectExpr(*(f"sum({terms[i]} * {terms[j]})" for i, j in cells)).first()
+    weighted = df.withColumn("_weight", F.lit(1.0) if weight is None else weight)
+    products = [f"sum({terms[i]} * {terms[j]} * _weight)" for i, j in cells]
+    sums = weighted.selectExpr(*products).first()
     moments = np.zeros((len(terms), len(terms)))
     for (i, j), value in zip(cells, sums):
         moments[i, j] = moments[j, i] = value or 0.0
@@ -96,6 +100,32 @@ def fit_least_squares(df: DataFrame, features: Sequence[str], target: str) -> Li
     return LinearModel(intercept, dict(zip(features, weights)))
 
 
+def fit_robust(
+    df: DataFrame,
+    features: Sequence[str],
+    target: str,
+    variance: Column,
+    frequency: Column,
+    outlier_distance: float = 10.0,
+    passes: int = 3,
+) -> LinearModel:
+    """A linear model under the Cauchy loss, by reweighted least squares with one pass per step.
+
+    A row whose residual is ``outlier_distance`` standard deviations counts half, and wilder ones
+    next to nothing. The first step has no residuals yet and distrusts all rows of high variance.
+
+    Args:
+        variance: How widely the row's target is expected to scatter; at least 1.
+        frequency: How many observations the row stands for.
+    """
+    model = LinearModel(0.0, {})
+    for step in range(passes):
+        distance = (F.col(target) - model.predict()) ** 2 / (variance * outlier_distance**2)
+        weight = frequency / (1 + distance) / (variance if step else variance**2)
+        model = fit_least_squares(df, features, target, weight)
+    return model
+
+
 def _least_norm_solution(gram: np.ndarray, right_side: np.ndarray) -> np.ndarray:
     """Solve the normal equations, judging their rank with all features on the same scale."""
     scale = np.sqrt(np.diag(gram))

@@ -2,21 +2,22 @@
 
 Both are linear in features that use earlier months only. Past units are first moved to the level
 of the month to predict, by the chain's seasonal index, so that one set of weights serves all year.
-Fitting takes a single pass, and the same data gives the same predictions.
+No input is clipped, and the same data gives the same predictions.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.columns import (
     BLOCK,
-    DAY_UNITS,
     ITEM,
     MONTH_UNITS,
+    PAIR,
     PANEL_KEY,
     SHOP,
     lag_name,
@@ -24,22 +25,17 @@ from shelfcast.columns import (
 )
 from shelfcast.config import FORECAST_BLOCK, CleaningConfig, FeatureConfig
 from shelfcast.functions.calendar import MONTHS, MONTHS_PER_YEAR, by_month
-from shelfcast.functions.numeric import clip
 from shelfcast.functions.series import POSITION, lagged, trailing_mean
-from shelfcast.operators.cleaning import winsorize
 from shelfcast.operators.joins import lookup_columns
 from shelfcast.operators.pair_series import AGE, UNIT_SERIES, pack_pairs, pack_series
-from shelfcast.operators.scoring import history_from_sold_months
-from shelfcast.operators.statistics import LinearModel, fit_least_squares
-from shelfcast.plans.cleaning import repair_sales
-from shelfcast.plans.dense_features import grid_of
+from shelfcast.operators.statistics import LinearModel, fit_least_squares, fit_robust
+from shelfcast.plans.dense_features import DenseHistory, build_scoring_features
 from shelfcast.plans.forecast import PREDICTED, through_twins
 from shelfcast.sources.filesystem import read_parquet
 from shelfcast.sources.sinks import write_csv, write_parquet
+from shelfcast.sources.tables import Dimensions
 from shelfcast.sources.workspace import materialize, summary_table
 
-_COUNT_QUANTILES = (0.001, 0.999)
-_INDEX_LIMITS = (0.25, 4.0)
 _WEIGHT_DECIMALS = 6
 _PREDICTION_DECIMALS = 4
 
@@ -51,16 +47,17 @@ class SeasonalIndex:
     factors: dict[int, float]
 
     @classmethod
-    def fit(cls, monthly: DataFrame) -> SeasonalIndex:
-        """Learn the index from complete calendar years. Without one, every factor is 1."""
+    def fit(cls, monthly: DataFrame, units: Column | str = MONTH_UNITS) -> SeasonalIndex:
+        """Learn the index from complete calendar years. A month that sold nothing in any gets 1."""
         year = Window.partitionBy(F.floor(F.col(BLOCK) / MONTHS_PER_YEAR))
         ratio = F.try_divide("units", F.avg("units").over(year))
         learned = (
             monthly.groupBy(BLOCK)
-            .agg(F.sum(MONTH_UNITS).alias("units"))
+            .agg(F.sum(units).alias("units"))
             .withColumn("ratio", F.when(F.count("*").over(year) == MONTHS_PER_YEAR, ratio))
+            .where(F.col("ratio") > 0)
             .groupBy(F.pmod(BLOCK, MONTHS_PER_YEAR) + 1)
-            .agg(F.round(clip(F.avg("ratio"), *_INDEX_LIMITS), _WEIGHT_DECIMALS))
+            .agg(F.round(F.avg("ratio"), _WEIGHT_DECIMALS))
         )
         factors = dict(learned.collect())
         return cls({month: factors.get(month) or 1.0 for month in MONTHS})
@@ -83,10 +80,6 @@ class DemandModel:
     season: SeasonalIndex
     linear: LinearModel
 
-    @classmethod
-    def fit(cls, rows: DataFrame, features: list[str], season: SeasonalIndex) -> DemandModel:
-        return cls(season, fit_least_squares(rows, features, MONTH_UNITS).rounded(_WEIGHT_DECIMALS))
-
     def predict(self) -> Column:
         """The forecast for rows that have the model's features. It is never negative."""
         units = F.greatest(self.linear.predict(), F.lit(0.0))
@@ -120,7 +113,8 @@ def run_holdout(
         .where(F.col(AGE) > 0)
         .withColumns(features)
     )
-    model = DemandModel.fit(rows.where(block < first_test_block), list(features), season)
+    linear = fit_least_squares(rows.where(block < first_test_block), list(features), MONTH_UNITS)
+    model = DemandModel(season, linear.rounded(_WEIGHT_DECIMALS))
     model.save(monthly.sparkSession, f"{folder}/model")
     return rows.where(block >= first_test_block).select(
         *PANEL_KEY,
@@ -130,9 +124,52 @@ def run_holdout(
     )
 
 
+def fit_dense_model(
+    history: DenseHistory, period: int = FORECAST_BLOCK, config: FeatureConfig = FeatureConfig()
+) -> DemandModel:
+    """Train on the dense features of all cells before ``period``, their units as they are.
+
+    A single mistyped count can outweigh a whole least-squares fit, so the loss is a robust one and
+    the seasons are learned from logarithms. Most cells look alike and are counted rather than kept.
+    """
+    lags = list(map(lag_name, config.lags))
+    inputs = [BLOCK, MONTH_UNITS, *lags, *map(median_name, config.windows)]
+    earlier = history.cells.where(F.col(BLOCK) < period)
+    cases = materialize(earlier.groupBy(*inputs).count(), "training-cases")
+
+    def sold(units: str) -> Column:
+        return F.greatest(units, F.lit(0.0))
+
+    season = SeasonalIndex.fit(cases, F.log1p(sold(MONTH_UNITS)) * F.col("count"))
+    features = _dense_inputs(season, config)
+    variance = 1 + sum(map(sold, lags)) / len(lags)
+    rows = cases.withColumns(features)
+    linear = fit_robust(rows, list(features), MONTH_UNITS, variance, F.col("count"))
+    return DemandModel(season, linear.rounded(_WEIGHT_DECIMALS))
+
+
+def score_pairs(
+    model: DemandModel,
+    pairs: DataFrame,
+    history: DenseHistory,
+    dimensions: Dimensions,
+    period: int = FORECAST_BLOCK,
+    config: FeatureConfig = FeatureConfig(),
+    cleaning: CleaningConfig = CleaningConfig(),
+) -> DataFrame:
+    """The scoring features of the pairs with their forecast. An old shop id is given its twin's."""
+    build = partial(
+        build_scoring_features, history=history, dimensions=dimensions, period=period, config=config
+    )
+    features = through_twins(pairs, build, cleaning)
+    adjusted = features.withColumns(_dense_inputs(model.season, config))
+    return adjusted.select(*features.columns, model.predict())
+
+
 def run_submission(
-    raw: DataFrame,
+    history: DenseHistory,
     pairs: DataFrame,
+    dimensions: Dimensions,
     folder: str,
     period: int = FORECAST_BLOCK,
     config: FeatureConfig = FeatureConfig(),
@@ -140,28 +177,14 @@ def run_submission(
 ) -> DataFrame:
     """Train on the dense features before ``period`` and forecast it for every row of ``pairs``.
 
-    The wildest daily counts are clipped first, as a single one can outweigh a whole least-squares
-    fit. An old shop id is given its twin's forecast. Writes the ``model`` and, as CSV, the
-    ``submission``, which is also returned.
+    Writes the ``model``, the ``scored`` features and, as CSV, the ``submission``, which is also
+    returned: the pairs' own columns and the forecast.
     """
-    config = replace(config, lags=tuple(sorted({1, 2, 3, *config.lags})))
-    earlier = winsorize(raw.where(F.col(BLOCK) < period), [DAY_UNITS], *_COUNT_QUANTILES)
-    grid = grid_of(repair_sales(earlier, cleaning))
-    season = SeasonalIndex.fit(grid.monthly)
-    features = _dense_inputs(season, config)
-    history = grid.features(config.lags, config.windows)
-    model = DemandModel.fit(history.withColumns(features), list(features), season)
+    model = fit_dense_model(history, period, config)
     model.save(pairs.sparkSession, f"{folder}/model")
-
-    def add_history(asked: DataFrame) -> DataFrame:
-        return history_from_sold_months(asked, grid.monthly, period, config.lags, config.windows)
-
-    scored = (
-        through_twins(pairs, add_history, cleaning)
-        .withColumn(BLOCK, F.lit(period))
-        .withColumns(features)
-    )
-    submission = materialize(scored.select(*pairs.columns, model.predict()), "submission")
+    asked = pairs.select(F.struct("*").alias("request"), *PAIR)
+    scored = score_pairs(model, asked, history, dimensions, period, config, cleaning)
+    submission = write_parquet(scored, f"{folder}/scored").select("request.*", PREDICTED)
     write_csv(submission, f"{folder}/submission")
     return submission
 
@@ -173,6 +196,8 @@ def _dense_inputs(season: SeasonalIndex, config: FeatureConfig) -> dict[str, Col
     the logarithms, a model can discount small, chance sales and still follow large, steady ones.
     ``launch`` lets it trust last month more where the two months before had no sales.
     """
+    if not {1, 2, 3} <= set(config.lags):
+        raise ValueError("the dense model needs the lags 1, 2 and 3")
     levels = {
         **{f"lag_{k}": F.col(lag_name(k)) * season.carry_over(k) for k in config.lags},
         **{f"median_{w}": F.col(median_name(w)) * season.carry_over(1, w) for w in config.windows},

@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.columns import (
     BLOCK,
     CALENDAR,
-    CATEGORY,
-    CATEGORY_NAME,
     GRID_KEY,
     ITEM,
     ITEM_AVERAGE,
-    ITEM_NAME,
     LABELS,
     LOG_LAG,
     MONTH_UNITS,
@@ -32,18 +30,24 @@ from shelfcast.columns import (
 )
 from shelfcast.config import FORECAST_BLOCK, CleaningConfig, FeatureConfig
 from shelfcast.functions.calendar import SEASONS_RUSSIAN
+from shelfcast.functions.numeric import AMOUNT_NOISE
 from shelfcast.operators import attributes, scoring
 from shelfcast.operators.aggregates import distinct_values, monthly_sales
 from shelfcast.operators.cleaning import remap_ids
-from shelfcast.operators.dense_grid import DenseGrid
-from shelfcast.operators.joins import lookup_aggregate, lookup_columns
+from shelfcast.operators.dense_grid import PRICES_SO_FAR, DenseGrid
+from shelfcast.operators.joins import label_items, lookup_aggregate, lookup_columns
 from shelfcast.operators.narrowing import downcast_fixed
 from shelfcast.operators.profiling import value_counts
-from shelfcast.plans.cleaning import repair_sales
-from shelfcast.sources.sinks import checkpoint_table, input_fingerprint, write_parquet
+from shelfcast.operators.windows import price_extent_columns
+from shelfcast.sources.filesystem import Location
+from shelfcast.sources.fingerprints import input_fingerprint
+from shelfcast.sources.sinks import checkpoint_table, read_saved_table, write_parquet
 from shelfcast.sources.tables import Dimensions
 from shelfcast.sources.workspace import materialize
 
+HISTORY_TABLE = "history"
+TRAINING_TABLE = "dense_features"
+
 
 def history_names(config: FeatureConfig = FeatureConfig()) -> list[str]:
     """The columns that describe earlier months, in order."""
@@ -56,75 +60,136 @@ def grid_of(daily: DataFrame) -> DenseGrid:
     return DenseGrid.over(monthly_sales(daily))
 
 
-def dense_history(
-    grid: DenseGrid, config: FeatureConfig = FeatureConfig(), items: DataFrame | None = None
-) -> DataFrame:
-    """All numeric features of every cell in double precision, and the columns of ``items``."""
-    features = grid.features(sorted({1, *config.lags}), config.windows, items)
+def dense_history(grid: DenseGrid, config: FeatureConfig = FeatureConfig()) -> DataFrame:
+    """All numeric features of every cell, in double precision."""
+    features = grid.features(sorted({1, *config.lags}), config.windows)
     return attributes.add_log1p(features, lag_name(1))
 
 
+@dataclass(frozen=True)
+class DenseHistory:
+    """The saved :func:`dense_history`, partitioned by block. Training and scoring start here."""
+
+    cells: DataFrame
+    blocks: Sequence[int]
+
+    @classmethod
+    def save(
+        cls, daily: DataFrame, folder: str, config: FeatureConfig = FeatureConfig()
+    ) -> DenseHistory:
+        """Write the ``history`` of repaired daily sales, unless the folder has it already.
+
+        It is reused only for the same settings and the same query over unchanged files.
+        """
+        checkpoint_table(
+            daily.sparkSession,
+            f"{folder}/{HISTORY_TABLE}",
+            lambda: dense_history(grid_of(daily), config),
+            fingerprint=f"{config} {input_fingerprint(daily)}",
+            partition_by=[BLOCK],
+        )
+        return cls.read(daily.sparkSession, folder)
+
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> DenseHistory:
+        """Open a saved history. Raises ``FileNotFoundError`` if it is missing or incomplete."""
+        path, prefix = f"{folder}/{HISTORY_TABLE}", f"{BLOCK}="
+        partitions = [name for name in Location(spark, path).names() if name.startswith(prefix)]
+        return cls(read_saved_table(spark, path), [int(n.removeprefix(prefix)) for n in partitions])
+
+    def item_state(self, period: int) -> DataFrame:
+        """``latest_item_state`` of the cells, read from the last block before ``period`` alone."""
+        last_block = max((block for block in self.blocks if block < period), default=None)
+        extent = price_extent_columns(F.min(PRICES_SO_FAR[0]), F.max(PRICES_SO_FAR[1]))
+        return (
+            self.cells.where(F.col(BLOCK) == F.lit(last_block))
+            .groupBy(ITEM)
+            .agg(
+                *(F.max_by(name, SHOP).alias(name) for name in (PRICE, PRICE_RISE)),
+                *(value.alias(name) for name, value in extent.items()),
+            )
+        )
+
+    def look_up(self, pairs: DataFrame, period: int, config: FeatureConfig) -> DataFrame:
+        """Add the numeric features of block ``period``, reading only the blocks that they need."""
+        lags, last_month = sorted({1, *config.lags}), F.col(lag_name(1))
+        trailing = scoring.history_at_period(pairs, self.cells, period, lags, config.windows)
+        derived = {
+            BLOCK: F.lit(period),
+            ITEM_AVERAGE: last_month,
+            PAIR_AVERAGE: last_month,
+            PRICE_RISE: F.coalesce(PRICE_RISE, F.lit(0)),
+        }
+        priced = lookup_aggregate(trailing, self.item_state(period), [ITEM])
+        return attributes.add_log1p(priced.withColumns(derived), lag_name(1))
+
+
 def build_dense_features(
     daily: DataFrame, dimensions: Dimensions, config: FeatureConfig = FeatureConfig()
 ) -> DataFrame:
     """Build the labelled, narrowed training table from repaired daily sales."""
-    return _finish(_named_history(daily, dimensions, config), dimensions, config)
+    return _finish(dense_history(grid_of(daily), config), dimensions, config)
 
 
 def run_dense_features(
-    raw: DataFrame,
-    dimensions: Dimensions,
-    folder: str,
-    config: FeatureConfig = FeatureConfig(),
-    cleaning: CleaningConfig = CleaningConfig(),
+    daily: DataFrame, dimensions: Dimensions, folder: str, config: FeatureConfig = FeatureConfig()
 ) -> DataFrame:
-    """Repair raw sales, write the training table ``dense_features`` and return it.
+    """Write the training table ``dense_features`` of repaired daily sales, and return it.
 
-    The numeric features are first saved in double precision as ``history``. A later run over the
-    same input files and settings resumes from there, and scoring can read it.
+    The :class:`DenseHistory` is saved first, so a run that is stopped later resumes from there.
     """
-    history = checkpoint_table(
-        raw.sparkSession,
-        f"{folder}/history",
-        lambda: _named_history(repair_sales(raw, cleaning), dimensions, config),
-        fingerprint=f"{cleaning}\n{config}\n{input_fingerprint(raw, dimensions.items)}\n",
-    )
-    return write_parquet(_finish(history, dimensions, config), f"{folder}/dense_features")
+    table = _finish(DenseHistory.save(daily, folder, config).cells, dimensions, config)
+    return write_parquet(table, f"{folder}/{TRAINING_TABLE}", partition_by=[BLOCK])
 
 
 def build_scoring_features(
     pairs: DataFrame,
-    panel: DataFrame,
+    history: DenseHistory,
     dimensions: Dimensions,
     period: int = FORECAST_BLOCK,
     config: FeatureConfig = FeatureConfig(),
 ) -> DataFrame:
-    """Build the features of block ``period`` for every row of ``pairs`` from a saved dense table.
+    """Build the features of block ``period`` for every row of ``pairs``.
 
+    The pairs keep their own columns; one that is named like a feature becomes ``given_<name>``.
     Shop ids are used as given. Both "avg" columns copy lag 1, unlike in training. An item without
     history gets null prices.
     """
-    lags = sorted({1, *config.lags})
-    history = scoring.history_at_period(pairs, panel, period, lags, config.windows)
-    last_month = F.col(lag_name(1))
-    features = (
-        lookup_aggregate(history, scoring.latest_item_state(panel, period), [ITEM])
-        .withColumns(
-            {
-                BLOCK: F.lit(period),
-                ITEM_AVERAGE: last_month,
-                PAIR_AVERAGE: last_month,
-                PRICE_RISE: F.coalesce(PRICE_RISE, F.lit(0)),
-            }
-        )
-        .transform(attributes.add_log1p, lag_name(1))
-        .transform(lookup_columns, dimensions.items, ITEM, [ITEM_NAME, CATEGORY])
-        .transform(_add_other_labels, dimensions)
-    )
     added = [BLOCK, *LABELS, *CALENDAR, *history_names(config), *SHOP_ATTRIBUTES]
     added += [PRICE, *PRICE_EXTENT, PRICE_RISE]
-    given = {name: dtype for name, dtype in pairs.dtypes if name not in added}
-    return downcast_fixed(features.select(*given, *added), {**given, **asdict(config.id_types)})
+    asked = pairs.select(F.struct("*").alias("_given"), *PAIR)
+    features = _add_labels(history.look_up(asked, period, config), dimensions)
+    narrowed = downcast_fixed(features.select(*asked.columns, *added), asdict(config.id_types))
+
+    def given(name: str) -> Column:
+        value = F.col(name) if name in PAIR else F.col("_given")[name]
+        return value.alias(f"given_{name}" if name.lower() in added else name)
+
+    return narrowed.select(*map(given, pairs.columns), *added)
+
+
+def training_scoring_skew(
+    history: DenseHistory, period: int, config: FeatureConfig = FeatureConfig()
+) -> DataFrame:
+    """Score a block of the history again, and report how each feature departs from training."""
+    names = [*history_names(config), PRICE, PRICE_RISE, *PRICE_EXTENT]
+    trained = history.cells.where(F.col(BLOCK) == period)
+    both = history.look_up(trained.select(*PAIR, F.struct(*names).alias("trained")), period, config)
+
+    def comparison(name: str) -> Column:
+        in_training = F.col("trained")[name]
+        distance = F.abs(in_training - F.col(name)).cast("double")
+        gap = F.when(distance >= AMOUNT_NOISE, distance)
+        differs = gap.isNotNull() | (in_training.isNull() != F.isnull(name))
+        return F.struct(
+            F.lit(name).alias("feature"),
+            F.count("*").alias("rows_compared"),
+            F.count_if(differs).alias("rows_differing"),
+            F.avg(gap).alias("mean_gap"),
+            F.max(gap).alias("max_gap"),
+        )
+
+    return both.agg(F.array(*map(comparison, names)).alias("features")).select(F.inline("features"))
 
 
 def pair_coverage(
@@ -150,15 +215,10 @@ def undefined_log_counts(daily: DataFrame) -> DataFrame:
     return value_counts(values, "lag_value", where=F.col("lag_value") <= -1)
 
 
-def _named_history(daily: DataFrame, dimensions: Dimensions, config: FeatureConfig) -> DataFrame:
-    # The catalog may be too large to broadcast, so it is joined before the cells are generated.
-    return dense_history(grid_of(daily), config, dimensions.items.select(ITEM, ITEM_NAME, CATEGORY))
-
-
-def _add_other_labels(df: DataFrame, dimensions: Dimensions) -> DataFrame:
+def _add_labels(df: DataFrame, dimensions: Dimensions) -> DataFrame:
     shops = attributes.add_shop_attributes(dimensions.shops, default=None)
     return (
-        df.transform(lookup_columns, dimensions.categories, CATEGORY, [CATEGORY_NAME])
+        label_items(df, dimensions.items, dimensions.categories)
         .transform(lookup_columns, shops, SHOP, [SHOP_NAME, *SHOP_ATTRIBUTES])
         .transform(attributes.add_season, SEASONS_RUSSIAN)
         .transform(attributes.add_cyclical_month, offset=0)
@@ -168,5 +228,5 @@ def _add_other_labels(df: DataFrame, dimensions: Dimensions) -> DataFrame:
 def _finish(history: DataFrame, dimensions: Dimensions, config: FeatureConfig) -> DataFrame:
     columns = [*GRID_KEY, PRICE, *LABELS, MONTH_UNITS, *CALENDAR, *history_names(config)]
     columns += [*SHOP_ATTRIBUTES, PRICE_RISE, *PRICE_EXTENT]
-    labelled = _add_other_labels(history, dimensions).select(*columns)
+    labelled = _add_labels(history, dimensions).select(*columns)
     return downcast_fixed(labelled, asdict(config.id_types))

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.columns import GRID_KEY, MONTH_UNITS, PRICE_EXTENT
+from shelfcast.columns import GRID_KEY, MONTH_UNITS
 from shelfcast.config import FORECAST_BLOCK
 from shelfcast.operators import dense_grid as grids
 from shelfcast.operators import scoring
 from shelfcast.operators.aggregates import monthly_sales
 from shelfcast.plans import dense_features
 from shelfcast.plans.cleaning import repair_sales
-from shelfcast.sources.sinks import write_parquet
+from shelfcast.plans.dense_features import DenseHistory
 from shelfcast.sources.tables import Tables
 from shelfcast.sources.workspace import job_folder
 
@@ -25,21 +25,35 @@ def build_dense_features(
     """
     tables = Tables(spark, data_dir)
     folder = job_folder(spark, "dense-features", output_dir)
-    return dense_features.run_dense_features(tables.sales, tables.dimensions, folder)
+    return dense_features.run_dense_features(repair_sales(tables.sales), tables.dimensions, folder)
 
 
 def build_scoring_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, period: int = FORECAST_BLOCK
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    period: int = FORECAST_BLOCK,
+    dense_dir: str | None = None,
 ) -> DataFrame:
-    """Save the dense history, and build from it the features of the month to predict."""
+    """Build the features of the month to predict from the saved dense history."""
     tables = Tables(spark, data_dir)
-    path = f"{job_folder(spark, 'scoring-features', output_dir)}/dense_grid"
-    history = write_parquet(repaired_grid(tables).cells().drop(*PRICE_EXTENT), path)
+    history = saved_history(tables, dense_dir, output_dir)
     return dense_features.build_scoring_features(
         tables.scoring_pairs, history, tables.dimensions, period
     )
 
 
+def training_scoring_skew(
+    spark: SparkSession,
+    data_dir: str,
+    period: int = FORECAST_BLOCK - 1,
+    dense_dir: str | None = None,
+) -> DataFrame:
+    """Score the last month of history again, and tell which features differ from training."""
+    history = saved_history(Tables(spark, data_dir), dense_dir)
+    return dense_features.training_scoring_skew(history, period)
+
+
 def dense_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expand the repaired sales to every month, shop and item, carrying prices over the gaps."""
     return grids.dense_grid(monthly_sales(repair_sales(Tables(spark, data_dir).sales)))
@@ -83,3 +97,13 @@ def scoring_pair_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def repaired_grid(tables: Tables) -> grids.DenseGrid:
     """The dense grid over the repaired sales."""
     return dense_features.grid_of(repair_sales(tables.sales))
+
+
+def saved_history(
+    tables: Tables, dense_dir: str | None = None, output_dir: str | None = None
+) -> DenseHistory:
+    """The history that ``build_dense_features`` left in ``dense_dir``, or else a new one."""
+    if dense_dir:
+        return DenseHistory.read(tables.spark, dense_dir)
+    folder = job_folder(tables.spark, "dense-features", output_dir)
+    return DenseHistory.save(repair_sales(tables.sales), folder)

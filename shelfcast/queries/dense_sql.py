@@ -107,11 +107,11 @@ GROUP BY item_cnt_month_lag_1
 """
 
 
-def looked_up(panel: str, lags: Sequence[int], windows: Sequence[int]) -> str:
-    """The lags and medians of the pairs to predict for block 34, from a statement's months."""
+def looked_up(panel: str, lags: Sequence[int], windows: Sequence[int], period: int = 34) -> str:
+    """The lags and medians of the pairs to predict for a block, from a statement's months."""
     spans = {
-        **{f"item_cnt_month_lag_{k}": f"= {34 - k}" for k in lags},
-        **{f"rolling_median_{w}": f"BETWEEN {34 - w} AND 33" for w in windows},
+        **{f"item_cnt_month_lag_{k}": f"= {period - k}" for k in lags},
+        **{f"rolling_median_{w}": f"BETWEEN {period - w} AND {period - 1}" for w in windows},
     }
     columns = ", ".join(
         f"coalesce(median(item_cnt_month) FILTER (date_block_num {span}), 0) AS {name}"
@@ -124,17 +124,21 @@ def looked_up(panel: str, lags: Sequence[int], windows: Sequence[int]) -> str:
     """
 
 
+def _item_state(prices: str, period: int = 34) -> str:
+    return f"""
+    SELECT item_id, last(cell.item_price ORDER BY date_block_num, shop_id) AS item_price,
+           last(price_increasing ORDER BY date_block_num, shop_id) AS price_increasing,
+           min(cell.item_price) AS item_min_price, max(cell.item_price) AS item_max_price,
+           {snapped("max(cell.item_price) - min(cell.item_price)")} AS price_range
+    FROM ({prices}) AS cell
+    WHERE date_block_num < {period}
+    GROUP BY item_id
+    """
+
+
 SCORING_HISTORY = looked_up(DENSE_GRID, lags=(1, 2, 3, 12), windows=(3, 6))
 
-LATEST_ITEM_STATE = f"""
-SELECT item_id, last(cell.item_price ORDER BY date_block_num, shop_id) AS item_price,
-       last(price_increasing ORDER BY date_block_num, shop_id) AS price_increasing,
-       min(cell.item_price) AS item_min_price, max(cell.item_price) AS item_max_price,
-       {snapped("max(cell.item_price) - min(cell.item_price)")} AS price_range
-FROM ({DENSE_PRICE_FEATURES}) AS cell
-WHERE date_block_num < 34
-GROUP BY item_id
-"""
+LATEST_ITEM_STATE = _item_state(DENSE_PRICE_FEATURES)
 
 BUILD_SCORING_FEATURES = f"""
 SELECT pair_id, shop_id, item_id, date_block_num, item_name, item_category_id, item_category_name,
@@ -159,3 +163,35 @@ SELECT *,
            AS pair_seen
 FROM (SELECT pair_id, {MERGED_SHOP} AS shop_id, item_id FROM scoring_pairs) AS wanted
 """
+
+_REPLAYED = """
+item_cnt_month_lag_1, item_cnt_month_lag_2, item_cnt_month_lag_3, item_cnt_month_lag_12,
+rolling_median_3, rolling_median_6, item_avg_sales_month_lag1, shop_item_avg_lag1,
+log_item_cnt_month_lag_1, item_price, price_increasing, item_min_price, item_max_price, price_range
+"""
+
+TRAINING_SCORING_SKEW = f"""
+{_WITH_GRID},
+prices AS MATERIALIZED ({_PRICES}),
+trained AS MATERIALIZED (FROM ({_HISTORY}) JOIN prices USING ({_KEY}) WHERE date_block_num = 33),
+scoring_pairs AS (SELECT 0 AS pair_id, shop_id, item_id FROM trained),
+scored AS MATERIALIZED (
+    SELECT * REPLACE (coalesce(price_increasing, 0) AS price_increasing), {_LOG_LAG},
+           item_cnt_month_lag_1 AS item_avg_sales_month_lag1,
+           item_cnt_month_lag_1 AS shop_item_avg_lag1
+    FROM ({looked_up("FROM dense", (1, 2, 3, 12), (3, 6), period=33)})
+    LEFT JOIN ({_item_state("FROM prices", period=33)}) USING (item_id)
+)
+""" + " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS feature, count(*) AS rows_compared,
+           count(*) FILTER (gap >= 1e-6 OR one_null) AS rows_differing,
+           avg(gap) FILTER (gap >= 1e-6) AS mean_gap, max(gap) FILTER (gap >= 1e-6) AS max_gap
+    FROM (
+        SELECT abs(trained.{name} - scored.{name})::DOUBLE AS gap,
+               (trained.{name} IS NULL) <> (scored.{name} IS NULL) AS one_null
+        FROM trained JOIN scored USING (shop_id, item_id)
+    )
+    """
+    for name in map(str.strip, _REPLAYED.split(","))
+)

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.columns import BLOCK, PAIR
+from shelfcast.config import FORECAST_BLOCK
 from shelfcast.functions.calendar import MONTHS_PER_YEAR
 from shelfcast.plans import demand, forecast
 from shelfcast.queries.cleaning import monthly_sales
+from shelfcast.queries.dense import saved_history
 from shelfcast.sources.tables import Tables
 from shelfcast.sources.workspace import job_folder, materialize
 
@@ -40,12 +42,17 @@ def forecast_holdout(
 
 
 def forecast_submission(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    period: int = FORECAST_BLOCK,
+    dense_dir: str | None = None,
 ) -> DataFrame:
     """Train on the dense features and write next month's forecast for every requested pair."""
     tables = Tables(spark, data_dir)
     folder = job_folder(spark, "submission", output_dir)
-    return demand.run_submission(tables.sales, tables.scoring_pairs, folder)
+    history = saved_history(tables, dense_dir, folder)
+    return demand.run_submission(history, tables.scoring_pairs, tables.dimensions, folder, period)
 
 
 def _lag_forecast(

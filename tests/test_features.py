@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast import CleaningConfig, FeatureConfig
+from shelfcast import FeatureConfig
 from shelfcast.columns import BLOCK, PANEL_KEY, lag_name, median_name
 from shelfcast.config import COMPACT_IDS
 from shelfcast.operators import axes, dense_grid, scoring, windows
@@ -17,7 +19,6 @@ from shelfcast.operators.pair_series import (
     add_price_change,
     pack_pairs,
 )
-from shelfcast.plans import dense_features
 from shelfcast.plans.cleaning import repair_sales
 from shelfcast.plans.features import build_features
 from shelfcast.sources.workspace import materialize
@@ -100,8 +101,34 @@ def test_very_many_shops_and_months_give_the_same_grids(monthly, monkeypatch):
     assert_same_rows(DenseGrid.over(monthly).features(LAGS, WINDOWS), dense)
     columns = [*PANEL_KEY, "item_cnt_month"]
     assert_same_rows(pack_pairs(monthly).rows(30).select(*columns), active.select(*columns))
-    monkeypatch.setattr(dense_grid, "MAX_PACKED_CELLS", 3)
-    assert_same_rows(DenseGrid.over(monthly).features(LAGS, WINDOWS), dense)
+
+
+@pytest.mark.parametrize("months", [2, 3, 99])
+def test_dense_features_equal_those_of_the_window_operators(monthly, months):
+    grid = DenseGrid.over(monthly.where(F.col(BLOCK).between(1, months)))
+    by_windows = (
+        grid.cells()
+        .transform(windows.add_lags, lags=LAGS, fill=0.0)
+        .transform(windows.rolling_median_partial, windows=WINDOWS)
+        .transform(windows.pair_median_lag)
+        .transform(windows.item_month_median_lag)
+    )
+    assert_same_rows(grid.features(LAGS, WINDOWS).select(*by_windows.columns), by_windows)
+
+
+def test_fills_and_medians_skip_nan_like_null(table):
+    values = [math.nan, 5.0, math.nan, 7.0, 1.0, None]
+    rows = [(1, 1, block, value) for block, value in enumerate(values)] + [(1, 2, 9, None)]
+    panel = table(f"shop_id int, item_id int, {BLOCK} int, item_cnt_month double", *rows)
+
+    def series(result, column="item_cnt_month"):
+        return [value for _, value in rows_of(result, BLOCK, column)]
+
+    gaps = (panel, ["item_id"], "item_cnt_month", [BLOCK])
+    assert series(windows.forward_fill(*gaps)) == [None, 5, 5, 7, 1, 1, None]
+    assert series(windows.backward_fill(*gaps)) == [5, 5, 7, 7, 1, None, None]
+    assert series(windows.rolling_median_partial(panel), median_name(3)) == [0, 0, 5, 5, 6, 4, 0]
+    assert series(windows.rolling_median(panel, windows=[2]), median_name(2)) == [0] * 5 + [4, 0]
 
 
 @pytest.mark.parametrize("period", [-5, 0, 18, 1000])
@@ -113,40 +140,9 @@ def test_price_points_stand_in_for_all_cells(monthly, period):
     )
 
 
-def test_scoring_features_by_hand(table, daily, dimensions):
-    panel = dense_features.build_dense_features(daily, dimensions)
-    schema = "shop_id bigint, item_id bigint, note string"
-    pairs = table(schema, (57, 1, "known"), (9, 1, "new shop"), (57, 2, "new item"))
-    scored = dense_features.build_scoring_features(pairs, panel, dimensions, period=5)
-    history = [lag_name(1), lag_name(2), lag_name(3), median_name(3)]
-    prices = ["item_price", "item_min_price", "item_max_price", "price_increasing"]
-    assert rows_of(scored, "note", *history, *prices, "season") == [
-        ("known", 1, 0, 5, 3, 90, 90, 180, 0, "Лето"),
-        ("new item", 0, 0, 0, 0, None, None, None, 0, "Лето"),
-        ("new shop", 0, 0, 0, 0, 90, 90, 180, 0, "Лето"),
-    ]
-
-
 def test_scoring_history_equals_training_history_where_no_month_is_missing(monthly):
     config = FeatureConfig()
     panel = materialize(DenseGrid.over(monthly).features(config.lags, config.windows), "panel")
     trained = panel.where(F.col(BLOCK) == 15)
     scored = scoring.history_at_period(trained.select("shop_id", "item_id"), panel, 15)
     assert_same_rows(scored, trained.select(*scored.columns))
-
-
-def test_the_dense_job_resumes_only_from_a_complete_matching_checkpoint(awkward, tmp_path):
-    def run(**settings):
-        job = dense_features.run_dense_features
-        rows = rows_of(job(awkward.sales, awkward.dimensions, tmp_path, **settings))
-        return rows, set((tmp_path / "history").glob("part-*"))
-
-    rows, files = run()
-    assert run() == (rows, files)
-
-    (tmp_path / "history" / "_COMPLETE").unlink()
-    min(files).unlink()
-    rebuilt_rows, rebuilt_files = run()
-    assert rebuilt_rows == rows and not rebuilt_files & files
-
-    assert run(cleaning=CleaningConfig(price_cap=100))[0] != rows

@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.columns import BLOCK, PANEL_KEY
+from shelfcast.columns import BLOCK, PANEL_KEY, lag_name
 from shelfcast.config import TWIN_SHOPS
 from shelfcast.operators.aggregates import monthly_sales
-from shelfcast.operators.statistics import LinearModel, fit_least_squares
+from shelfcast.operators.statistics import LinearModel, fit_least_squares, fit_robust
 from shelfcast.plans import demand
 from shelfcast.plans.cleaning import clean_sales
+from shelfcast.plans.dense_features import build_scoring_features
 from shelfcast.queries import features_sql, forecasts
-from shelfcast.queries.dense import repaired_grid
+from shelfcast.queries.dense import saved_history
+from shelfcast.session import run_together
 from shelfcast.sources.csv_files import scan_csv
 from shelfcast.sources.tables import Tables
 from shelfcast.sources.workspace import materialize
-from tests.comparison import assert_matches_sql, connect, rows_of
+from tests.comparison import assert_matches_sql, assert_same_rows, connect, rows_of
 
 LAGS = (1, 2, 3, 12)
 
@@ -110,15 +114,41 @@ def test_a_prediction_ignores_its_own_and_later_months(monthly, tmp_path):
     assert predictions(changed.repartition(5)) == predictions(monthly)
 
 
-def test_the_submission_model_beats_the_naive_forecast_on_raw_sales(spark, sample_dir, tmp_path):
+@pytest.fixture(scope="module")
+def sample(spark, sample_dir):
     tables = Tables(spark, sample_dir)
-    held_out = repaired_grid(tables).features([1], []).where(F.col(BLOCK) == 33)
-    pairs = held_out.selectExpr(
-        "shop_id", "item_id", "item_cnt_month AS actual", "item_cnt_month_lag_1 AS naive"
-    )
-    tested = demand.run_submission(tables.sales, pairs, tmp_path, period=33).toPandas()
-    error = rmse(tested.predicted - tested.actual)
-    assert error < min(tested.actual.std(ddof=0), rmse(tested.naive - tested.actual))
+    return tables, saved_history(tables)
+
+
+def test_the_submission_model_beats_last_month_over_six_months_of_unclipped_sales(sample):
+    tables, history = sample
+
+    def held_out(period):
+        cells = history.cells.where(F.col(BLOCK) == period)
+        pairs = cells.selectExpr("shop_id", "item_id", "item_cnt_month AS actual")
+        model = demand.fit_dense_model(history, period)
+        scored = demand.score_pairs(model, pairs, history, tables.dimensions, period)
+        return scored.select("actual", "predicted", lag_name(1)).collect()
+
+    months = run_together(tables.spark, *(partial(held_out, period) for period in range(28, 34)))
+    actual, predicted, naive = np.concatenate(months).T
+    assert rmse(predicted - actual) < min(actual.std(), rmse(naive - actual))
+
+
+def test_the_submission_scores_the_scoring_features(sample, tmp_path):
+    tables, history = sample
+    pairs = tables.scoring_pairs.where(~F.col("shop_id").isin(*TWIN_SHOPS))
+    demand.run_submission(history, pairs, tables.dimensions, tmp_path)
+    expected = build_scoring_features(pairs, history, tables.dimensions).drop("pair_id")
+    assert_same_rows(tables.spark.read.parquet(f"{tmp_path}/scored")[expected.columns], expected)
+
+
+def test_wild_targets_and_features_barely_move_the_robust_fit(table):
+    rows = [(float(x), 2.0 * x + 1) for x in range(50)] * 10 + [(3.0, 1e6), (1e6, 0.0)]
+    points = table("x double, y double", *rows)
+    assert fit_least_squares(points, ["x"], "y").intercept > 1000
+    model = fit_robust(points, ["x"], "y", 1 + F.col("x"), F.lit(1))
+    assert [model.intercept, model.weights["x"]] == pytest.approx([1, 2], abs=0.1)
 
 
 def test_the_submission_has_one_usable_forecast_per_requested_pair(spark, awkward, tmp_path):
