@@ -51,7 +51,7 @@ def plan_mix(
     Sources share the budget by weight. No target exceeds ``max_epochs`` times its source's size;
     the excess is shared among the others by weight. What a source gives lies within half a document
     of its target. The outcome depends on the seed and the rows, not on their order or partitioning.
-    No task sorts a whole source.
+    No task sorts a whole source; only one row per source is brought together to set the targets.
 
     The null source is a source like any other. A null or negative size counts as 0 and a null
     quality as 1; documents with a quality of 0, less, or NaN come last. Rows with the same or a

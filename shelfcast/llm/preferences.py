@@ -86,7 +86,8 @@ def pair_conversations(
 
     Gives the id and the arrays ``chosen`` and ``rejected``; other columns are left behind. Turns
     are in order of ``turn``, nulls last, and ties in order of role and text. A repeated row counts
-    once, rows with a null id belong to no conversation, and a missing side is empty.
+    once, rows with a null id belong to no conversation, and a missing side is empty. A
+    conversation is one training example, and must fit one row like any single text.
     """
 
     def tagged(turns: DataFrame, side: str) -> DataFrame:

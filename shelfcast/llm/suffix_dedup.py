@@ -103,7 +103,7 @@ def remove_repeats(
     repeats = (
         reduce(DataFrame.union, found)
         .groupBy("doc", "checksum")
-        .agg(F.collect_list(F.array("start", "end")).alias("spans"))
+        .agg(F.collect_set(F.array("start", "end")).alias("spans"))
         .select(F.struct("*").alias(name))
     )
     same_text = (doc == F.col(name)["doc"]) & (checksum == F.col(name)["checksum"])
