@@ -42,7 +42,7 @@ def history_at_period(
     A lag is 0 where the panel has no such row. A median skips those blocks and is 0 without any
     value. In ``zero_blocks`` an absent row counts as 0 units instead.
     """
-    blocks = _blocks_looked_up(period, lags, windows)
+    blocks = blocks_looked_up(period, lags, windows)
     held = {block: f"_units_{period - block}" for block in blocks}
     block_column, units, zero = F.col(BLOCK), F.col(MONTH_UNITS), F.lit(0.0)
     recent = (
@@ -76,7 +76,7 @@ def history_from_sold_months(
 
     Only the blocks that are looked up are read.
     """
-    looked_up = F.col(BLOCK).isin(_blocks_looked_up(period, lags, windows))
+    looked_up = F.col(BLOCK).isin(blocks_looked_up(period, lags, windows))
     recent = materialize(monthly.where(looked_up).select(*PANEL_KEY, MONTH_UNITS), "recent-months")
     observed = {block for (block,) in distinct_values(recent, [BLOCK]).collect()}
     return history_at_period(pairs, recent, period, lags, windows, observed)
@@ -125,6 +125,7 @@ def latest_item_state(panel: DataFrame, period: int = FORECAST_BLOCK) -> DataFra
     )
 
 
-def _blocks_looked_up(period: int, lags: Sequence[int], windows: Sequence[int]) -> list[int]:
+def blocks_looked_up(period: int, lags: Sequence[int], windows: Sequence[int]) -> list[int]:
+    """The blocks that the lags and trailing medians of ``period`` reach."""
     offsets = {*lags, *range(1, max(windows, default=0) + 1)}
     return sorted(period - offset for offset in offsets)

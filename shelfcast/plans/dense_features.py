@@ -16,11 +16,14 @@ from shelfcast.columns import (
     ITEM_AVERAGE,
     LABELS,
     LOG_LAG,
+    MAX_PRICE,
+    MIN_PRICE,
     MONTH_UNITS,
     PAIR,
     PAIR_AVERAGE,
     PRICE,
     PRICE_EXTENT,
+    PRICE_RANGE,
     PRICE_RISE,
     SHOP,
     SHOP_ATTRIBUTES,
@@ -45,7 +48,7 @@ from shelfcast.sources.sinks import checkpoint_table, read_saved_table, write_pa
 from shelfcast.sources.tables import Dimensions
 from shelfcast.sources.workspace import materialize
 
-HISTORY_TABLE = "history"
+HISTORY = "history"
 TRAINING_TABLE = "dense_features"
 
 
@@ -75,27 +78,39 @@ class DenseHistory:
 
     @classmethod
     def save(
-        cls, daily: DataFrame, folder: str, config: FeatureConfig = FeatureConfig()
+        cls,
+        daily: DataFrame,
+        folder: str,
+        config: FeatureConfig = FeatureConfig(),
+        only_for_period: int | None = None,
     ) -> DenseHistory:
         """Write the ``history`` of repaired daily sales, unless the folder has it already.
 
-        It is reused only for the same settings and the same query over unchanged files.
+        It is reused only for the same settings and the same query over unchanged files. With
+        ``only_for_period``, just that block and those that scoring it looks up are generated.
         """
-        checkpoint_table(
-            daily.sparkSession,
-            f"{folder}/{HISTORY_TABLE}",
-            lambda: dense_history(grid_of(daily), config),
-            fingerprint=f"{config} {input_fingerprint(daily)}",
-            partition_by=[BLOCK],
-        )
+
+        def build() -> DataFrame:
+            grid = grid_of(daily)
+            cells = dense_history(grid, config).drop(LOG_LAG, PRICE_RANGE)
+            if only_for_period is None:
+                return cells
+            earlier = grid.monthly.where(F.col(BLOCK) < only_for_period)
+            blocks = scoring.blocks_looked_up(only_for_period, (0, *config.lags), config.windows)
+            return cells.where(F.col(BLOCK).isin(*blocks, *earlier.agg(F.max(BLOCK)).first()))
+
+        fingerprint = f"{config} {only_for_period} {input_fingerprint(daily)}"
+        checkpoint_table(daily.sparkSession, f"{folder}/{HISTORY}", build, fingerprint, [BLOCK])
         return cls.read(daily.sparkSession, folder)
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> DenseHistory:
         """Open a saved history. Raises ``FileNotFoundError`` if it is missing or incomplete."""
-        path, prefix = f"{folder}/{HISTORY_TABLE}", f"{BLOCK}="
+        path, prefix = f"{folder}/{HISTORY}", f"{BLOCK}="
+        cells = attributes.add_log1p(read_saved_table(spark, path), lag_name(1))
+        cells = cells.withColumns(price_extent_columns(F.col(MIN_PRICE), F.col(MAX_PRICE)))
         partitions = [name for name in Location(spark, path).names() if name.startswith(prefix)]
-        return cls(read_saved_table(spark, path), [int(n.removeprefix(prefix)) for n in partitions])
+        return cls(cells, [int(name.removeprefix(prefix)) for name in partitions])
 
     def item_state(self, period: int) -> DataFrame:
         """``latest_item_state`` of the cells, read from the last block before ``period`` alone."""

@@ -37,7 +37,7 @@ def build_scoring_features(
 ) -> DataFrame:
     """Build the features of the month to predict from the saved dense history."""
     tables = Tables(spark, data_dir)
-    history = saved_history(tables, dense_dir, output_dir)
+    history = saved_history(tables, dense_dir, output_dir, period)
     return dense_features.build_scoring_features(
         tables.scoring_pairs, history, tables.dimensions, period
     )
@@ -50,7 +50,7 @@ def training_scoring_skew(
     dense_dir: str | None = None,
 ) -> DataFrame:
     """Score the last month of history again, and tell which features differ from training."""
-    history = saved_history(Tables(spark, data_dir), dense_dir)
+    history = saved_history(Tables(spark, data_dir), dense_dir, period=period)
     return dense_features.training_scoring_skew(history, period)
 
 
@@ -100,10 +100,17 @@ def repaired_grid(tables: Tables) -> grids.DenseGrid:
 
 
 def saved_history(
-    tables: Tables, dense_dir: str | None = None, output_dir: str | None = None
+    tables: Tables,
+    dense_dir: str | None = None,
+    output_dir: str | None = None,
+    period: int | None = None,
 ) -> DenseHistory:
-    """The history that ``build_dense_features`` left in ``dense_dir``, or else a new one."""
+    """The history that ``build_dense_features`` left in ``dense_dir``, or else a new one.
+
+    Unless it is kept in an ``output_dir``, one made to score ``period`` has only those blocks.
+    """
     if dense_dir:
         return DenseHistory.read(tables.spark, dense_dir)
     folder = job_folder(tables.spark, "dense-features", output_dir)
-    return DenseHistory.save(repair_sales(tables.sales), folder)
+    only_for_period = None if output_dir else period
+    return DenseHistory.save(repair_sales(tables.sales), folder, only_for_period=only_for_period)
