@@ -16,10 +16,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.expressions import text_or_empty, unpack
+from shelfcast.llm.expressions import decodable_text, unpack
 from shelfcast.llm.latent_space import Vocabulary, fit_latent_space, in_rows, sum_vectors
 from shelfcast.llm.runtime import annotate_texts
 from shelfcast.llm.words import offsets, places
+from shelfcast.operators.joins import union_batches
+from shelfcast.sources.workspace import materialize
 
 _COSINES_AT_ONCE = 1 << 18
 
@@ -92,32 +94,26 @@ def find_leaks(
     """Add ``leaks``, the items found in each text with the best first, and ``contaminated``.
 
     Each leak gives ``lcs_share``, ``answer_found``, ``cosine`` and ``item_id``. Case, punctuation
-    and spacing are ignored. The texts are never shuffled.
+    and spacing are ignored. For a benchmark of one block, the texts are never shuffled.
 
     Null and empty texts are clean, and long ones are searched from end to end. Items without words
     match nothing, repeated items count once, and repeated documents get the same result. Without
     items all is clean, and an empty table stays empty. Columns named like the results are replaced.
     """
     answer = F.col(answer_col).cast("string") if answer_col else F.lit("")
-    items = benchmark.select(item_id_col, text_or_empty(item_text_col), text_or_empty(answer))
+    items = benchmark.select(item_id_col, decodable_text(item_text_col), decodable_text(answer))
     items = items.toDF("id", "text", "answer").distinct()
     size = items.agg(F.sum(F.octet_length(F.concat("text", "answer")) + 16)).first()[0]
-    blocks = math.ceil((size or 0) / settings.block_bytes)
-
-    id_type = items.schema["id"].dataType.simpleString()
-    kind = f"array<struct<lcs_share:double,answer_found:boolean,cosine:double,item_id:{id_type}>>"
-    texts = docs.select(text_or_empty(text_col).alias("text"), F.struct("*").alias("row"))
-    searched = texts.withColumn("leaks", F.array().cast(kind))
-    for block in range(blocks):
-        chosen = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(blocks)) == block)
-        search = _Search(chosen.orderBy(items.columns).collect(), texts.select("text"), settings)
-        shared = docs.sparkSession.sparkContext.broadcast(search)
-        searched = annotate_texts(
-            searched,
-            F.col("text"),
-            lambda chunk, shared=shared: zip(shared.value.leaks(chunk)),
-            f"found {kind}",
-        ).withColumn("leaks", F.concat("leaks", "found"))
+    count = math.ceil((size or 1) / settings.block_bytes)
+    block = F.pmod(F.xxhash64(*items.columns), F.lit(count))
+    first, *others = (items.where(block == number) for number in range(count))
+
+    texts = docs.select(decodable_text(text_col).alias("text"), F.struct("*").alias("row"))
+    searched = _with_leaks(texts, first, settings)
+    if others:
+        further = _leaks_by_digest(texts.select("text"), others, settings)
+        searched = searched.join(further, F.sha2("text", 256) == F.col("digest"), "left")
+        searched = searched.withColumn("leaks", F.concat("leaks", F.coalesce("further", F.array())))
     return unpack(
         searched,
         (F.size("leaks") > 0).alias("contaminated"),
@@ -139,6 +135,30 @@ def drop_contaminated(
     return searched.where(~F.col("contaminated")).select("document.*")
 
 
+def _with_leaks(texts: DataFrame, items: DataFrame, settings: LeakSettings) -> DataFrame:
+    search = _Search(items.orderBy(items.columns).collect(), texts.select("text"), settings)
+    shared = texts.sparkSession.sparkContext.broadcast(search)
+    id_type = items.schema["id"].dataType.simpleString()
+    leak = f"struct<lcs_share: double, answer_found: boolean, cosine: double, item_id: {id_type}>"
+    return annotate_texts(
+        texts, F.col("text"), lambda chunk: zip(shared.value.leaks(chunk)), f"leaks array<{leak}>"
+    )
+
+
+def _leaks_by_digest(
+    texts: DataFrame, blocks: Sequence[DataFrame], settings: LeakSettings
+) -> DataFrame:
+    """Search for one block of items after the other, and store only what was found."""
+
+    def search(items: DataFrame) -> DataFrame:
+        found = _with_leaks(texts, items, settings).where(F.size("leaks") > 0)
+        once = found.groupBy(F.sha2("text", 256).alias("digest")).agg(F.max("leaks").alias("leaks"))
+        return materialize(once, "block-leaks")
+
+    further = F.flatten(F.collect_list("leaks")).alias("further")
+    return materialize(union_batches(map(search, blocks)).groupBy("digest").agg(further), "leaks")
+
+
 def term_positions(terms: Sequence[int]) -> dict[int, int]:
     """For each term of a sequence, the bit set of the positions at which it stands."""
     positions: dict[int, int] = {}

@@ -40,6 +40,11 @@ def text_or_empty(column: str | Column) -> Column:
     return F.coalesce(column, F.lit(""))
 
 
+def decodable_text(column: str | Column) -> Column:
+    """Null as the empty text, and the replacement character for bytes that are not UTF-8."""
+    return F.make_valid_utf8(text_or_empty(column))
+
+
 def spare_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that no column of ``rows`` has."""
     taken = {column.lower() for column in rows.columns}

@@ -19,7 +19,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.llm.expressions import text_or_empty, unpack, url_host
+from shelfcast.llm.expressions import decodable_text, unpack, url_host
 from shelfcast.llm.html_tokens import (
     ARTICLE,
     CLOSES,
@@ -65,7 +65,7 @@ def deduce_templates(
     """
     if not 0 < min_share <= 1:
         raise ValueError("min_share must be above 0 and at most 1")
-    hosted = pages.select(url_host(url_col).alias("host"), text_or_empty(html_col).alias("html"))
+    hosted = pages.select(url_host(url_col).alias("host"), decodable_text(html_col).alias("html"))
     outlines = annotate_rows(hosted.where(F.col("host") != ""), [F.col("html")], _outline, _OUTLINE)
     outlines = outlines.withColumn("page", F.xxhash64("html")).drop("html")
     outlines = materialize(outlines, "outlines")
@@ -124,7 +124,7 @@ def extract_main_text(
     )
     rows = pages.select(F.struct("*").alias("row"), url_host(url_col).alias("host"))
     rows = rows.join(materialize(by_host, "templates"), "host", "left")
-    inputs = [text_or_empty(F.col("row")[html_col]), F.col("classes"), F.col("main_roles")]
+    inputs = [decodable_text(F.col("row")[html_col]), F.col("classes"), F.col("main_roles")]
     return unpack(annotate_rows(rows, inputs, _extract, _EXTRACTED), "text", "slots")
 
 

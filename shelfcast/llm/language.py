@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.expressions import text_or_empty
+from shelfcast.llm.expressions import decodable_text
 from shelfcast.llm.runtime import annotate_texts, sum_over_rows, text_chunks
 from shelfcast.llm.words import DIGITS, ODD_MULTIPLIER, SCRIPTS, Words, offsets, places, split_words
 
@@ -57,8 +57,9 @@ def train_language_model(
     Rows with a null text or label are left out, and repeated rows count each time. More than
     ``MAX_LANGUAGES`` different labels are refused, which bounds the size of the model.
     """
-    examples = labelled.select(text_col, F.col(lang_col).cast("string")).toDF("text", "lang")
-    labels = examples.select("lang").dropna().distinct().limit(MAX_LANGUAGES + 1).collect()
+    examples = labelled.select(decodable_text(text_col), F.col(lang_col).cast("string"))
+    examples = examples.toDF("text", "lang").dropna(subset="lang")
+    labels = examples.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect()
     languages = sorted(row.lang for row in labels)
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"{lang_col} holds more than {MAX_LANGUAGES} different labels")
@@ -69,7 +70,7 @@ def train_language_model(
             for _, texts in text_chunks(batch["text"].filter(written_in == language)):
                 total[languages.index(language)] += _count_features(_lettered_words(texts))
 
-    counts = sum_over_rows(examples.dropna(), count, (len(languages), len(SCRIPTS) + _GRAM_BUCKETS))
+    counts = sum_over_rows(examples, count, (len(languages), len(SCRIPTS) + _GRAM_BUCKETS))
     order = np.argsort(-counts[:, : len(SCRIPTS)].sum(axis=1), kind="stable")
     scripts, grams = (
         part / part.sum(axis=0).clip(1) for part in np.split(counts[order].T, [len(SCRIPTS)])
@@ -102,7 +103,7 @@ def identify_languages(
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return annotate_texts(
         docs,
-        text_or_empty(text_col),
+        decodable_text(text_col),
         lambda texts: _label_texts(texts, shared.value, switch_penalty),
         _RESULT,
     )

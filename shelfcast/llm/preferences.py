@@ -14,7 +14,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.expressions import equal_prefix, spare_name, text_or_empty
+from shelfcast.llm.expressions import decodable_text, equal_prefix, spare_name
 from shelfcast.llm.runtime import annotate_rows
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -147,6 +147,6 @@ def _encode_text(text: str, tokenizer: tiktoken.Encoding) -> Iterator[int]:
 def _without_nulls(side: str) -> Column:
     def filled(turn: Column) -> Column:
         role = F.coalesce(turn["role"], F.lit(UNKNOWN_ROLE))
-        return F.struct(role.alias("role"), text_or_empty(turn["text"]).alias("text"))
+        return F.struct(role.alias("role"), decodable_text(turn["text"]).alias("text"))
 
     return F.coalesce(F.transform(side, filled), F.array())

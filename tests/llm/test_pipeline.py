@@ -55,3 +55,11 @@ def test_the_whole_run_gives_a_clean_mix_in_even_shards(spark, sample_dir, sampl
     assert not any(item["text"] in t for item in sample_rows("benchmark") for t in texts.values())
     assert max(Counter(row.doc_id for row in rows).values()) == 2
     assert len(rows) == pytest.approx(1.5 * len(texts), rel=0.2)
+
+
+def test_bytes_that_are_not_utf8_stop_no_stage_and_stay_as_they_are(spark, table, sample_dir):
+    # A text that is corrupted on purpose.
+    content = prose(50, 1).encode() + b" \xff\xc3 end"
+    docs = table(SCHEMA.replace("text string", "text binary"), (1, content, "xx", "a", 0))
+    *_, sharded = outputs(spark, docs.withColumn("text", F.col("text").cast("string")), sample_dir)
+    assert sharded.select(F.col("text").cast("binary")).first()[0] == content
