@@ -2,7 +2,7 @@
 
 Tokens that a template writes together occur equally often on every page of its host. So frequent
 tokens are grouped into equivalence classes by their vectors of occurrence counts. A class is valid
-if its tokens always come in one order and each of its occurrences lies within one gap of the class
+if its tokens keep to one order and each of its occurrences lies within one gap of the class
 around it. The valid classes, nested like that, are the template, and the text in their gaps fills
 its slots. See Arasu and Garcia-Molina, "Extracting Structured Data from Web Pages" (2003).
 
@@ -16,7 +16,7 @@ from collections.abc import Container, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.expressions import decodable_text, unpack, url_host
@@ -49,6 +49,7 @@ def deduce_templates(
     *,
     min_pages: int = 5,
     min_share: float = 0.2,
+    min_agreement: float = 0.95,
     url_col: str = "url",
     html_col: str = "html",
 ) -> DataFrame:
@@ -62,6 +63,8 @@ def deduce_templates(
         min_pages: On how many pages of its host a token must occur to count as frequent.
         min_share: On what share of them. This keeps a template within ``1 / min_share`` times the
             size of an average page.
+        min_agreement: On what share of its pages a class must be nested and in one and the same
+            order, so that a few broken pages do not cost a large host its template.
     """
     if not 0 < min_share <= 1:
         raise ValueError("min_share must be above 0 and at most 1")
@@ -73,25 +76,7 @@ def deduce_templates(
 
     inputs = [F.col(name) for name in ("roles", "flags", "prose", "classes")]
     sighted = annotate_rows(outlines.join(classes, "host"), inputs, _sight_classes, _SIGHTINGS)
-    sightings = sighted.select("host", "main", F.inline("sightings"))
-    vote = F.when(F.array_contains("roles", F.col("main")), F.col("main"))
-    # All of a class's sightings agree exactly if its least and its greatest shape are the same.
-    shape = F.struct("valid", "roles", "parent")
-    votes = sightings.groupBy("host", "class", vote.alias("vote")).agg(
-        F.min(shape).alias("least"), F.max(shape).alias("greatest"), F.count("*").alias("pages")
-    )
-    elected = 2 * F.col("pages") > F.sum("pages").over(Window.partitionBy("host", "class"))
-    return (
-        votes.withColumn("elected", F.when(elected, F.col("vote")))
-        .groupBy("host", "class")
-        .agg(
-            F.min("least").alias("shape"),
-            F.max("greatest").alias("greatest"),
-            F.collect_list("elected").alias("main_roles"),
-        )
-        .where(F.col("shape.valid") & (F.col("shape.roles") == F.col("greatest.roles")))
-        .select("host", "shape.roles", "shape.parent", "main_roles")
-    )
+    return _valid_classes(sighted.select("host", "main", F.inline("sightings")), min_agreement)
 
 
 def extract_main_text(
@@ -157,6 +142,25 @@ def _equivalence_classes(outlines: DataFrame, min_pages: int, min_share: float)
     )
 
 
+def _valid_classes(sightings: DataFrame, min_agreement: float) -> DataFrame:
+    """The classes that nearly always show in one valid order, with their pages' votes counted."""
+    shape = ["host", "class", "valid", "roles"]
+    vote = F.when(F.array_contains("roles", F.col("main")), F.col("main")).alias("vote")
+    pages, parent = F.sum("pages").alias("pages"), F.min("parent").alias("parent")
+    usual = (
+        sightings.groupBy(*shape, vote)
+        .agg(F.count("*").alias("pages"), parent)
+        .groupBy(shape)
+        .agg(pages, parent, F.collect_list(F.struct("vote", "pages")).alias("votes"))
+        .groupBy("host", "class")
+        .agg(pages, F.max(F.struct("pages", "valid", "roles", "parent", "votes")).alias("usual"))
+        .where(F.col("usual.valid") & (F.col("usual.pages") >= min_agreement * F.col("pages")))
+    )
+    elected = F.filter("usual.votes", lambda votes: 2 * votes["pages"] > F.col("pages"))
+    main_roles = F.array_compact(elected["vote"]).alias("main_roles")
+    return usual.select("host", "usual.roles", "usual.parent", main_roles)
+
+
 @dataclass
 class _Sighting:
     """How one class shows on one page."""

@@ -84,6 +84,12 @@ def test_a_class_in_changing_order_is_no_part_of_the_template(pages):
     assert [len(row.roles) for row in deduce_templates(pages(*rows)).collect()] == [2]
 
 
+def test_one_page_in_another_order_does_not_spoil_a_class(pages):
+    rows = [("x://a", f"<h2>Left</h2><h3>Right</h3>text {n}") for n in range(40)]
+    rows = pages(*rows, ("x://a", "<h3>Right</h3><h2>Left</h2>text 40"))
+    assert texts(rows) == [f"text {n}" for n in range(41)]
+
+
 def test_an_article_that_a_host_repeats_is_kept(pages):
     article = f"<nav>Menu</nav><article><h1>Same</h1><p>{prose(30, 1)}</p></article>"
     assert texts(pages(*[("x://a", article)] * 9)) == [f"Same {prose(30, 1)}"] * 9
