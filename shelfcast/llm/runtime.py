@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import math
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
@@ -24,6 +25,7 @@ from shelfcast.sources.workspace import scratch_folder
 CHUNK_BYTES = 1 << 20
 
 _ARCHIVE = "shelfcast-workers.zip"
+_SHIPPING = threading.Lock()
 _ROW_OVERHEAD_BYTES = 32
 _ROWS_AT_ONCE = 256
 _SLICE_VALUES = 1 << 13
@@ -37,15 +39,19 @@ def ship_package(spark: SparkSession) -> None:
     """
     root = Path(__file__).parents[1]
     context = spark.sparkContext
-    if not root.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):
-        return
+    with _SHIPPING:
+        if root.is_dir() and not any(name.endswith(_ARCHIVE) for name in context.listFiles):
+            target = Location(spark, scratch_folder(spark, "code")) / _ARCHIVE
+            target.create_bytes(_zipped_sources(root))
+            context.addPyFile(target.path)
+
+
+def _zipped_sources(root: Path) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
         for file in root.rglob("*.py"):
             archive.write(file, file.relative_to(root.parent))
-    target = Location(spark, scratch_folder(spark, "code")) / _ARCHIVE
-    target.create_bytes(content.getvalue())
-    context.addPyFile(target.path)
+    return content.getvalue()
 
 
 def text_chunks(texts: pa.Array) -> Iterator[tuple[np.ndarray, list]]:
