@@ -13,7 +13,12 @@ from shelfcast.cli import main
 from shelfcast.columns import BLOCK, lag_name, median_name
 from shelfcast.operators.scoring import latest_item_state
 from shelfcast.plans.cleaning import repair_sales
-from shelfcast.plans.dense_features import DenseHistory, build_scoring_features, run_dense_features
+from shelfcast.plans.dense_features import (
+    DenseHistory,
+    build_dense_features,
+    build_scoring_features,
+    run_dense_features,
+)
 from shelfcast.queries import dense_sql
 from shelfcast.sources import tables
 from tests import made_up
@@ -25,6 +30,11 @@ def history(awkward, tmp_path_factory):
     return DenseHistory.save(repair_sales(awkward.sales), tmp_path_factory.mktemp("dense"))
 
 
+def test_the_training_table_can_be_built_without_saving_anything(awkward):
+    table = build_dense_features(repair_sales(awkward.sales), awkward.dimensions)
+    assert_matches_sql(table, dense_sql.BUILD_DENSE_FEATURES, awkward.folder)
+
+
 def test_scoring_features_by_hand(table, raw_sales, dimensions, tmp_path):
     sales = [(0, 57, 49_999.98, 2.0), (2, 57, 49_999.99, 5.0), (4, 57, 49_999.97, 1.0)]
     sales.append((5, 5, 1.0, 9.0))
