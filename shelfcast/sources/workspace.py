@@ -46,10 +46,10 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return Location(spark, shared_folder(spark)).create_temporary_folder(label).path
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
+def materialize(df: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Compute a table once, into a scratch folder, and read it back."""
     path = f"{scratch_folder(df.sparkSession, label)}/rows"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return read_parquet(df.sparkSession, path, schema=df.schema)
 
 
