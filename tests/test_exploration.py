@@ -13,6 +13,7 @@ from shelfcast.plans.quality import run_quality_report
 from shelfcast.plans.rollups import sales_measures
 from shelfcast.queries import exploration, exploration_sql, quality, quality_sql, steps
 from shelfcast.queries.cleaning_sql import CLEAN_SALES_KEEP_RETURNS, TYPED_SALES
+from shelfcast.sources.sinks import SUPERSEDED
 from tests.comparison import assert_matches_sql, connect, rows_of
 
 
@@ -107,7 +108,7 @@ def test_the_wide_matrix_holds_the_same_cells_as_the_long_one(awkward):
 def test_every_written_report_is_right_after_a_second_run(spark, awkward_dir, tmp_path):
     for _ in range(2):
         exploration.exploration_report(spark, awkward_dir, tmp_path)
-    assert {path.name for path in tmp_path.iterdir()} == set(exploration_sql.REPORTS)
+    assert {path.name for path in tmp_path.iterdir()} == {*exploration_sql.REPORTS, SUPERSEDED}
     for name, statement in exploration_sql.REPORTS.items():
         assert_matches_sql(spark.read.parquet(f"{tmp_path}/{name}"), statement, awkward_dir)
 
