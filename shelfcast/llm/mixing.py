@@ -76,7 +76,7 @@ def plan_mix(
         F.least(F.greatest(quality, F.lit(_LEAST_QUALITY)), F.lit(_MOST_QUALITY)).alias("quality"),
         F.monotonically_increasing_id().alias("serial"),
     )
-    rows = materialize(rows, "mix-input")
+    rows = materialize(rows, "mix-input", compression="zstd")
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
     sources = _with_targets(sizes, weights, budget, budget_ratio, max_epochs)
     keyed = _with_keys(rows, seed).join(materialize(sources, "mix-targets"), "source")

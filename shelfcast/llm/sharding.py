@@ -44,7 +44,7 @@ def shuffle_into_shards(
     """
     if shards < 1 or block_rows < 1:
         raise ValueError("shards and block_rows must be at least 1")
-    permuted = materialize(_permute_locally(rows, seed), "permuted")
+    permuted = materialize(_permute_locally(rows, seed), "permuted", compression="zstd")
     sizes = permuted.groupBy("origin").agg(F.count("*").alias("rows"))
     origins, total = sizes.agg(F.count("*"), F.coalesce(F.sum("rows"), F.lit(0))).first()
     blocks = max(1, math.ceil(total / shards / block_rows))
