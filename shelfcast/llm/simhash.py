@@ -83,11 +83,13 @@ def drop_near_duplicates(
     The row with the lowest id stays, null ids coming last. Of repeated rows, one stays.
     """
     _, groups = _find_groups(docs, shingle_words, max_distance, id_col, text_col, index_size)
-    firsts = groups.groupBy("root").agg(F.min("first").alias("identity"))
-    rows = docs.select(_identity(id_col, text_col), F.struct("*").alias("row"))
-    copy = F.row_number().over(Window.partitionBy("identity").orderBy("identity"))
+    # As text the key has one type on both sides, so the window and the join share one shuffle.
+    firsts = groups.groupBy("root").agg(F.to_json(F.min("first")).alias("key"))
+    key = F.to_json(_identity(id_col, text_col))
+    rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
+    copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
     single = rows.withColumn("copy", copy).where(F.col("copy") == 1)
-    return single.join(firsts, "identity", "left_semi").select("row.*")
+    return single.join(firsts, "key", "left_semi").select("row.*")
 
 
 def _identity(id_col: str, text_col: str) -> Column:
