@@ -31,6 +31,7 @@ _MIN_SCRIPT_SHARE = 0.01
 # No single word counts against a language by more than this, so that a name opens no span.
 _MAX_WORD_EVIDENCE = 8.0
 _RULED_OUT = -1e4
+_PIECE_WORDS = 64
 _RESULT = "lang_pred string, score double, spans array<struct<start: int, end: int, lang: string>>"
 
 
@@ -121,9 +122,10 @@ def keep_identified(
 def best_paths(scores: np.ndarray, lengths: np.ndarray, switch_penalty: float) -> np.ndarray:
     """The Viterbi label of each word, for scores by word and label of texts of these lengths.
 
-    All texts advance together. Words are laid out step by step, longest text first, so that the
-    texts still running at a step are one contiguous slice.
+    All pieces of all texts advance together. Words are laid out step by step, longest piece first,
+    so that the pieces still running at a step are one contiguous slice.
     """
+    scores, lengths = _cut_where_certain(scores, lengths, switch_penalty)
     step = places(lengths)
     running = np.bincount(step)
     first = offsets(running)
@@ -146,6 +148,25 @@ def best_paths(scores: np.ndarray, lengths: np.ndarray, switch_penalty: float) -
     return labels[position]
 
 
+def _cut_where_certain(
+    scores: np.ndarray, lengths: np.ndarray, switch_penalty: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Cut texts into short pieces whose best labellings together are a best one of the whole.
+
+    If a run of words all favour one label, together by more than two switches cost, some best path
+    gives them all that label. The run can then be cut anywhere, with the label fixed on both sides.
+    """
+    favourite, place = scores.argmax(axis=1), places(lengths)
+    is_rival = np.arange(scores.shape[1]) != favourite[:, None]
+    margin = scores.max(axis=1) - np.where(is_rival, scores, -np.inf).max(axis=1)
+    opens_run = (place == 0) | (np.diff(favourite, prepend=-1) != 0)
+    run = np.cumsum(opens_run) - 1
+    certain = (np.bincount(run, margin) > 2 * switch_penalty)[run]
+    cut = certain & ~opens_run & (place % _PIECE_WORDS == 0)
+    fixed = np.where((cut | np.roll(cut, -1))[:, None] & is_rival, -np.inf, scores)
+    return fixed, np.diff(np.flatnonzero(cut | (place == 0)), append=len(scores))
+
+
 def _lettered_words(texts: Sequence[str]) -> Words:
     words = split_words(texts)
     return words.take(words.script != DIGITS)

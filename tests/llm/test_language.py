@@ -44,7 +44,8 @@ def test_words_end_at_punctuation_digits_and_changes_of_script():
 
 
 @pytest.mark.parametrize("penalty", [0.0, 0.7, 3.0])
-def test_viterbi_finds_the_best_labelling_of_each_text(penalty):
+def test_viterbi_finds_the_best_labelling_of_each_text(penalty, monkeypatch):
+    monkeypatch.setattr("shelfcast.llm.language._PIECE_WORDS", 1)
     lengths = np.array([3, 0, 7, 1, 5, 7])
     scores = np.random.default_rng(0).normal(size=(lengths.sum(), 3))
 
@@ -58,6 +59,17 @@ def test_viterbi_finds_the_best_labelling_of_each_text(penalty):
         assert value(part, path) == pytest.approx(best)
 
 
+def test_cutting_long_texts_changes_no_label(monkeypatch):
+    draw = np.random.default_rng(1)
+    languages = np.repeat(draw.integers(0, 3, 300), draw.integers(1, 30, 300))
+    scores = draw.normal(size=(len(languages), 3)) + 2 * np.eye(3)[languages]
+    paths = []
+    for piece_words in (3, len(scores)):
+        monkeypatch.setattr("shelfcast.llm.language._PIECE_WORDS", piece_words)
+        paths.append(best_paths(scores, np.array([1000, len(scores) - 1000]), 4.0).tolist())
+    assert paths[0] == paths[1]
+
+
 def test_a_mixed_text_is_cut_where_its_language_changes(docs, model):
     text = f"😀 {ENGLISH}. {GERMAN}! {RUSSIAN} 1984 {CHINESE}。{ENGLISH}"
     [row] = labelled(docs(text), model)
