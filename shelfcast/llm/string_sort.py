@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.runtime import ship_package
+from shelfcast.operators.shaping import task_limit
 from shelfcast.sources.workspace import materialize
 
 # A string and the payload that travels with it.
@@ -38,6 +39,7 @@ EntrySource = Callable[[Iterator[pa.RecordBatch]], Iterator[Entry]]
 MAX_SPLITTERS = 1023
 MAX_HOT_KEYS = 100_000
 
+_MAX_MERGE_TASKS = 50_000
 _SAMPLES_PER_RANGE = 64
 _RUNS = "target long, run binary"
 _EXHAUSTED = (-1, b"", None)
@@ -223,4 +225,7 @@ def merge_sort(
     while ranges_per_target > 1:
         runs = next_level(runs, ranges_per_target)
         ranges_per_target //= fan_out
-    return runs.groupBy("target").applyInArrow(merge_range, schema)
+    # Ranges are equally large, so dealing them out in turn is more even than hashing them.
+    tasks = min(plan.count, max(_MAX_MERGE_TASKS, task_limit(rows.sparkSession)))
+    dealt = runs.withColumn("target", F.col("target").cast("int")).repartitionById(tasks, "target")
+    return dealt.groupBy("target").applyInArrow(merge_range, schema)
