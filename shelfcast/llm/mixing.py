@@ -52,6 +52,7 @@ def plan_mix(
     the excess is shared among the others by weight. What a source gives lies within half a document
     of its target. The outcome depends on the seed and the rows, not on their order or partitioning.
     No task sorts a whole source; only one row per source is brought together to set the targets.
+    Keys and sizes alone decide where each source is cut, so the other columns are never sorted.
 
     The null source is a source like any other. A null or negative size counts as 0 and a null
     quality as 1; documents with a quality of 0, less, or NaN come last. Rows with the same or a
@@ -78,14 +79,14 @@ def plan_mix(
     )
     rows = materialize(rows, "mix-input", compression="zstd")
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
-    sources = _with_targets(sizes, weights, budget, budget_ratio, max_epochs)
-    keyed = _with_keys(rows, seed).join(materialize(sources, "mix-targets"), "source")
+    sources = _with_epochs(_with_targets(sizes, weights, budget, budget_ratio, max_epochs))
+    sources = materialize(sources, "mix-targets")
+    keyed = _with_keys(rows, seed)
+    cuts = materialize(sources.join(_cuts(keyed, sources), "source", "left"), "mix-cuts")
 
-    epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
-    remainder = F.col("target") - epochs * F.col("source_size")
-    drawn = F.col("size_before") + F.col("size") / 2 < remainder
-    copies = (epochs + drawn.cast("long")).alias("copies")
-    return unpack(_with_size_before(keyed), "source_size", "target", copies)
+    drawn = (_slice() < F.col("last_slice")) | (_turn() <= F.col("last_turn"))
+    copies = (F.col("epochs") + F.when(drawn, 1).otherwise(0)).alias("copies")
+    return unpack(keyed.join(cuts, "source"), "source_size", "target", copies)
 
 
 def repeat_copies(planned: DataFrame) -> DataFrame:
@@ -119,6 +120,13 @@ def _with_targets(
     )
 
 
+def _with_epochs(sources: DataFrame) -> DataFrame:
+    """Split each target into whole ``epochs`` and the ``remainder`` that has to be drawn."""
+    epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
+    remainder = F.col("target") - epochs * F.col("source_size")
+    return sources.withColumns({"epochs": epochs, "remainder": remainder})
+
+
 def _weight(weights: SourceWeights) -> Column:
     name = F.col("source.name")
     if isinstance(weights, Mapping):
@@ -138,18 +146,45 @@ def _with_keys(rows: DataFrame, seed: int) -> DataFrame:
     return marked.withColumn("key", F.log(exponential / F.col("quality")))
 
 
-def _with_size_before(rows: DataFrame) -> DataFrame:
-    """Add the total size of the source's rows with lower keys, as a prefix sum in two levels.
+def _turn() -> Column:
+    """The order in which a source's rows are drawn."""
+    return F.struct("key", "identity", "serial")
+
+
+def _slice() -> Column:
+    """The stretch of the key's axis in which a row lies.
 
-    Whatever the qualities, the density of a logarithmic key is below 1. Slices of the key's axis
-    of width 1 / sqrt(n) therefore hold about sqrt(n) of a source's n rows at most.
+    Whatever the qualities, the density of a logarithmic key is below 1. Slices of width 1 / sqrt(n)
+    therefore hold about sqrt(n) of a source's n rows at most.
     """
-    rows = rows.withColumn("slice", F.floor(F.col("key") * F.sqrt("n")))
-    slices = rows.groupBy("source", "slice").agg(F.sum("size").alias("size"))
-    earlier = F.sum("size").over(Window.partitionBy("source").orderBy("slice")) - F.col("size")
-    slices = slices.select("source", "slice", earlier.alias("earlier"))
-    within = Window.partitionBy("source", "slice").orderBy("key", "identity", "serial")
-    before = F.col("earlier") + F.sum("size").over(within) - F.col("size")
-    return rows.join(materialize(slices, "mix-slices"), ["source", "slice"]).withColumn(
-        "size_before", before
+    return F.floor(F.col("key") * F.sqrt("n"))
+
+
+def _cuts(keyed: DataFrame, sources: DataFrame) -> DataFrame:
+    """The slice in which each source meets its remainder, and the last row drawn there, if any.
+
+    The prefix sum has two levels: over the totals of all slices, then over the rows of that one.
+    A row is drawn if its middle lies before the remainder. A source without a remainder has no cut.
+    """
+    size, remainder = F.col("size"), F.col("remainder")
+
+    def size_before(order: str) -> Column:
+        return F.sum(size).over(Window.partitionBy("source").orderBy(order)) - size
+
+    rows = keyed.join(sources, "source").select(
+        "source", size, remainder, _slice().alias("slice"), _turn().alias("turn")
+    )
+    last_slices = (
+        rows.groupBy("source", "remainder", "slice")
+        .agg(F.sum(size).alias("size"))
+        .withColumn("earlier", size_before("slice"))
+        .where((F.col("earlier") < remainder) & (remainder <= F.col("earlier") + size))
+        .select("source", "slice", "earlier")
+    )
+    middle = F.col("earlier") + size_before("turn") + size / 2
+    return (
+        rows.join(materialize(last_slices, "mix-slices"), ["source", "slice"])
+        .withColumn("drawn", middle < remainder)
+        .groupBy("source", F.col("slice").alias("last_slice"))
+        .agg(F.max(F.when(F.col("drawn"), F.col("turn"))).alias("last_turn"))
     )
