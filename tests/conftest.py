@@ -24,7 +24,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = build_session(
         "shelfcast-tests",
         {
-            "spark.master": "local[4]",
+            # A failed task gets a second attempt, as it would on a cluster.
+            "spark.master": "local[4,2]",
             "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.artifact.isolation.enabled": "false",
