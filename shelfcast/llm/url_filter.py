@@ -25,6 +25,10 @@ MAX_STATES = 1 << 20
 
 _STATE_WORDS_AT_ONCE = 1 << 16
 _GLOB_ELEMENT = re.compile(rb"\*\*|\\.|.", re.DOTALL)
+_ESCAPE = re.compile(rb"%([0-9A-Fa-f]{2})")
+_PORT = re.compile(rb":\d*\Z")
+# The characters that mean the same in a URL whether or not they are escaped (RFC 3986).
+_UNRESERVED = re.compile(rb"[A-Za-z0-9._~-]")
 _ANY_BYTE = np.arange(256)
 _CONTINUATION_BYTES = np.arange(0x80, 0xC0)
 _ALL_BUT_SLASH = np.setdiff1d(_ANY_BYTE, [ord("/")])
@@ -124,8 +128,36 @@ def _bit(state: int) -> np.uint64:
     return np.uint64(1 << state % 64)
 
 
+def normal_address(address: bytes) -> bytes:
+    """One spelling for all the ways to write the same host and path.
+
+    User, port and closing dots leave the host. Needless escapes are decoded and the others put in
+    upper case. The path loses its empty and dot segments, and is at least a slash.
+    """
+    authority, *segments = _ESCAPE.sub(_normal_escape, address).split(b"/")
+    host = _PORT.sub(b"", authority.rpartition(b"@")[2]).rstrip(b".").lower()
+    file = segments.pop() if segments and segments[-1] not in (b".", b"..") else b""
+    folders: list[bytes] = []
+    for segment in segments:
+        if segment == b"..":
+            del folders[-1:]
+        elif segment not in (b"", b"."):
+            folders.append(segment)
+    return b"/".join([host, *folders, file])
+
+
+def _normal_escape(escape: re.Match[bytes]) -> bytes:
+    character = bytes([int(escape[1], 16)])
+    return character if _UNRESERVED.match(character) else escape[0].upper()
+
+
 def judge_urls(
-    pages: DataFrame, rules: Sequence[UrlRule], *, default: str = ALLOW, url_col: str = "url"
+    pages: DataFrame,
+    rules: Sequence[UrlRule],
+    *,
+    default: str = ALLOW,
+    normalize: bool = False,
+    url_col: str = "url",
 ) -> DataFrame:
     """Add each URL's ``host`` and ``path``, the ``rule`` that decides and its ``verdict``.
 
@@ -136,6 +168,10 @@ def judge_urls(
     A null or empty URL, or one without ``://``, has an empty host and path. Long URLs are read to
     their end, repeated rows are judged alike, and an empty table stays empty. Columns named like
     the results are replaced.
+
+    Args:
+        normalize: Match the ``normal_address``, so that no other spelling slips past a rule.
+            ``host`` and ``path`` still show what was written.
     """
     ranked = sorted(rules, key=lambda rule: -rule.priority)
     outcomes = [(rule.name, rule.verdict) for rule in ranked for _ in rule.globs]
@@ -144,7 +180,8 @@ def judge_urls(
 
     def judge(urls: Sequence[bytes]) -> list[tuple]:
         matcher, outcome_of = shared.value
-        return [outcome_of[match] for match in matcher.first_matches(urls).tolist()]
+        addresses = list(map(normal_address, urls)) if normalize else urls
+        return [outcome_of[match] for match in matcher.first_matches(addresses).tolist()]
 
     located = pages.withColumns({"host": url_host(url_col), "path": url_path(url_col)})
     canonical = F.concat("host", "path").cast("binary")

@@ -10,7 +10,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shelfcast.llm import queries, queries_sql, url_filter
-from shelfcast.llm.url_filter import ALLOW, BLOCK, GlobAutomaton, UrlRule, judge_urls
+from shelfcast.llm.url_filter import (
+    ALLOW,
+    BLOCK,
+    GlobAutomaton,
+    UrlRule,
+    judge_urls,
+    normal_address,
+)
 from tests.comparison import assert_matches_sql, rows_of
 
 GLOBS = st.lists(st.sampled_from(["a", "é", "/", "?", "*", "**", r"\*"]), max_size=7).map("".join)
@@ -81,3 +88,30 @@ def test_empty_tables_and_extra_columns(table, assert_columns_pass):
 def test_the_report_matches_its_statement(spark, sample_dir):
     report = queries.url_verdicts(spark, sample_dir)
     assert_matches_sql(report, queries_sql.URL_VERDICTS, sample_dir)
+
+
+@pytest.mark.parametrize(
+    ("written", "normal"),
+    [
+        ("", "/"),
+        ("a.test", "a.test/"),
+        ("guest@%41.test.:8080/B", "a.test/B"),
+        ("[::1]:80/b/c/..", "[::1]/b/"),
+        ("[::1]/../../b/.", "[::1]/b/"),
+        ("a.test//b/./c/%2e%2E/%7ed%2f%zz", "a.test/b/~d%2F%zz"),
+    ],
+)
+def test_addresses_get_one_spelling(written, normal):
+    assert normal_address(written.encode()) == normal.encode() == normal_address(normal.encode())
+
+
+def test_normalizing_lets_no_spelling_slip_past_a_rule(table):
+    spellings = ["x://a.test:80/es/", "x://a.test./es/", "x://a.test/%65s/", "x://a.test/b/../es/"]
+    others = ["x://a.test@b.test/es/", "x://a.test/es%2F", None, ""]
+    pages = table("url string", *zip(spellings + others))
+
+    def blocked(normalize):
+        judged = judge_urls(pages, [UrlRule.for_site(BLOCK, "a.test", "/es/")], normalize=normalize)
+        return [row.url for row in judged.collect() if row.verdict == BLOCK]
+
+    assert blocked(True) == spellings and blocked(False) == []
