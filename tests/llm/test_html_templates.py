@@ -13,6 +13,7 @@ from shelfcast.llm import queries
 from shelfcast.llm.html_templates import deduce_templates, extract_main_text
 from shelfcast.llm.html_tokens import CLOSES, OPENS, page_tokens
 from tests.comparison import rows_of
+from tests.llm.failures import unreliable
 from tests.llm.made_up import prose
 
 PARTS = "<p> </p> <div> </div> <li> <td> <a <!-- --> <script> </script> ' = > x &am <nav/>".split()
@@ -124,3 +125,9 @@ def test_the_report_gives_the_article_of_every_page(spark, sample_dir, sample_ro
         text = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
         expected.append((page["page_id"], page["url"], text, len(text)))
     assert rows_of(queries.page_texts(spark, sample_dir)) == sorted(expected)
+
+
+def test_tasks_that_die_and_run_again_change_nothing(pages):
+    site = [unlabelled_page(n) for n in range(2, 18)]
+    rows = unreliable(pages(*(("http://site.test/", page) for page, _ in site)))
+    assert texts(rows) == [article for _, article in site]

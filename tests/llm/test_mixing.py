@@ -98,3 +98,19 @@ def test_the_report_meets_its_targets(spark, sample_dir):
     assert_meets_targets(report.collect(), (3, 1, 2), 1.5, 2)
     sizes = report.select("doc_id", "size", "source_size")
     assert_matches_sql(sizes, queries_sql.DOCUMENT_AND_SOURCE_SIZES, sample_dir)
+
+
+def test_a_growing_budget_takes_one_more_document_at_each_middle(table):
+    rows = table(SCHEMA, *((n, "a", 10, 1.0 + n % 5) for n in range(400)))
+
+    def taken(budget):
+        return set(rows_of(plan_mix(rows, [1], budget=budget).where("copies = 1"), "doc_id"))
+
+    fewer, more = taken(2005), taken(2006)
+    assert fewer < more and (len(taken(5)), len(fewer), len(more)) == (0, 200, 201)
+
+
+def test_the_documents_are_neither_shuffled_nor_sorted(table):
+    plan = plan_mix(table(SCHEMA, *((n, "a", 5, 1.0) for n in range(50))), [1], budget_ratio=0.5)
+    steps = plan._jdf.queryExecution().executedPlan().toString()
+    assert "partitioning" not in steps and "Sort" not in steps

@@ -16,6 +16,7 @@ from hypothesis import strategies as st
 from shelfcast.llm import queries, string_sort
 from shelfcast.llm.string_sort import merge_runs, merge_sort, pack_run, unpack_run
 from shelfcast.llm.suffix_dedup import remove_repeats
+from tests.llm.failures import unreliable
 from tests.llm.made_up import prose
 
 RUNS = st.lists(st.lists(st.text("ab\0", max_size=6).map(str.encode), min_size=1), min_size=1)
@@ -126,3 +127,8 @@ def test_the_report_matches_brute_force(spark, sample_dir, sample_rows):
         expected[doc["doc_id"]] = (size, size - len(kept), len(spans), digest)
     report = queries.repeated_passages(spark, sample_dir).collect()
     assert {row[0]: row[1:] for row in report} == expected
+
+
+def test_tasks_that_die_and_run_again_change_nothing(docs):
+    texts = [f"{prose(20, n)} {prose(30, 100 + n % 9)} {prose(20, 200 + n)}" for n in range(16)]
+    assert_exact(unreliable(docs(*texts)), 40)
