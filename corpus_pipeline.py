@@ -3,19 +3,28 @@
 Each stage takes the session, all documents that the stage before it kept, and the folder of input
 tables. All but the last return the columns that they were given, whatever those are named. A table
 without rows passes through every stage as one.
+
+As a job: ``spark-submit corpus_pipeline.py DATA OUTPUT``.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.decontamination import drop_contaminated
 from shelfcast.llm.language import keep_identified, train_language_model
 from shelfcast.llm.mixing import repeat_copies
-from shelfcast.llm.queries import SHARDS, SIMHASH, mix_by_words, read_table
+from shelfcast.llm.queries import MIX, SHARDS, SIMHASH, mix_by_words, read_table
 from shelfcast.llm.sharding import shuffle_into_shards
 from shelfcast.llm.simhash import drop_near_duplicates
+from shelfcast.session import build_session
+from shelfcast.sources.fingerprints import input_fingerprint
+from shelfcast.sources.sinks import checkpoint_table
 from shelfcast.sources.workspace import materialize
 
 
@@ -66,3 +75,48 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def run_into(spark: SparkSession, data_dir: str, output_dir: str) -> dict[str, DataFrame]:
+    """Apply the stages and keep each result, under the stage's name, in the output folder.
+
+    The last one has a subfolder per shard, with every file in order of slots. A run that was
+    stopped resumes after its last complete stage. A stage is done again only if its input or its
+    settings have changed, so a new benchmark repeats nothing before the decontamination.
+    """
+    settings = {
+        remove_near_duplicates: SIMHASH,
+        decontaminate: input_fingerprint(read_table(spark, data_dir, "benchmark")),
+        mix_sources: MIX,
+        shard: SHARDS,
+    }
+    docs, saved = read_table(spark, data_dir, "documents"), {}
+    for name, stage in STAGES:
+        build, folders = (_shard_in_order, ["shard"]) if stage is shard else (stage, [])
+        saved[name] = docs = checkpoint_table(
+            spark,
+            f"{output_dir}/{name}",
+            partial(build, spark, docs, data_dir),
+            fingerprint=f"{input_fingerprint(docs)} {settings.get(stage)}",
+            partition_by=folders,
+        )
+    return saved
+
+
+def _shard_in_order(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    return shard(spark, docs, data_dir).sortWithinPartitions("shard", "slot")
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the job and print how many rows each stage left."""
+    parser = argparse.ArgumentParser(description="Turn documents into shuffled training shards.")
+    parser.add_argument("data", help="folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder of the stages' tables; a stopped run resumes there")
+    arguments = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session("corpus-pipeline")
+    for name, docs in run_into(spark, arguments.data, arguments.output).items():
+        print(f"{name:20}{docs.count():>16,}")
+
+
+if __name__ == "__main__":
+    main()
