@@ -4,24 +4,31 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from shelfcast.sources.workspace import materialize
+from tests.llm.failures import attempt, reliable, unreliable
 from tests.llm.made_up import prose
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 CLASHING = "score spans leaks contaminated size quality target copies epoch row document".split()
 
 
-def outputs(spark, docs, folder):
+def outputs(spark, docs, folder, reading=reliable):
     for name, stage in corpus_pipeline.STAGES:
-        docs = materialize(stage(spark, docs, folder), name)
+        docs = materialize(stage(spark, reading(docs), folder), name)
         yield docs
 
 
-def test_each_stage_takes_effect_on_odd_rows(spark, table, sample_dir, sample_rows):
+def test_unreliable_rows_all_come_from_second_attempts(spark):
+    assert unreliable(spark.range(20)).select(attempt()).collect() == [(1,)] * 20
+
+
+@pytest.mark.parametrize("reading", [reliable, unreliable])
+def test_each_stage_takes_effect_on_odd_rows(spark, table, sample_dir, sample_rows, reading):
     item, copied = sample_rows("benchmark")[0]["text"], prose(4000, 50)
     clean = [(n, prose(100, n), "xx", "a", None) for n in range(20)]
     clean += [(20, copied, "xx", "b", 1), (None, prose(60_000, 51), None, None, None)]
@@ -31,7 +38,7 @@ def test_each_stage_takes_effect_on_odd_rows(spark, table, sample_dir, sample_ro
     docs = table(SCHEMA, *clean, *unreadable, *copies, *leaked)
     docs = docs.withColumns({name: F.lit("mine") for name in CLASHING})
 
-    *stages, sharded = outputs(spark, docs, sample_dir)
+    *stages, sharded = outputs(spark, docs, sample_dir, reading)
     assert all(stage.dtypes == docs.dtypes for stage in stages)
     readable, distinct, unleaked, mixed = (Counter(r[:5] for r in s.collect()) for s in stages)
     assert readable == Counter(clean + copies + leaked)
@@ -41,6 +48,7 @@ def test_each_stage_takes_effect_on_odd_rows(spark, table, sample_dir, sample_ro
     rows = sharded.collect()
     assert Counter(row[:5] for row in rows) == mixed
     assert {row[name] for row in rows for name in CLASHING} == {"mine"}
+    assert sorted(row.slot * 24 + row.shard for row in rows) == list(range(len(rows)))
 
 
 def test_an_empty_table_passes_every_stage(spark, table, sample_dir):
@@ -63,3 +71,33 @@ def test_bytes_that_are_not_utf8_stop_no_stage_and_stay_as_they_are(spark, table
     docs = table(SCHEMA.replace("text string", "text binary"), (1, content, "xx", "a", 0))
     *_, sharded = outputs(spark, docs.withColumn("text", F.col("text").cast("string")), sample_dir)
     assert sharded.select(F.col("text").cast("binary")).first()[0] == content
+
+
+def test_the_job_resumes_and_a_new_benchmark_repeats_only_later_stages(table, tmp_path, capsys):
+    data, output = tmp_path / "data", tmp_path / "output"
+    texts = [prose(60, n) for n in range(40)]
+    docs = table(SCHEMA, *((n, text, "xx", "a", len(text)) for n, text in enumerate(texts)))
+    docs.write.parquet(str(data / "documents.parquet"))
+
+    def add_item(text):
+        items = table("item_id long, text string", (1, text))
+        items.write.parquet(str(data / "benchmark.parquet"), mode="append")
+
+    def run_job():
+        corpus_pipeline.main([str(data), str(output)])
+        counts = [int(line.split()[1]) for line in capsys.readouterr().out.splitlines()]
+        return counts, [set((output / name).rglob("part-*")) for name, _ in corpus_pipeline.STAGES]
+
+    add_item(prose(30, 99))
+    counts, files = run_job()
+    assert counts == [40, 40, 40, 60, 60]
+    assert {file.parent.name for file in files[-1]} == {f"shard={n}" for n in range(24)}
+    slots = [pq.read_table(file)["slot"].to_pylist() for file in files[-1]]
+    assert sorted(slots) == [[0, 1]] * 12 + [[0, 1, 2]] * 12
+    assert run_job() == (counts, files)
+
+    add_item(texts[3])
+    add_item(texts[4])
+    counts, later_files = run_job()
+    assert counts == [40, 40, 38, 57, 57]
+    assert [old == new for old, new in zip(files, later_files)] == [True, True, False, False, False]
