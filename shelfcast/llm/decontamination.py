@@ -41,6 +41,8 @@ class LeakSettings:
             stop words alone prove nothing.
         min_item_words: Shorter items are measured as if they had this length, unless the document
             is as short. A few words in a longer text are no evidence.
+        excerpt_words: A longer item is also checked in overlapping excerpts of this length, each as
+            if it were the item, so that quoting part of a long reading passage is a leak too.
         closing_words: For an item without an answer, how many of its last words stand in for one.
         block_bytes: About how much benchmark text is broadcast at once. A larger benchmark is
             searched for block by block.
@@ -55,6 +57,7 @@ class LeakSettings:
     paraphrase_share: float = 0.5
     rare_word_share: float = 0.45
     min_item_words: int = 8
+    excerpt_words: int = 64
     closing_words: int = 3
     block_bytes: int = 1 << 20
     seed: int = 0
@@ -62,8 +65,8 @@ class LeakSettings:
     def __post_init__(self) -> None:
         if self.passage_words < 2 or self.passage_words % 2:
             raise ValueError("passage_words must be even and positive")
-        if min(self.rank, self.iterations, self.closing_words) < 1:
-            raise ValueError("rank, iterations and closing_words must be at least 1")
+        if min(self.rank, self.iterations, self.excerpt_words, self.closing_words) < 1:
+            raise ValueError("rank, iterations, excerpt_words and closing_words must be at least 1")
 
 
 class _Leak(NamedTuple):
@@ -74,6 +77,8 @@ class _Leak(NamedTuple):
 
 
 class _Item(NamedTuple):
+    """A whole item, or an excerpt of a long one."""
+
     id: Any
     terms: list[int]
     answer: list[int]
@@ -93,8 +98,9 @@ def find_leaks(
 ) -> DataFrame:
     """Add ``leaks``, the items found in each text with the best first, and ``contaminated``.
 
-    Each leak gives ``lcs_share``, ``answer_found``, ``cosine`` and ``item_id``. Case, punctuation
-    and spacing are ignored. For a benchmark of one block, the texts are never shuffled.
+    Each leak gives ``lcs_share``, ``answer_found``, ``cosine`` and ``item_id``; for a long item,
+    those of its best excerpt. Case, punctuation and spacing are ignored. For a benchmark of one
+    block, the texts are never shuffled.
 
     Null and empty texts are clean, and long ones are searched from end to end. Items without words
     match nothing, repeated items count once, and repeated documents get the same result. Without
@@ -181,7 +187,7 @@ class _Search:
 
     def __init__(self, rows: Sequence[Any], corpus: DataFrame, settings: LeakSettings) -> None:
         self.settings = settings
-        self.items: list[_Item] = []
+        self.items: list[list[_Item]] = []
         questions, answers = [row.text for row in rows], [row.answer for row in rows]
         self.vocabulary = Vocabulary(questions + answers)
         terms, lengths = self.vocabulary.encode(questions)
@@ -202,11 +208,9 @@ class _Search:
         self.queries = _unit_length(sum_vectors(self.vectors, queries))
         answer_terms = _as_lists(*self.vocabulary.encode(answers))
         for row, words, answer in zip(rows, _as_lists(terms, lengths), answer_terms):
-            positions = term_positions(words)
-            idf = space.idf[list(positions)]
-            weights = dict(zip(positions, (idf / idf.sum()).tolist()))
             answer = answer or words[-settings.closing_words :]
-            self.items.append(_Item(row.id, words, answer, positions, weights))
+            parts = [words, *_excerpts(words, settings.excerpt_words)]
+            self.items.append([_weighed_item(row.id, part, answer, space.idf) for part in parts])
 
     def leaks(self, texts: Sequence[str]) -> list[list[_Leak]]:
         found: list[dict[int, _Leak]] = [{} for _ in texts]
@@ -214,9 +218,10 @@ class _Search:
             terms, lengths = self.vocabulary.encode(texts)
             words_of = np.split(terms, np.cumsum(lengths))
             for text, item, start, end, cosine in self._candidates(terms, lengths):
-                for leak in self._check(self.items[item], words_of[text], start, end, cosine):
-                    if item not in found[text] or leak[:3] > found[text][item][:3]:
-                        found[text][item] = leak
+                for part in self.items[item]:
+                    for leak in self._check(part, words_of[text], start, end, cosine):
+                        if item not in found[text] or leak[:3] > found[text][item][:3]:
+                            found[text][item] = leak
         return [list(leaks.values()) for leaks in found]
 
     def _candidates(self, terms: np.ndarray, lengths: np.ndarray) -> Iterator[tuple]:
@@ -273,6 +278,20 @@ class _Search:
         return sum(map(item.weights.get, present)) >= self.settings.rare_word_share
 
 
+def _excerpts(words: list[int], length: int) -> list[list[int]]:
+    """Stretches that start a quarter of their length apart; none for a text that fits in one."""
+    last = len(words) - length
+    starts = [*range(0, last, max(1, length // 4)), last] if last > 0 else []
+    return [words[start : start + length] for start in starts]
+
+
+def _weighed_item(item_id: Any, words: list[int], answer: list[int], idf: np.ndarray) -> _Item:
+    positions = term_positions(words)
+    rarity = idf[list(positions)]
+    weights = dict(zip(positions, (rarity / rarity.sum()).tolist()))
+    return _Item(item_id, words, answer, positions, weights)
+
+
 def _cut_evenly(terms: np.ndarray, lengths: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
     """Cut texts into passages of like length, at most ``most`` words; also give each one's text."""
     pieces = -(-lengths // most)

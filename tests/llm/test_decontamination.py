@@ -92,6 +92,17 @@ def test_a_loose_paraphrase_counts_only_with_its_answer(table, docs):
     assert leaked(rows, items, answer_col="answer") == [["q"], [], []]
 
 
+def test_an_excerpt_of_a_long_item_is_a_leak_but_a_phrase_of_it_is_not(table, docs, benchmark):
+    reading = words(600, 77)
+    items = benchmark.union(table("item_id long, text string", (99, " ".join(reading))))
+    starts = range(0, 540, 53)
+    copies = [inside(reading[n : n + 64], n % 50) for n in starts]
+    paraphrases = [inside(reworded(reading[n : n + 120], 0.2, n), n % 50) for n in starts[:-1]]
+    phrases = [inside(reading[n : n + 15], n % 50) for n in starts]
+    found = leaked(docs(inside(reading, 1), *copies, *paraphrases, *phrases), items)
+    assert found == [[99]] * (1 + len(copies) + len(paraphrases)) + [[]] * len(phrases)
+
+
 def test_odd_documents_and_items(table, docs):
     item = " ".join(ITEMS[5])
     rows = [(1, item), (1, item), (2, None), (3, "?!"), (4, "ba ko"), (5, " ".join(ITEMS[6]))]
