@@ -90,7 +90,8 @@ def extract_main_text(
 
     A slot is named by the role of the template token before it. The article is the headline and the
     slots in the template's main element, without what the markup itself calls a menu, advert, form,
-    comment or the like. Its blocks are decoded, trimmed and joined by single spaces.
+    comment or the like, unless that wraps the whole article. Its blocks are decoded, trimmed and
+    joined by single spaces.
 
     A page without a fitting template, such as one with a null URL or from a host with few pages,
     takes the element with most of its own prose. If the template explains most of an article, its

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Container, Sequence
 from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
@@ -16,6 +17,9 @@ from xxhash import xxh3_64_intdigest
 
 # What a token is, and what is known about it, as bits of its flags.
 OPENS, CLOSES, TEXT, CONTAINER, ARTICLE, HEADLINE, FURNITURE = (1 << bit for bit in range(7))
+# Furniture by a sign that some sites also put on an element around the whole article.
+_DOUBTFUL = 1 << 7
+_SHORTEST_WRAPPED_ARTICLE = 200
 
 # Element names by their part in a page.
 _CONTAINERS = frozenset("article center div main section table td".split())
@@ -47,6 +51,8 @@ _FURNITURE_WORDS = frozenset(
     "navbar navigation newsletter notice pagination popup promo related replies share sharing "
     "sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+# Those under which a headline is the name of the site.
+_MASTHEAD_WORDS = frozenset("banner header masthead".split())
 # A class that begins like this describes the page's layout or topic, not the element.
 _DESCRIPTIVE_CLASS = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
 
@@ -59,6 +65,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# Python refuses numbers of thousands of digits. Eight are enough to lie beyond every code point.
+_OVERLONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*", re.ASCII)
 
 
 class Token(NamedTuple):
@@ -78,7 +86,40 @@ class _Element(NamedTuple):
 
 def page_tokens(html: str) -> list[Token]:
     """The tokens of a page. Text is decoded and its white space collapsed; code is left out."""
-    page, parts = _Page(), _MARKUP.split(html.removeprefix("\ufeff"))
+    parts = _MARKUP.split(_OVERLONG_REFERENCE.sub(r"&#\1", html.removeprefix("\ufeff")))
+    tokens = _read(parts, ())
+    wrappers = _wrappers(tokens)
+    return _read(parts, wrappers) if wrappers else tokens
+
+
+def _wrappers(tokens: Sequence[Token]) -> set[int]:
+    """The roles of doubtful furniture that holds the page's headline and most of its text.
+
+    Such are a form around the whole body and a ``content-sidebar-wrap``. They are looked for only
+    where the rest of the page has neither a headline nor the prose of an article.
+    """
+    if any(token.flags == TEXT | HEADLINE for token in tokens):
+        return set()
+    if sum(token.prose for token in tokens) >= _SHORTEST_WRAPPED_ARTICLE:
+        return set()
+    enough = max(_SHORTEST_WRAPPED_ARTICLE, sum(len(token.text) for token in tokens) // 2)
+    roles, unclosed, length, last_headline = set(), [], 0, -1
+    for position, token in enumerate(tokens):
+        length += len(token.text)
+        if token.flags & OPENS:
+            unclosed.append((position, length))
+        elif token.flags & CLOSES:
+            start, before = unclosed.pop()
+            holds_article = start < last_headline and length - before >= enough
+            if holds_article and tokens[start].flags & _DOUBTFUL:
+                roles.add(tokens[start].role)
+        elif token.flags & HEADLINE:
+            last_headline = position
+    return roles
+
+
+def _read(parts: Sequence[str], wrappers: Container[int]) -> list[Token]:
+    page = _Page(wrappers)
     page.add_text(parts[0])
     for slash, name, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
         if slash:
@@ -93,7 +134,8 @@ def page_tokens(html: str) -> list[Token]:
 class _Page:
     """The tokens so far, the open elements, and the pieces of the unfinished block of text."""
 
-    def __init__(self) -> None:
+    def __init__(self, wrappers: Container[int]) -> None:
+        self.wrappers = wrappers
         self.tokens = [Token(0, OPENS | CONTAINER)]
         self.stack = [_Element("", 0, CONTAINER)]
         self.open_count: Counter[str] = Counter()
@@ -120,9 +162,11 @@ class _Page:
             return
         self._end_text()
         parent = self.stack[-1]
+        role = _role(label, parent.role)
+        if role in self.wrappers:
+            flags &= ~FURNITURE
         if name != "main":
             flags |= parent.flags & (FURNITURE | HEADLINE)
-        role = _role(label, parent.role)
         self.stack.append(_Element(name, role, flags))
         self.open_count[name] += 1
         self.tokens.append(Token(role, OPENS | flags))
@@ -173,9 +217,11 @@ def _describe(name: str, attributes: str, in_article: bool) -> tuple[str, int]:
         # An article's own header holds its headline.
         signs -= {"header"}
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+    may_wrap = (name in _CONTAINERS or name == "form") and not (hidden or signs & _MASTHEAD_WORDS)
     return ".".join([name, *words]), (
         CONTAINER * (name in _CONTAINERS)
         | ARTICLE * (name == "article")
         | HEADLINE * (name == "h1")
         | FURNITURE * bool(hidden or signs and name != "main")
+        | _DOUBTFUL * bool(signs and may_wrap)
     )

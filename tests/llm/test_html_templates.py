@@ -96,6 +96,23 @@ def test_an_article_that_a_host_repeats_is_kept(pages):
     assert texts(pages(*[("x://a", article)] * 9)) == [f"Same {prose(30, 1)}"] * 9
 
 
+@pytest.mark.parametrize("url", [None, "http://site.test/"])
+def test_what_wraps_the_whole_article_is_no_furniture(pages, url):
+    layouts = [
+        "<form><nav>Menu</nav><div>{}</div><form>Search</form><footer>Print</footer></form>",
+        "<div class=content-sidebar-wrap><article>{}</article><div class=sidebar>More</div></div>",
+        "<article class='post comments-open'>{}<div class=comments>A remark</div></article>",
+    ]
+    site = [layouts[n % 3].format(f"<h1>Title {n}</h1><p>{prose(60, n)}") for n in range(18)]
+    without_article = [
+        f"<div class=header><h1>Site</h1>{prose(60, 50)}</div>",
+        f"<div class=comments>{prose(60, 51)}</div>",
+        "<form><h1>Sign in</h1>Your name</form>",
+    ]
+    found = texts(pages(*((url, page) for page in site + without_article)))
+    assert found == [f"Title {n} {prose(60, n)}" for n in range(18)] + [""] * 3
+
+
 def test_odd_pages(pages):
     long = prose(300_000, 1)
     cases = {
@@ -107,6 +124,7 @@ def test_odd_pages(pages):
         "<header>h</header><main>a<form>f</form><span class=ad>x<span>y</span>z</span></main>": "a",
         "<article><header><h1>a</h1></header>b</article><div id=comments>long remark</div>": "a b",
         "<div class='has-sidebar'><p>a</p><aside>s</aside><p hidden>h</div><footer>f": "a",
+        f"&#{'9' * 5000}; &#{'0' * 5000}65;": "\ufffd A",
         "<div>" * 5000 + "deep": "deep",
         f"<p>{long}": long,
     }
