@@ -8,16 +8,18 @@ where it is. See Navarro and Raffinot, "Flexible Pattern Matching in Strings" (2
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.expressions import url_host, url_path
+from shelfcast.llm.expressions import spare_name, url_host, url_path
 from shelfcast.llm.runtime import annotate_texts
 from shelfcast.llm.words import offsets
+from shelfcast.operators.joins import union_batches
+from shelfcast.sources.workspace import materialize
 
 ALLOW, BLOCK = "allow", "block"
 # The masks take 64 bytes for each state, so the broadcast automaton stays within 64 MB.
@@ -158,12 +160,13 @@ def judge_urls(
     default: str = ALLOW,
     normalize: bool = False,
     url_col: str = "url",
+    block_states: int = MAX_STATES,
 ) -> DataFrame:
     """Add each URL's ``host`` and ``path``, the ``rule`` that decides and its ``verdict``.
 
     Scheme, query and fragment are ignored, and so is the case of the host. Of the matching rules
     the one with the highest priority decides, and of those the first. Where none matches, the rule
-    is null and the verdict is the default. Nothing is shuffled.
+    is null and the verdict is the default. With rules that fit one automaton, nothing is shuffled.
 
     A null or empty URL, or one without ``://``, has an empty host and path. Long URLs are read to
     their end, repeated rows are judged alike, and an empty table stays empty. Columns named like
@@ -172,17 +175,62 @@ def judge_urls(
     Args:
         normalize: Match the ``normal_address``, so that no other spelling slips past a rule.
             ``host`` and ``path`` still show what was written.
+        block_states: The size of the automaton that is broadcast at once, at most ``MAX_STATES``.
+            A longer list of rules is tried block by block, with the same result.
     """
-    ranked = sorted(rules, key=lambda rule: -rule.priority)
-    outcomes = [(rule.name, rule.verdict) for rule in ranked for _ in rule.globs]
-    automaton = GlobAutomaton([glob for rule in ranked for glob in rule.globs])
-    shared = pages.sparkSession.sparkContext.broadcast((automaton, [*outcomes, (None, default)]))
+    located = pages.withColumns({"host": url_host(url_col), "path": url_path(url_col)})
+    first, *others = _in_blocks(sorted(rules, key=lambda rule: -rule.priority), block_states)
+    judged = _judge(located, first, normalize)
+    if others:
+        name = spare_name(judged, "later")
+        matches = _first_matches(located.select("host", "path"), others, normalize)
+        later = F.col(name)
+        same_address = (F.col("host") == later["host"]) & (F.col("path") == later["path"])
+        judged = (
+            judged.join(matches.select(F.struct("*").alias(name)), same_address, "left")
+            .withColumns({field: F.coalesce(field, later[field]) for field in ("rule", "verdict")})
+            .drop(name)
+        )
+    return judged.withColumn("verdict", F.coalesce("verdict", F.lit(default)))
+
+
+def _in_blocks(rules: Sequence[UrlRule], block_states: int) -> Iterator[list[UrlRule]]:
+    """Consecutive rules that fit one automaton. A glob needs at most a state a byte, plus one."""
+    block, states = [], 0
+    for rule in rules:
+        needed = sum(len(glob.encode()) + 1 for glob in rule.globs)
+        if block and states + needed > block_states:
+            yield block
+            block, states = [], 0
+        block.append(rule)
+        states += needed
+    yield block
+
+
+def _judge(located: DataFrame, rules: Sequence[UrlRule], normalize: bool) -> DataFrame:
+    """Add the first matching ``rule`` and its ``verdict``, both null if there is none."""
+    outcomes = [(rule.name, rule.verdict) for rule in rules for _ in rule.globs]
+    automaton = GlobAutomaton([glob for rule in rules for glob in rule.globs])
+    shared = located.sparkSession.sparkContext.broadcast((automaton, [*outcomes, (None, None)]))
 
     def judge(urls: Sequence[bytes]) -> list[tuple]:
         matcher, outcome_of = shared.value
         addresses = list(map(normal_address, urls)) if normalize else urls
         return [outcome_of[match] for match in matcher.first_matches(addresses).tolist()]
 
-    located = pages.withColumns({"host": url_host(url_col), "path": url_path(url_col)})
     canonical = F.concat("host", "path").cast("binary")
     return annotate_texts(located, canonical, judge, "rule string, verdict string")
+
+
+def _first_matches(
+    addresses: DataFrame, blocks: Sequence[Sequence[UrlRule]], normalize: bool
+) -> DataFrame:
+    """Try one block of rules after the other, and store only the addresses that match."""
+
+    def matches(number: int) -> DataFrame:
+        found = _judge(addresses, blocks[number], normalize).where(F.col("verdict").isNotNull())
+        return materialize(found.distinct().withColumn("block", F.lit(number)), "block-matches")
+
+    first = F.min(F.struct("block", "rule", "verdict")).alias("first")
+    found = union_batches(map(matches, range(len(blocks)))).groupBy("host", "path").agg(first)
+    return materialize(found.select("host", "path", "first.rule", "first.verdict"), "url-matches")

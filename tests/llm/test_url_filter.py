@@ -115,3 +115,16 @@ def test_normalizing_lets_no_spelling_slip_past_a_rule(table):
         return [row.url for row in judged.collect() if row.verdict == BLOCK]
 
     assert blocked(True) == spellings and blocked(False) == []
+
+
+def test_rules_beyond_one_automaton_give_the_same_verdicts(table, assert_columns_pass):
+    hosts = ["example.org", "a.example.org", "example.com", "example.net"]
+    paths = ["", "/", "/es/x", "/en/12", "/fr/", "/de/a"]
+    urls = [None, *(f"http://{host}{path}" for host in hosts for path in paths)] * 2
+    rows = table("url string, later int", *((url, 1) for url in urls))
+    at_once = judge_urls(rows, queries.SITE_RULES, default=BLOCK)
+    in_blocks = partial(judge_urls, rules=queries.SITE_RULES, default=BLOCK, block_states=60)
+    assert in_blocks(rows).columns == at_once.columns
+    assert rows_of(in_blocks(rows)) == rows_of(at_once)
+    assert len(set(rows_of(at_once, "rule"))) == len(queries.SITE_RULES) + 1
+    assert_columns_pass(in_blocks, rows, "host", "path", "rule", "verdict")
