@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.draws import hypergeometric
 from shelfcast.llm.expressions import let, unpack
+from shelfcast.operators.shaping import task_limit
 from shelfcast.sources.workspace import materialize
 
 # monotonically_increasing_id() counts a partition's rows in its lowest 33 bits.
 _ROW_NUMBER_MASK = (1 << 33) - 1
 _LEVELS_PER_STAGE = 4
+_MAX_EXCHANGE_TASKS = 50_000
 _TARGETS_PER_BUNDLE = 512
 _CELLS = "array<struct<target: bigint, rows: bigint>>"
 
@@ -56,11 +58,16 @@ def shuffle_into_shards(
         permuted.withColumn("stripe", _quotient(F.col("rank"), stripe_rows))
         .join(materialize(routes.hint("rebalance"), "routes"), ["origin", "stripe"])
         .where(F.col("rank").between(F.col("first"), F.col("last")))
+        .select("row", "origin", "rank", F.col("target").cast("int"))
     )
+    # Blocks are about equally large, so dealing them out in turn is more even than hashing them.
+    tasks = min(shards * blocks, max(_MAX_EXCHANGE_TASKS, task_limit(rows.sparkSession)))
+    exchanged = routed.repartitionById(tasks, "target")
 
     lot = F.xxhash64(F.lit(seed), F.lit("after exchange"), "origin", "rank")
     place = F.row_number().over(Window.partitionBy("target").orderBy(lot, "origin", "rank")) - 1
-    placed = routed.withColumn("slot", F.col("target") % blocks * block_rows + place)
+    first_slot = F.col("target").cast("long") % blocks * block_rows
+    placed = exchanged.withColumn("slot", first_slot + place)
     return unpack(placed, _quotient(F.col("target"), blocks).cast("int").alias("shard"), "slot")
 
 

@@ -60,6 +60,12 @@ def test_every_row_gets_one_place_and_every_place_one_row(spark, rows, shards, b
     assert sorted((row.shard, row.slot) for row in result) == all_places(rows, shards)
 
 
+def test_each_block_has_its_own_task_however_few_shuffle_partitions_are_set(spark):
+    sharded = shuffle_into_shards(spark.range(600, numPartitions=3), 3, block_rows=50)
+    sizes = Counter(task for _, task in sharded.select("slot", F.spark_partition_id()).collect())
+    assert list(sizes.values()) == [50] * 12
+
+
 def test_neither_shard_nor_slot_remembers_the_input_order(spark):
     shuffle = partial(shuffle_into_shards, spark.range(8000, numPartitions=3), 4, block_rows=700)
     result = rows_of(shuffle())
