@@ -108,15 +108,11 @@ def _buckets(codes: DataFrame, max_distance: int, size: int) -> DataFrame:
     Two near codes agree in at least one of ``max_distance + 1`` disjoint sets of bits. The same
     holds for the bits that a bucket leaves free, so a crowded bucket is divided again and again.
     """
-    bucket = ["mask", "pattern"]
-    pending, masks, settled = codes.select(F.lit(0).cast("long").alias("mask"), "code"), [0], []
+    bucket, settled = ["mask", "pattern"], []
+    first_masks = F.lit(_widen(0, max_distance + 1)).cast("array<bigint>")
+    masked = codes.select(F.explode(first_masks).alias("mask"), "code")
     while True:
-        steps = [(mask, wider) for mask in masks for wider in _widen(mask, max_distance + 1)]
-        copies = (
-            pending.join(summary_table(codes.sparkSession, steps, "mask long, wider long"), "mask")
-            .select(F.col("wider").alias("mask"), "code")
-            .withColumn("pattern", F.col("code").bitwiseAND(F.col("mask")))
-        )
+        copies = masked.withColumn("pattern", F.col("code").bitwiseAND(F.col("mask")))
         divisible = F.bit_count("mask") < 64 - max_distance
         crowded = copies.groupBy(bucket).count().where((F.col("count") > size) & divisible)
         crowded = materialize(crowded, "crowded-buckets")
@@ -125,6 +121,9 @@ def _buckets(codes: DataFrame, max_distance: int, size: int) -> DataFrame:
             return reduce(DataFrame.unionByName, settled, copies)
         settled.append(copies.join(crowded, bucket, "left_anti"))
         pending = materialize(copies.join(crowded, bucket, "left_semi").distinct(), "crowded-codes")
+        steps = [(mask, wider) for mask in masks for wider in _widen(mask, max_distance + 1)]
+        widening = summary_table(codes.sparkSession, steps, "mask long, wider long")
+        masked = pending.join(widening, "mask").select(F.col("wider").alias("mask"), "code")
 
 
 def _widen(mask: int, parts: int) -> list[int]:

@@ -82,6 +82,11 @@ def test_dividing_crowded_buckets_loses_no_link(table, index_size):
     assert rows_of(connected_components(links)) == expected
 
 
+def test_codes_reach_their_buckets_without_a_join(table):
+    links = near_links(table("code long", (1,), (3,), (-1,)), 2, index_size=100)
+    assert "Join" not in links._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_long_chain_and_a_hub_are_one_component_each(table, set_conf):
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
     links = [(n, n + 1) for n in range(60)] + [(2000, n) for n in range(1000, 1300)] + [(7, 7)]
