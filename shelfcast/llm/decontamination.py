@@ -3,6 +3,10 @@
 Every overlapping passage of every document is compared with the items by its cosine in a latent
 semantic space. Around each close passage, the longest common subsequence of words and the presence
 of the item's answer decide whether the item has leaked.
+
+The words around a short item can hide it from the cosine. So the same check is also made wherever a
+window, sized to the item, holds enough of its rare words to pass. The result is that of checking
+every item against every window.
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.expressions import decodable_text, unpack
+from shelfcast.llm.item_indexes import RareWordIndex
 from shelfcast.llm.latent_space import Vocabulary, fit_latent_space, in_rows, sum_vectors
 from shelfcast.llm.runtime import annotate_texts
 from shelfcast.llm.words import offsets, places
@@ -34,7 +39,7 @@ class LeakSettings:
         passage_words: The even length of a passage. A new one starts after half of it.
         rank: The dimensions of the latent space.
         iterations: The power iterations of the randomised SVD, one pass over the corpus each.
-        min_cosine: How close a passage must be to an item to be checked. All that close are.
+        min_cosine: A passage this close to an item is checked whatever words they share.
         copy_share: The share of an item's words that, found in order, is a leak by itself.
         paraphrase_share: The share that is enough if the item's answer stands nearby.
         rare_word_share: The share of an item's IDF weight that must be present either way, so that
@@ -99,8 +104,9 @@ def find_leaks(
     """Add ``leaks``, the items found in each text with the best first, and ``contaminated``.
 
     Each leak gives ``lcs_share``, ``answer_found``, ``cosine`` and ``item_id``; for a long item,
-    those of its best excerpt. Case, punctuation and spacing are ignored. For a benchmark of one
-    block, the texts are never shuffled.
+    those of its best excerpt. The cosine is that of the closest passage there, and can be below
+    ``min_cosine``. Case, punctuation and spacing are ignored. For a benchmark of one block, the
+    texts are never shuffled.
 
     Null and empty texts are clean, and long ones are searched from end to end. Items without words
     match nothing, repeated items count once, and repeated documents get the same result. Without
@@ -211,19 +217,36 @@ class _Search:
             answer = answer or words[-settings.closing_words :]
             parts = [words, *_excerpts(words, settings.excerpt_words)]
             self.items.append([_weighed_item(row.id, part, answer, space.idf) for part in parts])
+        self.parts = [(item, part) for item, parts in enumerate(self.items) for part in parts]
+        self.rare_words = RareWordIndex(
+            [part.weights for _, part in self.parts],
+            [2 * len(part.terms) for _, part in self.parts],
+            settings.rare_word_share,
+            self.vocabulary.size,
+        )
 
     def leaks(self, texts: Sequence[str]) -> list[list[_Leak]]:
         found: list[dict[int, _Leak]] = [{} for _ in texts]
         if self.items:
-            terms, lengths = self.vocabulary.encode(texts)
-            words_of = np.split(terms, np.cumsum(lengths))
-            for text, item, start, end, cosine in self._candidates(terms, lengths):
-                for part in self.items[item]:
-                    for leak in self._check(part, words_of[text], start, end, cosine):
-                        if item not in found[text] or leak[:3] > found[text][item][:3]:
-                            found[text][item] = leak
+            for text, item, leak in self._matches(*self.vocabulary.encode(texts)):
+                if item not in found[text] or leak[:3] > found[text][item][:3]:
+                    found[text][item] = leak
         return [list(leaks.values()) for leaks in found]
 
+    def _matches(self, terms: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[int, int, _Leak]]:
+        """Text, item and leak for each place at which an item stands, some more than once."""
+        words_of = np.split(terms, np.cumsum(lengths))
+        for text, item, start, end, cosine in self._candidates(terms, lengths):
+            for part in self.items[item]:
+                if best := max(self._check(part, words_of[text], start, end), default=None):
+                    yield text, item, _Leak(*best, cosine, part.id)
+
+        for text, number, first, last in self.rare_words.find(terms, lengths):
+            (item, part), words = self.parts[number], words_of[text]
+            start, end = first - len(part.terms), last + len(part.terms)
+            if best := max(self._check(part, words, start, end), default=None):
+                yield text, item, _Leak(*best, self._cosine(item, words, first, end), part.id)
+
     def _candidates(self, terms: np.ndarray, lengths: np.ndarray) -> Iterator[tuple]:
         """Text, item, word range and best cosine of each run of passages close to one item."""
         stride = self.settings.passage_words // 2
@@ -254,24 +277,36 @@ class _Search:
             np.maximum.reduceat(score, firsts).astype(float).round(3).tolist(),
         )
 
+    def _cosine(self, item: int, words: np.ndarray, start: int, end: int) -> float:
+        """The best cosine of the item with a passage that overlaps a range of words."""
+        stride = self.settings.passage_words // 2
+        lefts = range(max(0, start // stride - 1) * stride, min(end, len(words)), stride)
+        passages = np.array([self.vectors[words[n : n + 2 * stride]].sum(0) for n in lefts])
+        queries = self.queries[self.query_item == item]
+        return round(float((_unit_length(passages) @ queries.T).max()), 3)
+
     def _check(
-        self, item: _Item, words: np.ndarray, start: int, end: int, cosine: float
-    ) -> Iterator[_Leak]:
-        """Compare the item with windows of twice its length around a candidate."""
+        self, item: _Item, words: np.ndarray, start: int, end: int
+    ) -> Iterator[tuple[float, bool]]:
+        """Compare the item with windows of twice its length around a candidate.
+
+        Gives the share of each window that leaks, and whether the answer is near. The windows are
+        counted from the start of the text, so they do not depend on where a candidate begins.
+        """
         settings, length = self.settings, len(item.terms)
         first, last = max(0, start - length), min(len(words), end + length)
         if not self._has_rare_words(item, words[first:last].tolist()):
             return
         measure = max(length, min(len(words), settings.min_item_words))
-        margin = length + len(item.answer)
-        for left in range(first, last, max(1, length // 2)):
+        margin, step = length + len(item.answer), max(1, length // 2)
+        for left in range(first - first % step, last, step):
             window = words[left : left + 2 * length].tolist()
             share = common_subsequence(item.positions, length, window) / measure
             if share >= settings.paraphrase_share and self._has_rare_words(item, window):
                 nearby = words[max(0, left - margin) : left + 2 * length + margin].tolist()
                 answered = _contains(nearby, item.answer)
                 if answered or share >= settings.copy_share:
-                    yield _Leak(share, answered, cosine, item.id)
+                    yield share, answered
 
     def _has_rare_words(self, item: _Item, words: list[int]) -> bool:
         present = item.weights.keys() & words

@@ -5,13 +5,14 @@ from __future__ import annotations
 import random
 import re
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from shelfcast.llm import queries
+from shelfcast.llm import item_indexes, queries
 from shelfcast.llm.decontamination import (
     LeakSettings,
     common_subsequence,
@@ -85,6 +86,30 @@ def test_copies_and_paraphrases_are_found_and_clean_texts_left(docs, benchmark,
     assert found == [[n] for n in range(40)] * 2 + [[]] * 40
 
 
+def test_short_items_of_a_large_benchmark_are_found_among_other_words(table, docs):
+    items = [words(8 + n % 13, 5000 + n) for n in range(3000)]
+    benchmark = table("item_id long, text string", *enumerate(map(" ".join, items)))
+    copies = [inside(item, n % 50) for n, item in enumerate(items[:150])]
+    # No three words in a row are left of these.
+    broken = [[f"{word} other" if k % 2 else word for k, word in enumerate(item)] for item in items]
+    paraphrases = [inside(item, n % 50) for n, item in enumerate(broken[:150])]
+    assert leaked(docs(*copies, *paraphrases), benchmark) == [[n] for n in range(150)] * 2
+
+
+@given(st.lists(SEQUENCES, min_size=1, max_size=4), st.floats(0.01, 1), st.integers(1, 50))
+def test_no_window_with_enough_rare_words_is_missed(texts, share, hits_at_once):
+    weights, widths = [{1: 0.1, 2: 0.3, 3: 0.6}, {}, {3: 0.2, 4: 0.8}], [6, 0, 3]
+    terms, lengths = np.array(sum(texts, []), np.int64), np.array(list(map(len, texts)))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(item_indexes, "_HITS_AT_ONCE", hits_at_once)
+        found = list(item_indexes.RareWordIndex(weights, widths, share, 5).find(terms, lengths))
+    for (n, text), (item, width) in product(enumerate(texts), enumerate(widths)):
+        stretches = [place[2:] for place in found if place[:2] == (n, item)]
+        for left in range(len(text)):
+            if sum(weights[item].get(term, 0) for term in set(text[left : left + width])) >= share:
+                assert any(first - width < left <= last for first, last in stretches)
+
+
 def test_a_loose_paraphrase_counts_only_with_its_answer(table, docs):
     items = table("item_id string, text string, answer int", ("q", " ".join(ITEMS[9]), 4711))
     loose = reworded(ITEMS[9], 0.4, 0)
