@@ -6,7 +6,8 @@ of the item's answer decide whether the item has leaked.
 
 The words around a short item can hide it from the cosine. So the same check is also made wherever a
 window, sized to the item, holds enough of its rare words to pass. The result is that of checking
-every item against every window.
+every item against every window. Besides, a long unbroken quote is a leak however small a share of
+its item it is.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.expressions import decodable_text, unpack
-from shelfcast.llm.item_indexes import RareWordIndex
+from shelfcast.llm.item_indexes import QuoteIndex, RareWordIndex
 from shelfcast.llm.latent_space import Vocabulary, fit_latent_space, in_rows, sum_vectors
 from shelfcast.llm.runtime import annotate_texts
 from shelfcast.llm.words import offsets, places
@@ -52,6 +53,7 @@ class LeakSettings:
         block_bytes: About how much benchmark text is broadcast at once. A larger benchmark is
             searched for block by block.
         seed: Seeds the random projection.
+        quote_words: So many words of an item in an unbroken run are a leak whatever its length.
     """
 
     passage_words: int = 32
@@ -66,12 +68,15 @@ class LeakSettings:
     closing_words: int = 3
     block_bytes: int = 1 << 20
     seed: int = 0
+    quote_words: int = 16
 
     def __post_init__(self) -> None:
         if self.passage_words < 2 or self.passage_words % 2:
             raise ValueError("passage_words must be even and positive")
         if min(self.rank, self.iterations, self.excerpt_words, self.closing_words) < 1:
             raise ValueError("rank, iterations, excerpt_words and closing_words must be at least 1")
+        if self.quote_words < 1:
+            raise ValueError("quote_words must be at least 1")
 
 
 class _Leak(NamedTuple):
@@ -224,6 +229,7 @@ class _Search:
             settings.rare_word_share,
             self.vocabulary.size,
         )
+        self.quotes = QuoteIndex(terms, lengths, settings.quote_words)
 
     def leaks(self, texts: Sequence[str]) -> list[list[_Leak]]:
         found: list[dict[int, _Leak]] = [{} for _ in texts]
@@ -247,6 +253,12 @@ class _Search:
             if best := max(self._check(part, words, start, end), default=None):
                 yield text, item, _Leak(*best, self._cosine(item, words, first, end), part.id)
 
+        for text, item, start, end in self.quotes.find(terms, lengths):
+            cosine = self._cosine(item, words_of[text], start, end)
+            for part in self.items[item]:
+                best = max(self._check(part, words_of[text], start, end, quoted=True))
+                yield text, item, _Leak(*best, cosine, part.id)
+
     def _candidates(self, terms: np.ndarray, lengths: np.ndarray) -> Iterator[tuple]:
         """Text, item, word range and best cosine of each run of passages close to one item."""
         stride = self.settings.passage_words // 2
@@ -286,26 +298,27 @@ class _Search:
         return round(float((_unit_length(passages) @ queries.T).max()), 3)
 
     def _check(
-        self, item: _Item, words: np.ndarray, start: int, end: int
+        self, item: _Item, words: np.ndarray, start: int, end: int, quoted: bool = False
     ) -> Iterator[tuple[float, bool]]:
         """Compare the item with windows of twice its length around a candidate.
 
         Gives the share of each window that leaks, and whether the answer is near. The windows are
         counted from the start of the text, so they do not depend on where a candidate begins.
+        Around a quote, which is a leak already, they all count.
         """
         settings, length = self.settings, len(item.terms)
         first, last = max(0, start - length), min(len(words), end + length)
-        if not self._has_rare_words(item, words[first:last].tolist()):
+        if not (quoted or self._has_rare_words(item, words[first:last].tolist())):
             return
         measure = max(length, min(len(words), settings.min_item_words))
         margin, step = length + len(item.answer), max(1, length // 2)
         for left in range(first - first % step, last, step):
             window = words[left : left + 2 * length].tolist()
             share = common_subsequence(item.positions, length, window) / measure
-            if share >= settings.paraphrase_share and self._has_rare_words(item, window):
+            if quoted or share >= settings.paraphrase_share and self._has_rare_words(item, window):
                 nearby = words[max(0, left - margin) : left + 2 * length + margin].tolist()
                 answered = _contains(nearby, item.answer)
-                if answered or share >= settings.copy_share:
+                if quoted or answered or share >= settings.copy_share:
                     yield share, answered
 
     def _has_rare_words(self, item: _Item, words: list[int]) -> bool:

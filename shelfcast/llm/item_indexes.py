@@ -8,8 +8,9 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
+import pandas as pd
 
-from shelfcast.llm.words import offsets, places
+from shelfcast.llm.words import ODD_MULTIPLIER, offsets, places
 
 _HITS_AT_ONCE = 1 << 18
 _POSITION = 0xFFFFFFFF
@@ -77,3 +78,53 @@ class RareWordIndex:
             key = self.items[entry] << 32 | by_term[first[entry] + places(hits[entries])]
             order = np.argsort(key)
             yield key[order], self.weights[entry[order]]
+
+
+class QuoteIndex:
+    """Finds every unbroken run of at least ``length`` words that a text shares with an item.
+
+    Runs are looked up by their hashes and then compared word for word.
+    """
+
+    def __init__(self, terms: np.ndarray, lengths: np.ndarray, length: int) -> None:
+        self.terms, self.length = terms, length
+        self.owner = np.repeat(np.arange(len(lengths)), lengths)
+        starts = np.flatnonzero(places(lengths) + length <= lengths[self.owner])
+        hashes = _run_hashes(terms, length)[starts]
+        distinct, counts = np.unique(hashes, return_counts=True)
+        self.hashes, self.bounds = pd.Index(distinct), np.append(0, np.cumsum(counts))
+        self.starts = starts[np.argsort(hashes)]
+
+    def find(self, terms: np.ndarray, lengths: np.ndarray) -> Iterator[tuple]:
+        """Text, item and word range of each quote."""
+        known = self.hashes.get_indexer(_run_hashes(terms, self.length))
+        positions, starts = np.flatnonzero(known >= 0), offsets(lengths)
+        texts = np.searchsorted(starts, positions, "right") - 1
+        for text in np.unique(texts).tolist():
+            own = slice(starts[text], starts[text] + lengths[text])
+            for quote in self._quotes(terms[own], known[own]):
+                yield text, *quote
+
+    def _quotes(self, words: np.ndarray, known: np.ndarray) -> Iterator[tuple]:
+        latest: dict[int, tuple[int, int]] = {}
+        for start in np.flatnonzero(known[: max(0, len(words) - self.length + 1)] >= 0).tolist():
+            end = start + self.length
+            sources = self.starts[self.bounds[known[start]] : self.bounds[known[start] + 1]]
+            runs = self.terms[sources[:, None] + np.arange(self.length)]
+            for item in set(self.owner[sources[(runs == words[start:end]).all(1)]].tolist()):
+                first, last = latest.get(item, (start, end))
+                if last <= start:
+                    yield item, first, last
+                    first = start
+                latest[item] = first, end
+        for item, (first, last) in latest.items():
+            yield item, first, last
+
+
+def _run_hashes(terms: np.ndarray, length: int) -> np.ndarray:
+    """For each position that ``length`` terms start at, a hash of them."""
+    values, hashes = terms.astype(np.uint64), np.zeros(max(0, len(terms) - length + 1), np.uint64)
+    for shift in range(length):
+        hashes += values[shift : shift + len(hashes)]
+        hashes *= ODD_MULTIPLIER
+    return hashes

@@ -43,6 +43,10 @@ def inside(passage, seed):
     return f"{prose(50 + 7 * seed, seed)} {' '.join(passage)} {prose(300, 1000 + seed)}"
 
 
+def chunk(texts):
+    return np.array(sum(texts, []), np.int64), np.array(list(map(len, texts)))
+
+
 def reworded(item, share, seed):
     """The item with a share of its words replaced."""
     changed = random.Random(seed).sample(range(len(item)), int(share * len(item)))
@@ -99,10 +103,9 @@ def test_short_items_of_a_large_benchmark_are_found_among_other_words(table, doc
 @given(st.lists(SEQUENCES, min_size=1, max_size=4), st.floats(0.01, 1), st.integers(1, 50))
 def test_no_window_with_enough_rare_words_is_missed(texts, share, hits_at_once):
     weights, widths = [{1: 0.1, 2: 0.3, 3: 0.6}, {}, {3: 0.2, 4: 0.8}], [6, 0, 3]
-    terms, lengths = np.array(sum(texts, []), np.int64), np.array(list(map(len, texts)))
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(item_indexes, "_HITS_AT_ONCE", hits_at_once)
-        found = list(item_indexes.RareWordIndex(weights, widths, share, 5).find(terms, lengths))
+        found = list(item_indexes.RareWordIndex(weights, widths, share, 5).find(*chunk(texts)))
     for (n, text), (item, width) in product(enumerate(texts), enumerate(widths)):
         stretches = [place[2:] for place in found if place[:2] == (n, item)]
         for left in range(len(text)):
@@ -128,6 +131,27 @@ def test_an_excerpt_of_a_long_item_is_a_leak_but_a_phrase_of_it_is_not(table, do
     assert found == [[99]] * (1 + len(copies) + len(paraphrases)) + [[]] * len(phrases)
 
 
+def test_a_long_quote_is_a_leak_whatever_the_length_of_its_item(table, docs):
+    question, reading = words(59, 76), words(600, 77)
+    items = table("item_id long, text string", (1, " ".join(question)), (2, " ".join(reading)))
+    quotes = [question[:30], question[-16:], reading[280:320], reading[99:115], reading[99:114]]
+    rows = docs(*(inside(["other", *quote, "other"], n) for n, quote in enumerate(quotes)))
+    assert leaked(rows, items) == [[1], [1], [2], [2], []]
+    assert rows_of(drop_contaminated(rows, items), "doc_id") == [(4,)]
+
+
+@given(*[st.lists(SEQUENCES, min_size=1, max_size=4)] * 2, st.integers(1, 4))
+def test_quotes_cover_exactly_the_runs_that_a_text_shares_with_an_item(items, texts, length):
+    found = item_indexes.QuoteIndex(*chunk(items), length).find(*chunk(texts))
+    assert {(n, k, word) for n, k, start, end in found for word in range(start, end)} == {
+        (n, k, word)
+        for (n, text), (k, item) in product(enumerate(texts), enumerate(items))
+        for start, source in product(range(len(text) - length + 1), range(len(item)))
+        if text[start : start + length] == item[source : source + length]
+        for word in range(start, start + length)
+    }
+
+
 def test_odd_documents_and_items(table, docs):
     item = " ".join(ITEMS[5])
     rows = [(1, item), (1, item), (2, None), (3, "?!"), (4, "ba ko"), (5, " ".join(ITEMS[6]))]
