@@ -26,7 +26,9 @@ from shelfcast.llm.html_tokens import (
     CONTAINER,
     FURNITURE,
     HEADLINE,
+    MAIN,
     OPENS,
+    SECTION,
     TEXT,
     Token,
     page_tokens,
@@ -93,6 +95,10 @@ def extract_main_text(
     comment or the like, unless that wraps the whole article. Its blocks are decoded, trimmed and
     joined by single spaces.
 
+    An article in several parts is given whole, in page order. To the main element belong the others
+    with its role, unless they are lists of links, and the text between and beside them. If it is no
+    ``<article>``, so do its neighbouring sections and the rest of a ``<main>`` around it.
+
     A page without a fitting template, such as one with a null URL or from a host with few pages,
     takes the element with most of its own prose. If the template explains most of an article, its
     host merely repeats that article, which is kept. Null and empty pages give the empty text, long
@@ -213,7 +219,7 @@ def _sight_classes(
     sightings, slots = _nest(roles, classes)
     found = [(classes[n][0], seen.order, seen.parent, seen.valid) for n, seen in sightings.items()]
     tokens = list(map(Token, roles, flags, prose))
-    return found, _main_element(tokens, slots, ()).role
+    return found, _main_element(_regions(tokens, slots), ()).role
 
 
 class _Region(NamedTuple):
@@ -221,10 +227,13 @@ class _Region(NamedTuple):
     flags: int
     tokens: range
     prose: int
+    parent: int | None
 
 
-def _regions(tokens: Sequence[Token], weights: Sequence[int]) -> list[_Region]:
+def _regions(tokens: Sequence[Token], slots: Sequence[int | None]) -> list[_Region]:
     """The containers outside furniture, inner ones before those around them."""
+    weights = [token.prose * (slot is not None) for token, slot in zip(tokens, slots)]
+    weights = weights if any(weights) else [token.prose for token in tokens]
     regions, unclosed, total = [], [], 0
     for position, (token, weight) in enumerate(zip(tokens, weights)):
         total += weight
@@ -234,20 +243,17 @@ def _regions(tokens: Sequence[Token], weights: Sequence[int]) -> list[_Region]:
             start, before = unclosed.pop()
             role, flags = tokens[start][:2]
             if flags & CONTAINER and not flags & FURNITURE:
-                regions.append(_Region(role, flags, range(start, position), total - before))
+                parent = unclosed[-1][0] if unclosed else None
+                regions.append(_Region(role, flags, range(start, position), total - before, parent))
     return regions
 
 
-def _main_element(
-    tokens: Sequence[Token], slots: Sequence[int | None], main_roles: Container[int]
-) -> _Region:
+def _main_element(regions: Sequence[_Region], main_roles: Container[int]) -> _Region:
     """The template's main element, or else the one that this page's prose points to.
 
     That is the innermost container with over two thirds of the prose in slots, or the article
     element around or within it.
     """
-    weights = [token.prose * (slot is not None) for token, slot in zip(tokens, slots)]
-    regions = _regions(tokens, weights if any(weights) else [token.prose for token in tokens])
     elected = [region for region in regions if region.role in main_roles]
     if elected:
         return max(elected, key=lambda region: region.prose)
@@ -257,26 +263,76 @@ def _main_element(
     return max(reversed(articles), key=lambda region: region.prose, default=core)
 
 
+def _parts(tokens: Sequence[Token], regions: Sequence[_Region], main: _Region) -> list[_Region]:
+    """The other containers over which the main element's article is spread."""
+    others = [region for region in regions if region is not main]
+    parts = [r for r in others if r.role == main.role and r.prose and not _lists_links(tokens, r)]
+    if not main.flags & ARTICLE:
+        around = [region for region in regions if main.tokens.start in region.tokens]
+        parents = {region.parent for region in around if region.flags & SECTION}
+        parts += [r for r in others if r.flags & SECTION and r.parent in parents]
+        parts += [r for r in around if r.flags & MAIN]
+    return parts
+
+
+def _lists_links(tokens: Sequence[Token], region: _Region) -> bool:
+    shown = [tokens[n] for n in region.tokens if not tokens[n].flags & FURNITURE]
+    return all(2 * token.prose <= len(token.text) for token in shown)
+
+
+def _further_blocks(
+    tokens: Sequence[Token], blocks: Sequence[int], regions: Sequence[_Region], main: _Region
+) -> list[int]:
+    """The blocks of an article that lie outside its main element.
+
+    These are all from its first part to its last, and the prose that stands loose before or after
+    them in their common container, such as a lead paragraph.
+    """
+    parts = _parts(tokens, regions, main)
+    if not parts:
+        return []
+    start = min(part.tokens.start for part in (main, *parts))
+    stop = max(part.tokens.stop for part in (main, *parts))
+    common = next(r.tokens for r in regions if r.tokens.start <= start and stop <= r.tokens.stop)
+    apart: set[int] = set()
+    for span in (region.tokens for region in reversed(regions)):
+        if (span.stop < start or stop < span.start) and span.start not in apart:
+            apart.update(span)
+    beside = (n for n in blocks if n in common and n not in main.tokens and n not in apart)
+    return [n for n in beside if start < n < stop or tokens[n].prose]
+
+
 def _extract(html: str, classes: list[list[int]] | None, main_roles: list[int] | None) -> tuple:
     tokens = page_tokens(html)
     _, slots = _nest([token.role for token in tokens], classes or ())
-    main = _main_element(tokens, slots, main_roles or ())
+    regions = _regions(tokens, slots)
+    main = _main_element(regions, main_roles or ())
     blocks = [n for n, token in enumerate(tokens) if token.flags & (TEXT | FURNITURE) == TEXT]
     article = [n for n in blocks if n in main.tokens]
+    further = _further_blocks(tokens, blocks, regions, main)
 
     def length(positions: Sequence[int]) -> int:
         return sum(len(tokens[position].text) for position in positions)
 
-    filled = [n for n in article if slots[n] is not None or tokens[n].flags & HEADLINE]
-    has_body = any(not tokens[n].flags & HEADLINE for n in filled)
-    if has_body and length(article) - length(filled) <= max(length(filled), _LONGEST_NOTICE):
-        article = filled
+    def filled(positions: Sequence[int]) -> list[int]:
+        return [n for n in positions if slots[n] is not None or tokens[n].flags & HEADLINE]
+
+    def is_repeated(positions: Sequence[int]) -> bool:
+        own = filled(positions)
+        has_body = any(not tokens[n].flags & HEADLINE for n in own)
+        return not has_body or length(positions) - length(own) > max(length(own), _LONGEST_NOTICE)
+
+    repeated = is_repeated(article)
+    if not (repeated and is_repeated(article + further)):
+        further = [n for n in further if slots[n] is not None]
+    if not repeated:
+        article = filled(article)
     if not any(tokens[n].flags & HEADLINE for n in article):
         above = (n for n in blocks if n < main.tokens.start and slots[n] is not None)
         article = [n for n in above if tokens[n].flags & HEADLINE][-1:] + article
 
-    chosen = set(article)
-    return " ".join(tokens[n].text for n in article), [
+    chosen = {*article, *further}
+    return " ".join(tokens[n].text for n in sorted(chosen)), [
         (slot, token.text, n in chosen)
         for n, (token, slot) in enumerate(zip(tokens, slots))
         if token.flags & TEXT and slot is not None

@@ -17,8 +17,9 @@ from xxhash import xxh3_64_intdigest
 
 # What a token is, and what is known about it, as bits of its flags.
 OPENS, CLOSES, TEXT, CONTAINER, ARTICLE, HEADLINE, FURNITURE = (1 << bit for bit in range(7))
+MAIN, SECTION = 1 << 7, 1 << 8
 # Furniture by a sign that some sites also put on an element around the whole article.
-_DOUBTFUL = 1 << 7
+_DOUBTFUL = 1 << 9
 _SHORTEST_WRAPPED_ARTICLE = 200
 
 # Element names by their part in a page.
@@ -221,6 +222,8 @@ def _describe(name: str, attributes: str, in_article: bool) -> tuple[str, int]:
     return ".".join([name, *words]), (
         CONTAINER * (name in _CONTAINERS)
         | ARTICLE * (name == "article")
+        | MAIN * (name == "main")
+        | SECTION * (name == "section")
         | HEADLINE * (name == "h1")
         | FURNITURE * bool(hidden or signs and name != "main")
         | _DOUBTFUL * bool(signs and may_wrap)

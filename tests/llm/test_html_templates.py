@@ -113,6 +113,34 @@ def test_what_wraps_the_whole_article_is_no_furniture(pages, url):
     assert found == [f"Title {n} {prose(60, n)}" for n in range(18)] + [""] * 3
 
 
+@pytest.mark.parametrize("hosted", [False, True])
+def test_an_article_of_unequal_sections_is_kept_whole(pages, hosted):
+    layouts = [
+        "<main><h1>{}</h1><section>{}</section><section>{}</section><section>{}</section></main>",
+        "<main><h1>{}</h1><p>{}<div class=a>{}</div><aside>Ad</aside><div class=b>{}</div></main>",
+        "<h1>{}</h1><section id=a>{}</section><section id=b>{}</section><section id=c>{}</section>",
+        "<div><a>Home</a> | <a>News</a></div><h1>{}</h1><div>{}</div><div>{}</div><div>{}</div>",
+        "<div><h1>{}</h1><p>{}<div>{}</div><nav>Up</nav><div>{}</div></div><div id=z>Print</div>",
+        "<h1>{}</h1><div><div class=a>{}</div></div><div><h2>{}</h2><div class=a>{}</div></div>",
+    ]
+    sizes = [(200, 20, 40), (20, 200, 40), (30, 200, 5), (20, 40, 200)]
+    rows, articles = [], []
+    for site, layout in enumerate(layouts):
+        for n in range(8):
+            parts = [f"Title {n}", *(prose(size, 9 * n + k) for k, size in enumerate(sizes[n % 4]))]
+            rows.append((f"http://site{site}.test/" if hosted else None, layout.format(*parts)))
+            articles.append(" ".join(parts))
+    assert texts(pages(*rows)) == articles
+
+
+def test_template_text_in_further_sections_stays_only_in_a_repeated_article(pages):
+    layout = "<main><h1>{}</h1><section>{}</section><section><p>{}<p>{}</section></main>"
+    site = [[f"Title {n}", prose(60, n), prose(10, 50 + n), prose(150, 99)] for n in range(8)]
+    rows = [("x://a", layout.format(*parts)) for parts in site]
+    rows += [("x://b", layout.format(*site[0]))] * 8
+    assert texts(pages(*rows)) == [" ".join(parts[:3]) for parts in site] + [" ".join(site[0])] * 8
+
+
 def test_odd_pages(pages):
     long = prose(300_000, 1)
     cases = {
