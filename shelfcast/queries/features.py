@@ -38,11 +38,14 @@ def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_features_legacy(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Build the same features after the older cleaning and its later clipping; save them as CSV."""
+    """Build the same features after the older cleaning and its later clipping; save them as CSV.
+
+    The files are gzipped, since every month of a pair spells out the same labels again.
+    """
     tables = Tables(spark, data_dir)
     daily = cleaning.clean_sales_legacy(tables.sales)
     table = materialize(features.build_features_legacy(daily, tables.dimensions), "features")
-    write_csv(table, f"{job_folder(spark, 'legacy-features', output_dir)}/features")
+    write_csv(table, f"{job_folder(spark, 'legacy-features', output_dir)}/features", "gzip")
     return table
 
 

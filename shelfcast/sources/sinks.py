@@ -56,16 +56,17 @@ def read_saved_table(spark: SparkSession, path: str) -> DataFrame:
     return _read_in_order(spark, path, StructType.fromJson(marker["schema"]))
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def write_csv(df: DataFrame, path: str, compression: str | None = None) -> None:
     """Write headed CSV files in place of earlier output.
 
     Commas, quotes, line breaks and outer spaces survive. Null is an empty field and the empty
-    string is ``""``.
+    string is ``""``. Spark's readers undo a ``compression``, such as gzip, by themselves.
     """
     draft = draft_folder(df.sparkSession, path)
     df.write.csv(
         draft.path,
         mode="append",
+        compression=compression,
         header=True,
         escape='"',
         ignoreLeadingWhiteSpace=False,
