@@ -53,6 +53,10 @@ class StoredAxis:
     table: DataFrame
     size: int
 
+    @property
+    def array(self) -> Column:
+        return self.table.agg(F.sort_array(F.collect_list(self.column))).scalar()
+
     def count_below(self, value: Any) -> int:
         return self.table.where(F.col(self.column) < value).count()
 

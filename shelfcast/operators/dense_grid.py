@@ -3,6 +3,9 @@
 An item's cells are numbered by month, then shop. A cell without sales has 0 units and the price of
 the nearest earlier cell with sales, or failing that the nearest later one. Only the cells with
 sales are shuffled, once, by item. All others are generated where they are needed.
+
+Most cells are *idle*: the pair sold nothing in that month or in any that its features look at. A
+*run* is one cell together with the idle cells that follow it in the same month.
 """
 
 from __future__ import annotations
@@ -39,8 +42,12 @@ from shelfcast.sources.workspace import materialize
 
 # The span of the item's prices up to the end of a cell's month.
 PRICES_SO_FAR = ("min_price_so_far", "max_price_so_far")
+# The shops of a run's idle cells.
+IDLE_SHOPS = "idle_shops"
 
 _CELL_COLUMNS = (*GRID_KEY, MONTH_UNITS, PRICE, PRICE_RISE, *PRICE_EXTENT)
+# A typical figure, used only to size tasks.
+_RUNS_PER_SOLD_CELL = 4
 
 
 @dataclass(frozen=True)
@@ -83,6 +90,32 @@ class DenseGrid:
         ``shop_item_avg_lag1`` across all months of the same shop. The features are read off arrays
         of each item's cells, in which a shop's months lie evenly apart.
         """
+        months = self._item_months(self._add_arrays(self._sold_items()))
+        cells = months.withColumn("_shop", F.expr(f"explode(sequence(0, {self.shops.size - 1}))"))
+        return self._read_features(cells, lags, windows)
+
+    def feature_runs(self, lags: Sequence[int], windows: Sequence[int]) -> DataFrame:
+        """The rows of :meth:`features` that start a run, each with its ``idle_shops``.
+
+        Nothing is lost: :func:`expand_runs` gives all cells back.
+        """
+        months, shops = self.months.size, self.shops.size
+        offsets = ", ".join(map(str, sorted({*lags, *range(max(windows, default=0) + 1)})))
+        recent = f"filter(_sold, cell -> month - cell.{POSITION} div {shops} IN ({offsets}))._shop"
+        starts = f"sort_array(array_union(concat(array(0), _steady.{POSITION}), {recent}))"
+        items = self._add_arrays(self._sold_items(_RUNS_PER_SOLD_CELL * self.monthly.count()))
+        items = items.withColumn(
+            "_starts", F.expr(f"transform(sequence(0, {months - 1}), month -> {starts})")
+        )
+        cells = self._item_months(items).selectExpr(
+            "*", f"posexplode(_starts[{AGE}]) AS (_run, _shop)"
+        )
+        idle_count = F.expr(f"coalesce(get(_starts[{AGE}], _run + 1), {shops}) - _shop - 1")
+        idle = F.slice(self.shops.array, F.col("_shop") + 2, idle_count)
+        return self._read_features(cells.withColumn(IDLE_SHOPS, idle), lags, windows, IDLE_SHOPS)
+
+    def _item_months(self, items: DataFrame) -> DataFrame:
+        """Repeat the items with their arrays for every month, adding what all its shops share."""
         months, shops = self.months.size, self.shops.size
         last_month = f"sort_array(slice(_units, ({AGE} - 1) * {shops} + 1, {shops}))"
         by_month = {
@@ -92,12 +125,14 @@ class DenseGrid:
                 for name, side in zip(PRICES_SO_FAR, ("min", "max"))
             },
         }
-        cells = (
-            self._add_arrays(self._sold_items())
-            .withColumn(AGE, F.expr(f"explode(sequence(0, {months - 1}))"))
-            .withColumns(by_month)
-            .withColumn("_shop", F.expr(f"explode(sequence(0, {shops - 1}))"))
-        )
+        ages = F.expr(f"explode(sequence(0, {months - 1}))")
+        return items.withColumn(AGE, ages).withColumns(by_month)
+
+    def _read_features(
+        self, cells: DataFrame, lags: Sequence[int], windows: Sequence[int], *kept: str
+    ) -> DataFrame:
+        """Turn item months that each name one ``_shop`` into the features of those cells."""
+        shops = self.shops.size
 
         def units_before(offset: int) -> Column:
             return F.expr(f"coalesce(get(_units, ({AGE} - {offset}) * {shops} + _shop), 0D)")
@@ -114,12 +149,13 @@ class DenseGrid:
         history = add_history(described, lags, windows, partial=True, units_before=units_before)
         placed = self.shops.add_value(self.months.add_value(history, F.col(AGE)), F.col("_shop"))
         trailing = [*map(lag_name, lags), *map(median_name, windows), ITEM_AVERAGE, PAIR_AVERAGE]
-        return placed.select(*_CELL_COLUMNS, *trailing, *PRICES_SO_FAR)
+        return placed.select(*_CELL_COLUMNS, *trailing, *PRICES_SO_FAR, *kept)
 
-    def _sold_cells(self) -> DataFrame:
+    def _sold_cells(self, sorted_rows: int = 0) -> DataFrame:
         placed = self.shops.add_position(self.months.add_position(self.monthly, "_month"), "_shop")
         cell = F.col("_month").cast("bigint") * self.shops.size + F.col("_shop")
-        return spread(placed.select(ITEM, cell.alias(POSITION), "_shop", MONTH_UNITS, PRICE), ITEM)
+        sold = placed.select(ITEM, cell.alias(POSITION), "_shop", MONTH_UNITS, PRICE)
+        return spread(sold, ITEM, sorted_rows=sorted_rows)
 
     def _price_runs(self) -> DataFrame:
         """Each sold cell with the first and last cell that take its price."""
@@ -149,12 +185,12 @@ class DenseGrid:
         cells = self.months.add_value(cells, F.floor(cell / self.shops.size))
         return self.shops.add_value(cells, cell % self.shops.size)
 
-    def _sold_items(self) -> DataFrame:
+    def _sold_items(self, sorted_rows: int = 0) -> DataFrame:
         """One row per item, with its sold cells, their shops in order and their span of prices."""
         entry = F.struct(F.col(POSITION).cast("int").alias(POSITION), "_shop", MONTH_UNITS, PRICE)
         extent = panel_windows.price_extent_columns(F.min(PRICE), F.max(PRICE))
         return (
-            self._sold_cells()
+            self._sold_cells(sorted_rows)
             .groupBy(ITEM)
             .agg(
                 F.sort_array(F.collect_list(entry)).alias("_sold"),
@@ -193,6 +229,21 @@ class DenseGrid:
         )
 
 
+def expand_runs(runs: DataFrame, own: Sequence[str]) -> DataFrame:
+    """All cells of the runs. An idle one has 0 in the ``own`` columns and shares the others."""
+    shops = F.concat(F.array(SHOP), IDLE_SHOPS)
+    cells = runs.select("*", F.posexplode(shops).alias("_step", "_shop"))
+    expanded = _clear_idle(cells, own).withColumn(SHOP, F.col("_shop"))
+    return expanded.drop(IDLE_SHOPS, "_step", "_shop")
+
+
+def _clear_idle(cells: DataFrame, own: Sequence[str]) -> DataFrame:
+    types, idle = dict(cells.dtypes), F.col("_step") > 0
+    return cells.withColumns(
+        {name: F.when(idle, F.lit(0).cast(types[name])).otherwise(F.col(name)) for name in own}
+    )
+
+
 def dense_grid(monthly: DataFrame) -> DataFrame:
     """Expand monthly sales to every month, shop and item, with zero units and carried prices."""
     return DenseGrid.over(monthly).cells().select(*GRID_KEY, MONTH_UNITS, PRICE)

@@ -37,7 +37,7 @@ from shelfcast.functions.numeric import AMOUNT_NOISE
 from shelfcast.operators import attributes, scoring
 from shelfcast.operators.aggregates import distinct_values, monthly_sales
 from shelfcast.operators.cleaning import remap_ids
-from shelfcast.operators.dense_grid import PRICES_SO_FAR, DenseGrid
+from shelfcast.operators.dense_grid import IDLE_SHOPS, PRICES_SO_FAR, DenseGrid, expand_runs
 from shelfcast.operators.joins import label_items, lookup_aggregate, lookup_columns
 from shelfcast.operators.narrowing import downcast_fixed
 from shelfcast.operators.profiling import value_counts
@@ -51,6 +51,8 @@ from shelfcast.sources.workspace import materialize
 HISTORY = "history"
 TRAINING_TABLE = "dense_features"
 
+_SHARED_BY_RUN = (PRICE, *PRICE_EXTENT, *PRICES_SO_FAR, ITEM_AVERAGE)
+
 
 def history_names(config: FeatureConfig = FeatureConfig()) -> list[str]:
     """The columns that describe earlier months, in order."""
@@ -71,11 +73,24 @@ def dense_history(grid: DenseGrid, config: FeatureConfig = FeatureConfig()) -> D
 
 @dataclass(frozen=True)
 class DenseHistory:
-    """The saved :func:`dense_history`, partitioned by block. Training and scoring start here."""
+    """The saved :func:`dense_history`, partitioned by block. Training and scoring start here.
+
+    It is stored as ``DenseGrid.feature_runs``, in which an idle cell is no more than its shop id.
+    """
 
-    cells: DataFrame
+    runs: DataFrame
     blocks: Sequence[int]
 
+    @property
+    def own_columns(self) -> list[str]:
+        """The features that are 0 in an idle cell."""
+        return self.runs.drop(*GRID_KEY, IDLE_SHOPS, *_SHARED_BY_RUN).columns
+
+    @property
+    def cells(self) -> DataFrame:
+        """One row per block, shop and item."""
+        return expand_runs(self.runs, self.own_columns)
+
     @classmethod
     def save(
         cls,
@@ -92,12 +107,12 @@ class DenseHistory:
 
         def build() -> DataFrame:
             grid = grid_of(daily)
-            cells = dense_history(grid, config).drop(LOG_LAG, PRICE_RANGE)
+            runs = grid.feature_runs(sorted({1, *config.lags}), config.windows).drop(PRICE_RANGE)
             if only_for_period is None:
-                return cells
+                return runs
             earlier = grid.monthly.where(F.col(BLOCK) < only_for_period)
             blocks = scoring.blocks_looked_up(only_for_period, (0, *config.lags), config.windows)
-            return cells.where(F.col(BLOCK).isin(*blocks, *earlier.agg(F.max(BLOCK)).first()))
+            return runs.where(F.col(BLOCK).isin(*blocks, *earlier.agg(F.max(BLOCK)).first()))
 
         fingerprint = f"{config} {only_for_period} {input_fingerprint(daily)}"
         checkpoint_table(daily.sparkSession, f"{folder}/{HISTORY}", build, fingerprint, [BLOCK])
@@ -107,10 +122,13 @@ class DenseHistory:
     def read(cls, spark: SparkSession, folder: str) -> DenseHistory:
         """Open a saved history. Raises ``FileNotFoundError`` if it is missing or incomplete."""
         path, prefix = f"{folder}/{HISTORY}", f"{BLOCK}="
-        cells = attributes.add_log1p(read_saved_table(spark, path), lag_name(1))
-        cells = cells.withColumns(price_extent_columns(F.col(MIN_PRICE), F.col(MAX_PRICE)))
+        runs = attributes.add_log1p(read_saved_table(spark, path), lag_name(1))
+        runs = runs.withColumns(price_extent_columns(F.col(MIN_PRICE), F.col(MAX_PRICE)))
+        if IDLE_SHOPS not in runs.columns:
+            # In a history that was saved cell by cell, every cell is a run of its own.
+            runs = runs.withColumn(IDLE_SHOPS, F.array_repeat(SHOP, 0))
         partitions = [name for name in Location(spark, path).names() if name.startswith(prefix)]
-        return cls(cells, [int(name.removeprefix(prefix)) for name in partitions])
+        return cls(runs, [int(name.removeprefix(prefix)) for name in partitions])
 
     def item_state(self, period: int) -> DataFrame:
         """``latest_item_state`` of the cells, read from the last block before ``period`` alone."""
@@ -128,7 +146,8 @@ class DenseHistory:
     def look_up(self, pairs: DataFrame, period: int, config: FeatureConfig) -> DataFrame:
         """Add the numeric features of block ``period``, reading only the blocks that they need."""
         lags, last_month = sorted({1, *config.lags}), F.col(lag_name(1))
-        trailing = scoring.history_at_period(pairs, self.cells, period, lags, config.windows)
+        sold = self.runs.where(F.col(MONTH_UNITS) != 0)
+        trailing = scoring.history_at_period(pairs, sold, period, lags, config.windows, self.blocks)
         derived = {
             BLOCK: F.lit(period),
             ITEM_AVERAGE: last_month,

@@ -4,7 +4,14 @@ from __future__ import annotations
 
 import gzip
 
+import pytest
+
+from shelfcast.config import FeatureConfig
+from shelfcast.operators import axes
+from shelfcast.plans.cleaning import repair_sales
+from shelfcast.plans.dense_features import DenseHistory, dense_history, grid_of
 from shelfcast.queries import features
+from tests.comparison import assert_same_rows, rows_written
 
 
 def test_the_csv_feature_table_takes_a_fraction_of_its_text(spark, awkward_dir, tmp_path):
@@ -13,3 +20,14 @@ def test_the_csv_feature_table_takes_a_fraction_of_its_text(spark, awkward_dir,
     texts = list(map(gzip.decompress, stored))
     assert all(text.startswith(b"shop_id,item_id,date_block_num,") for text in texts)
     assert 5 * sum(map(len, stored)) < sum(map(len, texts))
+
+
+@pytest.mark.parametrize("listed_values", [512, 2], ids=["listed shops", "stored shops"])
+def test_idle_cells_take_no_rows_in_the_history(raw_sales, tmp_path, monkeypatch, listed_values):
+    monkeypatch.setattr(axes, "MAX_LISTED_VALUES", listed_values)
+    steady = [("", block, 7, 1, 5.0 + block % 3, 2.0) for block in range(14)]
+    rare = [("", n, n, 1 + n % 2, 9.0 + n % 5, n % 4 - 1.0) for n in range(20)]
+    daily, config = raw_sales(*steady, *rare), FeatureConfig(lags=(4,), windows=(2,))
+    saved, cells = DenseHistory.save(daily, tmp_path, config), dense_history(grid_of(daily), config)
+    assert_same_rows(saved.cells.select(*cells.columns), cells)
+    assert 4 * rows_written(tmp_path) < 20 * 20 * 2
