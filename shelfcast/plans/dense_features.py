@@ -41,6 +41,7 @@ from shelfcast.operators.dense_grid import IDLE_SHOPS, PRICES_SO_FAR, DenseGrid,
 from shelfcast.operators.joins import label_items, lookup_aggregate, lookup_columns
 from shelfcast.operators.narrowing import downcast_fixed
 from shelfcast.operators.profiling import value_counts
+from shelfcast.operators.shaping import spread
 from shelfcast.operators.windows import price_extent_columns
 from shelfcast.sources.filesystem import Location
 from shelfcast.sources.fingerprints import input_fingerprint
@@ -162,7 +163,8 @@ def build_dense_features(
     daily: DataFrame, dimensions: Dimensions, config: FeatureConfig = FeatureConfig()
 ) -> DataFrame:
     """Build the labelled, narrowed training table from repaired daily sales."""
-    return _finish(dense_history(grid_of(daily), config), dimensions, config)
+    cells = _add_item_labels(dense_history(grid_of(daily), config), dimensions)
+    return _finish(cells, dimensions, config)
 
 
 def run_dense_features(
@@ -171,9 +173,13 @@ def run_dense_features(
     """Write the training table ``dense_features`` of repaired daily sales, and return it.
 
     The :class:`DenseHistory` is saved first, so a run that is stopped later resumes from there.
+    The catalog is joined to its runs, and their cells go straight to files that are split by item.
+    Splitting them by block instead would sort every labelled cell.
     """
-    table = _finish(DenseHistory.save(daily, folder, config).cells, dimensions, config)
-    return write_parquet(table, f"{folder}/{TRAINING_TABLE}", partition_by=[BLOCK])
+    history = DenseHistory.save(daily, folder, config)
+    runs = spread(history.runs, ITEM, sorted_rows=history.runs.count())
+    cells = expand_runs(_add_item_labels(runs, dimensions), history.own_columns)
+    return write_parquet(_finish(cells, dimensions, config), f"{folder}/{TRAINING_TABLE}")
 
 
 def build_scoring_features(
@@ -192,7 +198,8 @@ def build_scoring_features(
     added = [BLOCK, *LABELS, *CALENDAR, *history_names(config), *SHOP_ATTRIBUTES]
     added += [PRICE, *PRICE_EXTENT, PRICE_RISE]
     asked = pairs.select(F.struct("*").alias("_given"), *PAIR)
-    features = _add_labels(history.look_up(asked, period, config), dimensions)
+    named = _add_item_labels(history.look_up(asked, period, config), dimensions)
+    features = _add_shop_and_month_labels(named, dimensions)
     narrowed = downcast_fixed(features.select(*asked.columns, *added), asdict(config.id_types))
 
     def given(name: str) -> Column:
@@ -249,18 +256,21 @@ def undefined_log_counts(daily: DataFrame) -> DataFrame:
     return value_counts(values, "lag_value", where=F.col("lag_value") <= -1)
 
 
-def _add_labels(df: DataFrame, dimensions: Dimensions) -> DataFrame:
+def _add_item_labels(df: DataFrame, dimensions: Dimensions) -> DataFrame:
+    return label_items(df, dimensions.items, dimensions.categories)
+
+
+def _add_shop_and_month_labels(df: DataFrame, dimensions: Dimensions) -> DataFrame:
     shops = attributes.add_shop_attributes(dimensions.shops, default=None)
     return (
-        label_items(df, dimensions.items, dimensions.categories)
-        .transform(lookup_columns, shops, SHOP, [SHOP_NAME, *SHOP_ATTRIBUTES])
+        lookup_columns(df, shops, SHOP, [SHOP_NAME, *SHOP_ATTRIBUTES])
         .transform(attributes.add_season, SEASONS_RUSSIAN)
         .transform(attributes.add_cyclical_month, offset=0)
     )
 
 
-def _finish(history: DataFrame, dimensions: Dimensions, config: FeatureConfig) -> DataFrame:
+def _finish(cells: DataFrame, dimensions: Dimensions, config: FeatureConfig) -> DataFrame:
     columns = [*GRID_KEY, PRICE, *LABELS, MONTH_UNITS, *CALENDAR, *history_names(config)]
     columns += [*SHOP_ATTRIBUTES, PRICE_RISE, *PRICE_EXTENT]
-    labelled = _add_labels(history, dimensions).select(*columns)
+    labelled = _add_shop_and_month_labels(cells, dimensions).select(*columns)
     return downcast_fixed(labelled, asdict(config.id_types))

@@ -3,17 +3,44 @@
 from __future__ import annotations
 
 import gzip
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from shelfcast import Dimensions
 from shelfcast.config import FeatureConfig
 from shelfcast.operators import axes
 from shelfcast.plans.cleaning import repair_sales
-from shelfcast.plans.dense_features import DenseHistory, dense_history, grid_of
+from shelfcast.plans.dense_features import DenseHistory, dense_history, grid_of, run_dense_features
 from shelfcast.queries import features
 from tests.comparison import assert_same_rows, rows_written
 
 
+@pytest.fixture
+def plans(spark):
+    """Gives the plans that Spark has run since the test began."""
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return spark._jsparkSession.sharedState().statusStore()
+
+    def since_start():
+        run = map(executions().execution, range(start, start + 100))
+        return [found.get().physicalPlanDescription() for found in run if found.isDefined()]
+
+    spark.range(1).count()
+    start = executions().executionsList().last().executionId() + 1
+    return since_start
+
+
+@pytest.fixture
+def large_catalog(awkward, set_conf):
+    """Dimensions of which only the categories and shops are small enough to be broadcast."""
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return Dimensions(awkward.items, F.broadcast(awkward.categories), F.broadcast(awkward.shops))
+
+
 def test_the_csv_feature_table_takes_a_fraction_of_its_text(spark, awkward_dir, tmp_path):
     features.build_features_legacy(spark, awkward_dir, tmp_path)
     stored = [file.read_bytes() for file in (tmp_path / "features").glob("part-*")]
@@ -31,3 +58,10 @@ def test_idle_cells_take_no_rows_in_the_history(raw_sales, tmp_path, monkeypatch
     saved, cells = DenseHistory.save(daily, tmp_path, config), dense_history(grid_of(daily), config)
     assert_same_rows(saved.cells.select(*cells.columns), cells)
     assert 4 * rows_written(tmp_path) < 20 * 20 * 2
+
+
+def test_training_cells_are_never_shuffled_or_sorted(awkward, large_catalog, tmp_path, plans):
+    run_dense_features(repair_sales(awkward.sales), large_catalog, tmp_path)
+    after_expansion, before = plans()[-1].split("Generate", 1)
+    assert "WriteFiles" in after_expansion and "SortMergeJoin" in before
+    assert not re.search(r"\bExchange|Sort", after_expansion)
