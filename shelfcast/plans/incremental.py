@@ -43,6 +43,9 @@ from shelfcast.sources.workspace import materialize
 from shelfcast.validation import coerce_to_contract, sales_contract
 from shelfcast.validation.enforce import DELIVERED
 
+# An item takes an id and four floats, so this bounds the broadcast in bytes too.
+MAX_BROADCAST_ITEMS = 3_000_000
+
 _DAY_COUNT = "day_count"
 _LATE_DAYS = "late_days"
 _PRICE_SUM = "price_sum"
@@ -199,17 +202,22 @@ class FeatureStore:
             self._build_from(min(unbuilt), dimensions)
 
     def read(self) -> DataFrame:
+        """The whole table. Its rows are shuffled only beyond ``MAX_BROADCAST_ITEMS`` items."""
         manifest = self.features.manifest()
         items = self.items.read({str(manifest.version)})
+        if items.count() <= MAX_BROADCAST_ITEMS:
+            items = F.broadcast(items)
         rows = lookup_columns(self.features.read(manifest=manifest), items, ITEM, ITEM_WIDE_COLUMNS)
         return rows.select(*feature_columns(self.config))
 
     def _build_from(self, first_block: int, dimensions: Dimensions, fresh: bool = False) -> None:
         calendar = sorted(_partitions(self.months))
         reach = max([1, *self.config.lags, *self.config.windows])
-        out_of_reach = calendar[: max(0, bisect_left(calendar, first_block) - reach)]
+        start = bisect_left(calendar, first_block)
+        out_of_reach = calendar[: max(0, start - reach)]
         monthly = self._months(may_condense=[] if fresh else out_of_reach)
-        series = pack_pairs(monthly, listed_axis(BLOCK, calendar, dict(monthly.dtypes)[BLOCK]))
+        months = listed_axis(BLOCK, calendar, dict(monthly.dtypes)[BLOCK])
+        series = pack_pairs(monthly, months, to_sort=months.size - start)
         version = self.features.manifest().version
 
         def store_items() -> None:

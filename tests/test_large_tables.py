@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from shelfcast import Dimensions
 from shelfcast.config import FeatureConfig
-from shelfcast.operators import axes
-from shelfcast.plans.cleaning import repair_sales
+from shelfcast.operators import axes, shaping
+from shelfcast.plans.cleaning import clean_sales, repair_sales
 from shelfcast.plans.dense_features import DenseHistory, dense_history, grid_of, run_dense_features
-from shelfcast.queries import features
-from tests.comparison import assert_same_rows, rows_written
+from shelfcast.plans.incremental import FeatureStore
+from shelfcast.queries import features, features_sql
+from tests.comparison import assert_matches_sql, assert_same_rows, rows_written
 
 
 @pytest.fixture
@@ -65,3 +66,22 @@ def test_training_cells_are_never_shuffled_or_sorted(awkward, large_catalog, tmp
     after_expansion, before = plans()[-1].split("Generate", 1)
     assert "WriteFiles" in after_expansion and "SortMergeJoin" in before
     assert not re.search(r"\bExchange|Sort", after_expansion)
+
+
+def writing_tasks(folder):
+    return len({file.name.split("-")[1] for file in folder.rglob("part-*")})
+
+
+def test_stored_features_are_sorted_in_small_tasks_and_read_in_place(
+    spark, awkward, large_catalog, tmp_path, monkeypatch, plans
+):
+    monkeypatch.setattr(shaping, "_SORTED_ROWS_PER_TASK", 200)
+    store = FeatureStore(spark, tmp_path)
+    store.create(clean_sales(awkward.sales), large_catalog)
+    assert writing_tasks(tmp_path / "features") > shaping.task_limit(spark)
+    assert_matches_sql(store.read(), features_sql.BUILD_FEATURES, awkward.folder)
+    assert not re.search(r"\bExchange|Sort", plans()[-1])
+
+    monkeypatch.setattr("shelfcast.plans.incremental.MAX_BROADCAST_ITEMS", 1)
+    assert_matches_sql(store.read(), features_sql.BUILD_FEATURES, awkward.folder)
+    assert "Broadcast" not in plans()[-1]
