@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import (
+    BLOCK,
     CALENDAR,
     CATEGORY,
     CATEGORY_NAME,
@@ -40,6 +41,7 @@ from shelfcast.columns import (
 from shelfcast.config import CleaningConfig, FeatureConfig
 from shelfcast.operators import attributes
 from shelfcast.operators.aggregates import monthly_sales
+from shelfcast.operators.axes import observed_axis
 from shelfcast.operators.cleaning import fill_nulls
 from shelfcast.operators.joins import label_items, lookup_columns
 from shelfcast.operators.narrowing import downcast_fixed
@@ -135,6 +137,7 @@ def checked_features(
 
     A pair generates each month once, so keys repeat only where a dimension lists an id twice and
     with it a pair. That is found among the pairs, and the rows carry the answer as ``repeated``.
+    Each task generates few enough rows to sort them by their verdict in memory.
     """
     unique = run_together(
         monthly.sparkSession,
@@ -146,7 +149,9 @@ def checked_features(
             return pairs.withColumn(REPEATED, F.lit(False))
         return mark_repeats(pairs, PAIR)
 
-    pairs = described_pairs(monthly, dimensions).transform(mark)
+    months = observed_axis(monthly, BLOCK)
+    series = pack_pairs(monthly, months, to_sort=months.size)
+    pairs = label_pairs(series.with_item_features(), dimensions).transform(mark)
     first_of_key = RowCheck("unique", PANEL_KEY, lambda *key: ~F.col(REPEATED))
     contract = replace(features_contract(config), unique=(), row_checks=[first_of_key])
     return feature_rows(pairs, config, columns=[*feature_columns(config), REPEATED]), contract

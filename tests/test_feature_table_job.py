@@ -90,6 +90,17 @@ def test_rows_are_generated_once_and_each_file_is_parsed_once(spark, inputs, tmp
     assert sum("Scan csv" in plan for plan in plans) == 4
 
 
+@pytest.mark.parametrize("options", [["--strict"]])
+def test_a_larger_table_is_sorted_by_more_tasks(spark, inputs, tmp_path, monkeypatch, options):
+    monkeypatch.setattr("shelfcast.operators.shaping._SORTED_ROWS_PER_TASK", 20)
+    sales = [f"02.01.2013,0,57,{item},100.0,1.0" for item in range(400)]
+    files = inputs(sales, items=[f"Pot,{item},3" for item in range(400)])
+    assert main(["feature-table", *files, f"{tmp_path}/features", *options]) == 0
+    written = spark.read.parquet(f"{tmp_path}/features")
+    sizes = [size for _, size in written.groupBy("_metadata.file_name").count().collect()]
+    assert sum(sizes) == 400 and max(sizes) <= 40
+
+
 def test_only_the_first_failing_gate_of_a_strict_run_stops_it(spark):
     gates = [Gate("date", 9, 0), Gate("item_id", 9, 2), Gate("shop_id", 7, 1)]
     stopped, published = RunReport(gates, None), RunReport(gates, spark.range(1))
