@@ -90,7 +90,7 @@ def test_rows_are_generated_once_and_each_file_is_parsed_once(spark, inputs, tmp
     assert sum("Scan csv" in plan for plan in plans) == 4
 
 
-@pytest.mark.parametrize("options", [["--strict"]])
+@pytest.mark.parametrize("options", [["--strict"], []])
 def test_a_larger_table_is_sorted_by_more_tasks(spark, inputs, tmp_path, monkeypatch, options):
     monkeypatch.setattr("shelfcast.operators.shaping._SORTED_ROWS_PER_TASK", 20)
     sales = [f"02.01.2013,0,57,{item},100.0,1.0" for item in range(400)]
