@@ -15,6 +15,7 @@ from shelfcast.operators.cleaning import nans_to_nulls
 from shelfcast.operators.joins import join_group_aggregates
 from shelfcast.operators.ordering import PLACE, with_row_position
 from shelfcast.operators.quantiles import exact_quantiles
+from shelfcast.operators.shaping import gather
 
 ROW_COUNT = "row_count"
 # Values further than this many box heights from the box are outliers.
@@ -54,7 +55,8 @@ def repeated_keys(df: DataFrame, keys: Sequence[str], order_by: str = LINE) -> D
         if name not in (*keys, order_by)
     ]
     return (
-        df.groupBy(*keys)
+        gather(df, *keys)
+        .groupBy(*keys)
         .agg(
             rows.alias(ROW_COUNT),
             F.min(order_by).alias(f"first_{order_by}"),

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import gzip
+import importlib
+import math
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,8 +18,11 @@ from shelfcast.plans.cleaning import clean_sales, repair_sales
 from shelfcast.plans.dense_features import DenseHistory, dense_history, grid_of, run_dense_features
 from shelfcast.plans.incremental import FeatureStore
 from shelfcast.queries import features, features_sql
+from shelfcast.queries.catalog import available_queries
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_written
 
+IN_SEVEN_TASKS = r"hashpartitioning\(.*shop_id.*, 7\), REPARTITION_BY_NUM"
+
 
 @pytest.fixture
 def plans(spark):
@@ -85,3 +91,24 @@ def test_stored_features_are_sorted_in_small_tasks_and_read_in_place(
     monkeypatch.setattr("shelfcast.plans.incremental.MAX_BROADCAST_ITEMS", 1)
     assert_matches_sql(store.read(), features_sql.BUILD_FEATURES, awkward.folder)
     assert "Broadcast" not in plans()[-1]
+
+
+@pytest.fixture
+def large_sales(awkward_dir, monkeypatch):
+    """A folder whose sales count as enough input for seven tasks."""
+    size = Path(awkward_dir, "sales_train.parquet").stat().st_size
+    monkeypatch.setattr(shaping, "_INPUT_BYTES_PER_TASK", math.ceil(size / 7))
+    return awkward_dir
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "repeated_sale_keys",
+    ],
+)
+def test_large_sales_are_grouped_in_tasks_of_bounded_size(spark, large_sales, plans, name):
+    query = available_queries()[name]
+    statement = getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper())
+    assert_matches_sql(query(spark, large_sales), statement, large_sales)
+    assert re.search(IN_SEVEN_TASKS, "".join(plans()))
