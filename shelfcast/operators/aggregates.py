@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shelfcast.columns import BLOCK, DAY_UNITS, MONTH_UNITS, PANEL_KEY, PRICE, SALE_KEY
 from shelfcast.functions.numeric import mean, total
 from shelfcast.operators.joins import join_group_aggregates
+from shelfcast.operators.shaping import gather
 
 
 def daily_sales(sales: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ def distinct_values(
 
 def _units_and_price(sales: DataFrame, keys: Sequence[str], units: str) -> DataFrame:
     return (
-        sales.dropna(subset=list(keys))
+        gather(sales.dropna(subset=list(keys)), *keys)
         .groupBy(*keys)
         .agg(total(DAY_UNITS).alias(units), mean(PRICE).alias(PRICE))
     )

@@ -15,7 +15,7 @@ from shelfcast.config import TWIN_SHOPS
 from shelfcast.functions.numeric import clip, nan_to_null, remapped
 from shelfcast.functions.parsing import FLOATING_TYPES, convert, parse_day, present_value
 from shelfcast.operators.quantiles import estimated_quantiles, exact_quantiles
-from shelfcast.operators.shaping import compute_once
+from shelfcast.operators.shaping import compute_once, gather
 
 RETURNS = "returns"
 
@@ -99,11 +99,15 @@ def dedup_by_key(
 
 
 def merge_duplicate_sales(
-    df: DataFrame, quantity: str = DAY_UNITS, order_by: str = LINE
+    df: DataFrame, quantity: str = DAY_UNITS, order_by: str = LINE, split_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Collapse rows that differ only in ``order_by`` into the first, adding up their quantity."""
+    """Collapse rows that differ only in ``order_by`` into the first, adding up their quantity.
+
+    ``split_by`` names some of the compared columns, if a later aggregate is to share the shuffle.
+    """
     compared = [name for name in df.columns if name != order_by]
-    merged = df.groupBy(*compared).agg(F.min(order_by).alias(order_by), F.count("*").alias("_rows"))
+    groups = gather(df, *(split_by or compared)).groupBy(*compared)
+    merged = groups.agg(F.min(order_by).alias(order_by), F.count("*").alias("_rows"))
     return merged.withColumn(quantity, F.col(quantity) * F.col("_rows")).select(*df.columns)
 
 

@@ -22,6 +22,7 @@ from shelfcast.columns import (
     LABELS,
     LINE,
     MEASURES,
+    PANEL_KEY,
     PRICE,
     SALE_KEY,
     SALES_FIELDS,
@@ -168,7 +169,7 @@ def repair_sales(raw: DataFrame, config: CleaningConfig = CleaningConfig()) -> D
     return (
         readable_rows(mark_unreadable(cleaning.filter_positive(raw), config))
         .transform(cleaning.nans_to_nulls)
-        .transform(cleaning.merge_duplicate_sales)
+        .transform(cleaning.merge_duplicate_sales, split_by=PANEL_KEY)
         .transform(cleaning.cap_values, upper=config.price_cap)
         .transform(cleaning.derive_returns)
     )

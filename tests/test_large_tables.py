@@ -105,6 +105,7 @@ def large_sales(awkward_dir, monkeypatch):
     "name",
     [
         "repeated_sale_keys",
+        "checkpoint_table",
     ],
 )
 def test_large_sales_are_grouped_in_tasks_of_bounded_size(spark, large_sales, plans, name):
