@@ -106,6 +106,7 @@ def large_sales(awkward_dir, monkeypatch):
     [
         "repeated_sale_keys",
         "checkpoint_table",
+        "dense_grid",
     ],
 )
 def test_large_sales_are_grouped_in_tasks_of_bounded_size(spark, large_sales, plans, name):
