@@ -108,6 +108,7 @@ def large_sales(awkward_dir, monkeypatch):
         "checkpoint_table",
         "dense_grid",
         "dense_history_features",
+        "dense_price_features",
     ],
 )
 def test_large_sales_are_grouped_in_tasks_of_bounded_size(spark, large_sales, plans, name):
