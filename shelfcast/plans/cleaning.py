@@ -33,6 +33,7 @@ from shelfcast.functions.numeric import AMOUNT_NOISE, remapped, total
 from shelfcast.operators import cleaning
 from shelfcast.operators.attributes import MONTH_START
 from shelfcast.operators.joins import enrich
+from shelfcast.operators.shaping import gather
 from shelfcast.session import run_together
 from shelfcast.sources.sinks import write_parquet
 from shelfcast.sources.tables import Dimensions
@@ -126,7 +127,8 @@ def screen_sales(raw: DataFrame, config: CleaningConfig = CleaningConfig()) -> D
     marked = mark_unreadable(raw, config)
     # An unreadable row is a key of its own, so it passes through unmerged.
     keyed = marked.withColumn("_alone", F.when(F.isnotnull(REASON), F.col(LINE))).drop(REASON)
-    firsts = cleaning.dedup_by_key(keyed, [*SALE_KEY, "_alone", _DATE_TEXT], count_as=_COPIES)
+    gathered = gather(keyed, *SALE_KEY)
+    firsts = cleaning.dedup_by_key(gathered, [*SALE_KEY, "_alone", _DATE_TEXT], count_as=_COPIES)
     outcome = F.when(F.isnotnull(REASON), UNREADABLE).otherwise(first_row_outcome(config))
     return (
         firsts.drop("_alone")

@@ -36,6 +36,7 @@ from shelfcast.operators import (
     profiling,
     quantiles,
     scoring,
+    shaping,
     statistics,
     windows,
 )
@@ -90,7 +91,7 @@ def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the first sales row of each day, shop and item."""
-    return cleaning.dedup_by_key(_typed(spark, data_dir), SALE_KEY)
+    return cleaning.dedup_by_key(shaping.gather(_typed(spark, data_dir), *SALE_KEY), SALE_KEY)
 
 
 def merge_duplicate_sales(spark: SparkSession, data_dir: str) -> DataFrame:

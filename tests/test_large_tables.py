@@ -17,7 +17,7 @@ from shelfcast.operators import axes, shaping
 from shelfcast.plans.cleaning import clean_sales, repair_sales
 from shelfcast.plans.dense_features import DenseHistory, dense_history, grid_of, run_dense_features
 from shelfcast.plans.incremental import FeatureStore
-from shelfcast.queries import features, features_sql
+from shelfcast.queries import features, features_sql, forecasts
 from shelfcast.queries.catalog import available_queries
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_written
 
@@ -109,6 +109,8 @@ def large_sales(awkward_dir, monkeypatch):
         "dense_grid",
         "dense_history_features",
         "dense_price_features",
+        "dedup_by_key",
+        "monthly_sales",
     ],
 )
 def test_large_sales_are_grouped_in_tasks_of_bounded_size(spark, large_sales, plans, name):
@@ -116,3 +118,8 @@ def test_large_sales_are_grouped_in_tasks_of_bounded_size(spark, large_sales, pl
     statement = getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper())
     assert_matches_sql(query(spark, large_sales), statement, large_sales)
     assert re.search(IN_SEVEN_TASKS, "".join(plans()))
+
+
+def test_the_lag_forecast_cleans_large_sales_in_tasks_of_bounded_size(spark, large_sales, plans):
+    forecasts.linear_lag_forecast(spark, large_sales)
+    assert re.search(IN_SEVEN_TASKS, plans()[0])
