@@ -99,20 +99,24 @@ class DenseGrid:
 
         Nothing is lost: :func:`expand_runs` gives all cells back.
         """
-        months, shops = self.months.size, self.shops.size
-        offsets = ", ".join(map(str, sorted({*lags, *range(max(windows, default=0) + 1)})))
-        recent = f"filter(_sold, cell -> month - cell.{POSITION} div {shops} IN ({offsets}))._shop"
-        starts = f"sort_array(array_union(concat(array(0), _steady.{POSITION}), {recent}))"
+        shops, end = self.shops.size, self.cells_per_item
+        offsets = sorted({*lags, *range(max(windows, default=0) + 1)})
+        reached = ", ".join(f"cell + {k * shops}" for k in offsets if k <= self.months.size)
+        starts = f"""sort_array(array_distinct(concat(
+            sequence(0, {end}, {shops}),
+            flatten(transform(_steady.{POSITION}, shop -> sequence(shop, {end}, {shops}))),
+            flatten(transform(_sold.{POSITION}, cell -> array({reached}))))))"""
         items = self._add_arrays(self._sold_items(_RUNS_PER_SOLD_CELL * self.monthly.count()))
-        items = items.withColumn(
-            "_starts", F.expr(f"transform(sequence(0, {months - 1}), month -> {starts})")
-        )
-        cells = self._item_months(items).selectExpr(
-            "*", f"posexplode(_starts[{AGE}]) AS (_run, _shop)"
+        months = self._item_months(items.withColumn("_starts", F.expr(starts)))
+
+        first, after = (f"int(array_position(_starts, ({AGE} + {k}) * {shops}))" for k in (0, 1))
+        idle_count = F.expr("_starts[_run + 1] - _starts[_run] - 1")
+        runs = (
+            months.withColumn("_run", F.expr(f"explode(sequence({first} - 1, {after} - 2))"))
+            .withColumn("_shop", F.expr(f"_starts[_run] - {AGE} * {shops}"))
+            .withColumn(IDLE_SHOPS, F.slice(self.shops.array, F.col("_shop") + 2, idle_count))
         )
-        idle_count = F.expr(f"coalesce(get(_starts[{AGE}], _run + 1), {shops}) - _shop - 1")
-        idle = F.slice(self.shops.array, F.col("_shop") + 2, idle_count)
-        return self._read_features(cells.withColumn(IDLE_SHOPS, idle), lags, windows, IDLE_SHOPS)
+        return self._read_features(runs, lags, windows, IDLE_SHOPS)
 
     def _item_months(self, items: DataFrame) -> DataFrame:
         """Repeat the items with their arrays for every month, adding what all its shops share."""
@@ -237,6 +241,13 @@ def expand_runs(runs: DataFrame, own: Sequence[str]) -> DataFrame:
     return expanded.drop(IDLE_SHOPS, "_step", "_shop")
 
 
+def count_cells(runs: DataFrame, own: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """The ``count`` of cells by columns other than the shop, taking a run's idle cells at once."""
+    sizes = F.array(F.lit(1), F.size(IDLE_SHOPS))
+    alike = runs.select("*", F.posexplode(sizes).alias("_step", "_cells")).where("_cells > 0")
+    return _clear_idle(alike, own).groupBy(*by).agg(F.sum("_cells").alias("count"))
+
+
 def _clear_idle(cells: DataFrame, own: Sequence[str]) -> DataFrame:
     types, idle = dict(cells.dtypes), F.col("_step") > 0
     return cells.withColumns(

@@ -26,6 +26,7 @@ from shelfcast.columns import (
 from shelfcast.config import FORECAST_BLOCK, CleaningConfig, FeatureConfig
 from shelfcast.functions.calendar import MONTHS, MONTHS_PER_YEAR, by_month
 from shelfcast.functions.series import POSITION, lagged, trailing_mean
+from shelfcast.operators.dense_grid import count_cells
 from shelfcast.operators.joins import lookup_columns
 from shelfcast.operators.pair_series import AGE, UNIT_SERIES, pack_pairs, pack_series
 from shelfcast.operators.statistics import LinearModel, fit_least_squares, fit_robust
@@ -134,8 +135,8 @@ def fit_dense_model(
     """
     lags = list(map(lag_name, config.lags))
     inputs = [BLOCK, MONTH_UNITS, *lags, *map(median_name, config.windows)]
-    earlier = history.cells.where(F.col(BLOCK) < period)
-    cases = materialize(earlier.groupBy(*inputs).count(), "training-cases")
+    earlier = history.runs.where(F.col(BLOCK) < period)
+    cases = materialize(count_cells(earlier, history.own_columns, inputs), "training-cases")
 
     def sold(units: str) -> Column:
         return F.greatest(units, F.lit(0.0))

@@ -12,8 +12,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast import Dimensions
+from shelfcast.columns import BLOCK, MONTH_UNITS, lag_name, median_name
 from shelfcast.config import FeatureConfig
 from shelfcast.operators import axes, shaping
+from shelfcast.operators.dense_grid import count_cells
 from shelfcast.plans.cleaning import clean_sales, repair_sales
 from shelfcast.plans.dense_features import DenseHistory, dense_history, grid_of, run_dense_features
 from shelfcast.plans.incremental import FeatureStore
@@ -123,3 +125,10 @@ def test_large_sales_are_grouped_in_tasks_of_bounded_size(spark, large_sales, pl
 def test_the_lag_forecast_cleans_large_sales_in_tasks_of_bounded_size(spark, large_sales, plans):
     forecasts.linear_lag_forecast(spark, large_sales)
     assert re.search(IN_SEVEN_TASKS, plans()[0])
+
+
+def test_training_cases_are_counted_without_restoring_idle_cells(awkward, tmp_path):
+    daily, inputs = repair_sales(awkward.sales), [BLOCK, MONTH_UNITS, lag_name(12), median_name(6)]
+    history = DenseHistory.save(daily, tmp_path)
+    one_by_one = dense_history(grid_of(daily)).groupBy(*inputs).count()
+    assert_same_rows(count_cells(history.runs, history.own_columns, inputs), one_by_one)
