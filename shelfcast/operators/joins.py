@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import CATEGORY, CATEGORY_NAME, ITEM, ITEM_NAME, SHOP, SHOP_NAME
+from shelfcast.operators.shaping import gather
 
 ROWS_PER_PIECE = 100_000
 MAX_SPLIT_GROUPS = 10_000
@@ -52,6 +53,7 @@ def join_group_aggregates(
     aggregates: Sequence[Column],
     min_rows: int = 1,
     rows_per_piece: int = ROWS_PER_PIECE,
+    fine_keys: bool = False,
 ) -> DataFrame:
     """Put its group's aggregates on every row of a group with at least ``min_rows`` rows.
 
@@ -59,10 +61,14 @@ def join_group_aggregates(
     to one task. Groups are reduced before the shuffle, and the rows of the largest ones are salted
     into pieces of about ``rows_per_piece`` for the join back. At most ``MAX_SPLIT_GROUPS`` keys are
     broadcast for that. Any other group is joined whole, and holds under 1/10,000 of all rows.
+
+    ``fine_keys`` promises that no key holds a large share of the rows. They are then grouped only
+    after the shuffle, which takes less memory.
     """
     size = F.count("*")
     groups = (
-        rows.groupBy(*keys)
+        (gather(rows, *keys) if fine_keys else rows)
+        .groupBy(*keys)
         .agg(size.alias("_rows"), F.ceil(size / rows_per_piece).alias("_pieces"), *aggregates)
         .where(F.col("_rows") >= min_rows)
     )

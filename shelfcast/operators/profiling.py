@@ -42,7 +42,9 @@ def duplicate_rows(
     """
     compared = subset or [name for name in df.columns if name != order_by]
     first = f"first_{order_by}"
-    copies = join_group_aggregates(df, compared, [F.min(order_by).alias(first)], min_rows=2)
+    copies = join_group_aggregates(
+        df, compared, [F.min(order_by).alias(first)], min_rows=2, fine_keys=not subset
+    )
     return copies.where(F.col(order_by) > F.col(first))
 
 
