@@ -116,6 +116,7 @@ def large_sales(awkward_dir, monkeypatch):
         "clean_sales_keep_returns",
         "data_quality_report",
         "duplicate_rows",
+        "merge_duplicate_sales",
     ],
 )
 def test_large_sales_are_grouped_in_tasks_of_bounded_size(spark, large_sales, plans, name):
