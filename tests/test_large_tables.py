@@ -119,6 +119,7 @@ def large_sales(awkward_dir, monkeypatch):
         "merge_duplicate_sales",
         "latest_item_state",
         "daily_sales",
+        "undefined_log_counts",
     ],
 )
 def test_large_sales_are_grouped_in_tasks_of_bounded_size(spark, large_sales, plans, name):
