@@ -19,9 +19,10 @@ from shelfcast.operators.dense_grid import count_cells
 from shelfcast.plans.cleaning import clean_sales, repair_sales
 from shelfcast.plans.dense_features import DenseHistory, dense_history, grid_of, run_dense_features
 from shelfcast.plans.incremental import FeatureStore
-from shelfcast.queries import features, features_sql, forecasts
+from shelfcast.queries import cleaning, features, features_sql, forecasts
 from shelfcast.queries.catalog import available_queries
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_written
+from tests.test_scaling import final_plan
 
 IN_SEVEN_TASKS = r"hashpartitioning\(.*shop_id.*, 7\), REPARTITION_BY_NUM"
 
@@ -120,6 +121,7 @@ def large_sales(awkward_dir, monkeypatch):
         "latest_item_state",
         "daily_sales",
         "undefined_log_counts",
+        "cleaning_variants_compared",
     ],
 )
 def test_large_sales_are_grouped_in_tasks_of_bounded_size(spark, large_sales, plans, name):
@@ -139,3 +141,8 @@ def test_training_cases_are_counted_without_restoring_idle_cells(awkward, tmp_pa
     history = DenseHistory.save(daily, tmp_path)
     one_by_one = dense_history(grid_of(daily)).groupBy(*inputs).count()
     assert_same_rows(count_cells(history.runs, history.own_columns, inputs), one_by_one)
+
+
+def test_comparing_the_recipes_shuffles_each_side_once(spark, large_sales):
+    plan = final_plan(cleaning.cleaning_variants_compared(spark, large_sales))
+    assert re.findall(r"Exchange hashpartitioning\(date#.*, (\d+)\)", plan) == ["7", "7"]
