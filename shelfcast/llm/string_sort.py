@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import math
 import random
-from bisect import bisect_right
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import islice
 from operator import itemgetter
 from zlib import crc32
@@ -35,6 +35,8 @@ Entry = tuple[bytes, bytes]
 # The same in sorted order, led by the length of the prefix shared with the string before.
 SortedEntry = tuple[int, bytes, bytes]
 EntrySource = Callable[[Iterator[pa.RecordBatch]], Iterator[Entry]]
+# Gives about one in so many of a source's entries, at random and none of them twice.
+EntrySampler = Callable[[Iterator[pa.RecordBatch], int], Iterator[Entry]]
 
 MAX_SPLITTERS = 1023
 MAX_HOT_KEYS = 100_000
@@ -43,24 +45,47 @@ _MAX_MERGE_TASKS = 50_000
 _SAMPLES_PER_RANGE = 64
 _RUNS = "target long, run binary"
 _EXHAUSTED = (-1, b"", None)
+_SINGLY_COMPARED_BYTES = 8
+_BULK_COMPARED_BYTES = 256
+_COMPRESSION_LEVEL = 1
 
 
 def common_prefix(left: bytes, right: bytes, known: int = 0) -> int:
     """The length of the common prefix, without looking at the first ``known`` bytes again."""
-    end = min(len(left), len(right))
-    if known == end or left[known] != right[known]:
-        return known
+    if left == right:
+        return len(left)
+    end = len(left) if len(left) < len(right) else len(right)
+    # Different strings mostly part within a few bytes, which are cheaper to look at one by one.
+    near = known + _SINGLY_COMPARED_BYTES
+    while known < near:
+        if known == end or left[known] != right[known]:
+            return known
+        known += 1
     differences = int.from_bytes(left[known:end], "big") ^ int.from_bytes(right[known:end], "big")
     return end - (differences.bit_length() + 7) // 8
 
 
+def _neighbour_prefixes(strings: Sequence[bytes], sizes: np.ndarray) -> np.ndarray:
+    """The length of the prefix that each string shares with the one before it."""
+    width = min(int(sizes.max()), _BULK_COMPARED_BYTES) + 1
+    padded = np.array(strings, f"S{width}").view(np.uint8).reshape(-1, width)
+    differs = padded[1:] != padded[:-1]
+    differs[:, -1] = True
+    shared = np.zeros_like(sizes)
+    shared[1:] = np.minimum(differs.argmax(axis=1), np.minimum(sizes[1:], sizes[:-1]))
+    for n in np.flatnonzero(shared == _BULK_COMPARED_BYTES).tolist():
+        shared[n] = common_prefix(strings[n - 1], strings[n], _BULK_COMPARED_BYTES)
+    return shared
+
+
 def pack_run(entries: Sequence[Entry]) -> bytes:
     """Front-code and compress sorted entries, of which there must be at least one."""
-    strings, payloads = zip(*entries)
-    shared = [0, *map(common_prefix, strings, strings[1:])]
-    tails = [string[length:] for string, length in zip(strings, shared)]
-    header = np.array([len(tails), *shared, *map(len, tails), *map(len, payloads)], "<u4")
-    return zstandard.compress(b"".join([header.tobytes(), *tails, *payloads]))
+    strings, payloads = [entry[0] for entry in entries], [entry[1] for entry in entries]
+    sizes, payload_sizes = (np.fromiter(map(len, part), np.int64) for part in (strings, payloads))
+    shared = _neighbour_prefixes(strings, sizes)
+    tails = [string[length:] for string, length in zip(strings, shared.tolist())]
+    header = np.concatenate([[len(tails)], shared, sizes - shared, payload_sizes]).astype("<u4")
+    return zstandard.compress(b"".join([header.tobytes(), *tails, *payloads]), _COMPRESSION_LEVEL)
 
 
 def unpack_run(run: bytes) -> Iterator[SortedEntry]:
@@ -73,44 +98,48 @@ def unpack_run(run: bytes) -> Iterator[SortedEntry]:
     for length, tail_size, payload_size in zip(
         shared.tolist(), tail_sizes.tolist(), payload_sizes.tolist()
     ):
-        string = string[:length] + data[tail : tail + tail_size]
-        yield length, string, data[payload : payload + payload_size]
-        tail += tail_size
-        payload += payload_size
+        string = string[:length] + data[tail : (tail := tail + tail_size)]
+        yield length, string, data[payload : (payload := payload + payload_size)]
 
 
 def merge_runs(runs: Sequence[Iterator[SortedEntry]]) -> Iterator[SortedEntry]:
     """Merge one or more sorted runs in a loser tree that never compares a known prefix again.
 
-    A node holds the run that lost there and the prefix it shares with the string that beat it. On
-    the path of the string given out last, all those prefixes refer to that string, as does the
-    prefix of its successor. Of two such strings the one with the longer prefix is the smaller, so
-    bytes are read only on a tie, and only beyond the prefix.
+    A node holds the run that lost there and a code of two things: the prefix it shares with the
+    string that beat it, and the byte after that. On the path of the string given out last, all
+    codes refer to that string, as does the code of its successor. Of two such strings the one with
+    the higher code is the smaller, so bytes are read only on a tie, and only beyond the coded ones.
+
+    The lowest nine bits of a code are 255 minus the byte, or 256 where the string ends.
     """
     size = len(runs)
     # Every run starts with an empty placeholder, which makes any first tournament a valid one.
     heads, payloads = [b""] * size, [None] * size
-    winners, losers, prefixes = [0] * size + list(range(size)), [0] * size, [0] * size
+    winners, losers, codes = [0] * size + list(range(size)), [0] * size, [256] * size
     for node in range(size - 1, 0, -1):
         winners[node], losers[node] = winners[2 * node], winners[2 * node + 1]
+    paths = [[leaf >> up for up in range(1, leaf.bit_length())] for leaf in range(size, 2 * size)]
 
-    winner, prefix = winners[1], 0
-    while prefix >= 0:
+    winner, code = winners[1], 256
+    while code >= 0:
         if payloads[winner] is not None:
-            yield prefix, heads[winner], payloads[winner]
-        prefix, heads[winner], payloads[winner] = next(runs[winner], _EXHAUSTED)
-        node = (winner + size) >> 1
-        while node:
-            rival_prefix = prefixes[node]
-            if rival_prefix > prefix:
+            yield code >> 9, heads[winner], payloads[winner]
+        prefix, head, payloads[winner] = next(runs[winner], _EXHAUSTED)
+        heads[winner] = head
+        code = prefix << 9 | (255 - head[prefix] if 0 <= prefix < len(head) else 256)
+        for node in paths[winner]:
+            rival_code = codes[node]
+            if rival_code < code:
+                continue
+            if rival_code > code:
                 losers[node], winner = winner, losers[node]
-                prefixes[node], prefix = prefix, rival_prefix
-            elif rival_prefix == prefix >= 0:
+                codes[node], code = code, rival_code
+            elif not code & 256:
                 head, rival = heads[winner], heads[losers[node]]
-                prefixes[node] = shared = common_prefix(head, rival, prefix)
-                if rival[shared : shared + 1] < head[shared : shared + 1]:
-                    losers[node], winner = winner, losers[node]
-            node >>= 1
+                shared = common_prefix(head, rival, (code >> 9) + 1)
+                if shared < len(head) and (shared == len(rival) or rival[shared] < head[shared]):
+                    losers[node], winner, rival = winner, losers[node], head
+                codes[node] = shared << 9 | (255 - rival[shared] if shared < len(rival) else 256)
 
 
 @dataclass(frozen=True)
@@ -132,14 +161,27 @@ class Ranges:
     def count(self) -> int:
         return self.lanes * (len(self.splitters) + 1)
 
-    def of(self, string: bytes, payload: bytes) -> int:
-        key = string[: self.key_length]
-        if key in self.hot_keys:
-            return crc32(payload) % self.count
-        return bisect_right(self.splitters, key) * self.lanes + crc32(key) % self.lanes
+    def of(self, run: Sequence[Entry]) -> np.ndarray:
+        """The range of each entry of a sorted run."""
+        keys = [string[: self.key_length] for string, _ in run]
+        sizes = np.diff([0, *(bisect_left(keys, key) for key in self.splitters), len(keys)])
+        ranges = np.repeat(np.arange(len(sizes)) * self.lanes, sizes)
+        if self.lanes > 1:
+            ranges += np.fromiter(map(crc32, keys), np.int64) % self.lanes
+        for key in self.hot_keys and self.hot_keys.intersection(keys):
+            hot = slice(bisect_left(keys, key), bisect_right(keys, key))
+            ranges[hot] = [crc32(payload) % self.count for _, payload in run[hot]]
+        return ranges
+
+
+def _thin_out(entries: EntrySource, batches: Iterator[pa.RecordBatch], gap: int) -> Iterator[Entry]:
+    draw, remaining = random.Random(TaskContext.get().partitionId()), entries(batches)
+    while stretch := list(islice(remaining, gap)):
+        if (chosen := draw.randrange(gap)) < len(stretch):
+            yield stretch[chosen]
 
 
-def plan_ranges(rows: DataFrame, entries: EntrySource, key_length: int, range_size: int) -> Ranges:
+def plan_ranges(rows: DataFrame, sampler: EntrySampler, key_length: int, range_size: int) -> Ranges:
     """Choose ranges of about ``range_size`` strings from a sample, which decides only the balance.
 
     A key is hot if it would fill half a range. It was then sampled at several different entries.
@@ -147,10 +189,7 @@ def plan_ranges(rows: DataFrame, entries: EntrySource, key_length: int, range_si
     gap = max(1, range_size // _SAMPLES_PER_RANGE)
 
     def sample_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        draw, remaining, keys = random.Random(TaskContext.get().partitionId()), entries(batches), []
-        while stretch := list(islice(remaining, gap)):
-            if (chosen := draw.randrange(gap)) < len(stretch):
-                keys.append(stretch[chosen][0][:key_length])
+        keys = [string[:key_length] for string, _ in sampler(batches, gap)]
         yield pa.record_batch({"key": pa.array(keys, pa.binary())})
 
     ship_package(rows.sparkSession)
@@ -180,21 +219,24 @@ def merge_sort(
     key_length: int,
     range_size: int = 100_000,
     fan_out: int = 1024,
+    sampler: EntrySampler | None = None,
 ) -> DataFrame:
     """Sort the entries made from the rows, and give each sorted range to ``consume``.
 
     A task holds about ``range_size`` entries at a time. It cuts them into at most ``fan_out``
     pieces, so that runs stay long enough for front coding to pay. More ranges than that are reached
-    through further levels of merging and cutting.
+    through further levels of merging and cutting. The ranges are planned from what ``sampler``
+    draws; without one, all entries are made an extra time to draw from them.
     """
-    plan = plan_ranges(rows, entries, key_length, range_size)
+    plan = plan_ranges(rows, sampler or partial(_thin_out, entries), key_length, range_size)
     shared_plan = rows.sparkSession.sparkContext.broadcast(plan)
 
-    def cut(run: Iterable[Entry], width: int) -> pa.Table:
-        pieces, range_of = defaultdict(list), shared_plan.value.of
-        for entry in run:
-            pieces[range_of(*entry) // width].append(entry)
-        return pa.table({"target": list(pieces), "run": list(map(pack_run, pieces.values()))})
+    def cut(run: Sequence[Entry], width: int) -> pa.Table:
+        target_of = shared_plan.value.of(run) // width
+        order = np.argsort(target_of, kind="stable")
+        targets, starts = np.unique(target_of[order], return_index=True)
+        pieces = ([run[n] for n in piece.tolist()] for piece in np.split(order, starts[1:]))
+        return pa.table({"target": targets, "run": list(map(pack_run, pieces))})
 
     def merged(pieces: pa.Table) -> Iterator[SortedEntry]:
         return merge_runs([unpack_run(run.as_buffer()) for run in pieces["run"]])
@@ -210,7 +252,7 @@ def merge_sort(
 
     def next_level(runs: DataFrame, width: int) -> DataFrame:
         def merge_and_cut(pieces: pa.Table) -> pa.Table:
-            return cut((entry[1:] for entry in merged(pieces)), width // fan_out)
+            return cut([entry[1:] for entry in merged(pieces)], width // fan_out)
 
         striped = runs.withColumn("stripe", F.pmod(F.xxhash64("run"), F.lit(width)))
         return striped.groupBy("target", "stripe").applyInArrow(merge_and_cut, _RUNS)

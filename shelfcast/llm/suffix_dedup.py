@@ -15,14 +15,14 @@ one the key is the whole window, and a frequent key is itself a repeat.
 
 from __future__ import annotations
 
-import struct
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial, reduce
-from itertools import pairwise
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -38,19 +38,21 @@ _SECOND_REACH = 16
 _PIECE_BYTES = 1 << 16
 # A suffix's payload is its document, that text's checksum and its position, followed by the bytes
 # before it, nearest first.
-_ORIGIN = struct.Struct("<qIi")
+_ORIGIN = np.dtype([("doc", "<i8"), ("checksum", "<u4"), ("anchor", "<i4")])
+_ORIGIN_BYTES = _ORIGIN.itemsize
 # A stretch without content is a repeat; one with content is left for the next sort.
 _STRETCHES = pa.schema(
     {"doc": "int64", "checksum": "int64", "start": "int64", "end": "int64", "content": "binary"}
 )
+# The packed origins of suffixes, and how many bytes before and from their anchors are meant.
+_Match = tuple[Sequence[bytes], int, int]
 
 
-class _Stretch(NamedTuple):
+class _Piece(NamedTuple):
     doc: int
     checksum: int
     start: int
-    end: int
-    content: bytes | None
+    content: bytes
 
 
 def remove_repeats(
@@ -92,6 +94,7 @@ def remove_repeats(
             from_arrow_schema(_STRETCHES).toDDL(),
             key_length=min_length - reach + 1,
             range_size=range_size,
+            sampler=partial(_sample_suffixes, window=min_length, reach=reach),
         )
         stretches = materialize(stretches, "repeats")
         found.append(stretches.where(F.col("content").isNull()))
@@ -121,7 +124,29 @@ def _reaches(window: int) -> list[int]:
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch], window: int, reach: int) -> Iterator[Entry]:
-    """The suffixes at the anchors of all windows, elected in a cache-sized buffer at a time."""
+    """The suffixes at the anchors of all windows."""
+    buffers = _buffers(batches, window)
+    return chain.from_iterable(_anchored(pieces, window, reach) for pieces in buffers)
+
+
+def _sample_suffixes(
+    batches: Iterator[pa.RecordBatch], gap: int, window: int, reach: int
+) -> Iterator[Entry]:
+    """One in ``gap`` of the suffixes, drawn before any is copied out of its text."""
+    task = TaskContext.get()
+    draw = np.random.default_rng(task.partitionId() if task else 0)
+
+    def choose(count: int) -> np.ndarray:
+        chosen = np.arange(0, count, gap)
+        chosen += draw.integers(gap, size=len(chosen))
+        return chosen[chosen < count]
+
+    for pieces in _buffers(batches, window):
+        yield from _anchored(pieces, window, reach, choose)
+
+
+def _buffers(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[list[_Piece]]:
+    """Pieces of text that hold every window once, a cache-sized buffer of them at a time."""
     pieces, size = [], 0
     for batch in batches:
         docs, checksums, starts = (column.to_pylist() for column in batch.columns[:3])
@@ -129,17 +154,22 @@ def _suffixes(batches: Iterator[pa.RecordBatch], window: int, reach: int) -> Ite
             content = value.as_py()
             for skip in range(0, len(content) - window + 1, _PIECE_BYTES):
                 piece = content[skip : skip + _PIECE_BYTES + window - 1]
-                first = start + skip
-                pieces.append(_Stretch(doc, checksum, first, first + len(piece), piece))
+                pieces.append(_Piece(doc, checksum, start + skip, piece))
                 size += len(piece)
                 if size >= _PIECE_BYTES:
-                    yield from _anchored(pieces, window, reach)
+                    yield pieces
                     pieces, size = [], 0
     if pieces:
-        yield from _anchored(pieces, window, reach)
+        yield pieces
 
 
-def _anchored(pieces: Sequence[_Stretch], window: int, reach: int) -> Iterator[Entry]:
+def _anchored(
+    pieces: Sequence[_Piece],
+    window: int,
+    reach: int,
+    choose: Callable[[int], np.ndarray] = np.arange,
+) -> Iterator[Entry]:
+    """The suffixes of a buffer at the positions that ``choose`` picks from their number."""
     data = b"".join(piece.content for piece in pieces)
     anchors = _elect_anchors(data, reach, hashed_bytes=min(8, window - reach + 1))
     sizes = np.array([len(piece.content) for piece in pieces])
@@ -148,17 +178,22 @@ def _anchored(pieces: Sequence[_Stretch], window: int, reach: int) -> Iterator[E
 
     # Between two neighbouring cuts, all windows lie in one piece and share their anchor.
     changes = np.flatnonzero(anchors[1:] != anchors[:-1]) + 1
-    cuts = np.unique(np.concatenate([bases, window_limits, changes]))
+    cuts = np.sort(np.concatenate([bases, window_limits, changes]), kind="stable")
     owners = np.searchsorted(bases, cuts[:-1], "right") - 1
-    inside = cuts[:-1] < window_limits[owners]
-    owners, starts, ends = owners[inside], cuts[:-1][inside], cuts[1:][inside] + window - 1
-
-    shifts = [piece.start - base for piece, base in zip(pieces, bases.tolist())]
-    for owner, start, anchor, end in zip(
-        owners.tolist(), starts.tolist(), anchors[starts].tolist(), ends.tolist()
-    ):
-        origin = _ORIGIN.pack(pieces[owner].doc, pieces[owner].checksum, anchor + shifts[owner])
-        yield data[anchor:end], origin + data[start:anchor][::-1]
+    inside = np.flatnonzero(cuts[:-1] < np.minimum(cuts[1:], window_limits[owners]))
+    chosen = inside[choose(len(inside))]
+    owners, starts, ends = owners[chosen], cuts[chosen], cuts[chosen + 1] + window - 1
+    anchors = anchors[starts].astype(np.int64)
+
+    origins = np.array([piece[:3] for piece in pieces], _ORIGIN)[owners]
+    origins["anchor"] += anchors - bases[owners]
+    mirrored = data[::-1]
+    nearest, furthest = (len(data) - anchors).tolist(), (len(data) - starts).tolist()
+    packed = origins.view(f"V{_ORIGIN_BYTES}").tolist()
+    return zip(
+        [data[anchor:end] for anchor, end in zip(anchors.tolist(), ends.tolist())],
+        [origin + mirrored[near:far] for origin, near, far in zip(packed, nearest, furthest)],
+    )
 
 
 def _elect_anchors(data: bytes, reach: int, hashed_bytes: int) -> np.ndarray:
@@ -177,17 +212,23 @@ def _elect_anchors(data: bytes, reach: int, hashed_bytes: int) -> np.ndarray:
 
 def _find_repeats(suffixes: Iterator[SortedEntry], ranges: Ranges, window: int) -> pa.Table:
     """Scan one range of the suffix array with its common-prefix lengths."""
-    found: list[_Stretch] = []
-    for group in _key_groups(suffixes, ranges.key_length):
-        if group[0][1][: ranges.key_length] not in ranges.hot_keys:
+    key_length, hot_keys = ranges.key_length, ranges.hot_keys
+    repeats: list[_Match] = []
+    postponed: list[_Match] = []
+    contents: list[bytes] = []
+    for group in _key_groups(suffixes, key_length):
+        if not hot_keys or group[0][1][:key_length] not in hot_keys:
             if len(group) > 1:
-                found += _repeats_in_group(group, window)
-        elif ranges.key_length == window:
-            found += (_whole(suffix, payload) for _, suffix, payload in group)
-        else:
-            found += _postpone(group)
-    columns = list(zip(*found)) or [[]] * len(_STRETCHES)
-    return pa.table(dict(zip(_STRETCHES.names, columns)), _STRETCHES)
+                repeats += _repeats_in_group(group, window)
+            continue
+        # Of this part of a hot key, settle the copies and pass on one of each kind.
+        for (suffix, before), copies in _kinds(group)[1].items():
+            if len(copies) > 1 or key_length == window:
+                repeats.append((copies, len(before), len(suffix)))
+            if key_length < window:
+                postponed.append((copies[:1], len(before), len(suffix)))
+                contents.append(before[::-1] + suffix)
+    return pa.concat_tables([_stretches(repeats), _stretches(postponed, contents)])
 
 
 def _key_groups(suffixes: Iterator[SortedEntry], key_length: int) -> Iterator[list[SortedEntry]]:
@@ -200,24 +241,44 @@ def _key_groups(suffixes: Iterator[SortedEntry], key_length: int) -> Iterator[li
     yield group
 
 
-def _repeats_in_group(group: Sequence[SortedEntry], window: int) -> Iterator[_Stretch]:
+def _kinds(group: Iterable[SortedEntry]) -> tuple[list[int], dict[Entry, list[bytes]]]:
+    """Fold the sorted suffixes that are equal and have equal bytes before them into one kind.
+
+    Gives the kinds' common-prefix lengths, and their origins by suffix and bytes before.
+    """
+    shared, origins = [], {}
+    for length, suffix, payload in group:
+        copies = origins.setdefault((suffix, payload[_ORIGIN_BYTES:]), [])
+        if not copies:
+            shared.append(length)
+        copies.append(payload[:_ORIGIN_BYTES])
+    return shared, origins
+
+
+def _repeats_in_group(group: Sequence[SortedEntry], window: int) -> Iterator[_Match]:
     """What is repeated around each suffix of a key.
 
-    Of the suffixes that share some prefix, those that also share the most bytes before it are
-    neighbours when ordered by these bytes, so only neighbours are compared.
+    Copies repeat each other whole and are compared with the others only once. Of the suffixes that
+    share some prefix, those that also share the most bytes before it are neighbours when ordered by
+    these bytes, so only neighbours are compared, and only if both have enough for a window.
     """
-    before = [payload[_ORIGIN.size :] for _, _, payload in group]
-    back, ahead = [0] * len(group), [0] * len(group)
-    for depth, members in _prefix_intervals([entry[0] for entry in group]):
-        for pair in pairwise(sorted(members, key=before.__getitem__)):
+    prefixes, origins = _kinds(group)
+    before = [kind[1] for kind in origins]
+    back, ahead = [0] * len(before), [0] * len(before)
+    for depth, members in _prefix_intervals(prefixes) if len(before) > 1 else ():
+        lacking = window - depth
+        long_enough = [member for member in members if len(before[member]) >= lacking]
+        for pair in pairwise(sorted(long_enough, key=before.__getitem__)):
             shared = common_prefix(before[pair[0]], before[pair[1]])
-            if shared + depth >= window:
+            if shared >= lacking:
                 for member in pair:
                     back[member] = max(back[member], shared)
                     ahead[member] = max(ahead[member], depth)
-    for (_, _, payload), left, right in zip(group, back, ahead):
-        if right:
-            yield _around(payload, left, right)
+    for (kind, copies), left, right in zip(origins.items(), back, ahead):
+        if len(copies) > 1:
+            yield copies, len(kind[1]), len(kind[0])
+        elif right:
+            yield copies, left, right
 
 
 def _prefix_intervals(shared: Sequence[int]) -> Iterator[tuple[int, range]]:
@@ -232,25 +293,15 @@ def _prefix_intervals(shared: Sequence[int]) -> Iterator[tuple[int, range]]:
             unfinished.append((depth, first))
 
 
-def _postpone(group: Iterable[SortedEntry]) -> Iterator[_Stretch]:
-    """Settle the copies among part of a hot key's suffixes, and pass on one of each kind."""
-    copies: dict[bytes, list[_Stretch]] = {}
-    for _, suffix, payload in group:
-        content = payload[_ORIGIN.size :][::-1] + suffix
-        copies.setdefault(content, []).append(_whole(suffix, payload))
-    for content, stretches in copies.items():
-        yield stretches[0]._replace(content=content)
-        if len(stretches) > 1:
-            yield from stretches
-
-
-def _whole(suffix: bytes, payload: bytes) -> _Stretch:
-    return _around(payload, len(payload) - _ORIGIN.size, len(suffix))
-
-
-def _around(payload: bytes, back: int, ahead: int) -> _Stretch:
-    doc, checksum, anchor = _ORIGIN.unpack_from(payload)
-    return _Stretch(doc, checksum, anchor - back, anchor + ahead, None)
+def _stretches(matches: Sequence[_Match], contents: Sequence[bytes] | None = None) -> pa.Table:
+    """One row for each origin of the matches."""
+    origins = np.frombuffer(b"".join(chain.from_iterable(match[0] for match in matches)), _ORIGIN)
+    counts = np.array([len(match[0]) for match in matches], np.int64)
+    back, ahead = (np.array([match[n] for match in matches], np.int64) for n in (1, 2))
+    docs, checksums, anchors = (origins[name].astype(np.int64) for name in _ORIGIN.names)
+    starts, ends = anchors - back.repeat(counts), anchors + ahead.repeat(counts)
+    texts = pa.nulls(len(origins), pa.binary()) if contents is None else contents
+    return pa.table([docs, checksums, starts, ends, texts], schema=_STRETCHES)
 
 
 def _cut_out(content: bytes, spans: list[list[int]] | None) -> tuple[list[tuple], bytes]:

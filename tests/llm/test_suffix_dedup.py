@@ -13,8 +13,8 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from shelfcast.llm import queries, string_sort
-from shelfcast.llm.string_sort import merge_runs, merge_sort, pack_run, unpack_run
+from shelfcast.llm import queries, string_sort, suffix_dedup
+from shelfcast.llm.string_sort import Ranges, merge_runs, merge_sort, pack_run, unpack_run
 from shelfcast.llm.suffix_dedup import remove_repeats
 from tests.llm.failures import unreliable
 from tests.llm.made_up import prose
@@ -69,6 +69,58 @@ def test_a_prefix_that_all_strings_share_is_compared_once_per_run(monkeypatch):
     assert sum(compared) <= 7 * 500 + 4 * 800
 
 
+@pytest.fixture
+def comparisons(monkeypatch):
+    """Lists the pairs of strings that are compared one by one."""
+    pairs, compare = [], string_sort.common_prefix
+
+    def recording(left, right, known=0):
+        pairs.append((left, right))
+        return compare(left, right, known)
+
+    for module in (string_sort, suffix_dedup):
+        monkeypatch.setattr(module, "common_prefix", recording)
+    return pairs
+
+
+def test_strings_that_differ_in_the_next_byte_are_packed_and_merged_unread(comparisons):
+    strings = [bytes([first]) + b"rest" for first in range(256)]
+    assert [entry[1] for entry in merged([strings[run::16] for run in range(16)])] == strings
+    assert not comparisons
+
+
+def test_copies_of_a_suffix_are_compared_with_other_suffixes_once(comparisons):
+    text = prose(100, 1).encode()[:300]
+    contents = [text] * 500 + [text[:250] + b"!" * 50]
+    zeros = [0] * len(contents)
+    batch = pa.record_batch(
+        {"doc": range(501), "checksum": zeros, "start": zeros, "end": zeros, "content": contents}
+    )
+    run = pack_run(sorted(suffix_dedup._suffixes([batch], 200, 169)))
+    comparisons.clear()
+    found = suffix_dedup._find_repeats(unpack_run(run), Ranges(32, [], 1, frozenset()), 200)
+    assert found.to_pandas().groupby("doc")["end"].max().tolist() == [300] * 500 + [250]
+    assert len(comparisons) < 10
+
+
+def test_the_sample_takes_its_share_of_the_suffixes_and_none_twice():
+    content = [prose(40_000, 1).encode()]
+    rows = pa.record_batch({"doc": [1], "checksum": [2], "start": [3], "content": content})
+    suffixes = set(suffix_dedup._suffixes([rows], 200, 169))
+    sample = list(suffix_dedup._sample_suffixes([rows], 10, 200, 169))
+    assert len(suffixes.intersection(sample)) == len(sample)
+    assert len(sample) == pytest.approx(len(suffixes) / 10, abs=10)
+
+
+def test_a_key_has_one_range_in_any_lane_unless_it_is_hot():
+    run = sorted((b"%02d%d" % (n % 50, n), b"%d" % n) for n in range(5000))
+    ranges, found = Ranges(2, [b"15", b"30"], 3, frozenset([b"30", b"zz"])), {}
+    for (string, _), target in zip(run, ranges.of(run).tolist()):
+        found.setdefault(int(string[:2]), set()).add(target)
+    assert found.pop(30) == set(range(9)) == set.union(*found.values())
+    assert all(target // 3 == min(key // 15, 2) for key, (target,) in found.items())
+
+
 @pytest.mark.parametrize("fan_out", [3, 1024])
 def test_ranges_follow_each_other_after_one_or_several_levels(docs, fan_out):
     def entries(batches):
