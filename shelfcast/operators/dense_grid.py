@@ -165,7 +165,7 @@ class DenseGrid:
         """Each sold cell with the first and last cell that take its price."""
         item = Window.partitionBy(ITEM).orderBy(POSITION)
         first = F.lag(POSITION).over(item).isNull()
-        runs = self._sold_cells().withColumns(
+        runs = self._sold_cells(self.monthly.count()).withColumns(
             {
                 "_start": F.when(first, 0).otherwise(F.col(POSITION)),
                 "_end": F.lead(POSITION, 1, self.cells_per_item).over(item) - 1,

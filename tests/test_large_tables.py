@@ -19,7 +19,7 @@ from shelfcast.operators.dense_grid import count_cells
 from shelfcast.plans.cleaning import clean_sales, repair_sales
 from shelfcast.plans.dense_features import DenseHistory, dense_history, grid_of, run_dense_features
 from shelfcast.plans.incremental import FeatureStore
-from shelfcast.queries import cleaning, features, features_sql, forecasts
+from shelfcast.queries import cleaning, dense_sql, features, features_sql, forecasts
 from shelfcast.queries.catalog import available_queries
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_written
 from tests.test_scaling import final_plan
@@ -146,3 +146,18 @@ def test_training_cases_are_counted_without_restoring_idle_cells(awkward, tmp_pa
 def test_comparing_the_recipes_shuffles_each_side_once(spark, large_sales):
     plan = final_plan(cleaning.cleaning_variants_compared(spark, large_sales))
     assert re.findall(r"Exchange hashpartitioning\(date#.*, (\d+)\)", plan) == ["7", "7"]
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "dense_grid",
+    ],
+)
+def test_more_sold_cells_get_more_tasks(spark, awkward, monkeypatch, plans, name):
+    sold = grid_of(repair_sales(awkward.sales)).monthly.count()
+    tasks = 3 * shaping.task_limit(spark)
+    monkeypatch.setattr(shaping, "_SORTED_ROWS_PER_TASK", sold / (tasks - 0.5))
+    result = available_queries()[name](spark, awkward.folder)
+    assert_matches_sql(result, getattr(dense_sql, name.upper()), awkward.folder)
+    assert re.search(rf"hashpartitioning\(item_id#\w+, {tasks}\)", plans()[-1])
