@@ -90,7 +90,7 @@ class DenseGrid:
         ``shop_item_avg_lag1`` across all months of the same shop. The features are read off arrays
         of each item's cells, in which a shop's months lie evenly apart.
         """
-        months = self._item_months(self._add_arrays(self._sold_items()))
+        months = self._item_months(self._add_arrays(self._sold_items(self.monthly.count())))
         cells = months.withColumn("_shop", F.expr(f"explode(sequence(0, {self.shops.size - 1}))"))
         return self._read_features(cells, lags, windows)
 
@@ -155,7 +155,7 @@ class DenseGrid:
         trailing = [*map(lag_name, lags), *map(median_name, windows), ITEM_AVERAGE, PAIR_AVERAGE]
         return placed.select(*_CELL_COLUMNS, *trailing, *PRICES_SO_FAR, *kept)
 
-    def _sold_cells(self, sorted_rows: int = 0) -> DataFrame:
+    def _sold_cells(self, sorted_rows: int) -> DataFrame:
         placed = self.shops.add_position(self.months.add_position(self.monthly, "_month"), "_shop")
         cell = F.col("_month").cast("bigint") * self.shops.size + F.col("_shop")
         sold = placed.select(ITEM, cell.alias(POSITION), "_shop", MONTH_UNITS, PRICE)
@@ -189,7 +189,7 @@ class DenseGrid:
         cells = self.months.add_value(cells, F.floor(cell / self.shops.size))
         return self.shops.add_value(cells, cell % self.shops.size)
 
-    def _sold_items(self, sorted_rows: int = 0) -> DataFrame:
+    def _sold_items(self, sorted_rows: int) -> DataFrame:
         """One row per item, with its sold cells, their shops in order and their span of prices."""
         entry = F.struct(F.col(POSITION).cast("int").alias(POSITION), "_shop", MONTH_UNITS, PRICE)
         extent = panel_windows.price_extent_columns(F.min(PRICE), F.max(PRICE))
