@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import CATEGORY, CATEGORY_NAME, ITEM, ITEM_NAME, SHOP, SHOP_NAME
-from shelfcast.operators.shaping import gather
+from shelfcast.operators.shaping import gather, prefer_hashing
 
 ROWS_PER_PIECE = 100_000
 MAX_SPLIT_GROUPS = 10_000
@@ -35,7 +35,8 @@ def label_items(df: DataFrame, items: DataFrame, categories: DataFrame) -> DataF
 
 def enrich(fact: DataFrame, items: DataFrame, categories: DataFrame, shops: DataFrame) -> DataFrame:
     """Attach item, category and shop labels. No row is lost; unknown ids get null labels."""
-    return lookup_columns(label_items(fact, items, categories), shops, SHOP, [SHOP_NAME])
+    labelled = label_items(fact, prefer_hashing(items), categories)
+    return lookup_columns(labelled, shops, SHOP, [SHOP_NAME])
 
 
 def lookup_aggregate(rows: DataFrame, aggregate: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -16,10 +16,10 @@ from shelfcast.columns import BLOCK, MONTH_UNITS, lag_name, median_name
 from shelfcast.config import FeatureConfig
 from shelfcast.operators import axes, shaping
 from shelfcast.operators.dense_grid import count_cells
-from shelfcast.plans.cleaning import clean_sales, repair_sales
+from shelfcast.plans.cleaning import clean_sales, clean_sales_keep_returns, repair_sales
 from shelfcast.plans.dense_features import DenseHistory, dense_history, grid_of, run_dense_features
 from shelfcast.plans.incremental import FeatureStore
-from shelfcast.queries import cleaning, dense_sql, features, features_sql, forecasts
+from shelfcast.queries import cleaning, cleaning_sql, dense_sql, features, features_sql, forecasts
 from shelfcast.queries.catalog import available_queries
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_written
 from tests.test_scaling import final_plan
@@ -163,3 +163,16 @@ def test_more_sold_cells_get_more_tasks(spark, awkward, monkeypatch, plans, name
     result = available_queries()[name](spark, awkward.folder)
     assert_matches_sql(result, getattr(dense_sql, name.upper()), awkward.folder)
     assert re.search(rf"hashpartitioning\(item_id#\w+, {tasks}\)", plans()[-1])
+
+
+def test_sales_are_not_sorted_to_meet_a_large_catalog(awkward, large_catalog, plans):
+    labelled = clean_sales_keep_returns(awkward.sales, large_catalog)
+    assert_matches_sql(labelled, cleaning_sql.CLEAN_SALES_KEEP_RETURNS, awkward.folder)
+    assert "ShuffledHashJoin" in plans()[-1] and "Sort" not in plans()[-1]
+
+
+def test_small_and_huge_catalogs_are_joined_as_spark_chooses(awkward, set_conf, monkeypatch):
+    assert shaping.prefer_hashing(awkward.items) is awkward.items
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(shaping, "_HASHED_BYTES_PER_TASK", 1)
+    assert shaping.prefer_hashing(awkward.items) is awkward.items
