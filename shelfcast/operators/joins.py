@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import CATEGORY, CATEGORY_NAME, ITEM, ITEM_NAME, SHOP, SHOP_NAME
-from shelfcast.operators.shaping import gather, prefer_hashing
+from shelfcast.operators.shaping import gather, gathering_tasks, prefer_hashing
 
 ROWS_PER_PIECE = 100_000
 MAX_SPLIT_GROUPS = 10_000
@@ -61,7 +61,8 @@ def join_group_aggregates(
     This gives what a window over ``keys`` gives, null keys included, but never sends a large group
     to one task. Groups are reduced before the shuffle, and the rows of the largest ones are salted
     into pieces of about ``rows_per_piece`` for the join back. At most ``MAX_SPLIT_GROUPS`` keys are
-    broadcast for that. Any other group is joined whole, and holds under 1/10,000 of all rows.
+    broadcast for that. Any other group is joined whole, and holds under 1/10,000 of all rows. The
+    join gets more tasks as the table grows, so that each sorts a bounded number of rows.
 
     ``fine_keys`` promises that no key holds a large share of the rows. They are then grouped only
     after the shuffle, which takes less memory.
@@ -89,10 +90,17 @@ def join_group_aggregates(
     )
     pieces = (
         groups.withColumn("_piece", F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)))
-        .withColumn("_piece", key_hash.bitwiseXOR(F.col("_piece")))
-        .drop("_rows", "_pieces")
+        .withColumn("_right_piece", key_hash.bitwiseXOR(F.col("_piece")))
+        .withColumn("_right_keys", F.struct(*keys))
+        .drop("_rows", "_pieces", "_piece", *keys)
     )
-    return _join_null_safe(salted, pieces, ["_piece", *keys], "inner").drop("_piece")
+    if tasks := gathering_tasks(rows):
+        salted = salted.repartition(tasks, "_piece")
+        pieces = pieces.repartition(tasks, "_right_piece")
+    # Given an equality of the keys, Spark would shuffle both sides once more by those.
+    same_keys = F.struct(*keys).between(F.col("_right_keys"), F.col("_right_keys"))
+    joined = salted.join(pieces, (F.col("_piece") == F.col("_right_piece")) & same_keys)
+    return joined.drop("_piece", "_right_piece", "_right_keys")
 
 
 def union_batches(frames: Iterable[DataFrame]) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfcast import Dimensions
 from shelfcast.columns import BLOCK, MONTH_UNITS, lag_name, median_name
 from shelfcast.config import FeatureConfig
-from shelfcast.operators import axes, shaping
+from shelfcast.operators import axes, profiling, shaping
 from shelfcast.operators.dense_grid import count_cells
 from shelfcast.plans.cleaning import clean_sales, clean_sales_keep_returns, repair_sales
 from shelfcast.plans.dense_features import DenseHistory, dense_history, grid_of, run_dense_features
@@ -176,3 +176,15 @@ def test_small_and_huge_catalogs_are_joined_as_spark_chooses(awkward, set_conf,
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr(shaping, "_HASHED_BYTES_PER_TASK", 1)
     assert shaping.prefer_hashing(awkward.items) is awkward.items
+
+
+def test_copies_meet_their_first_row_in_tasks_of_bounded_size(spark, large_sales, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = final_plan(available_queries()["duplicate_rows"](spark, large_sales))
+    assert set(re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plan)) == {"7"}
+
+
+def test_copies_are_equal_in_null_nan_and_either_zero(table):
+    values = [None, None, math.nan, math.nan, 0.0, -0.0, 1.0]
+    copies = profiling.duplicate_rows(table("line_no long, x double", *enumerate(values)))
+    assert dict(copies.select("line_no", "first_line_no").collect()) == {1: 0, 3: 2, 5: 4}
