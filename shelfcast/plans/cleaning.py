@@ -142,6 +142,15 @@ def screen_sales_legacy(raw: DataFrame, config: CleaningConfig = CleaningConfig(
     return screen_sales(cleaning.filter_non_negative(raw), replace(config, twin_shops={}))
 
 
+def store_screened(screened: DataFrame) -> DataFrame:
+    """Store screened rows for several passes. Only the unreadable ones keep their line number.
+
+    No later step reads the others' numbers, which hardly compress and would double the table.
+    """
+    line = F.when(F.isnotnull(REASON), F.col(LINE))
+    return materialize(screened.withColumn(LINE, line), "screened-sales", "zstd")
+
+
 def kept_rows(screened: DataFrame) -> DataFrame:
     """The screened rows that stay, as daily sales."""
     kept = screened.where(F.col(OUTCOME) == KEPT)
@@ -211,7 +220,7 @@ def run_cleaning(
         UnreadableRowsError: In strict mode, before anything is written.
     """
     screen = screen_sales_legacy if legacy else screen_sales
-    screened = materialize(screen(raw, config), "screened-sales")
+    screened = store_screened(screen(raw, config))
     counts = count_outcomes(screened)
     if config.strict and any(counts.unreadable.values()):
         raise cleaning.UnreadableRowsError(counts.unreadable)

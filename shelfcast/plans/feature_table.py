@@ -108,7 +108,7 @@ def run_feature_table(
 
     def screen() -> DataFrame:
         raw = tables.SALES._replace(multiline=config.multiline_sales).read_csv(spark, inputs.sales)
-        return materialize(cleaning.screen_sales(raw, config.cleaning), "screened-sales")
+        return cleaning.store_screened(cleaning.screen_sales(raw, config.cleaning))
 
     screened, dimensions = run_together(spark, screen, lambda: _read_dimensions(spark, inputs))
     daily, counts, _ = run_together(

@@ -56,14 +56,18 @@ def read_saved_table(spark: SparkSession, path: str) -> DataFrame:
     return _read_in_order(spark, path, StructType.fromJson(marker["schema"]))
 
 
-def write_csv(df: DataFrame, path: str, compression: str | None = None) -> None:
+def write_csv(
+    df: DataFrame, path: str, compression: str | None = None, rows_per_file: int | None = None
+) -> None:
     """Write headed CSV files in place of earlier output.
 
     Commas, quotes, line breaks and outer spaces survive. Null is an empty field and the empty
-    string is ``""``. Spark's readers undo a ``compression``, such as gzip, by themselves.
+    string is ``""``. Spark's readers undo a ``compression``, such as gzip, by themselves. They
+    cannot split a gzipped file, so ``rows_per_file`` starts a new one after that many rows.
     """
     draft = draft_folder(df.sparkSession, path)
-    df.write.csv(
+    writer = df.write.option("maxRecordsPerFile", rows_per_file) if rows_per_file else df.write
+    writer.csv(
         draft.path,
         mode="append",
         compression=compression,

@@ -92,3 +92,11 @@ def test_a_folder_of_plain_exports_serves_as_tables(spark, tmp_path):
 def test_pairs_without_ids_are_numbered_and_keep_their_other_columns(spark, tmp_path):
     (tmp_path / "test.csv").write_text("order no.,shop_id,item_id\n007,5,1\n,5,2\n")
     assert rows_of(Tables(spark, tmp_path).scoring_pairs) == [(0, 5, 1, "007"), (1, 5, 2, None)]
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_a_gzipped_table_is_cut_into_files_of_bounded_size(spark, table, tmp_path, multiline):
+    rows = [(number, ' a,"b" ', "c\r\nd" if multiline else None) for number in range(10)]
+    write_csv(table(NAMED, *rows).coalesce(1), tmp_path, "gzip", rows_per_file=4)
+    assert len(list(tmp_path.glob("part-*.csv.gz"))) == 3
+    assert rows_of(scan_csv(spark, tmp_path, NAMED, multiline=multiline)) == rows

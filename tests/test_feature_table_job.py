@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from shelfcast.cli import main
 from shelfcast.plans.feature_table import CsvInputs, Gate, RunReport, run_feature_table
+from shelfcast.sources.workspace import shared_folder
 from tests.comparison import rows_of
 
 GOOD_SALES = [
@@ -67,6 +70,18 @@ def test_failing_rows_are_set_aside_by_gate(spark, inputs, tmp_path):
         assert rejected(gate, "failures.column_name") == [(gate, [column])]
 
 
+def test_line_numbers_are_stored_only_for_unreadable_rows(spark, inputs, tmp_path):
+    def stored():
+        return set(Path(shared_folder(spark)).glob("screened-sales-*/rows"))
+
+    earlier = stored()
+    run_feature_table(spark, inputs(GOOD_SALES + BAD_SALES), f"{tmp_path}/features")
+    (screened,) = stored() - earlier
+    unreadable = rows_of(spark.read.parquet(f"{tmp_path}/features_rejects/unreadable"), "line_no")
+    assert unreadable == [(3,), (4,)]
+    assert rows_of(spark.read.parquet(str(screened)), "line_no") == [(None,)] * 4 + unreadable
+
+
 def test_an_item_that_is_listed_twice_is_published_once(spark, inputs, tmp_path):
     files = inputs([*GOOD_SALES, BAD_SALES[-1]], items=["Pot,1,3", "Mug,2,3", "Cup,2,3"])
     report = run_feature_table(spark, files, f"{tmp_path}/features")
